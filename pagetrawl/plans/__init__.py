@@ -4,3 +4,24 @@ Every public function of the modules here, ``inputs`` aside, takes ``(spark, dat
 its result from the tables afresh and returns a DataFrame. What a job would write goes to scratch
 space; to keep it, call the job in :mod:`pagetrawl.jobs` or :mod:`pagetrawl.streaming` yourself.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def all_plans() -> dict[str, Plan]:
+    """Every plan by name."""
+    names = [module.name for module in pkgutil.iter_modules(__path__) if module.name != "inputs"]
+    modules = [import_module(f"{__name__}.{name}") for name in names]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
