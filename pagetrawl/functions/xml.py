@@ -4,19 +4,21 @@ Spark's ``xpath`` functions fail the task on a malformed record and parse it onc
 ``from_xml`` loses mixed content. So each record goes through expat, once, in Arrow batches.
 """
 
+from collections.abc import Mapping, Sequence
 from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELDS = ("title", "body", "record_text", "error")
+WHOLE_RECORD = "/"
 
 
-def _read_record(record: bytes | None) -> tuple[str | None, ...]:
+def _read_record(record: bytes | None, elements: Sequence[str]) -> tuple[str | None, ...]:
+    """The text of each kind of element, followed by the parser's error."""
     chunks: list[str] = []
     open_spans: list[list[int]] = []
-    spans: dict[str, list[list[int]]] = {"title": [], "text": []}
+    spans: dict[str, list[list[int]]] = {element: [] for element in elements}
 
     def enter(name: str, _attributes: dict) -> None:
         open_spans.append([len(chunks)])
@@ -24,9 +26,6 @@ def _read_record(record: bytes | None) -> tuple[str | None, ...]:
         if local_name in spans:
             spans[local_name].append(open_spans[-1])
 
-    def text_of(element: str) -> str:
-        return "".join("".join(chunks[start:end]) for start, end in spans[element])
-
     parser = expat.ParserCreate("utf-8")
     parser.buffer_text = True
     parser.StartElementHandler = enter
@@ -35,21 +34,25 @@ def _read_record(record: bytes | None) -> tuple[str | None, ...]:
     try:
         parser.Parse(record or b"", True)
     except expat.ExpatError as error:
-        return None, None, None, str(error)
-    return text_of("title"), text_of("text"), "".join(chunks), None
+        return *[None] * len(elements), str(error)
+    spans[WHOLE_RECORD] = [[0, len(chunks)]]
+    pieces = [["".join(chunks[start:end]) for start, end in spans[name]] for name in elements]
+    return *map("".join, pieces), None
 
 
-def _read_records(records: pa.Array) -> pa.Array:
-    fields = [_read_record(record) for record in records.cast(pa.large_binary()).to_pylist()]
-    return pa.array(fields, pa.struct([(name, pa.string()) for name in _FIELDS]))
+def element_texts(page_xml: Column | str, fields: Mapping[str, str]) -> Column:
+    """A struct with the text of the element that each field names, or the parser's ``error``.
 
+    A field concatenates all elements of its name, at any depth and with any prefix;
+    :data:`WHOLE_RECORD` stands for all of the record's text. External entities are never fetched.
+    """
+    names, elements = [*fields, "error"], list(fields.values())
 
-def record_texts(page_xml: Column | str) -> Column:
-    """A struct of a record's raw ``title``, ``body`` and whole ``record_text``, or its ``error``.
+    def read_records(records: pa.Array) -> pa.Array:
+        encoded = records.cast(pa.large_binary()).to_pylist()
+        texts = [_read_record(record, elements) for record in encoded]
+        return pa.array(texts, pa.struct([(name, pa.string()) for name in names]))
 
-    Title and body concatenate every ``title`` and ``text`` element, at any depth and with any
-    prefix. External entities are never fetched.
-    """
-    read = F.arrow_udf(_read_records, ", ".join(f"{name} string" for name in _FIELDS))
+    read = F.arrow_udf(read_records, ", ".join(f"{name} string" for name in names))
     # Otherwise the optimiser copies the call into filters on its result and parses twice.
     return read.asNondeterministic()(page_xml)
