@@ -7,27 +7,39 @@ from pyspark.sql import functions as F
 
 from pagetrawl.functions.links import links_in
 from pagetrawl.functions.text import TOKEN_PATTERN, capitalize, clean_text, is_blank, trim_blanks
-from pagetrawl.functions.xml import record_texts
+from pagetrawl.functions.xml import WHOLE_RECORD, element_texts
 from pagetrawl.sources.scratch import materialize
 
+# The columns of a page, and the XML element that each is read from.
+_ELEMENTS = {"title": "title", "body": "text", "links": WHOLE_RECORD}
+PAGE_COLUMNS = tuple(_ELEMENTS)
+TEXT_COLUMNS = ("title", "body")
+LINK_COLUMNS = ("title", "links")
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Add ``title``, ``body`` and ``links`` to rows with a ``page_xml``.
+
+def parse_records(records: DataFrame, columns: Sequence[str] = PAGE_COLUMNS) -> DataFrame:
+    """Add those of ``title``, ``body`` and ``links`` that are asked for to rows with ``page_xml``.
 
     A record that is no page gets a ``reason`` (``missing`` or ``malformed``) and the parser's
     ``error`` instead, and only such records keep their ``page_xml``.
     """
-    failed = F.col("texts.error").isNotNull()
-    reason = F.when(is_blank("page_xml"), "missing").otherwise("malformed")
-    columns = {
+    cleaned = {
         "title": capitalize(trim_blanks("texts.title")),
         "body": clean_text("texts.body"),
-        "links": links_in("texts.record_text"),
-        "reason": F.when(failed, reason),
+        "links": links_in("texts.links"),
+    }
+    failed = F.col("texts.error").isNotNull()
+    verdict = {
+        "reason": F.when(failed, F.when(is_blank("page_xml"), "missing").otherwise("malformed")),
         "error": F.col("texts.error"),
         "page_xml": F.when(failed, F.col("page_xml")),
     }
-    return records.withColumn("texts", record_texts("page_xml")).withColumns(columns).drop("texts")
+    texts = element_texts("page_xml", {name: _ELEMENTS[name] for name in columns})
+    return (
+        records.withColumn("texts", texts)
+        .withColumns({name: cleaned[name] for name in columns} | verdict)
+        .drop("texts")
+    )
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -37,16 +49,16 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The parsed rows that belong in quarantine."""
-    return parsed.where("reason IS NOT NULL").drop("title", "body", "links")
+    return parsed.where("reason IS NOT NULL").drop(*PAGE_COLUMNS)
 
 
-def parse_with_ids(records: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
+def parse_with_ids(records: DataFrame, columns: Sequence[str] = PAGE_COLUMNS) -> DataFrame:
     """Parse records into a scratch table, giving them a ``doc_id`` unless they have one.
 
     New ids are unique but not contiguous. They are stored before anything reads them, so every
     output sees the same ones even if tasks are run again.
     """
-    parsed = parse_records(records).drop(*drop)
+    parsed = parse_records(records, columns)
     if "doc_id" not in records.columns:
         parsed = parsed.withColumn("doc_id", F.monotonically_increasing_id())
     return materialize(parsed)
@@ -54,7 +66,7 @@ def parse_with_ids(records: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
 
 def record_verdicts(records: DataFrame) -> DataFrame:
     """Give each dump record its ``status`` and the ``first_doc_id`` that bears its title."""
-    parsed = parse_records(records.withColumn("digest", F.unhex(F.sha2("page_xml", 256))))
+    parsed = parse_records(records.withColumn("digest", F.unhex(F.sha2("page_xml", 256))), TEXT_COLUMNS)
     has_terms = F.col("body").rlike(TOKEN_PATTERN).alias("has_terms")
     facts = materialize(parsed.select("doc_id", "dump_file", "reason", "title", "digest", has_terms))
     titled = F.col("title") != ""

@@ -37,7 +37,7 @@ def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_pages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``doc_id`` and the given columns of the dump's pages, parsed once."""
-    return materialize(scan_pages(spark, data_dir).select("doc_id", *columns))
+    return materialize(accepted(parse_records(read_table(spark, data_dir, "wiki_dump"), columns)).select("doc_id", *columns))
 
 
 def stored_graph(spark: SparkSession, data_dir: str) -> LinkGraph:
