@@ -12,7 +12,7 @@ BLANKS = "".join(map(chr, range(ord(" ") + 1)))
 
 def collapse_whitespace(text: Column | str) -> Column:
     """Turn each run of ASCII white space into one space; no-break spaces stay."""
-    return F.regexp_replace(text, r"\s{2,}|[\t-\r]", " ")
+    return F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " ")
 
 
 def trim_blanks(text: Column | str) -> Column:

@@ -5,6 +5,7 @@ Spark's ``xpath`` functions fail the task on a malformed record and parse it onc
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -14,11 +15,21 @@ from pyspark.sql import functions as F
 WHOLE_RECORD = "/"
 
 
-def _read_record(record: bytes | None, elements: Sequence[str]) -> tuple[str | None, ...]:
-    """The text of each kind of element, followed by the parser's error."""
+class Field(NamedTuple):
+    """The text of all elements of one name, at any depth and with any prefix.
+
+    :data:`WHOLE_RECORD` stands for all of a record's text; ``normalize_space`` is as in XPath.
+    """
+
+    element: str
+    normalize_space: bool = False
+
+
+def _read_record(record: bytes | None, fields: Sequence[Field]) -> tuple[str | bytes | None, ...]:
+    """The text of each field, followed by the parser's error."""
     chunks: list[str] = []
     open_spans: list[list[int]] = []
-    spans: dict[str, list[list[int]]] = {element: [] for element in elements}
+    spans: dict[str, list[list[int]]] = {field.element: [] for field in fields}
 
     def enter(name: str, _attributes: dict) -> None:
         open_spans.append([len(chunks)])
@@ -26,6 +37,11 @@ def _read_record(record: bytes | None, elements: Sequence[str]) -> tuple[str | N
         if local_name in spans:
             spans[local_name].append(open_spans[-1])
 
+    def text_of(field: Field) -> str | bytes:
+        text = "".join(["".join(chunks[start:end]) for start, end in spans[field.element]])
+        # Unlike strings, bytes split at ASCII white space only.
+        return b" ".join(text.encode().split()) if field.normalize_space else text
+
     parser = expat.ParserCreate("utf-8")
     parser.buffer_text = True
     parser.StartElementHandler = enter
@@ -34,23 +50,21 @@ def _read_record(record: bytes | None, elements: Sequence[str]) -> tuple[str | N
     try:
         parser.Parse(record or b"", True)
     except expat.ExpatError as error:
-        return *[None] * len(elements), str(error)
+        return *[None] * len(fields), str(error)
     spans[WHOLE_RECORD] = [[0, len(chunks)]]
-    pieces = [["".join(chunks[start:end]) for start, end in spans[name]] for name in elements]
-    return *map("".join, pieces), None
+    return *map(text_of, fields), None
 
 
-def element_texts(page_xml: Column | str, fields: Mapping[str, str]) -> Column:
-    """A struct with the text of the element that each field names, or the parser's ``error``.
+def element_texts(page_xml: Column | str, fields: Mapping[str, Field]) -> Column:
+    """A struct with the named fields of a record, or the parser's ``error``.
 
-    A field concatenates all elements of its name, at any depth and with any prefix;
-    :data:`WHOLE_RECORD` stands for all of the record's text. External entities are never fetched.
+    External entities are never fetched.
     """
-    names, elements = [*fields, "error"], list(fields.values())
+    names, wanted = [*fields, "error"], list(fields.values())
 
     def read_records(records: pa.Array) -> pa.Array:
         encoded = records.cast(pa.large_binary()).to_pylist()
-        texts = [_read_record(record, elements) for record in encoded]
+        texts = [_read_record(record, wanted) for record in encoded]
         return pa.array(texts, pa.struct([(name, pa.string()) for name in names]))
 
     read = F.arrow_udf(read_records, ", ".join(f"{name} string" for name in names))

@@ -1,9 +1,12 @@
 """Stored documents, index and ranks that follow page edits without being rebuilt.
 
-The stores take parsed records and edits that have been materialised. Each call writes one batch,
-which counts entirely or not at all, and applying the same edits again changes nothing.
+A job fills its store from the dump if the store is new, and then applies the edits. Each step
+writes one batch, which counts entirely or not at all, so a stopped job is simply run again.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +14,13 @@ from pagetrawl.functions.scoring import idf
 from pagetrawl.operators import edits
 from pagetrawl.operators.graph.links import link_graph
 from pagetrawl.operators.graph.pagerank import pagerank
-from pagetrawl.operators.index import InvertedIndex, document_frequencies
-from pagetrawl.operators.pages import accepted, rejected
+from pagetrawl.operators.index import InvertedIndex, document_frequencies, term_counts
+from pagetrawl.operators.pages import LINK_COLUMNS, TEXT_COLUMNS, accepted, parse_records, rejected
 from pagetrawl.operators.tokens import posting_rows
+from pagetrawl.session import together
 from pagetrawl.sources.batch_store import BatchStore, Table, summed_by
-from pagetrawl.sources.scratch import materialize
+from pagetrawl.sources.scratch import materialize, scratch_scope
+from pagetrawl.sources.tables import read_parquet
 
 # Tables as large as the collection are rewritten only this rarely.
 LARGE_SNAPSHOT_EVERY = 500
@@ -34,35 +39,37 @@ def versions_table(*page_columns: str) -> Table:
 
 
 class DocumentStore(BatchStore):
-    """Title and body by ``doc_id``."""
+    """Title and body by ``doc_id``. Applying the same edits again changes nothing."""
 
     def __init__(self, spark: SparkSession, root: str):
-        tables = {"versions": versions_table("title string", "body string"), "quarantine": QUARANTINE}
-        super().__init__(spark, root, tables)
+        versions = versions_table("title string", "body string")
+        super().__init__(spark, root, {"versions": versions, "quarantine": QUARANTINE})
 
-    def load_dump(self, parsed: DataFrame) -> None:
-        """Fill a new store; a store that has been filled is left as it is."""
-        if not self.n_batches:
-            self.append({"versions": edits.dump_versions(accepted(parsed)), "quarantine": rejected(parsed)})
+    def add_pages(self, parsed: DataFrame) -> None:
+        """Add stored, parsed dump records whose ids the store has not seen."""
+        versions = edits.dump_versions(accepted(parsed))
+        self.append({"versions": versions, "quarantine": rejected(parsed)})
 
     def apply_edits(self, parsed: DataFrame) -> None:
-        """Insert, update and delete pages."""
-        self.append({"versions": edits.latest_edits(accepted(parsed)), "quarantine": rejected(parsed)})
+        """Insert, update and delete pages by stored, parsed edits."""
+        versions = edits.latest_edits(accepted(parsed))
+        self.append({"versions": versions, "quarantine": rejected(parsed)})
 
     def documents(self) -> DataFrame:
         """``(doc_id, title, body)`` and the ``edit_id`` that made the page so, if any."""
-        return self.read("versions").where("NOT deleted").select("doc_id", "title", "body", "edit_id")
+        live = self.read("versions").where("NOT deleted")
+        return live.select("doc_id", "title", "body", "edit_id")
 
 
 def _live_postings(rows: DataFrame) -> DataFrame:
     """A row without a term withdraws the postings that its page had in earlier batches."""
     withdrawn = rows.where("term IS NULL").groupBy("doc_id").agg(F.max("batch").alias("since"))
-    postings = rows.where("term IS NOT NULL").join(withdrawn, "doc_id", "left")
+    postings = rows.where("term IS NOT NULL").join(materialize(withdrawn), "doc_id", "left")
     return postings.where("since IS NULL OR batch >= since").drop("since")
 
 
 class IndexStore(BatchStore):
-    """Postings, document frequencies and the page count.
+    """Postings, document frequencies and the page count. Applying edits again changes nothing.
 
     idf is not stored, because one more page changes it for every term; it is derived on reading.
     """
@@ -78,19 +85,28 @@ class IndexStore(BatchStore):
         }
         super().__init__(spark, root, tables)
 
-    def load_dump(self, parsed: DataFrame) -> None:
-        """Fill a new store; a store that has been filled is left as it is."""
-        if not self.n_batches:
-            self.add_pages(parsed)
-
     def add_pages(self, parsed: DataFrame) -> None:
-        """Index dump records whose ids the store has not seen."""
-        self._change(edits.dump_versions(accepted(parsed)), self.no_rows("versions"), parsed)
+        """Index stored, parsed dump records whose ids the store has not seen."""
+        self.append(self._additions(edits.dump_versions(accepted(parsed)), parsed))
 
     def apply_edits(self, parsed: DataFrame) -> None:
         """Replace the postings of the pages that the edits change; no others are tokenised."""
         newer, replaced = edits.effective_edits(accepted(parsed), self.read("versions"))
-        self._change(newer, replaced, parsed)
+        gone = materialize(replaced.select("doc_id"))
+        lost = document_frequencies(self.read("postings").join(gone, "doc_id", "left_semi"))
+        removals = {
+            "postings": gone,
+            "terms": lost.withColumn("df", -F.col("df")),
+            "totals": gone.selectExpr("-count(*) AS n_pages"),
+        }
+        changes = self._additions(newer, parsed)
+        for name, rows in removals.items():
+            changes[name] = changes[name].unionByName(rows, allowMissingColumns=True)
+        self.append(changes)
+
+    def postings(self) -> DataFrame:
+        """``(term, doc_id, tf, idf, offsets)`` of the current pages."""
+        return self.index().weights().select("term", "doc_id", "tf", "idf", "offsets")
 
     def index(self) -> InvertedIndex:
         """The index of the current pages."""
@@ -98,20 +114,16 @@ class IndexStore(BatchStore):
         terms = self.read("terms").withColumn("idf", idf(n_pages, F.col("df")))
         return InvertedIndex(self.read("postings"), materialize(terms))
 
-    def _change(self, versions: DataFrame, replaced: DataFrame, parsed: DataFrame) -> None:
+    @staticmethod
+    def _additions(versions: DataFrame, parsed: DataFrame) -> dict[str, DataFrame]:
         pages = versions.where("NOT deleted")
-        added = materialize(posting_rows(pages, ["offsets"]).drop("occurrences", "n_tokens"))
-        removed = self.read("postings").join(replaced, "doc_id", "left_semi")
-        lost = document_frequencies(removed).withColumn("df", -F.col("df"))
-        self.append(
-            {
-                "versions": versions,
-                "postings": added.unionByName(replaced.select("doc_id"), allowMissingColumns=True),
-                "terms": document_frequencies(added).unionByName(lost),
-                "totals": pages.selectExpr("count(*) AS n_pages").union(replaced.selectExpr("-count(*)")),
-                "quarantine": rejected(parsed),
-            }
-        )
+        return {
+            "versions": versions,
+            "postings": posting_rows(pages, ["offsets"]),
+            "terms": term_counts(pages),
+            "totals": pages.selectExpr("count(*) AS n_pages"),
+            "quarantine": rejected(parsed),
+        }
 
 
 class RankStore(BatchStore):
@@ -121,8 +133,64 @@ class RankStore(BatchStore):
         super().__init__(spark, root, {"ranks": Table("title string, rank double", replaced=True)})
 
     def refresh(self, pages: DataFrame) -> DataFrame:
-        """Rank pages, starting from the stored ranks, and return ``(title, old_rank, new_rank)``."""
+        """Rank pages, starting from the stored ranks; returns ``(title, old_rank, new_rank)``."""
         old = self.read("ranks")
         self.append({"ranks": pagerank(link_graph(pages), earlier=old).ranks})
         new = self.read("ranks")
         return old.toDF("title", "old_rank").join(new.toDF("title", "new_rank"), "title", "full")
+
+
+def parsed_dump(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The records of a ``wiki_dump`` table, parsed and stored."""
+    return materialize(parse_records(read_parquet(spark, path, "wiki_dump"), columns))
+
+
+def parsed_edits(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The rows of a ``page_edits`` table, parsed and stored."""
+    return materialize(edits.parse_edits(read_parquet(spark, path, "page_edits"), columns))
+
+
+def _catch_up(store: DocumentStore | IndexStore, dump_path: str, edits_path: str) -> None:
+    def fill() -> None:
+        if not store.n_batches:
+            store.add_pages(parsed_dump(store.spark, dump_path, TEXT_COLUMNS))
+
+    with scratch_scope(store.spark):
+        parse = partial(parsed_edits, store.spark, edits_path, TEXT_COLUMNS)
+        _, parsed = together(store.spark, fill, parse)
+        store.apply_edits(parsed)
+
+
+def update_documents(
+    spark: SparkSession, dump_path: str, edits_path: str, store_path: str
+) -> DataFrame:
+    """Apply page edits to the stored documents of a dump, and return the documents."""
+    store = DocumentStore(spark, store_path)
+    _catch_up(store, dump_path, edits_path)
+    return store.documents()
+
+
+def update_index(
+    spark: SparkSession, dump_path: str, edits_path: str, store_path: str
+) -> DataFrame:
+    """Apply page edits to the stored index of a dump, and return its postings."""
+    store = IndexStore(spark, store_path)
+    _catch_up(store, dump_path, edits_path)
+    return store.postings()
+
+
+def update_ranks(
+    spark: SparkSession, dump_path: str, edits_path: str, store_path: str
+) -> DataFrame:
+    """Refresh the stored ranks for a dump and all edits since, and return how each title moved."""
+    store = RankStore(spark, store_path)
+    with scratch_scope(spark):
+        dump, changes = together(
+            spark,
+            partial(parsed_dump, spark, dump_path, LINK_COLUMNS),
+            partial(parsed_edits, spark, edits_path, LINK_COLUMNS),
+        )
+        pages = accepted(dump).select("doc_id", *LINK_COLUMNS)
+        if not store.n_batches:
+            store.refresh(pages)
+        return store.refresh(edits.apply_edits(pages, accepted(changes)))

@@ -5,6 +5,8 @@ and any page columns. A page of the dump is the version with a null ``edit_id``,
 others.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +17,11 @@ from pagetrawl.sources.scratch import materialize
 VERSION_SCHEMA = "doc_id bigint, edit_id bigint, edited_at timestamp, deleted boolean"
 
 
-def parse_edits(edits: DataFrame) -> DataFrame:
+def parse_edits(edits: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Parse edits into versions; all but deletes and well-formed puts get a ``reason``."""
     kind = F.col("edit_kind")
-    parsed = parse_records(edits.withColumn("page_xml", F.when(kind != "delete", F.col("page_xml"))))
+    records = edits.withColumn("page_xml", F.when(kind != "delete", F.col("page_xml")))
+    parsed = parse_records(records, columns)
     reason = F.when(kind == "put", F.col("reason")).when(kind != "delete", "unknown_kind")
     return parsed.withColumns({"reason": reason, "deleted": kind == "delete"})
 
@@ -45,24 +48,26 @@ def current_versions(versions: DataFrame) -> DataFrame:
     Only edited versions are ranked; the dump's pages pass through an anti join.
     """
     edited = versions.where("edit_id IS NOT NULL")
-    untouched = versions.where("edit_id IS NULL").join(edited.select("doc_id"), "doc_id", "anti")
+    edited_ids = materialize(edited.select("doc_id").distinct())
+    untouched = versions.where("edit_id IS NULL").join(edited_ids, "doc_id", "left_anti")
     return untouched.unionByName(latest_edits(edited))
 
 
 def apply_edits(pages: DataFrame, edits: DataFrame) -> DataFrame:
     """The pages that remain after stored usable edits, with the columns of ``pages``."""
-    untouched = pages.join(edits.select("doc_id"), "doc_id", "left_anti")
-    return untouched.unionByName(latest_edits(edits).where("NOT deleted").select(pages.columns))
+    winners = materialize(latest_edits(edits))
+    untouched = pages.join(winners, "doc_id", "left_anti")
+    return untouched.unionByName(winners.where("NOT deleted").select(pages.columns))
 
 
 def effective_edits(edits: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored edits that beat their page's current version, and the live versions they replace."""
-    touched = materialize(current.join(edits.select("doc_id"), "doc_id", "left_semi"))
+    """The edits that beat their page's current version, and the live versions they replace."""
+    winners = materialize(latest_edits(edits))
+    touched = materialize(current.join(winners, "doc_id", "left_semi"))
     age = F.struct("edited_at", "edit_id")
     known = touched.where("edit_id IS NOT NULL").select("doc_id", age.alias("known"))
-    newer = materialize(
-        latest_edits(edits)
-        .join(known, "doc_id", "left")
+    newer = (
+        winners.join(known, "doc_id", "left")
         .where(F.col("known").isNull() | (age > F.col("known")))
         .drop("known")
     )

@@ -32,10 +32,9 @@ def page_categories(pages: DataFrame) -> DataFrame:
 def category_tree(graph: LinkGraph) -> CategoryTree:
     """Follow the edges between categories to any depth. Articles take no part in the loop."""
     categories = graph.titles("category").where(F.col("title").startswith(CATEGORY_PREFIX))
-    memberships = materialize(
-        graph.edges.join(categories.selectExpr("category AS dst"), "dst", "left_semi")
-        .join(categories.selectExpr("category AS src", "true AS nested"), "src", "left")
-    )
+    into_categories = graph.edges.join(categories.selectExpr("category AS dst"), "dst", "left_semi")
+    nested = categories.selectExpr("category AS src", "true AS nested")
+    memberships = materialize(into_categories.join(nested, "src", "left"))
     parents = materialize(memberships.where("nested").selectExpr("src AS ancestor", "dst"))
     within = newest = categories.selectExpr("category", "category AS ancestor")
     while True:

@@ -1,6 +1,6 @@
 """Communities of densely interlinked titles, by a parallel form of the Louvain method."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrawl.operators.graph.connectivity import label_ends, named_components
@@ -14,7 +14,9 @@ MAX_SWEEPS = 6
 MOVING_PERCENT = 70
 # A level ends when the moves still open would add less than this to the modularity.
 MIN_GAIN = 0.01
-SALTS = 256
+# A group with under one part in this many of all links is too small to put a node off joining.
+# So the broadcast volumes of the others are at most this many.
+MAX_LARGE_GROUPS = 200_000
 
 
 def communities(graph: LinkGraph) -> DataFrame:
@@ -37,7 +39,8 @@ def communities(graph: LinkGraph) -> DataFrame:
         groups, first_gain = _move_nodes(edges, totals["n"], totals["weight"])
         labels = labels.join(groups.toDF("label", "group"), "label", "left")
         labels = labels.selectExpr("node", "coalesce(group, label) AS label")
-        edges = label_ends(edges, groups).selectExpr("src_label AS src", "dst_label AS dst", "weight")
+        edges = label_ends(edges, groups)
+        edges = edges.selectExpr("src_label AS src", "dst_label AS dst", "weight")
         if first_gain < MIN_GAIN:
             break
 
@@ -67,17 +70,21 @@ def _move_nodes(edges: DataFrame, n_edges: int, total_weight: int) -> tuple[Data
             volumes.selectExpr("node AS src", "node AS dst", "0L AS weight", "volume AS dst_volume")
         )
     )
-    fit = f"weight - dst_volume / {total_weight} * (group_volume - if(own, dst_volume, 0))"
+    others_volume = "coalesce(group_volume - if(own, dst_volume, 0), 0)"
+    fit = f"weight - dst_volume / {total_weight} * {others_volume}"
     gains = []
     with GraphLoop(edges.sparkSession, n_edges) as loop:
         follow = loop.route(offers)
         state = loop.start(volumes.withColumn("group", F.col("node")))
         for sweep in range(MAX_SWEEPS):
             moves = f"pmod(xxhash64('{n_edges}/{sweep}', dst), 100) < {MOVING_PERCENT}"
+            groups = state.groupBy("group").agg(F.sum("volume").alias("group_volume"))
+            large = groups.where(F.col("group_volume") >= total_weight / MAX_LARGE_GROUPS)
             choices = (
-                follow(_with_group_volume(state))
-                .groupBy("dst", "dst_volume", "group", "group_volume")
+                follow(state)
+                .groupBy("dst", "dst_volume", "group")
                 .agg(F.expr("sum(weight) AS weight"), F.expr("any(node = dst) AS own"))
+                .join(F.broadcast(large), "group", "left")
                 .selectExpr("*", f"{fit} AS fit")
                 .groupBy("dst", "dst_volume")
                 .agg(
@@ -96,10 +103,3 @@ def _move_nodes(edges: DataFrame, n_edges: int, total_weight: int) -> tuple[Data
             if gains[-1] < MIN_GAIN:
                 break
         return loop.finish(state.select("node", "group")), gains[0]
-
-
-def _with_group_volume(state: DataFrame) -> DataFrame:
-    """Add each group's summed volume to its nodes, salted so that no task gets a whole group."""
-    salted = state.withColumn("salt", F.expr(f"pmod(xxhash64(node), {SALTS})"))
-    total = F.sum(F.sum("volume")).over(Window.partitionBy("group")).alias("group_volume")
-    return salted.join(salted.groupBy("group", "salt").agg(total), ["group", "salt"])

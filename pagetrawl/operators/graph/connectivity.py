@@ -49,7 +49,10 @@ def named_components(graph: LinkGraph, labels: DataFrame) -> DataFrame:
     groups = members.where("label IS NOT NULL").groupBy("label")
     named = materialize(groups.agg(F.min("title").alias("name"), F.count("*").alias("size")))
     return members.join(named, "label", "left").selectExpr(
-        "title", "coalesce(name, title) AS component", "coalesce(size, 1) AS component_size", "label"
+        "title",
+        "coalesce(name, title) AS component",
+        "coalesce(size, 1) AS component_size",
+        "label",
     )
 
 
@@ -95,12 +98,14 @@ def strongly_connected(graph: LinkGraph) -> DataFrame:
         reach = _spread_both_ways(_random_labels(edges, len(found)), edges, totals["n"])
         decided = reach.where("forward = backward")
         found.append(decided.selectExpr("node", f"{_label(len(found), 'forward')} AS label"))
-        undecided = reach.where("forward != backward").select("node", F.struct("forward", "backward"))
-        inside = label_ends(edges, materialize(undecided.toDF("node", "piece")))
+        piece = F.struct("forward", "backward").alias("piece")
+        undecided = reach.where("forward != backward").select("node", piece)
+        inside = label_ends(edges, materialize(undecided))
         edges = materialize(inside.where("src_label = dst_label").select("src", "dst"))
 
     labels = graph.nodes.join(reduce(DataFrame.unionByName, found), "node", "left")
-    labels = materialize(labels.selectExpr("node", f"coalesce(label, {_label(0, 'node')}) AS label"))
+    alone = _label(0, "node")
+    labels = materialize(labels.selectExpr("node", f"coalesce(label, {alone}) AS label"))
     traps = (
         label_ends(graph.edges, labels)
         .groupBy(F.col("src_label").alias("label"))

@@ -52,7 +52,9 @@ def with_degree(nodes: DataFrame, edges: DataFrame, end: str, name: str) -> Data
 def link_occurrences(pages: DataFrame, *keep: str) -> DataFrame:
     """One row per link with a non-empty ``target``, with the ``keep`` columns of its page."""
     links = pages.select(*keep, F.explode("links").alias("link"))
-    return links.where(names_target("link")).withColumn("target", link_target("link"))
+    # Never null; saying so spares a join on the target from computing it once more to check.
+    target = F.coalesce(link_target("link"), F.lit(""))
+    return links.where(names_target("link")).withColumn("target", target)
 
 
 def title_links(pages: DataFrame, *keep: str) -> DataFrame:
@@ -73,7 +75,9 @@ def store_graph(nodes: DataFrame, edges: DataFrame) -> LinkGraph:
 
 def link_graph(pages: DataFrame) -> LinkGraph:
     """The graph of the links whose target is some page's title. Self-links count."""
-    titles = pages.groupBy("title").agg(F.min("doc_id").alias("node"), F.count("*").alias("n_pages"))
+    titles = pages.groupBy("title").agg(
+        F.min("doc_id").alias("node"), F.count("*").alias("n_pages")
+    )
     nodes, totals = _store_nodes(titles)
     sources = pages.join(nodes.selectExpr("title", "node AS src"), "title")
     targets = nodes.selectExpr("title AS target", "node AS dst")
@@ -85,7 +89,8 @@ def _store_nodes(nodes: DataFrame) -> tuple[DataFrame, dict[str, int]]:
 
 
 def _with_edges(nodes: DataFrame, node_totals: dict[str, int], edges: DataFrame) -> LinkGraph:
-    edges, totals = materialize_with_totals(edges.select("src", "dst").distinct(), n_edges="count(*)")
+    distinct = edges.select("src", "dst").distinct()
+    edges, totals = materialize_with_totals(distinct, n_edges="count(*)")
     return LinkGraph(nodes, edges, **node_totals, **totals)
 
 

@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetrawl.sources.scratch import checkpoint_folder, materialize, observed
@@ -54,7 +54,7 @@ class GraphLoop:
         n_slices = F.coalesce("n_slices", F.lit(1))
         keys = ["node"] if hubs is None else ["node", "slice"]
 
-        def sliced(rows: DataFrame, slice_no: Any) -> DataFrame:
+        def sliced(rows: DataFrame, slice_no: Column) -> DataFrame:
             if hubs is None:
                 return rows
             with_hubs = rows.join(F.broadcast(hubs), "node", "left")
@@ -91,6 +91,14 @@ class GraphLoop:
         return hubs if totals["n_hubs"] else None
 
 
+def step_constant(value: float) -> str:
+    """SQL for a number that changes from step to step, in rows with a ``node``.
+
+    A plain literal becomes part of the generated code, which every step would compile afresh.
+    """
+    return f"array({value!r}D, {value!r}D)[int(node > 0)]"
+
+
 def spread_minimum(
     values: DataFrame, edges: DataFrame, n_rows: int, cost: int = 0, to_the_end: bool = True
 ) -> DataFrame:

@@ -62,9 +62,11 @@ def personal_ranks(graph: LinkGraph, min_rank: float = 0.03) -> DataFrame:
             pushed = backward(levels[-1].where(f"goal IS NULL OR chance >= {PUSH_THRESHOLD}D"))
             level = pushed.groupBy("dst", "goal").agg(F.expr("sum(chance * step_chance)"))
             level = level.toDF("node", "goal", "chance")
-            levels.append(level.where(f"goal IS NULL OR chance >= {PUSH_THRESHOLD / 2}D").checkpoint())
-        summed = reduce(DataFrame.unionByName, levels).groupBy("node", "goal")
-        visits = loop.finish(summed.agg(F.sum("chance").alias("visits")).where(f"visits >= {min_rank}D"))
+            noticeable = level.where(f"goal IS NULL OR chance >= {PUSH_THRESHOLD / 2}D")
+            levels.append(noticeable.checkpoint())
+        per_pair = reduce(DataFrame.unionByName, levels).groupBy("node", "goal")
+        visits = per_pair.agg(F.sum("chance").alias("visits"))
+        visits = loop.finish(visits.where(F.col("visits") >= min_rank))
     lengths = visits.where("goal IS NULL").selectExpr("node", "visits AS walk_length")
     return (
         visits.where("goal != node")

@@ -1,6 +1,6 @@
 """PageRank: from scratch, from earlier ranks, and personalised to topics."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrawl.operators.graph.links import LinkGraph, link_graph, with_degree
-from pagetrawl.operators.graph.loop import GraphLoop
+from pagetrawl.operators.graph.loop import GraphLoop, step_constant
 from pagetrawl.operators.grouping import top_k
 from pagetrawl.sources.scratch import materialize
 
@@ -57,45 +57,52 @@ def _iterate(
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("PageRank needs a damping in [0, 1) and a positive tolerance to converge")
-    everyone = range(len(vectors))
-    history: list[list[Iteration]] = [[] for _ in everyone]
-    dangling = {f"dangling_{i}": f"sum(if(out_degree = 0, rank_{i}, 0D))" for i in everyone}
+    numbers = range(len(vectors))
+    history: list[list[Iteration]] = [[] for _ in numbers]
+    dangling = {f"dangling_{i}": f"sum(if(out_degree = 0, rank_{i}, 0D))" for i in numbers}
     first = with_degree(nodes, graph.edges, "src", "out_degree").select(
         "node",
         "out_degree",
-        *[vectors[i].jump.alias(f"jump_{i}") for i in everyone],
-        *[vectors[i].start.alias(f"rank_{i}") for i in everyone],
+        *[vectors[i].jump.alias(f"jump_{i}") for i in numbers],
+        *[vectors[i].start.alias(f"rank_{i}") for i in numbers],
     )
     with GraphLoop(nodes.sparkSession, graph.size) as loop:
         follow = loop.route(graph.edges)
         state, before = loop.settle(loop.start(first), **dangling)
-        active = list(everyone) if graph.n_nodes else []
+        active = list(numbers) if graph.n_nodes else []
         while active:
-            shares = [F.expr(f"sum(rank_{i} / out_degree) AS inflow_{i}") for i in active]
-            inflow = follow(state).groupBy("dst").agg(*shares).withColumnRenamed("dst", "node")
-            columns = {name: name for name in first.columns}
-            totals = dict(dangling)
+            jumping = {i: 1 - damping + damping * before[f"dangling_{i}"] for i in active}
+            progress = {
+                f"progress_{i}": f"struct(sum(change_{i}), sum(rank_{i}), max(rank_{i}))"
+                for i in active
+            }
+            updated = _step(state, follow(state), jumping, damping)
+            state, after = loop.settle(updated, **dangling, **progress)
             for i in active:
-                jumping = 1 - damping + damping * before[f"dangling_{i}"]
-                rank = f"{damping!r}D * coalesce(inflow_{i}, 0D) + {jumping!r}D * jump_{i}"
-                columns |= {f"rank_{i}": rank, f"change_{i}": f"abs({rank} - rank_{i})"}
-                totals |= {
-                    f"delta_{i}": f"sum(change_{i})",
-                    f"mass_{i}": f"sum(rank_{i})",
-                    f"max_{i}": f"max(rank_{i})",
-                }
-            joined = state.join(inflow.hint("shuffle_hash"), "node", "left")
-            updated = joined.selectExpr(*[f"{sql} AS {name}" for name, sql in columns.items()])
-            state, after = loop.settle(updated, **totals)
-            for i in active:
-                delta, mass, greatest = (after[f"{name}_{i}"] for name in ("delta", "mass", "max"))
-                history[i].append(Iteration(delta, before[f"dangling_{i}"], mass, greatest))
+                delta, total_mass, max_rank = after[f"progress_{i}"]
+                history[i].append(Iteration(delta, before[f"dangling_{i}"], total_mass, max_rank))
             active = [i for i in active if history[i][-1].delta >= tolerance]
             before = after
-        ranks = loop.finish(state.select("node", "out_degree", *[f"rank_{i}" for i in everyone]))
+        ranks = loop.finish(state.select("node", "out_degree", *[f"rank_{i}" for i in numbers]))
     return graph.titles().join(ranks, "node"), history
 
 
+def _step(
+    state: DataFrame, flows: DataFrame, jumping: Mapping[int, float], damping: float
+) -> DataFrame:
+    """The next ``rank`` and its ``change`` for each vector whose ``jumping`` mass is given."""
+    inflows = [F.expr(f"sum(rank_{i} / out_degree) AS inflow_{i}") for i in jumping]
+    inflow = flows.groupBy(F.col("dst").alias("node")).agg(*inflows)
+    updates = {}
+    for i, mass in jumping.items():
+        rank = f"{damping!r}D * coalesce(inflow_{i}, 0D) + {step_constant(mass)} * jump_{i}"
+        updates |= {f"change_{i}": f"abs({rank} - rank_{i})", f"rank_{i}": rank}
+    return state.join(inflow.hint("shuffle_hash"), "node", "left").selectExpr(
+        *[name for name in state.columns if name not in updates],
+        *[f"{sql} AS {name}" for name, sql in updates.items()],
+    )
+
+
 def pagerank(
     graph: LinkGraph,
     *,
@@ -126,7 +133,8 @@ def title_ranks(pages: DataFrame) -> DataFrame:
 
 def page_ranks(pages: DataFrame) -> DataFrame:
     """Stored ``(doc_id, pagerank)``; pages that share a title each have its whole rank."""
-    return materialize(pages.join(title_ranks(pages), "title").select("doc_id", "pagerank"))
+    ranked = pages.select("doc_id", "title").join(pagerank(link_graph(pages)).ranks, "title")
+    return materialize(ranked.selectExpr("doc_id", "rank AS pagerank"))
 
 
 def top_contributions(graph: LinkGraph, ranks: DataFrame, k: int = 10) -> DataFrame:

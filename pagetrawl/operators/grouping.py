@@ -38,7 +38,8 @@ def total_before(rows: DataFrame, order: Sequence[str], weight: Column, name: st
         list(zip(totals, accumulate(totals.values(), initial=0))),
         "range_no int, range_start bigint",
     )
-    so_far = Window.partitionBy("range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_range = Window.partitionBy("range_no").orderBy(*order)
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         ranged.join(F.broadcast(starts), "range_no")
         .withColumn(name, F.col("range_start") + F.sum(weight).over(so_far) - weight)

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetrawl.functions.scoring import best_first, idf
-from pagetrawl.functions.text import terms_of
+from pagetrawl.operators import tokens
 from pagetrawl.operators.grouping import top_k, total_before
-from pagetrawl.operators.tokens import posting_rows
 from pagetrawl.sources.scratch import materialize, materialize_with_totals
 
+# No more of a dictionary than this is broadcast.
+MAX_BROADCAST_BYTES = 32 * 2**20
+# A vocabulary of up to this many terms travels with the tasks that tokenise; a larger is joined.
+MAX_SHIPPED_TERMS = 250_000
+
 
 @dataclass(frozen=True)
 class InvertedIndex:
@@ -27,10 +31,28 @@ class InvertedIndex:
 
     def weights(self) -> DataFrame:
         """The postings with their term's ``df`` and ``idf`` and their TF-IDF ``weight``."""
-        joined = self.postings.join(self.terms, [*self.scope, "term"])
+        joined = join_dictionary(self.postings, self.terms, [*self.scope, "term"])
         return joined.withColumn("weight", F.col("tf") * F.col("idf"))
 
 
+def join_dictionary(postings: DataFrame, terms: DataFrame, on: list[str]) -> DataFrame:
+    """Join stored postings to a stored table with one row, and the ``df``, of each term.
+
+    A table that is too large to broadcast is split. The terms whose share of the postings pays
+    for their share of :data:`MAX_BROADCAST_BYTES` are broadcast, so together they cannot exceed
+    it. They hold most postings and all hot keys; only the postings of the rest are shuffled.
+    """
+    n_values = [F.size(name) if "array" in kind else F.lit(1) for name, kind in terms.dtypes]
+    row_bytes = F.octet_length(F.concat_ws("", *on)) + 8 * sum(n_values)
+    n_postings, n_bytes = terms.agg(F.sum("df"), F.sum(row_bytes)).first()
+    if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
+        return postings.join(F.broadcast(terms), on)
+    is_common = F.col("df") / n_postings >= row_bytes / MAX_BROADCAST_BYTES
+    common = terms.where(is_common)
+    others = postings.join(F.broadcast(common.select(on)), on, "left_anti")
+    return postings.join(F.broadcast(common), on).unionByName(others.join(terms, on))
+
+
 def document_frequencies(postings: DataFrame) -> DataFrame:
     """The number of documents ``df`` that hold each term."""
     return postings.groupBy("term").agg(F.count("*").alias("df"))
@@ -41,60 +63,69 @@ def dictionary(postings: DataFrame, n_documents: int) -> DataFrame:
     return document_frequencies(postings).withColumn("idf", idf(n_documents, F.col("df")))
 
 
+def term_counts(documents: DataFrame) -> DataFrame:
+    """Each term's ``df``, ``occurrences`` and ``max_tf``, in one pass that makes no postings."""
+    per_term = tokens.partial_term_counts(documents).groupBy("term")
+    return per_term.agg(
+        F.sum("df").alias("df"),
+        F.sum("occurrences").alias("occurrences"),
+        F.max("max_tf").alias("max_tf"),
+    )
+
+
+def dictionary_statistics(documents: DataFrame) -> DataFrame:
+    """The :func:`term_counts` of stored documents, with their number and each term's ``idf``."""
+    n_pages = F.lit(documents.count()).cast("bigint")
+    return (
+        term_counts(documents)
+        .withColumns({"n_pages": n_pages, "idf": idf(n_pages, F.col("df"))})
+        .select("term", "df", "occurrences", "n_pages", "idf", "max_tf")
+    )
+
+
 def index_postings(postings: DataFrame, n_documents: int) -> InvertedIndex:
     """Store postings and their dictionary."""
     postings = materialize(postings)
     return InvertedIndex(postings, materialize(dictionary(postings, n_documents)))
 
 
+def wanted_postings(
+    documents: DataFrame, places: Sequence[str] = (), vocabulary: DataFrame | None = None
+) -> DataFrame:
+    """The postings of all terms, or only of each ``term`` of a vocabulary."""
+    if vocabulary is None:
+        return tokens.posting_rows(documents, places)
+    terms = vocabulary.limit(MAX_SHIPPED_TERMS + 1).toArrow()["term"]
+    if len(terms) <= MAX_SHIPPED_TERMS:
+        return tokens.posting_rows(documents, places, only=terms.combine_chunks())
+    return tokens.posting_rows(documents, places).join(materialize(vocabulary), "term", "left_semi")
+
+
 def build_index(
     documents: DataFrame, places: Sequence[str] = (), vocabulary: DataFrame | None = None
 ) -> InvertedIndex:
     """Index stored ``(doc_id, body)`` rows, for all terms or only those of a ``vocabulary``."""
-    postings = posting_rows(documents, places)
-    if vocabulary is not None:
-        postings = postings.join(vocabulary, "term", "left_semi")
-    return index_postings(postings, documents.count())
-
+    counts = wanted_postings(documents, places, vocabulary).drop("tf")
+    index = index_postings(counts, documents.count())
+    return InvertedIndex(tokens.with_tf(index.postings), index.terms)
 
-def pooled_postings(documents: DataFrame) -> DataFrame:
-    """``(term, doc_id, tf, offsets)`` of documents whose ids may repeat.
 
-    Rows with one id add their tf and pool their offsets. Only their postings are shuffled.
-    """
-    repeated = materialize(documents.groupBy("doc_id").count().where("count > 1"))
-    single = posting_rows(documents.join(repeated, "doc_id", "left_anti"), ["offsets"])
-    pooled = (
-        posting_rows(documents.join(repeated, "doc_id", "left_semi"), ["offsets"])
-        .groupBy("term", "doc_id")
-        .agg(
-            F.sum("tf").alias("tf"),
-            F.sort_array(F.flatten(F.collect_list("offsets"))).alias("offsets"),
-        )
-    )
-    return single.select(pooled.columns).unionByName(pooled)
-
-
-def dictionary_statistics(postings: DataFrame, n_pages: int) -> DataFrame:
-    """Each term's ``df``, ``occurrences``, ``idf`` and greatest tf."""
-    return postings.groupBy("term").agg(
-        F.count("*").alias("df"),
-        F.sum("occurrences").alias("occurrences"),
-        F.lit(n_pages).cast("bigint").alias("n_pages"),
-        idf(n_pages, F.count("*")).alias("idf"),
-        F.max("tf").alias("max_tf"),
-    )
+def vector_lengths(weights: DataFrame) -> DataFrame:
+    """The stored ``length`` of each document's vector of ``weight`` values."""
+    length = F.expr("sqrt(sum(weight * weight)) AS length")
+    return materialize(weights.groupBy("doc_id").agg(length))
 
 
 def unit_vectors(index: InvertedIndex) -> DataFrame:
     """The weighted postings with ``unit_weight``, which is null for a page's zero vector."""
-    squares = F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("doc_id"))
-    return index.weights().withColumn("unit_weight", F.try_divide("weight", F.sqrt(squares)))
+    weights = index.weights()
+    with_length = weights.join(vector_lengths(weights), "doc_id", "left")
+    return with_length.withColumn("unit_weight", F.try_divide("weight", "length"))
 
 
 def keywords(index: InvertedIndex, k: int = 10) -> DataFrame:
     """Each page's ``k`` terms of greatest non-zero weight."""
-    weights = index.weights().where("weight != 0")
+    weights = index.weights().select("doc_id", "term", "weight").where("weight != 0")
     best = top_k(weights, ["doc_id"], [best_first("weight"), "term"], k, "keyword_no")
     return best.select("doc_id", "keyword_no", "term", "weight")
 
@@ -113,15 +144,11 @@ def champions(index: InvertedIndex, k: int = 50) -> DataFrame:
 
 def collocations(documents: DataFrame, min_occurrences: int = 5) -> DataFrame:
     """Pairs of neighbouring terms with their counts and pointwise mutual information."""
-    neighbours = F.arrays_zip("terms", F.slice("terms", 2, F.size("terms")))
     pair = ["first_term", "second_term"]
     counted = (
-        documents.repartition("doc_id")
-        .select("doc_id", terms_of("body").alias("terms"))
-        .select("doc_id", F.inline(neighbours).alias(*pair))
-        .where("second_term IS NOT NULL")
+        tokens.partial_pair_counts(documents)
         .groupBy(*pair)
-        .agg(F.count("*").alias("occurrences"), F.count_distinct("doc_id").alias("n_pages"))
+        .agg(F.sum("occurrences").alias("occurrences"), F.sum("n_pages").alias("n_pages"))
     )
     pairs, totals = materialize_with_totals(counted, n_pairs="coalesce(sum(occurrences), 0)")
 

@@ -38,11 +38,13 @@ def judged_examples(
     signals = [F.expr(f"{sql} AS {name}") for name, sql in _BODY_SIGNALS.items()]
     judged = batch.requests()
     pairs = judged.select(matcher.pair).distinct()
-    matches = with_score(matcher.matches(query_cosine(), *signals, candidates=pairs), ranks)
-    tested = labels.where("fold = 'test'").select(normal_query("query_text").alias("normal_query"))
+    matches = with_score(matcher.matches(query_cosine(), *signals, among=pairs), ranks)
+    tested = labels.where("fold = 'test'").select(
+        normal_query("query_text").alias("normal_query"), F.lit(True).alias("held_out")
+    )
     return materialize(
         judged.join(matches.where("cosine IS NOT NULL"), matcher.pair)
-        .join(materialize(tested.distinct().withColumn("held_out", F.lit(True))), "normal_query", "left")
+        .join(materialize(tested.distinct()), "normal_query", "left")
         .fillna(False, ["held_out"])
         .withColumn("log_rank", F.log10(n_pages * F.col("pagerank")))
     )
@@ -53,12 +55,14 @@ def fit_blend(examples: DataFrame) -> DataFrame:
     names = ("cosine", "log_rank", "grade")
     covariances = F.array(*[F.covar_pop(one, other) for one in names[:2] for other in names])
     training = examples.where("NOT held_out")
-    n_train, means, moments = training.agg(F.count("*"), F.array(*map(F.avg, names)), covariances).first()
+    averages = F.array(*map(F.avg, names))
+    n_train, means, moments = training.agg(F.count("*"), averages, covariances).first()
     coefficients = [None] * 3
     if n_train:
         moments = np.reshape(moments, (2, 3))
         varies = moments.diagonal() > _LEAST_VARIANCE
-        weights = np.linalg.lstsq(moments[:, :2] * np.outer(varies, varies), moments[:, 2], 1e-13)[0]
+        between_signals = moments[:, :2] * np.outer(varies, varies)
+        weights = np.linalg.lstsq(between_signals, moments[:, 2], rcond=1e-13)[0]
         coefficients = [float(means[2] - weights @ means[:2]), *weights.tolist()]
 
     intercept, cosine_weight, rank_weight = (F.lit(value).cast("double") for value in coefficients)
@@ -98,9 +102,10 @@ def fit_ranker(training: DataFrame) -> PipelineModel:
     With nothing to learn from, the model passes the standard score through.
     """
     if training.isEmpty():
-        return PipelineModel([SQLTransformer(statement="SELECT *, score AS predicted FROM __THIS__")])
-    stages = [
-        VectorAssembler(inputCols=list(SIGNALS), outputCol="features"),
-        LinearRegression(labelCol="grade", predictionCol="predicted", regParam=0.01, solver="normal"),
-    ]
-    return Pipeline(stages=stages).fit(training)
+        standard = SQLTransformer(statement="SELECT *, score AS predicted FROM __THIS__")
+        return PipelineModel([standard])
+    assembler = VectorAssembler(inputCols=list(SIGNALS), outputCol="features")
+    regression = LinearRegression(
+        labelCol="grade", predictionCol="predicted", regParam=0.01, solver="normal"
+    )
+    return Pipeline(stages=[assembler, regression]).fit(training)

@@ -6,21 +6,24 @@ Both models work on hashed terms, so their size does not depend on the vocabular
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrawl.functions.text import terms_of
+from pagetrawl.operators.index import join_dictionary
+from pagetrawl.operators.learning.latent import with_rough_coordinates
+from pagetrawl.operators.learning.vectors import entries
 from pagetrawl.sources.scratch import materialize
 
 CLASSIFIER_FEATURES = 2**16
-CLUSTER_FEATURES = 2**14
 CLUSTER_ITERATIONS = 8
 
 
-def page_terms(pages: DataFrame) -> DataFrame:
-    """``(doc_id, terms)``, the input of both models."""
-    return pages.select("doc_id", terms_of("body").alias("terms"))
+def with_terms(pages: DataFrame) -> DataFrame:
+    """Add ``terms``, the classifier's input."""
+    return pages.withColumn("terms", terms_of("body"))
 
 
 def page_labels(labels: DataFrame, pages: DataFrame, fold: str) -> DataFrame:
@@ -30,15 +33,16 @@ def page_labels(labels: DataFrame, pages: DataFrame, fold: str) -> DataFrame:
 
 
 def fit_classifier(pages: DataFrame, labels: DataFrame) -> PipelineModel:
-    """Naive Bayes on the terms a page holds; the model adds ``predicted_topic`` to page terms."""
+    """Naive Bayes on the terms a page holds; the model adds ``predicted_topic``."""
     indexer = StringIndexer(inputCol="topic", outputCol="label").fit(labels)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=CLASSIFIER_FEATURES)
     stages = [
         indexer,
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=CLASSIFIER_FEATURES, binary=True),
+        hashing.setBinary(True),
         NaiveBayes(modelType="complement", smoothing=0.5),
         IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=indexer.labels),
     ]
-    return Pipeline(stages=stages).fit(labels.join(pages, "doc_id").withColumn("terms", terms_of("body")))
+    return Pipeline(stages=stages).fit(with_terms(labels.join(pages, "doc_id")))
 
 
 def accuracy(predictions: DataFrame, labels: DataFrame) -> DataFrame:
@@ -48,32 +52,36 @@ def accuracy(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def cluster_assignments(pages: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
-    """``(doc_id, cluster_no)`` by spherical k-means on the TF-IDF of the pages that have terms."""
-    hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=CLUSTER_FEATURES)
-    counts = hashing.transform(page_terms(pages)).selectExpr("doc_id", "counts", "size(terms) AS n")
-    counts = materialize(counts).where("n > 0")
-    if counts.isEmpty():
-        return counts.selectExpr("doc_id", "0 AS cluster_no")
-    weighted = IDF(inputCol="counts", outputCol="weights").fit(counts).transform(counts)
-    # A zero vector has no cosine, so every page gets one more, negligible, feature.
-    assembler = VectorAssembler(inputCols=["weights", "trace"], outputCol="features")
-    features = assembler.transform(weighted.withColumn("trace", F.col("n") * 1e-9))
-    means = KMeans(k=k, distanceMeasure="cosine", maxIter=CLUSTER_ITERATIONS, initSteps=1, seed=seed)
-    clustered = means.fit(features).transform(features)
-    return materialize(clustered.selectExpr("doc_id", "prediction AS cluster_no"))
+def cluster_assignments(vectors: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
+    """``(doc_id, cluster_no)`` of stored page vectors, by k-means on their latent directions.
+
+    On the sparse vectors themselves k-means stays close to wherever it started.
+    """
+    placed = materialize(with_rough_coordinates(vectors, k + 2).select("doc_id", "coordinates"))
+    if placed.isEmpty():
+        return placed.selectExpr("doc_id", "0 AS cluster_no")
+    points = placed.withColumn("point", array_to_vector("coordinates"))
+    stages = [
+        Normalizer(inputCol="point", outputCol="features"),
+        KMeans(k=k, maxIter=CLUSTER_ITERATIONS, seed=seed, predictionCol="cluster_no"),
+    ]
+    clustered = Pipeline(stages=stages).fit(points).transform(points)
+    return materialize(clustered.select("doc_id", "cluster_no"))
 
 
 def cluster_similarities(vectors: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Each page's exact cosine with the sum of its cluster's ``unit_weight`` vectors."""
-    members = vectors.where("unit_weight > 0").join(assignments, "doc_id")
-    members = materialize(members.select("doc_id", "cluster_no", "term", "unit_weight"))
-    centres = materialize(members.groupBy("cluster_no", "term").agg(F.expr("sum(unit_weight) AS total")))
+    """Each page's exact cosine with the sum of its cluster's vectors."""
+    members = entries(vectors.join(assignments, "doc_id"), "doc_id", "cluster_no")
+    key = ["cluster_no", "feature"]
+    centres = materialize(
+        members.groupBy(key).agg(F.sum("weight").alias("total"), F.count("*").alias("df"))
+    )
     lengths = centres.groupBy("cluster_no").agg(F.expr("sqrt(sum(total * total)) AS length"))
     return (
-        members.join(centres, ["cluster_no", "term"])
+        join_dictionary(members, centres, key)
         .groupBy("doc_id", "cluster_no")
-        .agg(F.expr("sum(unit_weight * total) AS dot"))
-        .join(materialize(lengths), "cluster_no")
+        .agg(F.expr("sum(weight * total) AS dot"))
+        # One row per cluster.
+        .join(F.broadcast(lengths), "cluster_no")
         .selectExpr("doc_id", "cluster_no", "dot / length AS similarity")
     )

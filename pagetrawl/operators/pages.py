@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrawl.functions.links import links_in
-from pagetrawl.functions.text import TOKEN_PATTERN, capitalize, clean_text, is_blank, trim_blanks
-from pagetrawl.functions.xml import WHOLE_RECORD, element_texts
+from pagetrawl.functions.text import TOKEN_PATTERN, capitalize, is_blank, trim_blanks
+from pagetrawl.functions.xml import WHOLE_RECORD, Field, element_texts
+from pagetrawl.sources.keyed import KeySet
 from pagetrawl.sources.scratch import materialize
 
-# The columns of a page, and the XML element that each is read from.
-_ELEMENTS = {"title": "title", "body": "text", "links": WHOLE_RECORD}
-PAGE_COLUMNS = tuple(_ELEMENTS)
+# The columns of a page, and the XML text that each is made from.
+_FIELDS = {
+    "title": Field("title"),
+    "body": Field("text", normalize_space=True),
+    "links": Field(WHOLE_RECORD),
+}
+PAGE_COLUMNS = tuple(_FIELDS)
 TEXT_COLUMNS = ("title", "body")
 LINK_COLUMNS = ("title", "links")
 
@@ -25,7 +30,7 @@ def parse_records(records: DataFrame, columns: Sequence[str] = PAGE_COLUMNS) ->
     """
     cleaned = {
         "title": capitalize(trim_blanks("texts.title")),
-        "body": clean_text("texts.body"),
+        "body": F.col("texts.body"),
         "links": links_in("texts.links"),
     }
     failed = F.col("texts.error").isNotNull()
@@ -34,7 +39,7 @@ def parse_records(records: DataFrame, columns: Sequence[str] = PAGE_COLUMNS) ->
         "error": F.col("texts.error"),
         "page_xml": F.when(failed, F.col("page_xml")),
     }
-    texts = element_texts("page_xml", {name: _ELEMENTS[name] for name in columns})
+    texts = element_texts("page_xml", {name: _FIELDS[name] for name in columns})
     return (
         records.withColumn("texts", texts)
         .withColumns({name: cleaned[name] for name in columns} | verdict)
@@ -66,9 +71,12 @@ def parse_with_ids(records: DataFrame, columns: Sequence[str] = PAGE_COLUMNS) ->
 
 def record_verdicts(records: DataFrame) -> DataFrame:
     """Give each dump record its ``status`` and the ``first_doc_id`` that bears its title."""
-    parsed = parse_records(records.withColumn("digest", F.unhex(F.sha2("page_xml", 256))), TEXT_COLUMNS)
-    has_terms = F.col("body").rlike(TOKEN_PATTERN).alias("has_terms")
-    facts = materialize(parsed.select("doc_id", "dump_file", "reason", "title", "digest", has_terms))
+    digested = records.withColumn("digest", F.unhex(F.sha2("page_xml", 256)))
+    facts = materialize(
+        parse_records(digested, TEXT_COLUMNS)
+        .withColumn("has_terms", F.col("body").rlike(TOKEN_PATTERN))
+        .select("doc_id", "dump_file", "reason", "title", "digest", "has_terms")
+    )
     titled = F.col("title") != ""
 
     def first_of_several(key: str, name: str) -> DataFrame:
@@ -97,8 +105,8 @@ def fetch_documents(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Documents that nobody asks for are dropped before the outer join has to shuffle any text.
     """
-    keys = materialize(wanted.select("doc_id").distinct())
-    found = documents.join(keys, "doc_id", "left_semi").withColumn("found", F.lit(True))
-    return keys.join(found, "doc_id", "left").select(
+    ids = KeySet(wanted, "doc_id")
+    found = ids.rows_of(documents).withColumn("found", F.lit(True))
+    return ids.keys.join(found, "doc_id", "left").select(
         "doc_id", F.col("found").isNotNull().alias("found"), "title", "body"
     )

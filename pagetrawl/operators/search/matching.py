@@ -1,12 +1,14 @@
 """Finding the documents that hold every term of a query."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrawl.operators.index import InvertedIndex
 from pagetrawl.operators.search.queries import QueryBatch
-from pagetrawl.sources.scratch import materialize
+from pagetrawl.sources.scratch import materialize, materialize_with_totals
 
+# Up to this many lookups are broadcast to the postings, which then need no shuffle.
+MAX_BROADCAST_LOOKUPS = 400_000
 # Checking this many of the rarest term's documents gives a standard error under 1.6% of its df.
 SAMPLE_SIZE = 1024
 
@@ -16,10 +18,11 @@ class Matcher:
 
     That term's documents are the candidates, and the query's terms are then looked up by term
     and document. So a query costs its rarest list, however common its other words are, and no
-    step groups rows by query or by term alone.
+    step groups postings by query or by term alone.
 
-    ``terms`` holds the given ``(query_key, term, n_terms, ...)`` rows of the queries whose terms
-    are all known, with their dictionary columns and ``term_no``, which counts from the rarest.
+    ``query_terms`` has ``(query_key, term, n_terms, ...)`` rows. A query with an unknown term
+    drops out at once. The other terms gain their dictionary columns and a ``term_no`` that counts
+    from the rarest.
     """
 
     def __init__(self, query_terms: DataFrame, index: InvertedIndex):
@@ -27,33 +30,53 @@ class Matcher:
         self.query = ["query_key", *index.scope]
         self.document = [*index.scope, "doc_id"]
         self.pair = [*self.query, "doc_id"]
-        per_query = Window.partitionBy(*self.query)
-        self.terms = materialize(
-            query_terms.join(index.terms, "term")
-            .withColumn("n_known", F.count("*").over(per_query))
-            .withColumn("term_no", F.row_number().over(per_query.orderBy("df", "term")))
-            .where("n_known = n_terms")
-            .drop("n_known")
+        known = query_terms.join(index.terms, "term")
+        details = known.drop(*self.query, "n_terms", "df", "term").columns
+        rarest_first = F.sort_array(F.collect_list(F.struct("df", "term", *details)))
+        answerable = (
+            known.groupBy(*self.query, "n_terms")
+            .agg(rarest_first.alias("terms"))
+            .where("size(terms) = n_terms")
         )
+        self._queries, totals = materialize_with_totals(
+            answerable, n_lookups="coalesce(sum(terms[0].df * n_terms), 0)"
+        )
+        self._n_lookups = totals["n_lookups"]
 
     def rarest_terms(self) -> DataFrame:
-        """One row of :attr:`terms` per query."""
-        return self.terms.where("term_no = 1")
+        """Each query with its rarest ``term`` and that term's ``df``."""
+        return self._queries.selectExpr("*", "terms[0].term AS term", "terms[0].df AS df")
 
     def candidates(self) -> DataFrame:
         """Each query's rarest term with all of its postings."""
         return self.rarest_terms().join(self.index.postings, [*self.index.scope, "term"])
 
-    def postings_of(self, candidates: DataFrame) -> DataFrame:
+    def postings_of(self, pairs: DataFrame) -> DataFrame:
         """For pairs of a query and a document, the document's postings of the query's terms."""
-        wanted = candidates.select(self.pair).join(self.terms, self.query)
-        return wanted.join(self.index.postings, ["doc_id", "term", *self.index.scope])
+        with_terms = pairs.select(self.pair).join(self._queries, self.query)
+        return self._fetch(materialize(self._lookups(with_terms)))
+
+    def matches(self, *aggregates: Column, among: DataFrame | None = None) -> DataFrame:
+        """One row per query and matching document, with aggregates over its terms' postings.
 
-    def matches(self, *aggregates: Column, candidates: DataFrame | None = None) -> DataFrame:
-        """One row per query and matching document, with aggregates over its terms' postings."""
-        postings = self.postings_of(self.candidates() if candidates is None else candidates)
+        ``among`` narrows the search to the given pairs of a query and a document.
+        """
+        postings = self._candidate_postings() if among is None else self.postings_of(among)
         complete = F.expr("count(*) = max(n_terms) AS complete")
-        return postings.groupBy(self.pair).agg(complete, *aggregates).where("complete").drop("complete")
+        matched = postings.groupBy(self.pair).agg(complete, *aggregates)
+        return matched.where("complete").drop("complete")
+
+    def _candidate_postings(self) -> DataFrame:
+        lookups = self._lookups(self.candidates())
+        few = self._n_lookups <= MAX_BROADCAST_LOOKUPS
+        return self._fetch(F.broadcast(lookups) if few else lookups)
+
+    def _lookups(self, pairs: DataFrame) -> DataFrame:
+        per_term = pairs.select(*self.pair, "n_terms", F.posexplode("terms"))
+        return per_term.selectExpr(*self.pair, "n_terms", "pos + 1 AS term_no", "col.*")
+
+    def _fetch(self, lookups: DataFrame) -> DataFrame:
+        return lookups.join(self.index.postings, ["doc_id", "term", *self.index.scope])
 
 
 def query_vectors(batch: QueryBatch, index: InvertedIndex) -> DataFrame:
@@ -101,16 +124,17 @@ def estimated_match_counts(
     The estimate is exact when the rarest term has at most ``sample_size`` documents.
     """
     matcher = Matcher(batch.terms(), index)
-    draw = (F.xxhash64("query_key", "doc_id") / 2.0**64) + 0.5
-    sample = materialize(
-        matcher.candidates().where(draw * F.col("df") <= sample_size).select(matcher.pair)
-    )
+    draw = (F.xxhash64("term", "doc_id") / 2.0**64) + 0.5
+    sample = matcher.candidates().where(draw * F.col("df") <= sample_size)
+    drawn = sample.groupBy("query_key").agg(F.count("*").alias("n_drawn"))
     estimates = (
         matcher.rarest_terms()
-        .join(sample.groupBy("query_key").agg(F.count("*").alias("n_drawn")), "query_key", "left")
-        .join(match_counts(matcher.matches(candidates=sample)), "query_key", "left")
+        .join(drawn, "query_key", "left")
+        .join(match_counts(matcher.matches(among=sample)), "query_key", "left")
         .selectExpr(
-            "query_key", "df AS rarest_df", "bigint(rint(n_matches / n_drawn * df)) AS approx_matches"
+            "query_key",
+            "df AS rarest_df",
+            "bigint(rint(n_matches / n_drawn * df)) AS approx_matches",
         )
     )
     return batch.answer(materialize(estimates), "left").fillna(0, ["rarest_df", "approx_matches"])

@@ -11,6 +11,8 @@ from pagetrawl.operators.search.queries import QueryBatch
 from pagetrawl.sources.scratch import materialize
 
 _NEVER = 2**62
+# A token of a query term, with the position of that term's next token.
+_TOKEN = "struct<position: bigint, offset: bigint, next: bigint>"
 
 
 def phrase_matches(batch: QueryBatch, index: InvertedIndex) -> DataFrame:
@@ -42,7 +44,7 @@ def proximity_hits(batch: QueryBatch, index: InvertedIndex, k: int = HITS_PER_QU
         F.expr(f"flatten(collect_list(arrays_zip(positions, offsets, {following}))) AS tokens"),
         F.expr("max(positions[0]) AS first_end"),
     )
-    tokens = F.sort_array("tokens").cast("array<struct<position:bigint, offset:bigint, next:bigint>>")
+    tokens = F.sort_array("tokens").cast(f"array<{_TOKEN}>")
     nothing_yet = _passage(F.col("first_end"), F.lit(_NEVER), F.lit(_NEVER))
     passages = matches.withColumn("shortest", F.aggregate(tokens, nothing_yet, _try_start)["best"])
     spans = passages.select("query_key", "doc_id", "shortest.*")

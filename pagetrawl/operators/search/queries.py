@@ -1,43 +1,43 @@
 """A table of queries, reduced to the distinct questions it asks."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrawl.functions.text import query_terms
 from pagetrawl.operators.index import InvertedIndex
-from pagetrawl.sources.scratch import materialize, materialize_with_totals
+from pagetrawl.sources.keyed import KeySet
+from pagetrawl.sources.scratch import materialize
+
 
-# A batch with no more characters than this becomes a filter that Parquet scans can use.
-_PUSHDOWN_CHARACTERS = 256
+def question(text: str, ordered: bool = False) -> Column:
+    """What a query asks: its terms joined by spaces, and sorted unless their order matters."""
+    terms = query_terms(text)
+    return F.array_join(terms if ordered else F.sort_array(terms), " ")
 
 
 class QueryBatch:
-    """Queries with the same terms share a ``query_key`` and are answered once.
+    """Queries that ask the same :func:`question` share a ``query_key`` and are answered once.
 
-    The order of the terms matters only if ``ordered`` is set. Null and blank queries ask nothing.
+    ``questions`` holds each ``query_key``, ``question`` and its ``n_requests``. Null and blank
+    queries ask nothing.
     """
 
     def __init__(self, queries: DataFrame, text: str = "query_text", ordered: bool = False):
-        terms = query_terms(text) if ordered else F.sort_array(query_terms(text))
-        key = F.substring(F.unhex(F.sha2(F.array_join("terms", " "), 256)), 1, 16)
-        self._requests = queries.withColumn("terms", terms).withColumn("query_key", key)
-        self._distinct, totals = materialize_with_totals(
-            self._requests.select("terms").distinct().withColumn("query_key", key),
-            characters="coalesce(sum(length(array_join(terms, ' '))), 0)",
-        )
-        self._is_small = totals["characters"] <= _PUSHDOWN_CHARACTERS
+        self._requests = queries.withColumn("question", question(text, ordered))
+        counted = self._requests.groupBy("question").agg(F.count("*").alias("n_requests"))
+        numbered = materialize(counted.withColumn("query_key", F.monotonically_increasing_id()))
+        self.questions = numbered.where("question != ''")
+        self._terms = self.questions.select("query_key", F.split("question", " ").alias("terms"))
 
     def requests(self) -> DataFrame:
-        """The given queries with their ``query_key``."""
-        return self._requests.drop("terms")
+        """The given queries with their ``query_key``, which is null if they ask nothing."""
+        keys = self.questions.select("question", "query_key")
+        return self._requests.join(keys, "question", "left").drop("question")
 
     def terms(self) -> DataFrame:
         """``(query_key, term, term_count)`` and the query's number ``n_terms`` of such rows."""
         return (
-            self._distinct.withColumn("n_terms", F.size(F.array_distinct("terms")))
+            self._terms.withColumn("n_terms", F.size(F.array_distinct("terms")))
             .selectExpr("query_key", "n_terms", "explode(terms) AS term")
             .groupBy("query_key", "n_terms", "term")
             .agg(F.count("*").cast("int").alias("term_count"))
@@ -45,25 +45,22 @@ class QueryBatch:
 
     def slots(self) -> DataFrame:
         """``(query_key, slot, term)`` for every word, and the number ``n_terms`` of words."""
-        return self._distinct.selectExpr(
+        return self._terms.selectExpr(
             "query_key", "size(terms) AS n_terms", "posexplode(terms) AS (slot, term)"
         )
 
     def vocabulary(self) -> DataFrame:
         """Every ``term`` that some query holds."""
-        return self._distinct.selectExpr("explode(terms) AS term").distinct()
+        return self.slots().select("term").distinct()
 
-    def rows_needed(self, table: DataFrame, key: str = "term") -> DataFrame:
-        """The rows of a stored table whose ``term`` is asked for; ``key`` begins with the term."""
-        if self._is_small:
-            terms = {term for row in self._distinct.collect() for term in row.terms}
-            beginnings = [F.col(key).startswith(term) for term in sorted(terms)]
-            return table.where(reduce(or_, beginnings, F.lit(False)) & F.col("term").isin(*terms))
-        return table.join(self.vocabulary(), "term", "left_semi")
+    def term_keys(self) -> KeySet:
+        """The vocabulary, for fetching from tables that are keyed by term."""
+        return KeySet(self.slots(), "term")
 
     def index_needed(self, index: InvertedIndex) -> InvertedIndex:
-        """The part of a full index that these queries touch, stored so that it is read once."""
-        return InvertedIndex(materialize(self.rows_needed(index.postings)), self.rows_needed(index.terms))
+        """The part of a full index that these queries touch."""
+        keys = self.term_keys()
+        return InvertedIndex(keys.rows_of(index.postings), keys.rows_of(index.terms))
 
     def answer(self, results: DataFrame, how: str = "inner") -> DataFrame:
         """Hand stored results by ``query_key`` to every query that asked for them."""

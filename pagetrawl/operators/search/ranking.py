@@ -11,6 +11,7 @@ from pagetrawl.operators.grouping import top_k
 from pagetrawl.operators.index import InvertedIndex
 from pagetrawl.operators.search.matching import Matcher, match_counts
 from pagetrawl.operators.search.queries import QueryBatch
+from pagetrawl.sources.keyed import KeySet
 from pagetrawl.sources.scratch import materialize
 
 FIRST_TIER_POSTINGS = 500
@@ -56,11 +57,9 @@ def with_score(matches: DataFrame, ranks: DataFrame) -> DataFrame:
     return ranked.withColumn("score", scoring.blend(F.col("cosine"), F.col("pagerank")))
 
 
-def scored_matches(
-    matcher: Matcher, ranks: DataFrame, candidates: DataFrame | None = None
-) -> DataFrame:
-    """All matches, or those among ``candidates``, with ``cosine``, ``pagerank`` and ``score``."""
-    return with_score(matcher.matches(query_cosine(), candidates=candidates), ranks)
+def scored_matches(matcher: Matcher, ranks: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """All matches, or those ``among`` some pairs, with ``cosine``, ``pagerank`` and ``score``."""
+    return with_score(matcher.matches(query_cosine(), among=among), ranks)
 
 
 def best_hits(
@@ -106,11 +105,6 @@ def tiered_hits(
     return first_hits.join(unsettled, "query_key", "left_anti").unionByName(second_hits)
 
 
-def _rows_hit(table: DataFrame, hits: DataFrame, document: list[str]) -> DataFrame:
-    """Cut a table down to the documents that are hit, which an outer join alone would not."""
-    return table.join(hits.select(document).distinct(), document, "left_semi")
-
-
 def result_pages(batch: QueryBatch, corpus: Corpus, k: int = HITS_PER_QUERY) -> DataFrame:
     """Every query's hits with ``title`` and ``snippets``, which show the rarest terms first."""
     matcher = Matcher(batch.terms(), corpus.index)
@@ -123,8 +117,10 @@ def result_pages(batch: QueryBatch, corpus: Corpus, k: int = HITS_PER_QUERY) ->
     content = F.col("content")
     snippets = F.transform("shown", lambda offset: scoring.snippet(content, offset))
     pages = hits.join(places, matcher.pair)
-    for table in (corpus.titles, corpus.contents):
-        pages = pages.join(_rows_hit(table, hits, matcher.document), matcher.document, "left")
+    ids = KeySet(hits, "doc_id")
+    for table, column in ((corpus.titles, "title"), (corpus.contents, "content")):
+        fetched = ids.rows_of(table).select(*matcher.document, column)
+        pages = pages.join(fetched, matcher.document, "left")
     pages = pages.withColumn("snippets", F.when(content.isNotNull(), snippets))
     return batch.answer(pages.drop("shown", "content"))
 

@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 from pagetrawl.functions import scoring
 from pagetrawl.functions.text import terms_of, token_count
 from pagetrawl.operators.graph.links import anchor_terms
-from pagetrawl.operators.index import InvertedIndex, build_index, index_postings
+from pagetrawl.operators.index import (
+    InvertedIndex,
+    build_index,
+    index_postings,
+    vector_lengths,
+    wanted_postings,
+)
 from pagetrawl.operators.search import ranking
 from pagetrawl.operators.search.matching import Matcher
 from pagetrawl.operators.search.queries import QueryBatch
-from pagetrawl.operators.tokens import posting_rows
 from pagetrawl.session import together
 from pagetrawl.sources.scratch import materialize, materialize_with_totals
 
@@ -48,25 +53,25 @@ def bm25_hits(batch: QueryBatch, pages: DataFrame) -> DataFrame:
     known = batch.terms().join(index.terms, "term")
     known = materialize(known.withColumn("rarity", scoring.bm25_idf(n_documents, F.col("df"))))
     saturation = scoring.bm25_saturation(F.col("occurrences"), F.col("n_tokens"), mean_tokens)
-    matches = known.join(index.postings, "term").groupBy("query_key", "doc_id")
-    return ranking.best_hits(matches.agg(F.sum(F.col("rarity") * saturation).alias("score")), decimals=9)
+    score = F.sum(F.col("rarity") * saturation).alias("score")
+    matches = known.join(index.postings, "term").groupBy("query_key", "doc_id").agg(score)
+    return ranking.best_hits(matches, decimals=9)
 
 
 def full_cosine_matches(batch: QueryBatch, index: InvertedIndex) -> DataFrame:
     """The matches with their ``cosine`` against the page's whole vector; needs a full index."""
-    lengths = index.weights().groupBy("doc_id").agg(ranking.page_squares().alias("page_squares"))
     sums = Matcher(batch.terms(), batch.index_needed(index)).matches(
         ranking.dot_product().alias("dot"), ranking.query_squares().alias("query_squares")
     )
-    cosine = scoring.cosine(F.col("dot"), F.col("query_squares"), F.col("page_squares"))
-    return sums.join(materialize(lengths), "doc_id").select(
+    cosine = scoring.cosine(F.col("dot"), F.col("query_squares"), F.col("length") ** 2)
+    return sums.join(vector_lengths(index.weights()), "doc_id").select(
         "query_key", "doc_id", F.coalesce(cosine, F.lit(0.0)).alias("cosine")
     )
 
 
 def unsigned_vocabulary(batch: QueryBatch) -> DataFrame:
     """The terms that a batch requires or excludes."""
-    return batch.vocabulary().select(F.regexp_replace("term", f"^{EXCLUSION_SIGN}", "").alias("term"))
+    return batch.vocabulary().withColumn("term", F.regexp_replace("term", f"^{EXCLUSION_SIGN}", ""))
 
 
 def hits_without_excluded(batch: QueryBatch, index: InvertedIndex, ranks: DataFrame) -> DataFrame:
@@ -77,8 +82,8 @@ def hits_without_excluded(batch: QueryBatch, index: InvertedIndex, ranks: DataFr
     excluded = batch.terms().where(signed).selectExpr("query_key", "substr(term, 2) AS term")
     candidates = matcher.candidates().select(matcher.pair)
     ruled_out = candidates.join(excluded, "query_key").join(index.postings, ["doc_id", "term"])
-    allowed = candidates.join(ruled_out.select(matcher.pair), matcher.pair, "left_anti")
-    return ranking.best_hits(ranking.scored_matches(matcher, ranks, allowed))
+    allowed = matcher.matches(ranking.query_cosine()).join(ruled_out, matcher.pair, "left_anti")
+    return ranking.best_hits(ranking.with_score(allowed, ranks))
 
 
 def prefix_hits(batch: QueryBatch, index: InvertedIndex) -> DataFrame:
@@ -107,22 +112,23 @@ def prefix_hits(batch: QueryBatch, index: InvertedIndex) -> DataFrame:
 
 
 def field_postings(pages: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per page and term of the vocabulary, its occurrences ``in_title``, ``in_anchors``, ``in_body``."""
+    """Per page and term of the vocabulary, the ``weight`` of its occurrences in all fields."""
     anchors = materialize(anchor_terms(pages).join(vocabulary, "term", "left_semi"))
-    fields = [
-        pages.select("doc_id", F.explode(terms_of("title")).alias("term"), F.lit(1).alias("in_title")),
-        pages.join(anchors, "title").selectExpr("doc_id", "term", "occurrences AS in_anchors"),
-        posting_rows(pages).selectExpr("doc_id", "term", "occurrences AS in_body"),
-    ]
-    counts = [F.coalesce(F.sum(field.columns[-1]), F.lit(0)).alias(field.columns[-1]) for field in fields]
-    everywhere = fields[0].unionByName(fields[1], True).unionByName(fields[2], True)
-    return everywhere.join(vocabulary, "term", "left_semi").groupBy("doc_id", "term").agg(*counts)
+    titles = pages.withColumn("term", F.explode(terms_of("title")))
+    in_title = titles.join(materialize(vocabulary), "term", "left_semi")
+    in_anchors = pages.join(anchors, "title")
+    return (
+        wanted_postings(pages, vocabulary=vocabulary)
+        .selectExpr("doc_id", "term", "occurrences AS weight")
+        .union(in_title.select("doc_id", "term", F.lit(TITLE_WEIGHT)))
+        .union(in_anchors.select("doc_id", "term", ANCHOR_WEIGHT * F.col("occurrences")))
+        .groupBy("doc_id", "term")
+        .agg(F.sum("weight").alias("weight"))
+    )
 
 
 def field_hits(batch: QueryBatch, pages: DataFrame) -> DataFrame:
     """Search title, incoming anchor text and body together, with damped weighted counts."""
-    weight = F.expr(f"{TITLE_WEIGHT} * in_title + {ANCHOR_WEIGHT} * in_anchors + in_body AS weight")
-    postings = field_postings(pages, batch.vocabulary()).select("doc_id", "term", weight)
-    matcher = Matcher(batch.terms(), index_postings(postings, pages.count()))
-    matches = matcher.matches(F.expr("sum(log10(1 + weight) * idf) AS score"))
+    index = index_postings(field_postings(pages, batch.vocabulary()), pages.count())
+    matches = Matcher(batch.terms(), index).matches(F.expr("sum(log10(1 + weight) * idf) AS score"))
     return ranking.best_hits(matches, decimals=9)

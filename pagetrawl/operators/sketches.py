@@ -72,5 +72,6 @@ def quantile_profile(
             F.max("value").alias("max_value"),
         )
     )
-    rows = F.inline(F.arrays_zip(F.lit(list(permilles)), "quantiles"))
-    return profile.select("measure", rows.alias("permille", "approx_value"), "n_values", "max_value")
+    per_permille = F.arrays_zip(F.lit(list(permilles)), "quantiles")
+    rows = F.inline(per_permille).alias("permille", "approx_value")
+    return profile.select("measure", rows, "n_values", "max_value")

@@ -1,12 +1,12 @@
-"""Tokens and postings with their offsets.
+"""Tokens, postings and partial counts of ``(doc_id, body)`` rows, made without a shuffle.
 
 No Spark function reports where a pattern matched; getting offsets from built-ins takes a window
-and a shuffle over every token. A document's postings depend on that document alone, so they are
-made where it is read, with array arithmetic on Arrow batches and no shuffle.
+and a shuffle over every token. But a document's postings depend on that document alone, so they
+are made in the task that reads it. The ``partial_`` functions also combine the documents of each
+batch, which leaves far fewer rows for the grouping that follows.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,103 +14,129 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Documents are scanned in groups of about this much text, which bounds a task's memory.
-_GROUP_BYTES = 2**21
-
-
-class _Tokens(NamedTuple):
-    """The tokens of some documents in text order; every field has one entry per token."""
-
-    row: np.ndarray
-    term: pa.Array
-    position: np.ndarray
-    offset: np.ndarray
-    n_tokens: np.ndarray
-
-
-def _find_tokens(texts: pa.Array) -> _Tokens:
-    """Find the runs of ASCII letters in the UTF-8 bytes of texts that each end in a space."""
-    bounds = np.r_[0, np.cumsum(pc.binary_length(texts).to_numpy())]
-    data = np.frombuffer(pa.concat_arrays([texts]).buffers()[2], np.uint8, bounds[-1])
-    lowered = data | 0x20
-    is_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
-    edges = np.flatnonzero(np.diff(is_letter, prepend=False))
-    starts, ends = edges[::2], edges[1::2]
-
-    term_bounds = np.r_[0, np.cumsum(ends - starts)].astype(np.int32)
-    terms = pa.StringArray.from_buffers(
-        len(starts), pa.py_buffer(term_bounds), pa.py_buffer(lowered[is_letter])
-    )
-    first_token = np.searchsorted(starts, bounds)
-    n_tokens = np.diff(first_token)
-    row = np.repeat(np.arange(len(texts)), n_tokens)
+from pagetrawl.functions.formats import OFFSET_SEPARATOR, POSTING_FIELD_SEPARATOR, POSTING_SEPARATOR
+from pagetrawl.functions.tokenizer import Tokens, find_tokens, invert
 
-    # Offsets count code points, so the continuation bytes before a token are taken off.
-    continuations = np.flatnonzero((data & 0xC0) == 0x80)
-    token_points = starts - np.searchsorted(continuations, starts)
-    text_points = bounds - np.searchsorted(continuations, bounds)
-    position = np.arange(len(starts)) - first_token[row]
-    return _Tokens(row, terms, position, token_points - text_points[row], n_tokens[row])
+# Documents are scanned in groups of about this much text, which bounds a task's memory.
+GROUP_BYTES = 4 * 2**20
 
 
-def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, _Tokens]]:
-    for batch in batches:
-        group_no = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _GROUP_BYTES
-        _, firsts, sizes = np.unique(group_no, return_index=True, return_counts=True)
-        for first, size in zip(firsts, sizes):
-            group = batch.slice(first, size)
-            yield group["doc_id"], _find_tokens(group["text"])
+def _map_tokens(
+    documents: DataFrame, schema: str, make_columns: Callable[[pa.Array, Tokens], dict]
+) -> DataFrame:
+    """Apply a function to the ids and tokens of one group of documents after another."""
 
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            group_no = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // GROUP_BYTES
+            _, firsts, sizes = np.unique(group_no, return_index=True, return_counts=True)
+            for group in map(batch.slice, firsts, sizes):
+                yield pa.record_batch(make_columns(group["doc_id"], find_tokens(group["text"])))
 
-def _texts(documents: DataFrame) -> DataFrame:
-    return documents.select("doc_id", F.concat_ws("", "body", F.lit(" ")).alias("text"))
+    texts = documents.select("doc_id", F.concat_ws("", "body", F.lit(" ")).alias("text"))
+    return texts.mapInArrow(scan, schema)
 
 
 def token_rows(documents: DataFrame) -> DataFrame:
-    """One row per token of ``(doc_id, body)`` rows, with its number and its offset from 0."""
-
-    def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, tokens in _scan(batches):
-            yield pa.record_batch(
-                {
-                    "doc_id": doc_ids.take(tokens.row),
-                    "token_no": tokens.position,
-                    "term": tokens.term,
-                    "char_offset": tokens.offset,
-                    "n_tokens": tokens.n_tokens,
-                }
-            )
+    """One row per token, with its number and its offset from 0."""
+
+    def make_columns(doc_ids: pa.Array, tokens: Tokens) -> dict:
+        return {
+            "doc_id": doc_ids.take(tokens.row),
+            "token_no": tokens.position,
+            "term": tokens.terms.take(tokens.term_no),
+            "char_offset": tokens.offset,
+            "n_tokens": tokens.n_tokens,
+        }
 
     schema = "doc_id bigint, token_no bigint, term string, char_offset bigint, n_tokens bigint"
-    return _texts(documents).mapInArrow(tokenize, schema)
+    return _map_tokens(documents, schema, make_columns)
 
 
-def posting_rows(documents: DataFrame, places: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct term of each ``(doc_id, body)`` row.
+def posting_rows(
+    documents: DataFrame, places: Sequence[str] = (), only: pa.Array | None = None
+) -> DataFrame:
+    """One row per document and distinct term, for all terms or ``only`` the given ones.
 
     Columns are ``doc_id``, ``term``, ``occurrences``, the document's ``n_tokens`` and their ratio
     ``tf``. ``places`` adds ascending arrays of character ``offsets``, token ``positions`` or both.
     """
 
-    def invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, tokens in _scan(batches):
-            vocabulary = tokens.term.dictionary_encode()
-            posting = tokens.row * len(vocabulary.dictionary) + vocabulary.indices.to_numpy()
-            order = np.argsort(posting, kind="stable")
-            bounds = np.r_[np.flatnonzero(np.diff(posting[order], prepend=-1)), len(order)]
-            first = order[bounds[:-1]]
-            columns = {
-                "doc_id": doc_ids.take(tokens.row[first]),
-                "term": tokens.term.take(first),
-                "occurrences": np.diff(bounds),
-                "n_tokens": tokens.n_tokens[first],
-            }
-            values = {"offsets": tokens.offset, "positions": tokens.position}
-            for name in places:
-                columns[name] = pa.ListArray.from_arrays(bounds, values[name][order])
-            yield pa.record_batch(columns)
+    def make_columns(doc_ids: pa.Array, tokens: Tokens) -> dict:
+        tokens = tokens if only is None else tokens.only(only)
+        lists = invert(tokens.term_no, tokens.row)
+        first = lists.first_tokens()
+        values = {"offsets": tokens.offset, "positions": tokens.position}
+        return {
+            "doc_id": doc_ids.take(tokens.row[first]),
+            "term": tokens.term(first),
+            "occurrences": np.diff(lists.posting_bounds),
+            "n_tokens": tokens.n_tokens[first],
+            **{name: lists.per_posting(values[name]) for name in places},
+        }
 
     schema = "doc_id bigint, term string, occurrences bigint, n_tokens bigint"
     schema += "".join(f", {name} array<bigint>" for name in places)
-    postings = _texts(documents).mapInArrow(invert, schema)
+    return with_tf(_map_tokens(documents, schema, make_columns))
+
+
+def with_tf(postings: DataFrame) -> DataFrame:
+    """Add ``tf``, the term's share of the document's tokens."""
     return postings.withColumn("tf", F.col("occurrences") / F.col("n_tokens"))
+
+
+def partial_term_counts(documents: DataFrame) -> DataFrame:
+    """Per batch and term: its ``df``, its ``occurrences`` and its greatest tf."""
+
+    def make_columns(_doc_ids: pa.Array, tokens: Tokens) -> dict:
+        lists = invert(tokens.term_no, tokens.row)
+        first, df, occurrences = lists.list_totals()
+        tf = np.diff(lists.posting_bounds) / tokens.n_tokens[lists.first_tokens()]
+        max_tf = np.maximum.reduceat(tf, lists.list_bounds[:-1])
+        return {"term": tokens.term(first), "df": df, "occurrences": occurrences, "max_tf": max_tf}
+
+    schema = "term string, df bigint, occurrences bigint, max_tf double"
+    return _map_tokens(documents, schema, make_columns)
+
+
+def partial_pair_counts(documents: DataFrame) -> DataFrame:
+    """Per batch and pair of neighbouring terms: its ``occurrences``, and in how many documents."""
+
+    def make_columns(_doc_ids: pa.Array, tokens: Tokens) -> dict:
+        second = np.flatnonzero(tokens.position > 0)
+        pair = tokens.term_no[second - 1] * len(tokens.terms) + tokens.term_no[second]
+        pair_no = np.unique(pair, return_inverse=True)[1]
+        first, n_pages, occurrences = invert(pair_no, tokens.row[second]).list_totals()
+        return {
+            "first_term": tokens.term(second[first] - 1),
+            "second_term": tokens.term(second[first]),
+            "occurrences": occurrences,
+            "n_pages": n_pages,
+        }
+
+    schema = "first_term string, second_term string, occurrences bigint, n_pages bigint"
+    return _map_tokens(documents, schema, make_columns)
+
+
+def partial_posting_lists(documents: DataFrame) -> DataFrame:
+    """Per batch and term: its ``df`` and its postings, ``packed`` as in an index line."""
+
+    def make_columns(doc_ids: pa.Array, tokens: Tokens) -> dict:
+        lists = invert(tokens.term_no, tokens.row)
+        first = lists.first_tokens()
+        offsets = lists.per_posting(tokens.offset).cast(pa.list_(pa.string()))
+        postings = pc.binary_join_element_wise(
+            doc_ids.cast(pa.string()).take(tokens.row[first]),
+            pa.array(np.diff(lists.posting_bounds) / tokens.n_tokens[first]).cast(pa.string()),
+            pc.binary_join(offsets, OFFSET_SEPARATOR),
+            POSTING_FIELD_SEPARATOR,
+        )
+        per_term = pa.ListArray.from_arrays(lists.list_bounds, postings)
+        first_of_list, df, _ = lists.list_totals()
+        return {
+            "term": tokens.term(first_of_list),
+            "df": df,
+            "packed": pc.binary_join(per_term, POSTING_SEPARATOR),
+        }
+
+    return _map_tokens(documents, "term string, df bigint, packed string", make_columns)

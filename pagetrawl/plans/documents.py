@@ -8,7 +8,8 @@ from pagetrawl.jobs import indexing
 from pagetrawl.operators.pages import fetch_documents, record_verdicts
 from pagetrawl.operators.tokens import token_rows
 from pagetrawl.plans.inputs import scan_pages
-from pagetrawl.sources.files import write_keyed, write_lines
+from pagetrawl.sources.files import size_in_bytes, write_lines
+from pagetrawl.sources.keyed import write_keyed
 from pagetrawl.sources.scratch import scratch_path
 from pagetrawl.sources.tables import read_table, table_path
 
@@ -47,8 +48,9 @@ def validate_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title and body of every page that a searcher opened, from a table keyed by id."""
-    pages = scan_pages(spark, data_dir).select("doc_id", "title", "body")
-    documents = write_keyed(pages, scratch_path(spark, "documents"), "doc_id")
+    pages = scan_pages(spark, data_dir, "title", "body").drop("dump_file")
+    n_bytes = size_in_bytes(read_table(spark, data_dir, "wiki_dump"))
+    documents = write_keyed(pages, scratch_path(spark, "documents"), "doc_id", n_bytes)
     return fetch_documents(documents, read_table(spark, data_dir, "result_visits"))
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetrawl.jobs import serving
 from pagetrawl.jobs.search import search_tables
-from pagetrawl.operators.exports import LAYOUTS, ServingTables, audit, serving_rows
+from pagetrawl.operators.audit import audit
+from pagetrawl.operators.exports import LAYOUTS, ServingTables, serving_rows
 from pagetrawl.sources.scratch import materialize, scratch_path
 from pagetrawl.sources.tables import read_table
 
@@ -52,4 +53,6 @@ def audit_index_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved queries' hits across all exports, from the loaded tables alone."""
     hits = search_tables(_loaded(spark, data_dir), read_table(spark, data_dir, "search_queries"))
-    return hits.select("query_id", "hit_no", "export_id", "doc_id", "title", "score", "cosine", "snippets")
+    return hits.select(
+        "query_id", "hit_no", "export_id", "doc_id", "title", "score", "cosine", "snippets"
+    )

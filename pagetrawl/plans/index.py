@@ -1,14 +1,12 @@
 """The inverted index and what it says about terms and pages."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pagetrawl.functions.formats import FOLDERS
 from pagetrawl.jobs import indexing
 from pagetrawl.operators import index
-from pagetrawl.operators.tokens import posting_rows
 from pagetrawl.plans.inputs import scan_pages, stored_pages
-from pagetrawl.sources.files import write_keyed, write_lines
+from pagetrawl.sources.files import size_in_bytes, write_lines
+from pagetrawl.sources.keyed import SHARD, write_keyed
 from pagetrawl.sources.scratch import scratch_path
 from pagetrawl.sources.tables import read_table, table_path
 
@@ -16,7 +14,8 @@ from pagetrawl.sources.tables import read_table, table_path
 def build_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positional index of tab-separated document lines, decoded from its written form."""
     documents, index_path = scratch_path(spark, "documents"), scratch_path(spark, "index")
-    write_lines(read_table(spark, data_dir, "doc_lines").where("line IS NOT NULL"), "line", documents)
+    lines = read_table(spark, data_dir, "doc_lines")
+    write_lines(lines.where("line IS NOT NULL"), "line", documents)
     indexing.index_documents(spark, documents, index_path)
     return indexing.read_index(spark, index_path)
 
@@ -25,32 +24,12 @@ def index_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole dump, and sum up per page what the written folders hold."""
     export = scratch_path(spark, "export")
     indexing.export_dump(spark, table_path(data_dir, "wiki_dump"), export)
-    raw, _, id_map, index_path, ranks = (f"{export}/{folder}" for folder in FOLDERS)
-    sums = (
-        indexing.read_index(spark, index_path)
-        .withColumn("offset_sum", F.aggregate("offsets", F.lit(0).cast("bigint"), lambda a, b: a + b))
-        .groupBy("doc_id")
-        .agg(
-            F.expr("sum(size(offsets)) AS n_tokens"),
-            F.expr("count(*) AS n_terms"),
-            F.expr("sum(offset_sum) AS offset_sum"),
-            F.expr("sum(tf * idf) AS weight_sum"),
-        )
-    )
-    documents = indexing.read_documents(spark, raw)
-    return (
-        indexing.read_id_map(spark, id_map)
-        .join(documents.selectExpr("doc_id", "bigint(length(body)) AS body_length"), "doc_id")
-        .join(sums, "doc_id", "left")
-        .fillna(0, sums.columns[1:])
-        .join(indexing.read_ranks(spark, ranks), "doc_id")
-    )
+    return indexing.summarize_export(spark, export)
 
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term dictionary with document frequency, occurrences, idf and greatest tf."""
-    pages = stored_pages(spark, data_dir, "body")
-    return index.dictionary_statistics(posting_rows(pages), pages.count())
+    return index.dictionary_statistics(stored_pages(spark, data_dir, "body"))
 
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,15 +45,17 @@ def page_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def champion_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first-tier index with each term's fifty strongest postings, keyed by term."""
-    champions = index.champions(index.build_index(stored_pages(spark, data_dir, "body")))
-    return write_keyed(champions, scratch_path(spark, "champions"), "term")
+    full = index.build_index(stored_pages(spark, data_dir, "body"))
+    path = scratch_path(spark, "champions")
+    return write_keyed(index.champions(full), path, "term", size_in_bytes(full.terms)).drop(SHARD)
 
 
 def term_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word pairs that stand together five times or more, and how far beyond chance that is."""
-    return index.collocations(scan_pages(spark, data_dir))
+    return index.collocations(scan_pages(spark, data_dir, "body"))
 
 
 def index_shard_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to sixteen ranges of the dictionary with about equally many postings."""
-    return index.shard_ranges(index.document_frequencies(posting_rows(scan_pages(spark, data_dir))))
+    terms = index.term_counts(scan_pages(spark, data_dir, "body"))
+    return index.shard_ranges(terms.select("term", "df"))

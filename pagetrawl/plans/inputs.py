@@ -2,11 +2,10 @@
 
 from collections.abc import Callable
 from functools import partial
-from typing import Any, TypeVar
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetrawl.operators.edits import parse_edits
 from pagetrawl.operators.graph.links import LinkGraph, link_graph
 from pagetrawl.operators.graph.pagerank import page_ranks
 from pagetrawl.operators.index import build_index
@@ -20,24 +19,14 @@ from pagetrawl.sources.tables import read_table
 T = TypeVar("T")
 
 
-def parsed_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All records of the dump, parsed each time they are read."""
-    return parse_records(read_table(spark, data_dir, "wiki_dump"))
-
-
-def parsed_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All edits, parsed each time they are read."""
-    return parse_edits(read_table(spark, data_dir, "page_edits"))
-
-
-def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dump's pages, for a plan that reads them once."""
-    return accepted(parsed_dump(spark, data_dir))
+def scan_pages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The dump's pages with the given columns, for a plan that reads them once."""
+    return accepted(parse_records(read_table(spark, data_dir, "wiki_dump"), columns))
 
 
 def stored_pages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``doc_id`` and the given columns of the dump's pages, parsed once."""
-    return materialize(accepted(parse_records(read_table(spark, data_dir, "wiki_dump"), columns)).select("doc_id", *columns))
+    return materialize(scan_pages(spark, data_dir, *columns).select("doc_id", *columns))
 
 
 def stored_graph(spark: SparkSession, data_dir: str) -> LinkGraph:
@@ -50,10 +39,7 @@ def matcher_for(pages: DataFrame, batch: QueryBatch, *places: str) -> Matcher:
     return Matcher(batch.terms(), build_index(pages, places, batch.vocabulary()))
 
 
-def while_ranking(
-    pages: DataFrame, work: Callable[..., T], *args: Any, **kwargs: Any
-) -> tuple[T, DataFrame]:
+def while_ranking(pages: DataFrame, work: Callable[[], T]) -> tuple[T, DataFrame]:
     """Do other work during the many short stages of PageRank; returns its result and the ranks."""
-    tasks = partial(work, *args, **kwargs), partial(page_ranks, pages)
-    result, ranks = together(pages.sparkSession, *tasks)
+    result, ranks = together(pages.sparkSession, work, partial(page_ranks, pages))
     return result, ranks

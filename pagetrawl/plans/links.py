@@ -41,7 +41,7 @@ def anchor_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each redirect ends, however long its chain, or that it is broken or loops."""
-    pages = with_redirect_target(scan_pages(spark, data_dir))
+    pages = with_redirect_target(scan_pages(spark, data_dir, "title", "body"))
     return follow_redirects(materialize(pages.select("doc_id", "title", "next_title")))
 
 

@@ -42,9 +42,11 @@ def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_through_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of the articles, with links to redirects credited to where they lead."""
-    pages = redirects.with_redirect_target(scan_pages(spark, data_dir))
+    pages = redirects.with_redirect_target(scan_pages(spark, data_dir, "title", "body", "links"))
     pages = materialize(pages.select("doc_id", "title", "links", "next_title"))
-    graph, chains = together(spark, partial(link_graph, pages), partial(redirects.follow_redirects, pages))
+    graph, chains = together(
+        spark, partial(link_graph, pages), partial(redirects.follow_redirects, pages)
+    )
     articles = redirects.without_redirects(graph, chains)
     ranks = pagerank(articles, population=articles.n_nodes).ranks.select("node", "rank")
     return articles.nodes.join(ranks, "node").selectExpr("title", "n_redirects", "rank AS pagerank")

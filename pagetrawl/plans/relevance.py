@@ -1,5 +1,7 @@
 """Measuring and improving the ranking with raters' grades."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetrawl.jobs import models
@@ -18,11 +20,24 @@ def _pages_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return pages, read_table(spark, data_dir, "relevance_labels")
 
 
-def _test_collection(pages: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame, QueryBatch, Matcher]:
-    judged = evaluation.judged_pairs(labels, pages)
-    ideals = evaluation.ideal_gains(judged)
-    batch = QueryBatch(ideals, "normal_query")
-    return judged, ideals, batch, matcher_for(pages, batch)
+class _TestCollection(NamedTuple):
+    judged: DataFrame
+    ideals: DataFrame
+    batch: QueryBatch
+    matcher: Matcher
+
+
+def _test_collection(spark: SparkSession, data_dir: str) -> tuple[_TestCollection, DataFrame]:
+    """The judged queries, ready to be searched, and the pages' ranks."""
+    pages, labels = _pages_and_labels(spark, data_dir)
+
+    def prepare() -> _TestCollection:
+        judged = evaluation.judged_pairs(labels, pages)
+        ideals = evaluation.ideal_gains(judged)
+        batch = QueryBatch(ideals, "normal_query")
+        return _TestCollection(judged, ideals, batch, matcher_for(pages, batch))
+
+    return while_ranking(pages, prepare)
 
 
 def _examples(pages: DataFrame, labels: DataFrame) -> DataFrame:
@@ -36,16 +51,15 @@ def _examples(pages: DataFrame, labels: DataFrame) -> DataFrame:
 
 def evaluate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """NDCG, precision and reciprocal rank of the standard top ten for each judged query."""
-    pages, labels = _pages_and_labels(spark, data_dir)
-    (judged, ideals, batch, matcher), ranks = while_ranking(pages, _test_collection, pages, labels)
+    (judged, ideals, batch, matcher), ranks = _test_collection(spark, data_dir)
     return evaluation.ranking_quality(batch.answer(standard_hits(matcher, ranks)), judged, ideals)
 
 
 def tune_blend_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean NDCG under nine weightings of cosine against PageRank."""
-    pages, labels = _pages_and_labels(spark, data_dir)
-    (judged, ideals, batch, matcher), ranks = while_ranking(pages, _test_collection, pages, labels)
-    return evaluation.blend_comparison(batch, scored_matches(matcher, ranks), judged, ideals.count())
+    (judged, ideals, batch, matcher), ranks = _test_collection(spark, data_dir)
+    matches = scored_matches(matcher, ranks)
+    return evaluation.blend_comparison(batch, matches, judged, ideals.count())
 
 
 def learn_score_blend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Answering the saved queries. Most plans index only the terms that these ask for."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetrawl.jobs import search
 from pagetrawl.operators.graph.categories import page_categories
 from pagetrawl.operators.index import InvertedIndex, build_index
+from pagetrawl.operators.pages import PAGE_COLUMNS
 from pagetrawl.operators.search import assistance, matching, positional, ranking, variants
 from pagetrawl.operators.search.matching import Matcher
 from pagetrawl.operators.search.queries import QueryBatch
@@ -21,11 +21,12 @@ _HIT = ("query_id", "hit_no", "doc_id")
 
 
 def _pages_and_queries(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = ("title", "body", "links"), ordered: bool = False
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = PAGE_COLUMNS, ordered: bool = False
 ) -> tuple[DataFrame, QueryBatch]:
-    queries = read_table(spark, data_dir, "search_queries")
     pages, batch = together(
-        spark, partial(stored_pages, spark, data_dir, *columns), partial(QueryBatch, queries, ordered=ordered)
+        spark,
+        lambda: stored_pages(spark, data_dir, *columns),
+        lambda: QueryBatch(read_table(spark, data_dir, "search_queries"), ordered=ordered),
     )
     return pages, batch
 
@@ -40,7 +41,7 @@ def _queries_and_index(
 def search_single(spark: SparkSession, data_dir: str, query: str = EXAMPLE_QUERY) -> DataFrame:
     """The ten best pages for one query, with titles and snippets, from stored tables."""
     corpus = scratch_path(spark, "corpus")
-    search.store_corpus(stored_pages(spark, data_dir, "title", "body", "links"), corpus)
+    search.build_corpus(spark, table_path(data_dir, "wiki_dump"), corpus)
     hits = search.search(spark, corpus, query)
     return hits.select("hit_no", "doc_id", "title", "score", "cosine", "pagerank", "snippets")
 
@@ -48,15 +49,16 @@ def search_single(spark: SparkSession, data_dir: str, query: str = EXAMPLE_QUERY
 def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query's ten best pages among those with all its terms, by cosine and PageRank."""
     pages, batch = _pages_and_queries(spark, data_dir)
-    hits = ranking.standard_hits(*while_ranking(pages, matcher_for, pages, batch))
-    titled = hits.join(pages.select("doc_id", "title"), "doc_id")
+    matcher, ranks = while_ranking(pages, lambda: matcher_for(pages, batch))
+    titled = ranking.standard_hits(matcher, ranks).join(pages.select("doc_id", "title"), "doc_id")
     return batch.answer(titled).select(*_HIT, "title", "score", "cosine", "pagerank")
 
 
 def dump_to_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole engine in one run: dump, export, serving tables, hits with snippets."""
     queries = read_table(spark, data_dir, "search_queries")
-    hits = search.search_dump(spark, table_path(data_dir, "wiki_dump"), queries, scratch_path(spark, "run"))
+    dump = table_path(data_dir, "wiki_dump")
+    hits = search.search_dump(spark, dump, queries, scratch_path(spark, "run"))
     return hits.select(*_HIT, "title", "score", "snippets")
 
 
@@ -87,14 +89,14 @@ def approx_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten hits per query that score as well as the best, mostly from a small first tier."""
     pages, batch = _pages_and_queries(spark, data_dir)
-    hits = ranking.tiered_hits(*while_ranking(pages, matcher_for, pages, batch))
-    return batch.answer(hits).select(*_HIT, "score")
+    matcher, ranks = while_ranking(pages, lambda: matcher_for(pages, batch))
+    return batch.answer(ranking.tiered_hits(matcher, ranks)).select(*_HIT, "score")
 
 
 def search_any_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best pages with any of a query's terms, so one unknown word does no harm."""
     pages, batch = _pages_and_queries(spark, data_dir)
-    index, ranks = while_ranking(pages, build_index, pages, vocabulary=batch.vocabulary())
+    index, ranks = while_ranking(pages, lambda: build_index(pages, vocabulary=batch.vocabulary()))
     hits = variants.any_term_hits(batch, index, ranks)
     return batch.answer(hits).select(*_HIT, "n_matched", "cosine", "score")
 
@@ -102,7 +104,8 @@ def search_any_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_with_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard search, in which a leading minus rules out the pages that hold a word."""
     pages, batch = _pages_and_queries(spark, data_dir)
-    index, ranks = while_ranking(pages, build_index, pages, vocabulary=variants.unsigned_vocabulary(batch))
+    vocabulary = variants.unsigned_vocabulary(batch)
+    index, ranks = while_ranking(pages, lambda: build_index(pages, vocabulary=vocabulary))
     return batch.answer(variants.hits_without_excluded(batch, index, ranks)).select(*_HIT, "score")
 
 
@@ -116,7 +119,8 @@ def search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pages that hold a query's terms in the shortest passage."""
     batch, index = _queries_and_index(spark, data_dir, "positions", "offsets")
-    return batch.answer(positional.proximity_hits(batch, index)).select(*_HIT, "span", "start_offset")
+    hits = positional.proximity_hits(batch, index)
+    return batch.answer(hits).select(*_HIT, "span", "start_offset")
 
 
 def search_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +138,9 @@ def search_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_full_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard search with the cosine over whole page vectors, which also ranks one word."""
     pages, batch = _pages_and_queries(spark, data_dir)
-    matches, ranks = while_ranking(pages, lambda: variants.full_cosine_matches(batch, build_index(pages)))
+    matches, ranks = while_ranking(
+        pages, lambda: variants.full_cosine_matches(batch, build_index(pages))
+    )
     hits = ranking.best_hits(ranking.with_score(matches, ranks))
     return batch.answer(hits).select(*_HIT, "cosine", "score")
 
@@ -155,7 +161,7 @@ def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 def expand_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five further terms for each query, from the pages that it ranks highest."""
     pages, batch = _pages_and_queries(spark, data_dir)
-    index, ranks = while_ranking(pages, build_index, pages)
+    index, ranks = while_ranking(pages, lambda: build_index(pages))
     hits = ranking.standard_hits(Matcher(batch.terms(), batch.index_needed(index)), ranks)
     further = assistance.further_terms(batch, hits, index)
     return batch.answer(further).select("query_id", "term_no", "term", "weight")

@@ -5,19 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pagetrawl.functions.text import token_count
 from pagetrawl.operators import sketches
 from pagetrawl.operators.graph.links import link_graph, with_degree
-from pagetrawl.operators.index import document_frequencies
-from pagetrawl.operators.tokens import posting_rows
+from pagetrawl.operators.index import term_counts
 from pagetrawl.plans.inputs import scan_pages, stored_pages
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages, tokens and about how many distinct terms each dump file and the whole dump hold."""
-    return sketches.vocabulary_sizes(scan_pages(spark, data_dir))
+    return sketches.vocabulary_sizes(scan_pages(spark, data_dir, "body"))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop words: terms that make up about 0.1% of all tokens or more."""
-    return sketches.frequent_terms(scan_pages(spark, data_dir))
+    return sketches.frequent_terms(scan_pages(spark, data_dir, "body"))
 
 
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +26,7 @@ def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.quantile_profile(
         {
             "page_tokens": pages.select(token_count("body")),
-            "term_df": document_frequencies(posting_rows(pages)).select("df"),
+            "term_df": term_counts(pages).select("df"),
             "in_degree": with_degree(graph.nodes, graph.edges, "dst", "degree").select("degree"),
             "out_degree": with_degree(graph.nodes, graph.edges, "src", "degree").select("degree"),
         }

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetrawl.jobs.search import store_corpus
-from pagetrawl.plans.inputs import stored_pages
+from pagetrawl.jobs.search import build_corpus
 from pagetrawl.sources.scratch import scratch_path
-from pagetrawl.sources.tables import read_table
+from pagetrawl.sources.tables import read_table, table_path
 from pagetrawl.streaming import pages, searches
 from pagetrawl.streaming.feeds import replay
 
@@ -13,7 +12,7 @@ from pagetrawl.streaming.feeds import replay
 def stream_index_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index that grows as dump files arrive."""
     job = pages.PageIndexer(spark, scratch_path(spark, "index"))
-    return job.run(replay(spark, data_dir, "wiki_dump"))
+    return job.run(replay(spark, data_dir, "wiki_dump", n_batches=3))
 
 
 def stream_page_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +23,8 @@ def stream_page_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_backlink_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages and links that name each target, while edits add and withdraw links."""
-    job = pages.BacklinkCounter(spark, scratch_path(spark, "backlinks"))
-    job.seed(read_table(spark, data_dir, "wiki_dump"))
+    dump = read_table(spark, data_dir, "wiki_dump")
+    job = pages.BacklinkCounter(spark, scratch_path(spark, "backlinks"), dump)
     return job.run(replay(spark, data_dir, "page_edits"))
 
 
@@ -38,8 +37,7 @@ def stream_query_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best pages for every incoming search."""
-    dump = stored_pages(spark, data_dir, "title", "body", "links")
-    corpus = store_corpus(dump, scratch_path(spark, "corpus"))
+    corpus = build_corpus(spark, table_path(data_dir, "wiki_dump"), scratch_path(spark, "corpus"))
     job = searches.LiveSearch(spark, scratch_path(spark, "hits"), corpus)
     return job.run(replay(spark, data_dir, "search_log"))
 

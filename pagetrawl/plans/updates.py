@@ -1,51 +1,43 @@
 """Bringing what was built from the dump up to date with the page edits."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetrawl.jobs.updates import DocumentStore, IndexStore, RankStore
-from pagetrawl.operators.edits import apply_edits, latest_edits
+from pagetrawl.jobs import updates
+from pagetrawl.operators.edits import latest_edits
 from pagetrawl.operators.graph.links import edge_changes
-from pagetrawl.operators.pages import accepted
-from pagetrawl.plans.inputs import parsed_dump, parsed_edits
+from pagetrawl.operators.pages import LINK_COLUMNS, accepted
 from pagetrawl.session import together
 from pagetrawl.sources.scratch import materialize, scratch_path
+from pagetrawl.sources.tables import table_path
 
 
-def _dump_and_edits(spark: SparkSession, data_dir: str, without: str) -> list[DataFrame]:
-    return together(
-        spark,
-        lambda: materialize(parsed_dump(spark, data_dir).drop(without)),
-        lambda: materialize(parsed_edits(spark, data_dir).drop(without)),
-    )
+def _paths(data_dir: str) -> tuple[str, str]:
+    return table_path(data_dir, "wiki_dump"), table_path(data_dir, "page_edits")
 
 
 def merge_page_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored documents after each page's newest usable edit or deletion."""
-    dump, edits = _dump_and_edits(spark, data_dir, without="links")
-    store = DocumentStore(spark, scratch_path(spark, "documents"))
-    store.load_dump(dump)
-    store.apply_edits(edits)
-    return store.documents()
+    return updates.update_documents(spark, *_paths(data_dir), scratch_path(spark, "documents"))
 
 
 def update_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored index after the edits, for which only the edited pages are tokenised again."""
-    dump, edits = _dump_and_edits(spark, data_dir, without="links")
-    store = IndexStore(spark, scratch_path(spark, "index"))
-    store.load_dump(dump)
-    store.apply_edits(edits)
-    return store.index().weights().select("term", "doc_id", "tf", "idf", "offsets")
+    return updates.update_index(spark, *_paths(data_dir), scratch_path(spark, "index"))
 
 
 def link_graph_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that the edits add or remove, also by creating, renaming or deleting a target."""
-    dump, edits = _dump_and_edits(spark, data_dir, without="body")
+    dump_path, edits_path = _paths(data_dir)
+    dump, edits = together(
+        spark,
+        partial(updates.parsed_dump, spark, dump_path, LINK_COLUMNS),
+        partial(updates.parsed_edits, spark, edits_path, LINK_COLUMNS),
+    )
     return edge_changes(accepted(dump), materialize(latest_edits(accepted(edits))))
 
 
 def refresh_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's rank before and after the edits; the second run starts from the first."""
-    dump, edits = _dump_and_edits(spark, data_dir, without="body")
-    store = RankStore(spark, scratch_path(spark, "ranks"))
-    store.refresh(accepted(dump))
-    return store.refresh(apply_edits(accepted(dump).select("doc_id", "title", "links"), accepted(edits)))
+    return updates.update_ranks(spark, *_paths(data_dir), scratch_path(spark, "ranks"))

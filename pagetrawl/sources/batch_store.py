@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pagetrawl.session import together
 from pagetrawl.sources.files import locate, write_marker, write_table
@@ -95,7 +96,7 @@ class BatchStore:
 
     def _write(self, name: str, rows: DataFrame) -> None:
         table, batch = self.tables[name], self.n_batches
-        schema = self.no_rows(name).schema
+        schema = StructType.fromDDL(table.schema)
         rows = rows.to(schema)
         if table.fold and batch and table.first_batch(batch) == batch:
             numbered = rows.withColumn("batch", F.lit(batch))

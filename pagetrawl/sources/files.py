@@ -1,26 +1,28 @@
-"""Text folders, keyed Parquet tables and small marker files on any Hadoop file system."""
+"""Text folders, Parquet tables and small marker files on any Hadoop file system."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT_BYTES = 128 * 2**20
+_STATE_MARKER = "_state"
+_UNFINISHED = "unfinished"
 
 
-def locate(spark: SparkSession, path: str):
+class UnfinishedOutputError(ValueError):
+    """A folder was left half written; running the job that writes it again repairs it."""
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the fully qualified path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at a path."""
-    file_system, location = locate(spark, path)
-    return file_system.exists(location)
-
-
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a tiny file that records how far a job has come."""
     file_system, location = locate(spark, path)
@@ -31,16 +33,27 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    """The text of a marker, or None if there is no marker."""
-    file_system, location = locate(spark, path)
+@contextmanager
+def replacing(spark: SparkSession, folder: str, kind: str) -> Iterator[None]:
+    """Mark a folder as unfinished until a block has replaced all its tables, then as a ``kind``."""
+    write_marker(spark, f"{folder}/{_STATE_MARKER}", _UNFINISHED)
+    yield
+    write_marker(spark, f"{folder}/{_STATE_MARKER}", kind)
+
+
+def finished_kind(spark: SparkSession, folder: str) -> str | None:
+    """What :func:`replacing` left in a folder; None if something else wrote it."""
+    file_system, location = locate(spark, f"{folder}/{_STATE_MARKER}")
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
     try:
-        return stream.readUTF()
+        kind = stream.readUTF()
     finally:
         stream.close()
+    if kind == _UNFINISHED:
+        raise UnfinishedOutputError(f"the run that wrote {folder} did not finish")
+    return kind
 
 
 def check_outputs(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str]) -> None:
@@ -53,7 +66,7 @@ def check_outputs(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[
 
 
 def size_in_bytes(scan: DataFrame) -> int:
-    """The total size of the files that a scan has listed."""
+    """About how large a scan is, going by the files that it has listed."""
     return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
@@ -78,12 +91,8 @@ def write_lines(rows: DataFrame, line: Column | str, path: str) -> None:
     rows.select(line).write.mode("overwrite").text(path)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a Parquet table and return its stored rows."""
-    rows.write.mode("overwrite").parquet(path)
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace a whole Parquet table and return its stored rows."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def write_keyed(rows: DataFrame, path: str, *keys: str) -> DataFrame:
-    """Replace a Parquet table whose files are sorted by key, so that lookups skip most pages."""
-    return write_table(rows.sortWithinPartitions(*keys), path)

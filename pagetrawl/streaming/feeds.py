@@ -8,7 +8,6 @@ from pagetrawl.sources.files import SPLIT_BYTES, size_in_bytes
 from pagetrawl.sources.scratch import scratch_path
 from pagetrawl.sources.tables import SCHEMAS, table_path
 
-REPLAY_BATCHES = 3
 _SMALLEST_FILE_BYTES = 2**18
 
 
@@ -22,9 +21,15 @@ def arriving(
     return reader.parquet(folder)
 
 
-def replay(spark: SparkSession, data_dir: str, name: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of several batches, to backfill a streaming job from history."""
-    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def replay(spark: SparkSession, data_dir: str, name: str, n_batches: int = 2) -> DataFrame:
+    """A stored table as a stream of several batches, to backfill a streaming job from history.
+
+    A table with enough files is read where it lies; another is first cut up in order of arrival.
+    """
+    path = table_path(data_dir, name)
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if files_per_batch := len(table.inputFiles()) // n_batches:
+        return arriving(spark, path, name, files_per_batch)
     batch_bytes = size_in_bytes(table) / n_batches
     busy_cores = min(spark.sparkContext.defaultParallelism, int(batch_bytes / _SMALLEST_FILE_BYTES))
     files_per_batch = max(1, busy_cores, math.ceil(batch_bytes / SPLIT_BYTES))

@@ -44,7 +44,7 @@ class StreamingJob(ABC):
     """
 
     tables: Mapping[str, Table] = {}
-    # How many batches the store holds before the stream's first.
+    # How many batches _seed stores before the stream's first.
     seed_batches = 0
 
     def __init__(self, spark: SparkSession, root: str, redelivery_window: str | None = None):
@@ -54,6 +54,9 @@ class StreamingJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process new files ``every`` so often or, by default, those that are there now."""
+        if self.store.n_batches < self.seed_batches:
+            with scratch_scope(self.spark):
+                self._seed()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._prepare(*streams).writeStream.foreachBatch(self._process).trigger(**trigger)
         with _defaults(self.spark, STATE_SETTINGS):
@@ -76,6 +79,9 @@ class StreamingJob(ABC):
     def _apply(self, rows: DataFrame) -> None:
         """Append one batch to the store for the stored rows of one micro-batch."""
 
+    def _seed(self) -> None:
+        """Store what the stream starts from."""
+
     def _open_store(self, root: str) -> BatchStore:
         return BatchStore(self.spark, root, self.tables)
 
@@ -89,7 +95,7 @@ class StreamingJob(ABC):
     def _process(self, micro_batch: DataFrame, batch_id: int) -> None:
         due = self.store.n_batches - self.seed_batches
         if batch_id not in (due, due - 1):
-            raise RuntimeError(f"the checkpoint and the tables under {self.store.root} do not match")
+            raise RuntimeError(f"checkpoint and tables under {self.store.root} do not match")
         with scratch_scope(self.spark):
             # Also for a batch that is already stored, since reading it is what restores the state.
             rows = materialize(micro_batch, self.spark)

@@ -7,11 +7,11 @@ from pagetrawl.jobs.updates import QUARANTINE, IndexStore, versions_table
 from pagetrawl.operators import edits
 from pagetrawl.operators.graph.links import backlink_counts
 from pagetrawl.operators.index import build_index
-from pagetrawl.operators.pages import accepted, parse_records, rejected
+from pagetrawl.operators.pages import TEXT_COLUMNS, accepted, parse_records, rejected
 from pagetrawl.operators.search.matching import Matcher
 from pagetrawl.operators.search.queries import QueryBatch
 from pagetrawl.sources.batch_store import Table, summed_by
-from pagetrawl.sources.scratch import materialize, scratch_scope
+from pagetrawl.sources.scratch import materialize
 from pagetrawl.streaming.job import StreamingJob
 
 
@@ -21,13 +21,13 @@ class PageIndexer(StreamingJob):
     store: IndexStore
 
     def result(self) -> DataFrame:
-        return self.store.index().weights().select("term", "doc_id", "tf", "idf", "offsets")
+        return self.store.postings()
 
     def _open_store(self, root: str) -> IndexStore:
         return IndexStore(self.spark, root)
 
     def _prepare(self, records: DataFrame) -> DataFrame:
-        return parse_records(records).drop("links")
+        return parse_records(records, ["body"])
 
     def _apply(self, rows: DataFrame) -> None:
         self.store.add_pages(rows)
@@ -52,7 +52,7 @@ class LatestEdits(StreamingJob):
         return self.store.read("pages")
 
     def _prepare(self, feed: DataFrame) -> DataFrame:
-        return edits.parse_edits(self._once(feed, "edit_id")).drop("links")
+        return edits.parse_edits(self._once(feed, "edit_id"), TEXT_COLUMNS)
 
     def _apply(self, rows: DataFrame) -> None:
         versions = accepted(rows).withColumn("n_edits", F.lit(1))
@@ -60,7 +60,7 @@ class LatestEdits(StreamingJob):
 
 
 class BacklinkCounter(StreamingJob):
-    """Keeps the pages and links that name each target current. Call :meth:`seed` first.
+    """Keeps the pages and links that name each target current, starting from a dump.
 
     Repeated and overtaken edits lose against the stored versions, so the stream needs no state.
     """
@@ -72,19 +72,21 @@ class BacklinkCounter(StreamingJob):
     }
     seed_batches = 1
 
-    def seed(self, records: DataFrame) -> None:
-        """Store the counts of the dump, unless an earlier run has."""
-        if self.store.n_batches:
-            return
-        with scratch_scope(self.spark):
-            parsed = materialize(parse_records(records).drop("title", "body"))
-            self._change(edits.dump_versions(accepted(parsed)), self.store.no_rows("versions"), parsed)
+    def __init__(
+        self, spark: SparkSession, root: str, dump: DataFrame, redelivery_window: str | None = None
+    ):
+        super().__init__(spark, root, redelivery_window)
+        self._dump = dump
 
     def result(self) -> DataFrame:
         return self.store.read("counts")
 
+    def _seed(self) -> None:
+        parsed = materialize(parse_records(self._dump, ["links"]))
+        self._change(edits.dump_versions(accepted(parsed)), self.store.no_rows("versions"), parsed)
+
     def _prepare(self, feed: DataFrame) -> DataFrame:
-        return edits.parse_edits(feed).drop("title", "body")
+        return edits.parse_edits(feed, ["links"])
 
     def _apply(self, rows: DataFrame) -> None:
         newer, replaced = edits.effective_edits(accepted(rows), self.store.read("versions"))
@@ -118,10 +120,11 @@ class QueryAlerts(StreamingJob):
 
     def _prepare(self, feed: DataFrame) -> DataFrame:
         puts = self._once(feed.where("edit_kind = 'put'"), "edit_id")
-        return accepted(parse_records(puts)).select("edit_id", "doc_id", "title", "edited_at", "body")
+        return accepted(parse_records(puts, TEXT_COLUMNS))
 
     def _apply(self, rows: DataFrame) -> None:
         versions = rows.selectExpr("edit_id AS doc_id", "body")
         index = build_index(versions, vocabulary=self._saved.vocabulary())
-        matches = Matcher(self._saved.terms(), index).matches().withColumnRenamed("doc_id", "edit_id")
-        self.store.append({"alerts": self._saved.answer(matches).join(rows, "edit_id")})
+        matches = self._saved.answer(Matcher(self._saved.terms(), index).matches())
+        alerts = matches.withColumnRenamed("doc_id", "edit_id").join(rows, "edit_id")
+        self.store.append({"alerts": alerts})

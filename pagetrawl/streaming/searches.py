@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from pagetrawl.operators import usage
 from pagetrawl.operators.search.matching import Matcher
-from pagetrawl.operators.search.queries import QueryBatch
+from pagetrawl.operators.search.queries import QueryBatch, question
 from pagetrawl.operators.search.ranking import Corpus, standard_hits
 from pagetrawl.sources.batch_store import Table, replaced_by, summed_by
 from pagetrawl.sources.scratch import materialize
 from pagetrawl.streaming.job import StreamingJob
 
+# The hits of a query that one batch asks this often are kept for later batches.
+POPULAR_REQUESTS = 3
+
 
 def _time_span(rows: DataFrame, time: str, margin_minutes: int = 0) -> tuple[Column, Column]:
     """The first and last time of a batch, as literals by which scans skip older files."""
@@ -30,9 +33,13 @@ class _SearchLogJob(StreamingJob):
 
 
 class LiveSearch(_SearchLogJob):
-    """Answers every incoming search once from a stored corpus."""
+    """Answers every incoming search once from a stored corpus, popular ones from a cache."""
 
-    tables = {"hits": Table("search_id bigint, hit_no int, doc_id bigint, score double")}
+    _HIT = "hit_no int, doc_id bigint, score double"
+    tables = {
+        "hits": Table(f"search_id bigint, {_HIT}"),
+        "cache": Table(f"question string, {_HIT}"),
+    }
 
     def __init__(
         self, spark: SparkSession, root: str, corpus: Corpus, redelivery_window: str | None = None
@@ -44,9 +51,15 @@ class LiveSearch(_SearchLogJob):
         return self.store.read("hits")
 
     def _apply(self, rows: DataFrame) -> None:
-        batch = QueryBatch(rows)
+        cache = self.store.read("cache")
+        asked = rows.withColumn("question", question("query_text"))
+        batch = QueryBatch(asked.join(cache.where("hit_no = 1"), "question", "left_anti"))
         matcher = Matcher(batch.terms(), batch.index_needed(self._corpus.index))
-        self.store.append({"hits": batch.answer(standard_hits(matcher, self._corpus.ranks))})
+        hits = standard_hits(matcher, self._corpus.ranks)
+        recalled = asked.join(cache, "question")
+        answers = batch.answer(hits).unionByName(recalled, allowMissingColumns=True)
+        popular = batch.questions.where(F.col("n_requests") >= POPULAR_REQUESTS)
+        self.store.append({"hits": answers, "cache": popular.join(hits, "query_key")})
 
 
 class TrendingTerms(_SearchLogJob):
@@ -70,14 +83,15 @@ class TrafficMonitor(_SearchLogJob):
 
     tables = {
         "hours": Table(
-            "hour_start timestamp, n_searches bigint, n_late bigint, n_blank bigint, searchers binary",
+            "hour_start timestamp, n_searches bigint, n_late bigint, n_blank bigint, "
+            "searchers binary",
             usage.merged_traffic,
         )
     }
 
     def result(self) -> DataFrame:
-        hours = self.store.read("hours")
-        return hours.withColumn("approx_searchers", F.hll_sketch_estimate("searchers")).drop("searchers")
+        estimate = F.hll_sketch_estimate("searchers")
+        return self.store.read("hours").withColumn("approx_searchers", estimate).drop("searchers")
 
     def _apply(self, rows: DataFrame) -> None:
         self.store.append({"hours": usage.hourly_traffic(rows)})
@@ -90,13 +104,12 @@ class Sessions(_SearchLogJob):
     searchers from the slots' summaries.
     """
 
+    _SLOT = "searcher_id bigint, slot timestamp"
     _FIGURES = "started_at timestamp, ended_at timestamp, n_searches bigint, n_rewordings bigint"
     tables = {
-        "searches": Table(
-            "searcher_id bigint, slot timestamp, searched_at timestamp, search_id bigint, wording string"
-        ),
+        "searches": Table(f"{_SLOT}, searched_at timestamp, search_id bigint, wording string"),
         "fragments": Table(
-            f"searcher_id bigint, slot timestamp, {_FIGURES}, first_wording string, last_wording string",
+            f"{_SLOT}, {_FIGURES}, first_wording string, last_wording string",
             replaced_by("searcher_id", "slot"),
         ),
         "sessions": Table(f"searcher_id bigint, {_FIGURES}", replaced_by("searcher_id")),
@@ -111,7 +124,8 @@ class Sessions(_SearchLogJob):
     def _apply(self, rows: DataFrame) -> None:
         slot = ["searcher_id", "slot"]
         touched = materialize(rows.select(slot).distinct())
-        earlier = self.store.read("searches").where(F.col("slot").between(*_time_span(rows, "slot")))
+        span = _time_span(rows, "slot")
+        earlier = self.store.read("searches").where(F.col("slot").between(*span))
         in_slots = earlier.join(touched, slot, "left_semi").unionByName(rows)
         fresh = materialize(usage.session_fragments(in_slots))
         unchanged = (
