@@ -102,10 +102,17 @@ def _stream(
     follower.start(*streams, every=every).awaitTermination()
 
 
-def _report(spark: SparkSession, plan: str, data_dir: str, output_path: str) -> None:
+def _report(
+    spark: SparkSession, plan: str, data_dir: str, output_path: str, keep_path: str | None
+) -> None:
     """Run one of the ready-made queries over a folder of input tables and store its rows."""
-    files.check_outputs(spark, [table_path(data_dir, name) for name in SCHEMAS], [output_path])
-    files.write_table(all_plans()[plan](spark, data_dir), output_path)
+    function = all_plans()[plan]
+    kept = {"keep_path": keep_path} if keep_path else {}
+    if not kept.keys() <= inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{plan} has nothing to --keep")
+    inputs = [table_path(data_dir, name) for name in SCHEMAS]
+    files.check_outputs(spark, inputs, [output_path, *kept.values()])
+    files.write_table(function(spark, data_dir, **kept), output_path)
 
 
 def _summary(function: Callable) -> str:
@@ -170,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("plan", choices=plans, metavar="plan")
     report.add_argument("data_dir")
     report.add_argument("output_path")
+    report.add_argument("--keep", dest="keep_path", help="where its model or keyed table goes")
     return parser
 
 

@@ -11,6 +11,9 @@ from pagetrawl.sources.scratch import checkpoint_folder, materialize, observed
 
 MIN_PARTITION_ROWS = 50_000
 MAX_PARTITION_ROWS = 2_000_000
+# A hub is a node with more edges than one slice of a partition holds.
+SLICES_PER_PARTITION = 4
+MIN_SLICE_ROWS = 50_000
 HOPS_PER_CHECKPOINT = 4
 
 
@@ -32,7 +35,7 @@ class GraphLoop:
         self._session.conf.set("spark.sql.adaptive.enabled", False)
         self._session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
         self._session.conf.set("spark.sql.shuffle.partitions", partitions)
-        self._slice_rows = max(MIN_PARTITION_ROWS, n_rows // (4 * partitions))
+        self._slice_rows = max(MIN_SLICE_ROWS, n_rows // (SLICES_PER_PARTITION * partitions))
         self._may_have_hubs = n_rows > 2 * self._slice_rows
         self._cached: list[DataFrame] = []
 
@@ -46,8 +49,8 @@ class GraphLoop:
     def route(self, edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
         """Lay out ``(src, dst, ...)`` rows; the result joins values by ``node`` to its edges.
 
-        A hub's edges are dealt out in slices and its values are copied to each. A hub fills a
-        quarter of a partition or more, so the broadcast list has at most four per partition.
+        A hub's edges are dealt out in slices and its values are copied to each. So the
+        broadcast list of hubs has at most :data:`SLICES_PER_PARTITION` rows per partition.
         """
         edges = self._adopt(edges).withColumnRenamed("src", "node")
         hubs = self._find_hubs(edges)
@@ -57,8 +60,8 @@ class GraphLoop:
         def sliced(rows: DataFrame, slice_no: Column) -> DataFrame:
             if hubs is None:
                 return rows
-            with_hubs = rows.join(F.broadcast(hubs), "node", "left")
-            return with_hubs.withColumn("slice", slice_no).drop("n_slices")
+            with_hubs = rows.join(F.broadcast(hubs), F.col("node") == F.col("hub_node"), "left")
+            return with_hubs.withColumn("slice", slice_no).drop(*hubs.columns)
 
         placed = sliced(edges, F.pmod(F.xxhash64("dst"), n_slices)).repartition(*keys).persist()
         self._cached.append(placed)
@@ -86,7 +89,7 @@ class GraphLoop:
         if not self._may_have_hubs:
             return None
         n_slices = F.ceil(F.count("*") / self._slice_rows).alias("n_slices")
-        hubs = edges.groupBy("node").agg(n_slices).where("n_slices > 1")
+        hubs = edges.groupBy(F.col("node").alias("hub_node")).agg(n_slices).where("n_slices > 1")
         hubs, totals = self.settle(hubs, n_hubs="count(*)")
         return hubs if totals["n_hubs"] else None
 

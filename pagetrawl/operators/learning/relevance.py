@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrawl.functions.text import normal_query, query_terms, terms_of
@@ -46,10 +46,19 @@ def judged_examples(
         judged.join(matches.where("cosine IS NOT NULL"), matcher.pair)
         .join(materialize(tested.distinct()), "normal_query", "left")
         .fillna(False, ["held_out"])
-        .withColumn("log_rank", F.log10(n_pages * F.col("pagerank")))
+        .withColumn("log_rank", _log_rank(n_pages))
     )
 
 
+def _log_rank(n_pages: int) -> Column:
+    """How many orders of magnitude a page's rank lies above the average."""
+    return F.log10(n_pages * F.col("pagerank"))
+
+
+def _blended(intercept: Column, cosine_weight: Column, rank_weight: Column) -> Column:
+    return intercept + cosine_weight * F.col("cosine") + rank_weight * F.col("log_rank")
+
+
 def fit_blend(examples: DataFrame) -> DataFrame:
     """One row: the least-squares weights of cosine and ``log_rank``, and their test error."""
     names = ("cosine", "log_rank", "grade")
@@ -66,7 +75,7 @@ def fit_blend(examples: DataFrame) -> DataFrame:
         coefficients = [float(means[2] - weights @ means[:2]), *weights.tolist()]
 
     intercept, cosine_weight, rank_weight = (F.lit(value).cast("double") for value in coefficients)
-    predicted = intercept + cosine_weight * F.col("cosine") + rank_weight * F.col("log_rank")
+    predicted = _blended(intercept, cosine_weight, rank_weight)
     return examples.where("held_out").agg(
         F.lit(n_train).cast("bigint").alias("n_train"),
         F.count("*").alias("n_test"),
@@ -77,6 +86,18 @@ def fit_blend(examples: DataFrame) -> DataFrame:
     )
 
 
+def with_learned_score(matches: DataFrame, weights: DataFrame, n_pages: int) -> DataFrame:
+    """Replace each match's ``score`` by the grade that the row of :func:`fit_blend` predicts.
+
+    If there was nothing to learn from, the standard score stays.
+    """
+    coefficients = weights.select("intercept", "cosine_weight", "rank_weight").first()
+    if None in coefficients:
+        return matches
+    with_rank = matches.withColumn("log_rank", _log_rank(n_pages))
+    return with_rank.withColumn("score", _blended(*map(F.lit, coefficients)))
+
+
 def with_title_signals(examples: DataFrame, pages: DataFrame) -> DataFrame:
     """Add the share of query terms in the page's title, and their use in links to it."""
     titled = examples.join(pages.select("doc_id", "title"), "doc_id").withColumn(

@@ -1,5 +1,6 @@
 """Sizing up a collection with mergeable sketches, whose size does not depend on the data."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -13,6 +14,8 @@ from pagetrawl.sources.scratch import materialize
 DISTINCT_PRECISION = 14
 # A frequent-items sketch that tracks this many terms errs by under 0.011% of all tokens.
 TRACKED_TERMS = 24_000
+# Terms are reported from this estimated share of all tokens, which leaves room for that error.
+REPORTED_SHARE = 0.00095
 # The rank of an approximate quantile errs by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 
@@ -44,13 +47,12 @@ def vocabulary_sizes(pages: DataFrame) -> DataFrame:
 
 def frequent_terms(pages: DataFrame) -> DataFrame:
     """Every term that makes up 0.1% of all tokens, and none that makes up less than 0.08%."""
-    reported_share = 0.00095
-    sketch = f"approx_top_k(term, {round(1 / 0.0008)}, {TRACKED_TERMS})"
+    sketch = f"approx_top_k(term, {math.ceil(1.2 / REPORTED_SHARE)}, {TRACKED_TERMS})"
     return (
         pages.select(F.explode(terms_of("body")).alias("term"))
         .selectExpr(f"{sketch} AS top", "count(*) AS total_tokens")
         .selectExpr("inline(top) AS (term, approx_occurrences)", "total_tokens")
-        .where(F.col("approx_occurrences") >= reported_share * F.col("total_tokens"))
+        .where(F.col("approx_occurrences") >= REPORTED_SHARE * F.col("total_tokens"))
     )
 
 

@@ -1,8 +1,9 @@
 """Ready-made queries over a folder of input tables.
 
-Every public function of the modules here, ``inputs`` aside, takes ``(spark, data_dir)``, computes
-its result from the tables afresh and returns a DataFrame. What a job would write goes to scratch
-space; to keep it, call the job in :mod:`pagetrawl.jobs` or :mod:`pagetrawl.streaming` yourself.
+Every public function of the modules here, the helpers aside, takes ``(spark, data_dir)``, computes
+its result from the tables afresh and returns a DataFrame. What a plan writes goes to scratch space.
+To keep it, pass ``keep_path`` where the plan takes one, or else call the job in
+:mod:`pagetrawl.jobs` or :mod:`pagetrawl.streaming` with paths of your own.
 """
 
 import inspect
@@ -13,12 +14,13 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 Plan = Callable[[SparkSession, str], DataFrame]
+_HELPERS = ("inputs", "sql")
 
 
 def all_plans() -> dict[str, Plan]:
     """Every plan by name."""
-    names = [module.name for module in pkgutil.iter_modules(__path__) if module.name != "inputs"]
-    modules = [import_module(f"{__name__}.{name}") for name in names]
+    names = [module.name for module in pkgutil.iter_modules(__path__)]
+    modules = [import_module(f"{__name__}.{name}") for name in names if name not in _HELPERS]
     return {
         name: function
         for module in modules

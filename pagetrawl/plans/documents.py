@@ -46,11 +46,11 @@ def validate_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_verdicts(read_table(spark, data_dir, "wiki_dump"))
 
 
-def lookup_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_documents(spark: SparkSession, data_dir: str, keep_path: str | None = None) -> DataFrame:
     """Title and body of every page that a searcher opened, from a table keyed by id."""
     pages = scan_pages(spark, data_dir, "title", "body").drop("dump_file")
     n_bytes = size_in_bytes(read_table(spark, data_dir, "wiki_dump"))
-    documents = write_keyed(pages, scratch_path(spark, "documents"), "doc_id", n_bytes)
+    documents = write_keyed(pages, keep_path or scratch_path(spark), "doc_id", n_bytes)
     return fetch_documents(documents, read_table(spark, data_dir, "result_visits"))
 
 

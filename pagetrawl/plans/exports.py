@@ -33,11 +33,11 @@ def load_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
-def decode_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_postings(spark: SparkSession, data_dir: str, keep_path: str | None = None) -> DataFrame:
     """The packed posting lists of the exports as typed rows."""
     lines = read_table(spark, data_dir, "export_lines")
     index_rows = materialize(serving_rows(lines, LAYOUTS["invertedindex"]))
-    return serving.decode_index(index_rows, scratch_path(spark, "quarantine"))
+    return serving.decode_index(index_rows, keep_path or scratch_path(spark))
 
 
 def merge_index_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,10 +43,10 @@ def page_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.keywords(index.build_index(stored_pages(spark, data_dir, "body")))
 
 
-def champion_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def champion_lists(spark: SparkSession, data_dir: str, keep_path: str | None = None) -> DataFrame:
     """A first-tier index with each term's fifty strongest postings, keyed by term."""
     full = index.build_index(stored_pages(spark, data_dir, "body"))
-    path = scratch_path(spark, "champions")
+    path = keep_path or scratch_path(spark)
     return write_keyed(index.champions(full), path, "term", size_in_bytes(full.terms)).drop(SHARD)
 
 

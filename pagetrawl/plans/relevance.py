@@ -5,12 +5,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetrawl.jobs import models
-from pagetrawl.operators.learning.relevance import judged_examples
+from pagetrawl.operators.learning.relevance import judged_examples, with_learned_score
 from pagetrawl.operators.search import evaluation
 from pagetrawl.operators.search.matching import Matcher
 from pagetrawl.operators.search.queries import QueryBatch
-from pagetrawl.operators.search.ranking import scored_matches, standard_hits
+from pagetrawl.operators.search.ranking import best_hits, scored_matches, standard_hits
 from pagetrawl.plans.inputs import matcher_for, stored_pages, while_ranking
+from pagetrawl.session import together
 from pagetrawl.sources.scratch import scratch_path
 from pagetrawl.sources.tables import read_table
 
@@ -40,13 +41,15 @@ def _test_collection(spark: SparkSession, data_dir: str) -> tuple[_TestCollectio
     return while_ranking(pages, prepare)
 
 
-def _examples(pages: DataFrame, labels: DataFrame) -> DataFrame:
+def _examples(pages: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The judged pairs with their signals, and the pages' ranks."""
+
     def match_judged() -> tuple[QueryBatch, Matcher]:
         batch = QueryBatch(evaluation.judged_pairs(labels, pages), "normal_query")
         return batch, matcher_for(pages, batch, "offsets")
 
     (batch, matcher), ranks = while_ranking(pages, match_judged)
-    return judged_examples(batch, matcher, ranks, labels, pages.count())
+    return judged_examples(batch, matcher, ranks, labels, pages.count()), ranks
 
 
 def evaluate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +65,28 @@ def tune_blend_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.blend_comparison(batch, matches, judged, ideals.count())
 
 
-def learn_score_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_score_blend(
+    spark: SparkSession, data_dir: str, keep_path: str | None = None
+) -> DataFrame:
     """The least-squares weights of cosine and PageRank, and their error on held-out queries."""
-    examples = _examples(*_pages_and_labels(spark, data_dir))
-    return models.learn_blend(examples, scratch_path(spark, "weights"))
+    examples, _ = _examples(*_pages_and_labels(spark, data_dir))
+    return models.learn_blend(examples, keep_path or scratch_path(spark))
+
+
+def search_learned_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved queries' ten best pages by the learned weights, scored with their likely grade."""
+    pages, labels = _pages_and_labels(spark, data_dir)
+    batch = QueryBatch(read_table(spark, data_dir, "search_queries"))
+    (examples, ranks), matcher = together(
+        spark, lambda: _examples(pages, labels), lambda: matcher_for(pages, batch)
+    )
+    weights = models.learn_blend(examples, scratch_path(spark))
+    scored = with_learned_score(scored_matches(matcher, ranks), weights, pages.count())
+    return batch.answer(best_hits(scored)).select("query_id", "hit_no", "doc_id", "score")
 
 
-def learn_to_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_to_rank(spark: SparkSession, data_dir: str, keep_path: str | None = None) -> DataFrame:
     """Scores for held-out queries from a model of text, title and link signals."""
     pages, labels = _pages_and_labels(spark, data_dir)
-    return models.train_ranker(_examples(pages, labels), pages, scratch_path(spark, "ranker"))
+    examples, _ = _examples(pages, labels)
+    return models.train_ranker(examples, pages, keep_path or scratch_path(spark))

@@ -28,7 +28,8 @@ def _tables(wiki):
 
 
 def load_serving_tables(wiki):
-    return [(name, *key, *value) for name, rows in _tables(wiki).items() for key, value in rows.items()]
+    for name, rows in _tables(wiki).items():
+        yield from ((name, *key, *value) for key, value in rows.items())
 
 
 def decode_postings(wiki):
@@ -51,15 +52,20 @@ def merge_index_exports(wiki):
         yield term, ids[export, str(doc)], export, doc, tf, math.log10(len(ids) / df[term]), offsets
 
 
+def _spells(content, at, term):
+    return content[at : at + len(term)].encode().lower() == term.encode().lower()
+
+
 def audit_index_exports(wiki):
     tables, postings = _tables(wiki), decode_postings(wiki)
     for name, problem in (("map", "no_title"), ("pagerank", "no_rank")):
-        yield from ((export, problem, "", key) for export, key in tables["doc"].keys() - tables[name])
+        for export, key in tables["doc"].keys() - tables[name]:
+            yield export, problem, "", key
     for export, term, doc, _, _, offsets in postings:
         content, _ = tables["doc"].get((export, str(doc)), (None, None))
         if content is None:
             yield export, "no_document", term, str(doc)
-        elif any(content[at : at + len(term)].encode().lower() != term.encode().lower() for at in offsets):
+        elif not all(_spells(content, at, term) for at in offsets):
             yield export, "wrong_offset", term, str(doc)
     df, sizes = Counter(row[:2] for row in postings), Counter(export for export, _ in tables["doc"])
     for (export, term), (_, idf) in tables["invertedindex"].items():
@@ -77,7 +83,8 @@ def search_serving_tables(wiki):
         for export, doc in set.intersection(*map(set, postings.values())) if query else ():
             idf, tf, offsets = ({t: postings[t][export, doc][i] for t in query} for i in range(3))
             (title, _), (content, _), (_, rank) = (
-                tables[name].get((export, str(doc)), (None, 0)) for name in ("map", "doc", "pagerank")
+                tables[name].get((export, str(doc)), (None, 0))
+                for name in ("map", "doc", "pagerank")
             )
             asked = {term: query.count(term) * idf[term] for term in query}
             cosine = model.cosine(asked, {term: tf[term] * idf[term] for term in query})

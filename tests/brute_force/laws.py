@@ -53,7 +53,8 @@ def _examples(wiki):
 
 def assign_document_ids(wiki, rows):
     assert len({doc for doc, _, _ in rows if doc >= 0}) == len(rows)
-    assert Counter(row[1:] for row in rows) == Counter((p.title, p.body) for p in wiki.pages.values())
+    expected = Counter((page.title, page.body) for page in wiki.pages.values())
+    assert Counter(row[1:] for row in rows) == expected
 
 
 def index_shard_ranges(wiki, rows):
@@ -132,7 +133,8 @@ def approx_top_hits(wiki, rows):
     for query_id, query in wiki.queries.items():
         docs = {doc for _, doc, _ in found[query_id]}
         assert docs <= wiki.matching(query)
-        assert [hit[:2] for hit in found[query_id]] == [(n, h[0]) for n, h in wiki.hits(query, docs)]
+        in_order = [(number, hit[0]) for number, hit in wiki.hits(query, docs)]
+        assert [hit[:2] for hit in found[query_id]] == in_order
         best_scores = [hit[1] for _, hit in wiki.hits(query)]
         assert [hit[2] for hit in found[query_id]] == approx(best_scores, abs=1e-12)
 
@@ -143,7 +145,7 @@ def approx_link_reach(wiki, rows):
     close = model.grouped([])
     for title in wiki.graph.nodes:
         levels = Counter(model.distances(title, wiki.graph.into, 3).values())
-        assert all(a <= b for a, b in pairwise([0, *(estimates[title, hops] for hops in (1, 2, 3))]))
+        assert 0 <= estimates[title, 1] <= estimates[title, 2] <= estimates[title, 3]
         for hops in (1, 2, 3):
             truth = sum(levels[level] for level in range(1, hops + 1))
             assert truth or not estimates[title, hops]
@@ -198,13 +200,14 @@ def cluster_pages(wiki, rows):
 
     def similarities(clusters):
         sums = (np.eye(8)[clusters].T @ matrix).T
-        return (matrix @ sums)[range(len(matrix)), clusters] / np.linalg.norm(sums, axis=0)[clusters]
+        lengths = np.linalg.norm(sums, axis=0)
+        return (matrix @ sums)[range(len(matrix)), clusters] / lengths[clusters]
 
     assert sorted(row[0] for row in rows) == sorted(number)
     rows = sorted(rows, key=lambda row: number[row[0]])
     found = similarities([row[1] for row in rows])
     assert [row[2] for row in rows] == approx(list(found))
-    copies = model.grouped((frozenset(wiki.weights[doc].items()), cluster) for doc, cluster, _ in rows)
+    copies = model.grouped((frozenset(wiki.weights[doc].items()), no) for doc, no, _ in rows)
     assert all(len(set(clusters)) == 1 for clusters in copies.values())
     gain = found.sum() / (similarities([doc % 8 for doc in number]).sum() or 1)
     assert len(rows) < 500 or gain >= 1.2
@@ -214,7 +217,7 @@ def cluster_pages(wiki, rows):
 def latent_semantic_index(wiki, rows):
     number, matrix = _unit_matrix(wiki)
     assert sorted(row[0] for row in rows) == sorted(number)
-    points = np.array([row[1] for row in sorted(rows, key=lambda row: number[row[0]])]).reshape(-1, 16)
+    points = np.array(list(map(dict(rows).get, number))).reshape(-1, 16)
     energies = (points**2).sum(axis=0)
     assert (np.diff(energies) <= 1e-9).all() and ((points**2).sum(axis=1) <= 1 + 1e-9).all()
     # Orthonormal directions leave a remainder that is itself a matrix of inner products.
@@ -243,28 +246,58 @@ def learn_related_terms(wiki, rows):
         assert term not in others and {term, *others} <= wiki.holders.keys()
         assert all(a >= b for a, b in pairwise([1, *similarities, 0]))
     labels = _labels(wiki, "train", "test")
-    uses = model.grouped((t, label.topic) for label in labels for t in wiki.pages[label.doc_id].offsets)
+    uses = model.grouped(
+        (term, label.topic) for label in labels for term in wiki.pages[label.doc_id].offsets
+    )
     usual = {term: Counter(topics).most_common(1)[0] for term, topics in uses.items()}
     topic = {term: name for term, (name, n) in usual.items() if n >= max(5, 0.7 * len(uses[term]))}
     return _share(topic[a] == topic[b] for a, _, b, _ in rows if a in topic and b in topic)
 
 
+def _signals(wiki, doc, cosine):
+    return 1, cosine, math.log10(wiki.n * wiki.rank(doc))
+
+
+def _least_squares(wiki, examples):
+    signals = [_signals(wiki, doc, cosine) for _, doc, _, cosine in examples]
+    return np.linalg.lstsq(signals, [example[2] for example in examples], 1e-10)[0]
+
+
 def learn_score_blend(wiki, rows):
-    def error(examples, coefficients=None):
-        signals = np.array([(1, e[3], math.log10(wiki.n * wiki.rank(e[1]))) for e in examples])
-        wanted = np.array([example[2] for example in examples])
-        if coefficients is None:
-            coefficients = np.linalg.lstsq(signals, wanted, 1e-10)[0]
-        return math.sqrt(np.mean((signals @ coefficients - wanted) ** 2))
+    def error(examples, coefficients):
+        misses = [np.dot(_signals(wiki, e[1], e[3]), coefficients) - e[2] for e in examples]
+        return math.sqrt(np.mean(np.square(misses)))
 
     training, test = _examples(wiki)
     ((n_train, n_test, *coefficients, rmse),) = rows
     assert (n_train, n_test) == (len(training), len(test))
-    assert error(training, coefficients) == approx(error(training), abs=1e-9) if training else not any(coefficients)
+    if training:
+        least = error(training, _least_squares(wiki, training))
+        assert error(training, coefficients) == approx(least, abs=1e-9)
+    else:
+        assert coefficients == [None] * 3
     assert rmse == (approx(error(test, coefficients)) if training and test else None)
     return rmse
 
 
+def search_learned_blend(wiki, rows):
+    training, _ = _examples(wiki)
+    coefficients = _least_squares(wiki, training) if training else None
+
+    def score(query, doc):
+        cosine = wiki.cosine(query, doc)
+        if cosine is None or coefficients is None:
+            return model.blend(cosine, wiki.rank(doc))
+        return np.dot(_signals(wiki, doc, cosine), coefficients)
+
+    found = model.grouped((row[0], row[2:]) for row in sorted(rows, key=lambda row: row[:2]))
+    for query_id, query in wiki.queries.items():
+        scores = {doc: score(query, doc) for doc in wiki.matching(query)}
+        best = [hit[1] for _, hit in model.best(scores.items())]
+        assert [scores[doc] for doc, _ in found[query_id]] == approx(best)
+        assert [returned for _, returned in found[query_id]] == approx(best)
+
+
 def learn_to_rank(wiki, rows):
     _, test = _examples(wiki)
     assert sorted(row[:3] for row in rows) == sorted(example[:3] for example in test)
@@ -272,7 +305,15 @@ def learn_to_rank(wiki, rows):
     fixed = {(text, doc): model.blend(cosine, wiki.rank(doc)) for text, doc, _, cosine in test}
     assert all(map(math.isfinite, learned.values()))
     queries = model.grouped((e[0], e) for e in sorted(test, key=lambda example: example[2]))
-    pairs = [(a[:2], b[:2]) for own in queries.values() for a, b in combinations(own, 2) if a[2] < b[2]]
-    ours, theirs = (_share((np.sign(s[b] - s[a]) + 1) / 2 for a, b in pairs) for s in (learned, fixed))
+    pairs = [
+        (worse[:2], better[:2])
+        for own in queries.values()
+        for worse, better in combinations(own, 2)
+        if worse[2] < better[2]
+    ]
+    ours, theirs = (
+        _share((np.sign(scores[better] - scores[worse]) + 1) / 2 for worse, better in pairs)
+        for scores in (learned, fixed)
+    )
     assert len(pairs) < 500 or ours >= theirs + 0.03
     return ours, theirs

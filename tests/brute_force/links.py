@@ -84,7 +84,8 @@ def link_graph_changes(wiki):
     old, new = wiki.graph, wiki.edited.graph
     for change, has, lacks in (("added", new, old), ("removed", old, new)):
         for source, target in has.edges - lacks.edges:
-            absent = [end for end, node in (("source", source), ("target", target)) if node not in lacks.nodes]
+            ends = {"source": source, "target": target}
+            absent = [end for end, node in ends.items() if node not in lacks.nodes]
             yield source, target, change, (*absent, "link")[0]
 
 
@@ -105,7 +106,8 @@ def pagerank_convergence(wiki):
 def rank_contributions(wiki):
     for target in wiki.graph.nodes:
         flows = [(s, wiki.ranks[s] / len(wiki.graph.out[s])) for s in wiki.graph.into[target]]
-        for number, flow in model.first(flows, 10, lambda flow: (-float(f"{flow[1]:.8e}"), flow[0])):
+        strongest = model.first(flows, 10, lambda flow: (-float(f"{flow[1]:.8e}"), flow[0]))
+        for number, flow in strongest:
             yield target, number, *flow, sum(amount for _, amount in flows)
 
 
@@ -127,7 +129,9 @@ def rank_through_redirects(wiki):
 
 def topic_pagerank(wiki):
     labels = [row for row in wiki.table("page_topics") if row.topic is not None]
-    titles = [(row.topic, wiki.pages[row.doc_id].title) for row in labels if row.doc_id in wiki.pages]
+    titles = [
+        (row.topic, wiki.pages[row.doc_id].title) for row in labels if row.doc_id in wiki.pages
+    ]
     for topic, starts in model.grouped(set(titles)).items():
         jump = dict.fromkeys(wiki.graph.nodes, 0.0) | dict.fromkeys(starts, 1 / len(starts))
         yield from ((topic, *item) for item in wiki.graph.pagerank(jump)[0].items())

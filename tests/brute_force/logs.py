@@ -44,23 +44,28 @@ def query_completions(wiki):
 
 
 def suggest_spelling(wiki):
-    counts = Counter(word for search in wiki.searches for word in set(model.words(search.query_text)))
+    counts = Counter(word for s in wiki.searches for word in set(model.words(s.query_text)))
     for word, n_searches in counts.items():
         if re.fullmatch("[a-z]+", word) and word not in wiki.holders:
             near = set()
             for cut in range(len(word) + 1):
                 head, tail = word[:cut], word[cut:]
                 near |= {head + tail[1:], head + tail[1::-1] + tail[2:]}
-                near |= {head + c + rest for c in string.ascii_lowercase for rest in (tail, tail[1:])}
+                for letter in string.ascii_lowercase:
+                    near |= {head + letter + tail, head + letter + tail[1:]}
             found = min(near & wiki.holders.keys(), key=lambda t: (-wiki.df(t), t), default=None)
             yield word, n_searches, found, wiki.df(found) or None
 
 
 def query_visit_rates(wiki):
     visits = model.grouped((v.search_id, v) for v in wiki.table("result_visits", distinct=True))
-    by_query = model.grouped((_wording(s), visits[s.search_id]) for s in wiki.searches if _wording(s))
+    by_query = model.grouped(
+        (_wording(search), visits[search.search_id]) for search in wiki.searches if _wording(search)
+    )
     for query, searches in by_query.items():
-        reciprocals = [max((1 / v.hit_no for v in own if (v.hit_no or 0) > 0), default=0) for own in searches]
+        reciprocals = [
+            max((1 / v.hit_no for v in own if (v.hit_no or 0) > 0), default=0) for own in searches
+        ]
         dwells = [v.dwell_seconds for own in searches for v in own if v.dwell_seconds is not None]
         rates = sum(map(bool, searches)) / len(searches), sum(reciprocals) / len(searches)
         mean_dwell = sum(dwells) / len(dwells) if dwells else None
@@ -68,8 +73,13 @@ def query_visit_rates(wiki):
 
 
 def stream_trending_terms(wiki):
-    counts = Counter((hour_of(s), word) for s in wiki.searches for word in set(model.words(s.query_text)))
-    rows = [(hour, (term, n, n - counts[hour - timedelta(hours=1), term])) for (hour, term), n in counts.items()]
+    counts = Counter(
+        (hour_of(s), word) for s in wiki.searches for word in set(model.words(s.query_text))
+    )
+    rows = [
+        (hour, (term, n, n - counts[hour - timedelta(hours=1), term]))
+        for (hour, term), n in counts.items()
+    ]
     for hour, terms in model.grouped(rows).items():
         for number, row in model.first(terms, 10, lambda row: (-row[2], row[0])):
             yield hour, number, *row

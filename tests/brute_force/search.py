@@ -8,7 +8,8 @@ from tests.brute_force import wiki as model
 
 
 def cut_snippets(content, offsets, idf):
-    shown = [at for term in sorted(offsets, key=lambda t: (-idf[t], t)) for at in sorted(offsets[term])]
+    rarest_first = sorted(offsets, key=lambda term: (-idf[term], term))
+    shown = [at for term in rarest_first for at in sorted(offsets[term])]
     return [content[max(0, at - 20) : max(0, min(len(content) - 1, at + 20))] for at in shown[:3]]
 
 
@@ -53,8 +54,8 @@ def parse_queries(wiki, query):
 @_for_each_query
 def query_outcomes(wiki, query):
     unknown, matches = set(query) - wiki.holders.keys(), wiki.matching(query)
-    reasons = {"blank": not query, "unknown_term": unknown, "no_common_page": not matches, "found": 1}
-    yield next(filter(reasons.get, reasons)), len(set(query)), len(unknown), len(matches)
+    reasons = {"blank": not query, "unknown_term": unknown, "no_common_page": not matches}
+    yield next(filter(reasons.get, reasons), "found"), len(set(query)), len(unknown), len(matches)
 
 
 @_for_each_query
@@ -85,7 +86,9 @@ def search_with_exclusions(wiki, query):
 def search_phrase(wiki, query):
     for doc in wiki.matching(query) if len(query) > 1 else ():
         page = wiki.pages[doc]
-        starts = [at for i, (_, at) in enumerate(page.tokens) if page.terms[i : i + len(query)] == query]
+        starts = [
+            at for i, (_, at) in enumerate(page.tokens) if page.terms[i : i + len(query)] == query
+        ]
         if starts:
             yield doc, len(starts), starts[0]
 
@@ -126,7 +129,8 @@ def search_bm25(wiki, query):
         rarity = math.log(1 + (wiki.n - wiki.df(term) + 0.5) / (wiki.df(term) + 0.5))
         for doc in wiki.holders.get(term, ()):
             count, length = len(wiki.pages[doc].offsets[term]), len(wiki.pages[doc].tokens)
-            scores[doc] += rarity * 2.2 * count / (count + 1.2 * (0.25 + 0.75 * length * wiki.n / total))
+            damping = 1.2 * (0.25 + 0.75 * length * wiki.n / total)
+            scores[doc] += rarity * 2.2 * count / (count + damping)
     return _top_ten(scores, 9)
 
 
@@ -171,7 +175,7 @@ def expand_queries(wiki, query):
     hits, sums = wiki.hits(query), Counter()
     for _, (doc, *_) in hits:
         sums.update(wiki.weights[doc])
-    means = [(term, total / len(hits)) for term, total in sums.items() if total and term not in query]
+    means = [(term, sums[term] / len(hits)) for term in sums.keys() - query if sums[term]]
     return [(no, *item) for no, item in model.first(means, 5, lambda m: (-round(m[1], 12), m[0]))]
 
 

@@ -205,7 +205,8 @@ class Collection:
 
 def cosine(one, other):
     lengths = math.hypot(*one.values()) * math.hypot(*other.values())
-    return sum(weight * other.get(key, 0) for key, weight in one.items()) / lengths if lengths else None
+    dot = sum(weight * other.get(key, 0) for key, weight in one.items())
+    return dot / lengths if lengths else None
 
 
 def blend(similarity, rank, share=0.7):

@@ -1,8 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from pagetrawl.session import build_session
+from tests import tables
+from tests.brute_force.wiki import Wiki
 
 
 @pytest.fixture(scope="session")
@@ -19,5 +22,28 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def sample():
+    """A thousand pages with the logs and labels that go with them."""
+    return Wiki(f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    """A few rows with every oddity that the library promises to handle."""
+    return Wiki(tables.write_folder(tmp_path_factory.mktemp("awkward"), **tables.awkward_tables()))
+
+
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Start the work of a parametrised test's selected cases early and several at a time.
+
+    On small tables each mostly waits for Spark. The futures are keyed by the cases' parameters.
+    """
+    pool = ThreadPoolExecutor(6)
+
+    def start(test, work):
+        cases = [item.callspec.params for item in request.session.items if item.function is test]
+        return {tuple(case.values()): pool.submit(work, **case) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)

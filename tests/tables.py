@@ -32,7 +32,8 @@ def write_rows(path, name, rows):
     columns = [column.split() for column in SCHEMAS[name].split(", ")]
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(named, schema), path)
     return str(path)
 
 
@@ -59,16 +60,24 @@ def _ordinary_pages(rng):
 
 
 def _awkward_records():
-    broken = [None, "", " \t", "<page><title>Cut", "</dump>", page("Amp", "a & b"), page("E", "&nbsp;")]
+    broken = [None, "", " \t", "<page><title>Cut", "</dump>"]
+    broken += [page("Amp", "a & b"), page("E", "&nbsp;")]
     markup = [
         "<page/>",
         "<title>root element</title>",
         '<?xml version="1.0" encoding="ISO-8859-1"?>' + page("édith", "é il [[édith]]"),
-        "<w:page><w:title>pre</w:title><title>fixed</title><w:text>il</w:text><text>oth</text></w:page>",
+        "<w:page><w:title>pre</w:title><title>fixed</title>"
+        "<w:text>il</w:text><text>oth</text></w:page>",
         "<page><title>Noted</title><comment>[[Hub]] [[spl</comment><text>it]] il</text></page>",
-        page("Mixed", "br<b>a</b>sk<br/>e <!-- [[Hidden]] --><![CDATA[<x> &amp;]]> &amp;lt; &#91;[p1]]"),
-        page("Wide", "😀 il oth 😀😀 é İl Kedra wim7zun\t&#10;&#13; glopim vusul"),
-        page("Links", "[[#top]] [[|]] [[ p1]] [[p1 ]] [[a|b [[c]]]] [[Hub|]] [[hub#x|y|z]] [[two_ words]]"),
+        page(
+            "Mixed",
+            "br<b>a</b>sk<br/>e <!-- [[Hidden]] --><![CDATA[<x> &amp;]]> &amp;lt; &#91;[p1]]",
+        ),
+        page("Wide", "😀 il\xa0oth 😀😀 é İl \N{KELVIN SIGN}edra wim7zun\t&#10;&#13; glopim vusul"),
+        page(
+            "Links",
+            "[[#top]] [[|]] [[ p1]] [[p1 ]] [[a|b [[c]]]] [[Hub|]] [[hub#x|y|z]] [[two_ words]]",
+        ),
         page("Open", "[[[p2]] [[never closed] [[p3]] [[two   words]] [[]] [[p4"),
         page("Same", "Il, il il - IL oth il"),
         page("Same", "Il, il il - IL oth il"),
@@ -76,11 +85,13 @@ def _awkward_records():
         page("", "#REDIRECT [[Hub]]"),
         page("Digits", "1848 - 1907"),
     ]
-    titles = ["ßeta", "two words", "Two-Words", "a\tb", "﻿marked", 'q"u;o/t\\e & c', "ǆ", "😀", "Ω"]
+    titles = ["ßeta", "two words", "Two-Words", "a\tb", "\ufeffmarked"]
+    titles += ['q"u;o/t\\e & c', "ǆ", "😀", "Ω"]
     titled = [page(title, f"glopim vusul [[{escape(title)}]]") for title in titles]
     titled.append(page("line break", "glopim vusul").replace("line break", "line&#10;&#13;break"))
     chain = [page(f"R{no}", f"#ReDiReCt{' ' * (no % 2)}[[r{no + 1}|x]]") for no in range(11)]
-    ends = {"R11": "Hub", "L0": "L1", "L1": "L2", "L2": "L1", "Me": "Me", "Lost": "Gone", "Top": "#top"}
+    ends = {"R11": "Hub", "L0": "L1", "L1": "L2", "L2": "L1", "Me": "Me"}
+    ends |= {"Lost": "Gone", "Top": "#top"}
     redirects = [page(title, f"#REDIRECT [[{target}]]") for title, target in ends.items()]
     redirects += [page("R3", "a later page of a redirect's title"), page("p7", "#REDIRECT [[Hub]]")]
     parents = {"C1": "C3", "C3": "C5", "C5": "C1 Root", "Root": "Root", "Bare": ""}
@@ -109,13 +120,25 @@ def _edits():
         (900, "put", 1, page("Gone", "brand new words [[Lost]]")),
         (901, "delete", 1, None),
     ]
-    rows = [(no, doc, kind, at(made), at(10 + no), xml) for no, doc, kind, made, xml in numbered(changes)]
+    rows = [
+        (no, doc, kind, at(made), at(10 + no), xml)
+        for no, doc, kind, made, xml in numbered(changes)
+    ]
     return rows + rows[::4]
 
 
 def _export_lines():
     first = {
-        "raw": ["1\tGlopim 😀 vusul glopim", "2\t", "10\til oth", "007\til", "3\told", "3\tIL il", "\tx", None],
+        "raw": [
+            "1\tGlopim 😀 vusul glopim",
+            "2\t",
+            "10\til oth",
+            "007\til",
+            "3\told",
+            "3\tIL il",
+            "\tx",
+            None,
+        ],
         "id-title-map": ["1\tOne", "2\t", "3", "10\ta\tb", "007\tPadded"],
         "rank": ["1\t2.5E-4", "3\t0.5", "3\tn/a", "10\t", "2\t1 "],
         "index": [
@@ -129,9 +152,14 @@ def _export_lines():
         "map": ["One\t1"],
     }
     second = {"index": ["glopim\t0.2\t1;0.5;0", "vusul\t0.4\t1;0.5;7"], "rank": ["1\t1"]}
+    long_term = "é" + "ab" * 300
+    third = {
+        "raw": [f"{doc}\t{'😀 ' * 127}{long_term} Il" for doc in range(3)],
+        "index": [f"{long_term}\t0.0\t0;1;254/1;1;256/2;1;254,510", "il\t0.1\t0;1;856/1;1;857"],
+    }
     return numbered(
         (export_id, folder, line)
-        for export_id, folders in ((1, first), (2, second))
+        for export_id, folders in ((1, first), (2, second), (3, third))
         for folder, lines in folders.items()
         for line in lines
     )
@@ -141,17 +169,19 @@ def awkward_tables():
     """Tables with every oddity that the library promises to handle."""
     rng = random.Random(5)
     dump = dump_rows([*_ordinary_pages(rng), *_awkward_records()])
-    dump += [(-7, "low.xml", page("Negative", "zun pash")), (2**63 - 1, "high.xml", page("Huge", "zun"))]
-    queries = [None, "", " \t", "glopim vusul", "VUSUL\tGlopim\n", "il il", "il il oth", "il oth"]
-    queries += ["c++", "nowhere il", "il -oth", "il -il", "-il", "il -", "il --oth", "tolo*", "br* brask"]
-    queries += ["*", "to**", "\x01il\x01", "Kedra", "two words", "huge negative", "hub", "zun"]
+    dump += [(-7, "low.xml", page("Negative", "zun pash"))]
+    dump += [(2**63 - 1, "high.xml", page("Huge", "zun"))]
+    queries = [None, "", " \t", "glopim vusul", "VUSUL\tGlopim\n", "il il", "il il oth"]
+    queries += ["il\xa0oth", "c++", "nowhere il", "il -oth", "il -il", "-il", "il -", "il --oth"]
+    queries += ["tolo*", "br* brask", "*", "to**", "\x01il\x01", "\N{KELVIN SIGN}edra"]
+    queries += ["two words", "huge negative", "hub", "zun"]
     queries += ["brsak", "bask", "tolomx", "wmi", "x", "braks il", "ring ring", "redirect r"]
     queries += [" ".join(rng.sample(_WORDS, rng.randrange(1, 4))) for _ in range(15)]
     times = [(1, at(0)), (1, at(30)), (1, at(60, 1)), (1, at(60, 1)), (None, at(59))]
     times += [(rng.choice([2, 2, 2, 3, 4, None]), at(rng.randrange(600))) for _ in range(120)]
+    lags = [timedelta(minutes=minutes) for minutes in (0, 0, 10, 11, 900)]
     log = numbered(
-        (searcher, time, time + timedelta(minutes=rng.choice([0, 0, 10, 11, 900])), rng.choice(queries))
-        for searcher, time in times
+        (searcher, time, time + rng.choice(lags), rng.choice(queries)) for searcher, time in times
     )
     delays = [timedelta(microseconds=n) for n in (-1, 0, 1999, 600_000_000, 600_000_001)]
     visits = numbered(
@@ -165,21 +195,22 @@ def awkward_tables():
         )
         for search in rng.choices(log, k=90)
     )
+    grades = [None, -1, 0, 1, 2, 3, 4]
     labels = numbered(
-        (query, rng.randrange(1, 80), rng.choice([None, -1, 0, 1, 2, 3, 4]), "test" if no % 3 == 0 else "train")
+        (query, rng.randrange(1, 80), rng.choice(grades), "test" if no % 3 == 0 else "train")
         for no, query in enumerate(queries[1:])
         for _ in range(12)
     )
-    topics = [
-        (rng.randrange(1, 160), rng.choice(["art's", "law", "", None]), rng.choice(["train", "test"]))
-        for _ in range(50)
-    ]
-    lines = [None, "", "1\tIl oth il", "1\tIl oth il", "1\t😀 oth", "2\t", "3\ta\tb", "4\twim\t\t", "x\til"]
+    names, folds = ["art's", "law", "", None], ["train", "test"]
+    topics = [(rng.randrange(1, 160), rng.choice(names), rng.choice(folds)) for _ in range(50)]
+    lines = [None, "", "1\tIl oth il", "1\tIl oth il", "1\t😀 oth", "2\t", "3\ta\tb"]
+    lines += ["4\twim\t\t", "x\til"]
     lines += ["005\til", "5\t1848", "-6\til", "1234567890123456789\til", "7\tbroken\n8\tin two"]
+    texts = [None, "", "1 2", "\x01 A\t\n b😀c\xa0d \x0b", "Éa", "Éa", "ab " * 900]
     return {
         "wiki_dump": dump,
         "page_edits": _edits(),
-        "documents": numbered([None, "", "1 2", "\x01 A\t\n b😀c d \x0b", "Éa", "Éa", "ab " * 900]),
+        "documents": numbered(texts),
         "doc_lines": numbered(lines),
         "export_lines": _export_lines(),
         "search_queries": numbered(queries),
