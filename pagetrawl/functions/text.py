@@ -42,9 +42,14 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def tokens_of(text: Column | str) -> Column:
+    """The tokens of a text, in order and as they are written."""
+    return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
+
+
 def terms_of(text: Column | str) -> Column:
     """The lower-cased tokens of a text, in order."""
-    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), F.lower)
+    return F.transform(tokens_of(text), F.lower)
 
 
 def token_count(text: Column | str) -> Column:

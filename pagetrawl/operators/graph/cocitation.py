@@ -50,14 +50,17 @@ def _summed(pairs: DataFrame) -> DataFrame:
 
 
 def _shared_on_short_pages(cited: DataFrame) -> DataFrame:
-    """Count the pairs of sources whose length is bounded, so the work is linear in the edges."""
+    """Count the pairs of sources whose length is bounded, so the work is linear in the edges.
+
+    Sources with the same links are paired up only once.
+    """
     return _summed(
         cited.groupBy("src")
         .agg(F.sort_array(F.collect_list("end"))["dst"].alias("ends"))
-        .selectExpr("ends", "posexplode(ends) AS (position, rarer)")
-        .selectExpr(
-            "rarer", "explode(slice(ends, position + 2, size(ends))) AS commoner", "1L AS n_shared"
-        )
+        .groupBy("ends")
+        .agg(F.count("*").alias("n_shared"))
+        .selectExpr("*", "posexplode(ends) AS (position, rarer)")
+        .selectExpr("*", "explode(slice(ends, position + 2, size(ends))) AS commoner")
     )
 
 

@@ -15,7 +15,7 @@ MOVING_PERCENT = 70
 # A level ends when the moves still open would add less than this to the modularity.
 MIN_GAIN = 0.01
 # A group with under one part in this many of all links is too small to put a node off joining.
-# So the broadcast volumes of the others are at most this many.
+# Only the volumes of the others are broadcast, and there cannot be more of them than this.
 MAX_LARGE_GROUPS = 200_000
 
 
@@ -28,7 +28,7 @@ def communities(graph: LinkGraph) -> DataFrame:
     links = graph.edges.where("src != dst").withColumn("weight", F.lit(1))
     edges = links.unionByName(reverse(links))
     labels = graph.nodes.selectExpr("node", "node AS label")
-    for _ in range(MAX_LEVELS):
+    for level in range(MAX_LEVELS):
         edges, totals = materialize_with_totals(
             edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")),
             n="count(*)",
@@ -36,7 +36,7 @@ def communities(graph: LinkGraph) -> DataFrame:
         )
         if not totals["n"]:
             break
-        groups, first_gain = _move_nodes(edges, totals["n"], totals["weight"])
+        groups, first_gain = _move_nodes(edges, totals["n"], totals["weight"], level)
         labels = labels.join(groups.toDF("label", "group"), "label", "left")
         labels = labels.selectExpr("node", "coalesce(group, label) AS label")
         edges = label_ends(edges, groups)
@@ -56,50 +56,55 @@ def communities(graph: LinkGraph) -> DataFrame:
     )
 
 
-def _move_nodes(edges: DataFrame, n_edges: int, total_weight: int) -> tuple[DataFrame, float]:
+def _move_nodes(
+    edges: DataFrame, n_edges: int, total_weight: int, level: int
+) -> tuple[DataFrame, float]:
     """Let nodes join the neighbouring group that adds most modularity.
 
     Returns ``(node, group)`` and the gain that was on offer while every node stood alone.
     """
     volumes = materialize(edges.groupBy("src").agg(F.sum("weight")).toDF("node", "volume"))
     # An edge of weight 0 from each node to itself keeps its present group among the choices.
-    offers = (
-        edges.where("src != dst")
-        .join(volumes.toDF("dst", "dst_volume"), "dst")
-        .unionByName(
-            volumes.selectExpr("node AS src", "node AS dst", "0L AS weight", "volume AS dst_volume")
-        )
-    )
-    others_volume = "coalesce(group_volume - if(own, dst_volume, 0), 0)"
-    fit = f"weight - dst_volume / {total_weight} * {others_volume}"
+    own = volumes.selectExpr("node AS src", "node AS dst", "0L AS weight", "volume AS dst_volume")
+    offers = edges.where("src != dst").join(volumes.toDF("dst", "dst_volume"), "dst")
     gains = []
     with GraphLoop(edges.sparkSession, n_edges) as loop:
-        follow = loop.route(offers)
+        follow = loop.route(materialize(offers.unionByName(own)))
         state = loop.start(volumes.withColumn("group", F.col("node")))
         for sweep in range(MAX_SWEEPS):
-            moves = f"pmod(xxhash64('{n_edges}/{sweep}', dst), 100) < {MOVING_PERCENT}"
-            groups = state.groupBy("group").agg(F.sum("volume").alias("group_volume"))
-            large = groups.where(F.col("group_volume") >= total_weight / MAX_LARGE_GROUPS)
-            choices = (
-                follow(state)
-                .groupBy("dst", "dst_volume", "group")
-                .agg(F.expr("sum(weight) AS weight"), F.expr("any(node = dst) AS own"))
-                .join(F.broadcast(large), "group", "left")
-                .selectExpr("*", f"{fit} AS fit")
-                .groupBy("dst", "dst_volume")
-                .agg(
-                    F.expr("max(struct(fit, own, group)) AS best"),
-                    F.expr("max(if(own, struct(fit, group), NULL)) AS present"),
-                )
-                .selectExpr(
-                    "dst AS node",
-                    "dst_volume AS volume",
-                    f"if({moves}, best.group, present.group) AS group",
-                    "best.fit - present.fit AS gain",
-                )
+            moves = f"pmod(xxhash64(concat('{level}/{sweep}/', dst)), 100) < {MOVING_PERCENT}"
+            moved = _choices(state, follow(state), total_weight).selectExpr(
+                "dst AS node",
+                "dst_volume AS volume",
+                f"if({moves}, best_group, own_group) AS group",
+                "gain",
             )
-            state, totals = loop.settle(choices, gain=f"2 * sum(gain) / {total_weight}")
+            state, totals = loop.settle(moved, gain=f"2 * sum(gain) / {total_weight}")
             gains.append(totals["gain"])
             if gains[-1] < MIN_GAIN:
                 break
         return loop.finish(state.select("node", "group")), gains[0]
+
+
+def _choices(state: DataFrame, offers: DataFrame, total_weight: int) -> DataFrame:
+    """Each ``dst`` node's own and best group, and how much better that fits it.
+
+    A group fits by the weight of the node's links into it, less what chance would give.
+    """
+    groups = state.groupBy("group").agg(F.sum("volume").alias("group_volume"))
+    large = groups.where(F.col("group_volume") >= total_weight / MAX_LARGE_GROUPS)
+    others_volume = "coalesce(group_volume - if(own, dst_volume, 0), 0)"
+    tie_break = "if(own, 1e-7, pmod(xxhash64(group), 100000) * 1e-12)"
+    return (
+        offers.groupBy("dst", "dst_volume", "group")
+        .agg(F.expr("sum(weight) AS weight"), F.expr("any(node = dst) AS own"))
+        .join(F.broadcast(large), "group", "left")
+        .withColumn("fit", F.expr(f"weight - dst_volume / {total_weight} * {others_volume}"))
+        .groupBy("dst")
+        .agg(
+            F.expr("max(dst_volume) AS dst_volume"),
+            F.expr("max(if(own, group, NULL)) AS own_group"),
+            F.expr(f"max_by(group, fit + {tie_break}) AS best_group"),
+            F.expr("max(fit) - max(if(own, fit, NULL)) AS gain"),
+        )
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pagetrawl.sources.scratch import checkpoint_folder, materialize, observed
 
 MIN_PARTITION_ROWS = 50_000
-MAX_PARTITION_ROWS = 2_000_000
+MAX_PARTITION_ROWS = 10_000_000
 # A hub is a node with more edges than one slice of a partition holds.
 SLICES_PER_PARTITION = 4
 MIN_SLICE_ROWS = 50_000

@@ -7,8 +7,8 @@ from pagetrawl.operators.index import InvertedIndex
 from pagetrawl.operators.search.queries import QueryBatch
 from pagetrawl.sources.scratch import materialize, materialize_with_totals
 
-# Up to this many lookups are broadcast to the postings, which then need no shuffle.
-MAX_BROADCAST_LOOKUPS = 400_000
+MAX_BROADCAST_LOOKUPS = 100_000
+MAX_BROADCAST_QUERY_TERMS = 5_000
 # Checking this many of the rarest term's documents gives a standard error under 1.6% of its df.
 SAMPLE_SIZE = 1024
 
@@ -16,9 +16,13 @@ SAMPLE_SIZE = 1024
 class Matcher:
     """Intersects posting lists, starting from each query's rarest term.
 
-    That term's documents are the candidates, and the query's terms are then looked up by term
-    and document. So a query costs its rarest list, however common its other words are, and no
-    step groups postings by query or by term alone.
+    That term's documents are the candidates, and the query's terms are then looked up in each. So
+    a query costs its rarest list, however common its other words are, and no step groups postings
+    by query or by term alone. The dictionary tells beforehand how the lookups are best done:
+
+    * few lookups are broadcast to the postings, which are not shuffled at all;
+    * few queries are broadcast to the documents, whose postings are gathered in one shuffle;
+    * otherwise lookups and postings are joined on document and term.
 
     ``query_terms`` has ``(query_key, term, n_terms, ...)`` rows. A query with an unknown term
     drops out at once. The other terms gain their dictionary columns and a ``term_no`` that counts
@@ -39,9 +43,12 @@ class Matcher:
             .where("size(terms) = n_terms")
         )
         self._queries, totals = materialize_with_totals(
-            answerable, n_lookups="coalesce(sum(terms[0].df * n_terms), 0)"
+            answerable,
+            n_lookups="coalesce(sum(terms[0].df * n_terms), 0)",
+            n_query_terms="coalesce(sum(n_terms), 0)",
         )
-        self._n_lookups = totals["n_lookups"]
+        self._few_lookups = totals["n_lookups"] <= MAX_BROADCAST_LOOKUPS
+        self._few_queries = totals["n_query_terms"] <= MAX_BROADCAST_QUERY_TERMS
 
     def rarest_terms(self) -> DataFrame:
         """Each query with its rarest ``term`` and that term's ``df``."""
@@ -51,6 +58,13 @@ class Matcher:
         """Each query's rarest term with all of its postings."""
         return self.rarest_terms().join(self.index.postings, [*self.index.scope, "term"])
 
+    def narrowed(self, table: DataFrame) -> DataFrame:
+        """A table by document, cut down to the candidates if that takes no shuffle."""
+        if not self._few_lookups:
+            return table
+        documents = F.broadcast(self.candidates().select(self.document))
+        return table.join(documents, self.document, "left_semi")
+
     def postings_of(self, pairs: DataFrame) -> DataFrame:
         """For pairs of a query and a document, the document's postings of the query's terms."""
         with_terms = pairs.select(self.pair).join(self._queries, self.query)
@@ -67,13 +81,38 @@ class Matcher:
         return matched.where("complete").drop("complete")
 
     def _candidate_postings(self) -> DataFrame:
-        lookups = self._lookups(self.candidates())
-        few = self._n_lookups <= MAX_BROADCAST_LOOKUPS
-        return self._fetch(F.broadcast(lookups) if few else lookups)
+        if self._few_lookups:
+            return self._fetch(F.broadcast(self._lookups(self.candidates())))
+        if self._few_queries:
+            return self._postings_by_document()
+        return self._fetch(self._lookups(self.candidates()))
+
+    def _postings_by_document(self) -> DataFrame:
+        """The candidates' postings, partitioned by document for all that follows."""
+        asked = F.broadcast(self._queries.select(F.explode("terms.term").alias("term")))
+        columns = self.index.postings.drop(*self.document).columns
+        # The lists of one grouping are in the same order, and those that nobody reads are pruned.
+        documents = (
+            self.index.postings.join(asked, "term", "left_semi")
+            .groupBy(self.document)
+            .agg(*[F.collect_list(name).alias(f"held_{name}") for name in columns])
+        )
+        candidates = documents.withColumn("term", F.explode("held_term")).join(
+            F.broadcast(self.rarest_terms()), [*self.index.scope, "term"]
+        )
+        held = [f"held_{name}" for name in columns]
+        return (
+            self._lookups(candidates, *held)
+            .withColumn("place", F.expr("int(array_position(held_term, term))"))
+            .where("place > 0")
+            .withColumns({name: F.expr(f"get(held_{name}, place - 1)") for name in columns})
+            .drop("place", *held)
+        )
 
-    def _lookups(self, pairs: DataFrame) -> DataFrame:
-        per_term = pairs.select(*self.pair, "n_terms", F.posexplode("terms"))
-        return per_term.selectExpr(*self.pair, "n_terms", "pos + 1 AS term_no", "col.*")
+    def _lookups(self, pairs: DataFrame, *keep: str) -> DataFrame:
+        kept = [*self.pair, "n_terms", *keep]
+        per_term = pairs.select(*kept, F.posexplode("terms"))
+        return per_term.selectExpr(*kept, "pos + 1 AS term_no", "col.*")
 
     def _fetch(self, lookups: DataFrame) -> DataFrame:
         return lookups.join(self.index.postings, ["doc_id", "term", *self.index.scope])

@@ -59,7 +59,7 @@ def with_score(matches: DataFrame, ranks: DataFrame) -> DataFrame:
 
 def scored_matches(matcher: Matcher, ranks: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """All matches, or those ``among`` some pairs, with ``cosine``, ``pagerank`` and ``score``."""
-    return with_score(matcher.matches(query_cosine(), among=among), ranks)
+    return with_score(matcher.matches(query_cosine(), among=among), matcher.narrowed(ranks))
 
 
 def best_hits(

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetrawl.functions.text import terms_of
+from pagetrawl.functions.text import tokens_of
 from pagetrawl.sources.scratch import materialize
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
@@ -16,6 +16,8 @@ DISTINCT_PRECISION = 14
 TRACKED_TERMS = 24_000
 # Terms are reported from this estimated share of all tokens, which leaves room for that error.
 REPORTED_SHARE = 0.00095
+# Those sketches are merged in two steps, so that no task has to read all of them.
+SKETCHES_PER_MERGE = 500
 # The rank of an approximate quantile errs by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 
@@ -24,13 +26,13 @@ def vocabulary_sizes(pages: DataFrame) -> DataFrame:
     """Pages, tokens and estimated distinct terms of each ``dump_file`` and of all together."""
     tokens = pages.select(
         F.coalesce("dump_file", F.lit("")).alias("dump_file"),
-        F.posexplode_outer(terms_of("body")).alias("token_no", "term"),
+        F.posexplode_outer(tokens_of("body")).alias("token_no", "token"),
     )
     files = materialize(
         tokens.groupBy("dump_file").agg(
             F.expr("count_if(coalesce(token_no, 0) = 0) AS n_pages"),
-            F.count("term").alias("n_tokens"),
-            F.hll_sketch_agg("term", DISTINCT_PRECISION).alias("sketch"),
+            F.count("token").alias("n_tokens"),
+            F.hll_sketch_agg(F.lower("token"), DISTINCT_PRECISION).alias("sketch"),
         )
     )
     whole = files.selectExpr(
@@ -47,10 +49,14 @@ def vocabulary_sizes(pages: DataFrame) -> DataFrame:
 
 def frequent_terms(pages: DataFrame) -> DataFrame:
     """Every term that makes up 0.1% of all tokens, and none that makes up less than 0.08%."""
-    sketch = f"approx_top_k(term, {math.ceil(1.2 / REPORTED_SHARE)}, {TRACKED_TERMS})"
+    sketch = F.expr(f"approx_top_k_accumulate(lower(token), {TRACKED_TERMS}) AS sketch")
+    merged = f"approx_top_k_combine(sketch, {TRACKED_TERMS})"
+    top = f"approx_top_k_estimate({merged}, {math.ceil(1.2 / REPORTED_SHARE)})"
     return (
-        pages.select(F.explode(terms_of("body")).alias("term"))
-        .selectExpr(f"{sketch} AS top", "count(*) AS total_tokens")
+        pages.select(F.explode(tokens_of("body")).alias("token"))
+        .groupBy(F.expr(f"spark_partition_id() DIV {SKETCHES_PER_MERGE}"))
+        .agg(sketch, F.count("*").alias("n_tokens"))
+        .selectExpr(f"{top} AS top", "sum(n_tokens) AS total_tokens")
         .selectExpr("inline(top) AS (term, approx_occurrences)", "total_tokens")
         .where(F.col("approx_occurrences") >= REPORTED_SHARE * F.col("total_tokens"))
     )

@@ -23,7 +23,11 @@ def _preprocess(spark: SparkSession, dump_path: str) -> list[str]:
 
 
 def preprocess_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Id, title and clean body of every well-formed record, as read back from the export."""
+    """Id, title and clean body of every well-formed record, as read back from the export.
+
+    Markup is dropped, entities are decoded, the body's white space is collapsed and the title is
+    capitalised. Other records are quarantined.
+    """
     raw, _, id_map = _preprocess(spark, table_path(data_dir, "wiki_dump"))
     return indexing.read_id_map(spark, id_map).join(indexing.read_documents(spark, raw), "doc_id")
 
@@ -42,12 +46,19 @@ def assign_document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on every record: missing, malformed, untitled, repeated, without terms or ok."""
+    """A verdict on every record: missing, malformed, untitled, repeated, without terms or ok.
+
+    Run it before indexing to see what a dump will lose. ``first_doc_id`` is the first page with the
+    record's title.
+    """
     return record_verdicts(read_table(spark, data_dir, "wiki_dump"))
 
 
 def lookup_documents(spark: SparkSession, data_dir: str, keep_path: str | None = None) -> DataFrame:
-    """Title and body of every page that a searcher opened, from a table keyed by id."""
+    """Title and body of every page that a searcher opened, from a table keyed by id.
+
+    An id without a page still gets its row, with ``found`` false.
+    """
     pages = scan_pages(spark, data_dir, "title", "body").drop("dump_file")
     n_bytes = size_in_bytes(read_table(spark, data_dir, "wiki_dump"))
     documents = write_keyed(pages, keep_path or scratch_path(spark), "doc_id", n_bytes)

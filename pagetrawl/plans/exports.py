@@ -18,7 +18,10 @@ def _loaded(spark: SparkSession, data_dir: str) -> ServingTables:
 
 
 def load_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the exported lines, load the four keyed tables and list all their rows."""
+    """Validate the exported lines, load the four keyed tables and list all their rows.
+
+    Of several good lines with one key the last wins; bad lines are quarantined with a reason.
+    """
     tables = _loaded(spark, data_dir)
     rows = [
         getattr(tables, name).selectExpr(
@@ -46,7 +49,11 @@ def merge_index_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_index_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the index, documents, titles and ranks of an export disagree."""
+    """Where the index, documents, titles and ranks of an export disagree.
+
+    Run it before serving an export. It finds documents without title or rank, postings without a
+    document or with wrong offsets, and terms without postings or with a wrong idf.
+    """
     return audit(_loaded(spark, data_dir))
 
 

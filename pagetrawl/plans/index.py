@@ -44,18 +44,28 @@ def page_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def champion_lists(spark: SparkSession, data_dir: str, keep_path: str | None = None) -> DataFrame:
-    """A first-tier index with each term's fifty strongest postings, keyed by term."""
+    """A first-tier index with each term's fifty strongest postings, keyed by term.
+
+    ``rest_max_tf`` is the best tf that was left out, and so bounds what a search of this tier can
+    miss.
+    """
     full = index.build_index(stored_pages(spark, data_dir, "body"))
     path = keep_path or scratch_path(spark)
     return write_keyed(index.champions(full), path, "term", size_in_bytes(full.terms)).drop(SHARD)
 
 
 def term_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word pairs that stand together five times or more, and how far beyond chance that is."""
+    """Word pairs that stand together five times or more, and how far beyond chance that is.
+
+    Pairs with a high ``pmi`` are the candidates for a phrase index.
+    """
     return index.collocations(scan_pages(spark, data_dir, "body"))
 
 
 def index_shard_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to sixteen ranges of the dictionary with about equally many postings."""
+    """Up to sixteen ranges of the dictionary with about equally many postings.
+
+    They tell where to split a serving table so that its shards carry about the same load.
+    """
     terms = index.term_counts(scan_pages(spark, data_dir, "body"))
     return index.shard_ranges(terms.select("term", "df"))

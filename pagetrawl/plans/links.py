@@ -10,7 +10,11 @@ from pagetrawl.sources.scratch import materialize
 
 
 def build_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each title with the existing titles that it links to."""
+    """Each title with the existing titles that it links to.
+
+    This is the graph that ranking uses. Pages that share a title pool their links, repeated links
+    count once, and redirects are not followed.
+    """
     return links.adjacency_lists(stored_pages(spark, data_dir, "title", "links"))
 
 
@@ -35,7 +39,10 @@ def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anchor_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each title under the words that other pages use when they link to it."""
+    """Each title under the words that other pages use when they link to it.
+
+    Those words often describe a page better than its own text does.
+    """
     return links.anchor_index(stored_pages(spark, data_dir, "title", "links"))
 
 

@@ -26,7 +26,10 @@ def rank_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pagerank_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change, dangling mass, total mass and greatest rank of each PageRank iteration."""
+    """Change, dangling mass, total mass and greatest rank of each PageRank iteration.
+
+    It shows how fast the ranks settle, and how much rank is lost because pages share titles.
+    """
     iterations = pagerank(stored_graph(spark, data_dir)).iterations
     return spark.createDataFrame(
         [(number, *iteration) for number, iteration in enumerate(iterations, start=1)],
@@ -35,7 +38,10 @@ def pagerank_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten backlinks that pass each title the most rank."""
+    """The ten backlinks that pass each title the most rank.
+
+    They explain why a page ranks where it does.
+    """
     graph = stored_graph(spark, data_dir)
     return top_contributions(graph, pagerank(graph).ranks)
 

@@ -47,7 +47,10 @@ def search_single(spark: SparkSession, data_dir: str, query: str = EXAMPLE_QUERY
 
 
 def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each query's ten best pages among those with all its terms, by cosine and PageRank."""
+    """Each query's ten best pages among those with all its terms, by cosine and PageRank.
+
+    Ties go to the smaller id. A null, blank or unmatched query gives no rows.
+    """
     pages, batch = _pages_and_queries(spark, data_dir)
     matcher, ranks = while_ranking(pages, lambda: matcher_for(pages, batch))
     titled = ranking.standard_hits(matcher, ranks).join(pages.select("doc_id", "title"), "doc_id")
@@ -75,7 +78,10 @@ def query_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offsets of each query term in every page that matches the query."""
+    """The offsets of each query term in every page that matches the query.
+
+    All matches are listed, not only ten, for highlighting or export.
+    """
     offsets = matching.matched_offsets(*_queries_and_index(spark, data_dir, "offsets"))
     return offsets.select("query_id", "doc_id", "term", "term_no", "offsets")
 
@@ -159,7 +165,10 @@ def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expand_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five further terms for each query, from the pages that it ranks highest."""
+    """Five further terms for each query, from the pages that it ranks highest.
+
+    Adding them finds pages that treat the subject in other words.
+    """
     pages, batch = _pages_and_queries(spark, data_dir)
     index, ranks = while_ranking(pages, lambda: build_index(pages))
     hits = ranking.standard_hits(Matcher(batch.terms(), batch.index_needed(index)), ranks)

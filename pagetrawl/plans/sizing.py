@@ -10,17 +10,26 @@ from pagetrawl.plans.inputs import scan_pages, stored_pages
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages, tokens and about how many distinct terms each dump file and the whole dump hold."""
+    """Pages, tokens and about how many distinct terms each dump file and the whole dump hold.
+
+    It sizes an index before it is built.
+    """
     return sketches.vocabulary_sizes(scan_pages(spark, data_dir, "body"))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stop words: terms that make up about 0.1% of all tokens or more."""
+    """The stop words: terms that make up about 0.1% of all tokens or more.
+
+    They make the oversized posting lists. A sketch finds them without counting the vocabulary.
+    """
     return sketches.frequent_terms(scan_pages(spark, data_dir, "body"))
 
 
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quantiles of page lengths, posting list lengths and link degrees."""
+    """Approximate quantiles of page lengths, posting list lengths and link degrees.
+
+    They show how much skew the other jobs will meet.
+    """
     pages = stored_pages(spark, data_dir, "title", "body", "links")
     graph = link_graph(pages)
     return sketches.quantile_profile(

@@ -14,7 +14,10 @@ def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of titles that all reach each other, with those that trap rank flagged."""
+    """Groups of titles that all reach each other, with those that trap rank flagged.
+
+    A trap has links inside and none that leave it, so PageRank gathers there.
+    """
     return connectivity.strongly_connected(stored_graph(spark, data_dir))
 
 
@@ -24,17 +27,27 @@ def link_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Densely interlinked communities of titles, and how closed each of them is."""
+    """Densely interlinked communities of titles, and how closed each of them is.
+
+    They group the wiki by subject, and a community whose links nearly all stay inside may be a link
+    farm.
+    """
     return communities(stored_graph(spark, data_dir))
 
 
 def cocited_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each title, the five that are most often linked from the same pages."""
+    """For each title, the five that are most often linked from the same pages.
+
+    They make a list of related pages that needs no text.
+    """
     return cocited(stored_graph(spark, data_dir))
 
 
 def approx_link_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many titles lead to each title within one, two and three links."""
+    """About how many titles lead to each title within one, two and three links.
+
+    A high rank that rests on few such supporters has probably been inflated.
+    """
     return neighbourhoods.supporters(stored_graph(spark, data_dir))
 
 

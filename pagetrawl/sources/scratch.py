@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,19 +29,23 @@ def checkpoint_folder(spark: SparkSession) -> str:
         shared = spark.conf.get("spark.checkpoint.dir", None)
         if not shared and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="pagetrawl-"))
+        context.setCheckpointDir(shared or _new_folder(spark, Path(tempfile.gettempdir()).as_uri()))
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder that goes when the application ends."""
+    folder = f"{parent}/pagetrawl-{uuid.uuid4().hex}"
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def _application_folder(spark: SparkSession) -> str:
-    """A new folder for this application's tables, which goes when the application ends."""
     parent = checkpoint_folder(spark)
     if parent not in _application_folders:
-        folder = f"{parent}/pagetrawl-{uuid.uuid4().hex}"
-        file_system, location = locate(spark, folder)
-        file_system.mkdirs(location)
-        file_system.deleteOnExit(location)
-        _application_folders[parent] = folder
+        _application_folders[parent] = _new_folder(spark, parent)
     return _application_folders[parent]
 
 

@@ -24,7 +24,7 @@ def arriving(
 def replay(spark: SparkSession, data_dir: str, name: str, n_batches: int = 2) -> DataFrame:
     """A stored table as a stream of several batches, to backfill a streaming job from history.
 
-    A table with enough files is read where it lies; another is first cut up in order of arrival.
+    A table with enough files is read where it lies; another is first cut into stretches of time.
     """
     path = table_path(data_dir, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
