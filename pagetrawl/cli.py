@@ -156,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--hits", type=int, default=HITS_PER_QUERY, help="pages per query")
     command("run", _run, "dump_path", "queries_path", "output_path")
 
+    command("update", updates.update_stores, "dump_path", "edits_path", "stores_path")
     command("update-documents", updates.update_documents, "dump_path", "edits_path", "store_path")
     command("update-index", updates.update_index, "dump_path", "edits_path", "store_path")
     command("update-ranks", updates.update_ranks, "dump_path", "edits_path", "store_path")

@@ -1,4 +1,4 @@
-"""Stored documents, index and ranks that follow page edits without being rebuilt.
+"""Applying page edits to the stores of documents, index and ranks.
 
 A job fills its store from the dump if the store is new, and then applies the edits. Each step
 writes one batch, which counts entirely or not at all, so a stopped job is simply run again.
@@ -8,157 +8,23 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from pagetrawl.functions.scoring import idf
-from pagetrawl.operators import edits
-from pagetrawl.operators.graph.links import link_graph
-from pagetrawl.operators.graph.pagerank import pagerank
-from pagetrawl.operators.index import InvertedIndex, document_frequencies, term_counts
-from pagetrawl.operators.pages import LINK_COLUMNS, TEXT_COLUMNS, accepted, parse_records, rejected
-from pagetrawl.operators.tokens import posting_rows
+
+from pagetrawl.jobs.stores import DocumentStore, IndexStore, RankStore
+from pagetrawl.operators.edits import apply_edits, parse_edits
+from pagetrawl.operators.pages import (
+    LINK_COLUMNS,
+    PAGE_COLUMNS,
+    TEXT_COLUMNS,
+    accepted,
+    parse_records,
+)
+from pagetrawl.operators.search.ranking import Corpus
 from pagetrawl.session import together
-from pagetrawl.sources.batch_store import BatchStore, Table, summed_by
+from pagetrawl.sources.files import replacing
 from pagetrawl.sources.scratch import materialize, scratch_scope
 from pagetrawl.sources.tables import read_parquet
 
-# Tables as large as the collection are rewritten only this rarely.
-LARGE_SNAPSHOT_EVERY = 500
-
-QUARANTINE = Table(
-    "doc_id bigint, edit_id bigint, reason string, error string, page_xml string",
-    lambda rows: rows.dropDuplicates(["doc_id", "edit_id"]),
-    LARGE_SNAPSHOT_EVERY,
-)
-
-
-def versions_table(*page_columns: str) -> Table:
-    """The current version of every page, with the given column definitions."""
-    schema = ", ".join([edits.VERSION_SCHEMA, *page_columns])
-    return Table(schema, edits.current_versions, LARGE_SNAPSHOT_EVERY)
-
-
-class DocumentStore(BatchStore):
-    """Title and body by ``doc_id``. Applying the same edits again changes nothing."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        versions = versions_table("title string", "body string")
-        super().__init__(spark, root, {"versions": versions, "quarantine": QUARANTINE})
-
-    def add_pages(self, parsed: DataFrame) -> None:
-        """Add stored, parsed dump records whose ids the store has not seen."""
-        versions = edits.dump_versions(accepted(parsed))
-        self.append({"versions": versions, "quarantine": rejected(parsed)})
-
-    def apply_edits(self, parsed: DataFrame) -> None:
-        """Insert, update and delete pages by stored, parsed edits."""
-        versions = edits.latest_edits(accepted(parsed))
-        self.append({"versions": versions, "quarantine": rejected(parsed)})
-
-    def documents(self) -> DataFrame:
-        """``(doc_id, title, body)`` and the ``edit_id`` that made the page so, if any."""
-        live = self.read("versions").where("NOT deleted")
-        return live.select("doc_id", "title", "body", "edit_id")
-
-
-def _live_postings(rows: DataFrame) -> DataFrame:
-    """A row without a term withdraws the postings that its page had in earlier batches."""
-    withdrawn = rows.where("term IS NULL").groupBy("doc_id").agg(F.max("batch").alias("since"))
-    postings = rows.where("term IS NOT NULL").join(materialize(withdrawn), "doc_id", "left")
-    return postings.where("since IS NULL OR batch >= since").drop("since")
-
-
-class IndexStore(BatchStore):
-    """Postings, document frequencies and the page count. Applying edits again changes nothing.
-
-    idf is not stored, because one more page changes it for every term; it is derived on reading.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        postings = "term string, doc_id bigint, tf double, offsets array<bigint>"
-        tables = {
-            "versions": versions_table(),
-            "postings": Table(postings, _live_postings, LARGE_SNAPSHOT_EVERY),
-            "terms": Table("term string, df bigint", summed_by("term")),
-            "totals": Table("n_pages bigint", summed_by()),
-            "quarantine": QUARANTINE,
-        }
-        super().__init__(spark, root, tables)
-
-    def add_pages(self, parsed: DataFrame) -> None:
-        """Index stored, parsed dump records whose ids the store has not seen."""
-        self.append(self._additions(edits.dump_versions(accepted(parsed)), parsed))
-
-    def apply_edits(self, parsed: DataFrame) -> None:
-        """Replace the postings of the pages that the edits change; no others are tokenised."""
-        newer, replaced = edits.effective_edits(accepted(parsed), self.read("versions"))
-        gone = materialize(replaced.select("doc_id"))
-        lost = document_frequencies(self.read("postings").join(gone, "doc_id", "left_semi"))
-        removals = {
-            "postings": gone,
-            "terms": lost.withColumn("df", -F.col("df")),
-            "totals": gone.selectExpr("-count(*) AS n_pages"),
-        }
-        changes = self._additions(newer, parsed)
-        for name, rows in removals.items():
-            changes[name] = changes[name].unionByName(rows, allowMissingColumns=True)
-        self.append(changes)
-
-    def postings(self) -> DataFrame:
-        """``(term, doc_id, tf, idf, offsets)`` of the current pages."""
-        return self.index().weights().select("term", "doc_id", "tf", "idf", "offsets")
-
-    def index(self) -> InvertedIndex:
-        """The index of the current pages."""
-        (n_pages,) = self.read("totals").first() or (0,)
-        terms = self.read("terms").withColumn("idf", idf(n_pages, F.col("df")))
-        return InvertedIndex(self.read("postings"), materialize(terms))
-
-    @staticmethod
-    def _additions(versions: DataFrame, parsed: DataFrame) -> dict[str, DataFrame]:
-        pages = versions.where("NOT deleted")
-        return {
-            "versions": versions,
-            "postings": posting_rows(pages, ["offsets"]),
-            "terms": term_counts(pages),
-            "totals": pages.selectExpr("count(*) AS n_pages"),
-            "quarantine": rejected(parsed),
-        }
-
-
-class RankStore(BatchStore):
-    """PageRank by title; a refresh replaces all of it at once."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, {"ranks": Table("title string, rank double", replaced=True)})
-
-    def refresh(self, pages: DataFrame) -> DataFrame:
-        """Rank pages, starting from the stored ranks; returns ``(title, old_rank, new_rank)``."""
-        old = self.read("ranks")
-        self.append({"ranks": pagerank(link_graph(pages), earlier=old).ranks})
-        new = self.read("ranks")
-        return old.toDF("title", "old_rank").join(new.toDF("title", "new_rank"), "title", "full")
-
-
-def parsed_dump(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The records of a ``wiki_dump`` table, parsed and stored."""
-    return materialize(parse_records(read_parquet(spark, path, "wiki_dump"), columns))
-
-
-def parsed_edits(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The rows of a ``page_edits`` table, parsed and stored."""
-    return materialize(edits.parse_edits(read_parquet(spark, path, "page_edits"), columns))
-
-
-def _catch_up(store: DocumentStore | IndexStore, dump_path: str, edits_path: str) -> None:
-    def fill() -> None:
-        if not store.n_batches:
-            store.add_pages(parsed_dump(store.spark, dump_path, TEXT_COLUMNS))
-
-    with scratch_scope(store.spark):
-        parse = partial(parsed_edits, store.spark, edits_path, TEXT_COLUMNS)
-        _, parsed = together(store.spark, fill, parse)
-        store.apply_edits(parsed)
+STORES = "stores"
 
 
 def update_documents(
@@ -166,7 +32,7 @@ def update_documents(
 ) -> DataFrame:
     """Apply page edits to the stored documents of a dump, and return the documents."""
     store = DocumentStore(spark, store_path)
-    _catch_up(store, dump_path, edits_path)
+    _update_texts(store, dump_path, edits_path)
     return store.documents()
 
 
@@ -175,7 +41,7 @@ def update_index(
 ) -> DataFrame:
     """Apply page edits to the stored index of a dump, and return its postings."""
     store = IndexStore(spark, store_path)
-    _catch_up(store, dump_path, edits_path)
+    _update_texts(store, dump_path, edits_path)
     return store.postings()
 
 
@@ -183,14 +49,71 @@ def update_ranks(
     spark: SparkSession, dump_path: str, edits_path: str, store_path: str
 ) -> DataFrame:
     """Refresh the stored ranks for a dump and all edits since, and return how each title moved."""
-    store = RankStore(spark, store_path)
     with scratch_scope(spark):
-        dump, changes = together(
-            spark,
-            partial(parsed_dump, spark, dump_path, LINK_COLUMNS),
-            partial(parsed_edits, spark, edits_path, LINK_COLUMNS),
-        )
-        pages = accepted(dump).select("doc_id", *LINK_COLUMNS)
-        if not store.n_batches:
-            store.refresh(pages)
-        return store.refresh(edits.apply_edits(pages, accepted(changes)))
+        parsed = parsed_inputs(spark, dump_path, edits_path, LINK_COLUMNS)
+        return _refresh(RankStore(spark, store_path), *parsed)
+
+
+def update_stores(spark: SparkSession, dump_path: str, edits_path: str, stores_path: str) -> None:
+    """Bring a searchable folder of all three stores up to date with all edits since a dump."""
+    documents, index, ranks = _stores(spark, stores_path)
+    with scratch_scope(spark):
+        parsed = parsed_inputs(spark, dump_path, edits_path, PAGE_COLUMNS)
+        with replacing(spark, stores_path, STORES):
+            together(
+                spark,
+                partial(_refresh, ranks, *parsed),
+                partial(_catch_up, index, *parsed),
+                partial(_catch_up, documents, *parsed),
+            )
+
+
+def open_stores(spark: SparkSession, stores_path: str) -> Corpus:
+    """The folder of :func:`update_stores` as a corpus."""
+    documents, index, ranks = _stores(spark, stores_path)
+    pages = documents.documents().withColumnRenamed("body", "content")
+    ranked = pages.join(ranks.read("ranks"), "title").selectExpr("doc_id", "rank AS pagerank")
+    return Corpus(index.index(), materialize(ranked), titles=pages, contents=pages)
+
+
+def parsed_inputs(
+    spark: SparkSession, dump_path: str, edits_path: str, columns: Sequence[str]
+) -> list[DataFrame]:
+    """The rows of a ``wiki_dump`` table and of a ``page_edits`` table, parsed and stored."""
+    dump = parse_records(read_parquet(spark, dump_path, "wiki_dump"), columns)
+    return together(
+        spark, partial(materialize, dump), partial(_parsed_edits, spark, edits_path, columns)
+    )
+
+
+def _parsed_edits(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    return materialize(parse_edits(read_parquet(spark, path, "page_edits"), columns))
+
+
+def _stores(spark: SparkSession, path: str) -> tuple[DocumentStore, IndexStore, RankStore]:
+    return (
+        DocumentStore(spark, f"{path}/documents"),
+        IndexStore(spark, f"{path}/index"),
+        RankStore(spark, f"{path}/ranks"),
+    )
+
+
+def _update_texts(store: DocumentStore | IndexStore, dump_path: str, edits_path: str) -> None:
+    with scratch_scope(store.spark):
+        if store.n_batches:
+            store.apply_edits(_parsed_edits(store.spark, edits_path, TEXT_COLUMNS))
+        else:
+            _catch_up(store, *parsed_inputs(store.spark, dump_path, edits_path, TEXT_COLUMNS))
+
+
+def _catch_up(store: DocumentStore | IndexStore, dump: DataFrame, edits: DataFrame) -> None:
+    if not store.n_batches:
+        store.add_pages(dump)
+    store.apply_edits(edits)
+
+
+def _refresh(store: RankStore, dump: DataFrame, edits: DataFrame) -> DataFrame:
+    pages = accepted(dump).select("doc_id", *LINK_COLUMNS)
+    if not store.n_batches:
+        store.refresh(pages)
+    return store.refresh(apply_edits(pages, accepted(edits)))

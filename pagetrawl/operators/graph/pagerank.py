@@ -60,15 +60,16 @@ def _iterate(
     numbers = range(len(vectors))
     history: list[list[Iteration]] = [[] for _ in numbers]
     dangling = {f"dangling_{i}": f"sum(if(out_degree = 0, rank_{i}, 0D))" for i in numbers}
-    first = with_degree(nodes, graph.edges, "src", "out_degree").select(
+    first = nodes.select(
         "node",
-        "out_degree",
         *[vectors[i].jump.alias(f"jump_{i}") for i in numbers],
         *[vectors[i].start.alias(f"rank_{i}") for i in numbers],
     )
     with GraphLoop(nodes.sparkSession, graph.size) as loop:
         follow = loop.route(graph.edges)
-        state, before = loop.settle(loop.start(first), **dangling)
+        state = loop.start(first)
+        state = with_degree(state, follow(state), "node", "out_degree")
+        state, before = loop.settle(state, **dangling)
         active = list(numbers) if graph.n_nodes else []
         while active:
             jumping = {i: 1 - damping + damping * before[f"dangling_{i}"] for i in active}

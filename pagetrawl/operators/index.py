@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pagetrawl.functions.scoring import best_first, idf
 from pagetrawl.operators import tokens
 from pagetrawl.operators.grouping import top_k, total_before
+from pagetrawl.session import together
 from pagetrawl.sources.scratch import materialize, materialize_with_totals
 
 # No more of a dictionary than this is broadcast.
@@ -105,9 +106,12 @@ def build_index(
     documents: DataFrame, places: Sequence[str] = (), vocabulary: DataFrame | None = None
 ) -> InvertedIndex:
     """Index stored ``(doc_id, body)`` rows, for all terms or only those of a ``vocabulary``."""
-    counts = wanted_postings(documents, places, vocabulary).drop("tf")
-    index = index_postings(counts, documents.count())
-    return InvertedIndex(tokens.with_tf(index.postings), index.terms)
+    counts, n_documents = together(
+        documents.sparkSession,
+        lambda: materialize(wanted_postings(documents, places, vocabulary).drop("tf")),
+        documents.count,
+    )
+    return InvertedIndex(tokens.with_tf(counts), materialize(dictionary(counts, n_documents)))
 
 
 def vector_lengths(weights: DataFrame) -> DataFrame:

@@ -56,7 +56,9 @@ def frequent_terms(pages: DataFrame) -> DataFrame:
         pages.select(F.explode(tokens_of("body")).alias("token"))
         .groupBy(F.expr(f"spark_partition_id() DIV {SKETCHES_PER_MERGE}"))
         .agg(sketch, F.count("*").alias("n_tokens"))
-        .selectExpr(f"{top} AS top", "sum(n_tokens) AS total_tokens")
+        # Without a grouping Spark would try to merge even when there are no sketches, and fail.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(top).alias("top"), F.sum("n_tokens").alias("total_tokens"))
         .selectExpr("inline(top) AS (term, approx_occurrences)", "total_tokens")
         .where(F.col("approx_occurrences") >= REPORTED_SHARE * F.col("total_tokens"))
     )

@@ -1,16 +1,13 @@
 """Bringing what was built from the dump up to date with the page edits."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetrawl.jobs import updates
+from pagetrawl.jobs import search, updates
 from pagetrawl.operators.edits import latest_edits
 from pagetrawl.operators.graph.links import edge_changes
 from pagetrawl.operators.pages import LINK_COLUMNS, accepted
-from pagetrawl.session import together
 from pagetrawl.sources.scratch import materialize, scratch_path
-from pagetrawl.sources.tables import table_path
+from pagetrawl.sources.tables import read_table, table_path
 
 
 def _paths(data_dir: str) -> tuple[str, str]:
@@ -29,15 +26,18 @@ def update_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_graph_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that the edits add or remove, also by creating, renaming or deleting a target."""
-    dump_path, edits_path = _paths(data_dir)
-    dump, edits = together(
-        spark,
-        partial(updates.parsed_dump, spark, dump_path, LINK_COLUMNS),
-        partial(updates.parsed_edits, spark, edits_path, LINK_COLUMNS),
-    )
+    dump, edits = updates.parsed_inputs(spark, *_paths(data_dir), LINK_COLUMNS)
     return edge_changes(accepted(dump), materialize(latest_edits(accepted(edits))))
 
 
 def refresh_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's rank before and after the edits; the second run starts from the first."""
     return updates.update_ranks(spark, *_paths(data_dir), scratch_path(spark, "ranks"))
+
+
+def search_updated_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved queries' hits with snippets, from the stores that the edits have updated."""
+    stores = scratch_path(spark, "stores")
+    updates.update_stores(spark, *_paths(data_dir), stores)
+    hits = search.search_folder(stores, read_table(spark, data_dir, "search_queries"))
+    return hits.select("query_id", "hit_no", "doc_id", "title", "score", "snippets")

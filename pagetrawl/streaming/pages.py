@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetrawl.jobs.updates import QUARANTINE, IndexStore, versions_table
+from pagetrawl.jobs.stores import QUARANTINE, IndexStore, versions_table
 from pagetrawl.operators import edits
 from pagetrawl.operators.graph.links import backlink_counts
 from pagetrawl.operators.index import build_index

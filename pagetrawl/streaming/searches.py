@@ -33,7 +33,10 @@ class _SearchLogJob(StreamingJob):
 
 
 class LiveSearch(_SearchLogJob):
-    """Answers every incoming search once from a stored corpus, popular ones from a cache."""
+    """Answers every incoming search once from a stored corpus, popular ones from a cache.
+
+    The cache is part of the store, so a new corpus needs a new store.
+    """
 
     _HIT = "hit_no int, doc_id bigint, score double"
     tables = {

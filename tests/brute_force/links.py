@@ -112,9 +112,7 @@ def rank_contributions(wiki):
 
 
 def refresh_pagerank(wiki):
-    new = wiki.edited
-    start = {node: wiki.ranks.get(node, 1 / new.n) for node in new.graph.nodes}
-    ranks = new.graph.pagerank(new.even, start)[0]
+    ranks = wiki.edited.ranks
     return [(title, wiki.ranks.get(title), ranks.get(title)) for title in {*wiki.ranks, *ranks}]
 
 

@@ -44,6 +44,11 @@ def dump_to_hits(wiki, query):
     return [(*row[:4], row[-1]) for row in _result_page(wiki, query)]
 
 
+@_for_each_query
+def search_updated_index(wiki, query):
+    return [(*row[:4], row[-1]) for row in _result_page(wiki.edited, query)]
+
+
 @_for_each_query
 def parse_queries(wiki, query):
     for term, count in Counter(query).items():

@@ -130,8 +130,9 @@ def distances(start, neighbours, limit=math.inf):
 
 
 class Collection:
-    def __init__(self, pages):
+    def __init__(self, pages, earlier_ranks=None):
         self.pages = pages
+        self.earlier_ranks = earlier_ranks or {}
         self.n = len(pages)
 
     @cached_property
@@ -162,7 +163,8 @@ class Collection:
 
     @cached_property
     def ranks(self):
-        return self.graph.pagerank(self.even)[0]
+        start = {node: self.earlier_ranks.get(node, share) for node, share in self.even.items()}
+        return self.graph.pagerank(self.even, start)[0]
 
     @cached_property
     def anchors(self):
@@ -251,5 +253,6 @@ class Wiki(Collection):
 
     @cached_property
     def edited(self):
+        """The pages after the edits, ranked by going on from the ranks of the dump."""
         pages = self.pages | {edit.doc_id: edit.page for edit in self.edits}
-        return Collection({doc: page for doc, page in pages.items() if page})
+        return Collection({doc: page for doc, page in pages.items() if page}, self.ranks)
