@@ -16,6 +16,14 @@ SLICES_PER_PARTITION = 4
 MIN_SLICE_ROWS = 50_000
 HOPS_PER_CHECKPOINT = 4
 
+_LOOP_SETTINGS = {
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    # A step has no filters to infer, and is planned and described many times.
+    "spark.sql.constraintPropagation.enabled": False,
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 class GraphLoop:
     """A context in which values are passed along the same edges many times.
@@ -32,9 +40,8 @@ class GraphLoop:
         partitions = max(2, busy_cores, math.ceil(n_rows / MAX_PARTITION_ROWS))
         self._caller = spark
         self._session = spark.newSession()
-        self._session.conf.set("spark.sql.adaptive.enabled", False)
-        self._session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-        self._session.conf.set("spark.sql.shuffle.partitions", partitions)
+        for key, value in (_LOOP_SETTINGS | {"spark.sql.shuffle.partitions": partitions}).items():
+            self._session.conf.set(key, value)
         self._slice_rows = max(MIN_SLICE_ROWS, n_rows // (SLICES_PER_PARTITION * partitions))
         self._may_have_hubs = n_rows > 2 * self._slice_rows
         self._cached: list[DataFrame] = []

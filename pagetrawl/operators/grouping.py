@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetrawl.sources.scratch import materialize
+from pagetrawl.sources.tables import small_table
 
 
 def top_k(
@@ -34,8 +35,9 @@ def total_before(rows: DataFrame, order: Sequence[str], weight: Column, name: st
     ranged = rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
     ranged = materialize(ranged)
     totals = dict(sorted(ranged.groupBy("range_no").agg(F.sum(weight)).collect()))
-    starts = rows.sparkSession.createDataFrame(
-        list(zip(totals, accumulate(totals.values(), initial=0))),
+    starts = small_table(
+        rows.sparkSession,
+        zip(totals, accumulate(totals.values(), initial=0)),
         "range_no int, range_start bigint",
     )
     in_range = Window.partitionBy("range_no").orderBy(*order)

@@ -13,7 +13,7 @@ from pagetrawl.operators.graph.pagerank import pagerank, top_contributions, topi
 from pagetrawl.plans.inputs import scan_pages, stored_graph, stored_pages
 from pagetrawl.session import together
 from pagetrawl.sources.scratch import materialize, scratch_path
-from pagetrawl.sources.tables import read_table
+from pagetrawl.sources.tables import read_table, small_table
 
 
 def rank_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,8 @@ def pagerank_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     It shows how fast the ranks settle, and how much rank is lost because pages share titles.
     """
     iterations = pagerank(stored_graph(spark, data_dir)).iterations
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         [(number, *iteration) for number, iteration in enumerate(iterations, start=1)],
         "round_no int, delta double, dangling_mass double, total_mass double, max_rank double",
     )

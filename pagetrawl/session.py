@@ -10,10 +10,13 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Split the partitions of hot keys in every join, even if that takes one more shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Graph loops write a checkpoint per step, and need only the last.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs are made of many plans; these two make building and compiling them cheaper.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",

@@ -1,6 +1,11 @@
 """The input tables, their schemas, and dumps in either of their two forms."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pagetrawl.sources.files import read_lines, spread
 
@@ -36,6 +41,13 @@ _SPREAD_KEYS = {
 }
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as part of the plan. Made from a list, they would need Python tasks to be read."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, columns))
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a folder of input tables keeps one of them."""
     return f"{data_dir}/{name}.parquet"
