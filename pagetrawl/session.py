@@ -8,12 +8,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Split the partitions of hot keys in every join, even if that takes one more shuffle.
+_ALWAYS_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Split the partitions of hot keys in every join, even if that takes one more shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _ALWAYS_SPLIT_HOT_KEYS: "true",
     # Graph loops write a checkpoint per step, and need only the last.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs are made of many plans; these two make building and compiling them cheaper.
@@ -34,6 +36,12 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Have a session that was built elsewhere split hot keys too, unless its owner chose not to."""
+    if spark.conf.get(_ALWAYS_SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(_ALWAYS_SPLIT_HOT_KEYS, "true")
+
+
 def together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs at the same time and return their results in order.
 

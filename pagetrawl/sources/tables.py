@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pagetrawl.session import split_hot_keys
 from pagetrawl.sources.files import read_lines, spread
 
 SCHEMAS = {
@@ -55,6 +56,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a Parquet file or folder with the schema of the named input table."""
+    split_hot_keys(spark)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
     return spread(rows, _SPREAD_KEYS[name]) if name in _SPREAD_KEYS else rows
 
