@@ -29,9 +29,14 @@ def limited(
         values = batch[column]
         size = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         starts = offsets_of(size(values).fill_null(0).to_numpy())[:-1]
-        firsts = np.flatnonzero(run_heads(starts // max_size))
-        for first, end in zip(firsts, [*firsts[1:], len(batch)]):
-            yield batch.slice(first, end - first)
+        yield from split_runs(batch, starts // max_size)
+
+
+def split_runs(batch: pa.RecordBatch, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Slice a batch wherever the key of its rows changes."""
+    firsts = np.flatnonzero(run_heads(keys))
+    for first, end in zip(firsts, [*firsts[1:], len(batch)]):
+        yield batch.slice(first, end - first)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
