@@ -1,18 +1,65 @@
 """The corpus operators over a folder of input tables, each as ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetrawl.llm import warc
 from pagetrawl.llm.decontamination import find_contamination
 from pagetrawl.llm.frames import or_empty, read_corpus_table
+from pagetrawl.llm.near_duplicates import near_duplicate_classes
+from pagetrawl.llm.pieces import decode_documents, encode_documents
 from pagetrawl.llm.quality import judge_quality
+from pagetrawl.llm.repeats import remove_repeats
 from pagetrawl.llm.sharding import record_size, shard_documents
+from pagetrawl.llm.style_tree import extract_main_text
 from pagetrawl.llm.token_counts import count_tokens
-from pagetrawl.llm.vocabularies import read_word_pieces
+from pagetrawl.llm.toxicity import ToxicityModel, train_toxicity
+from pagetrawl.llm.vocabularies import read_model, read_word_pieces
 from pagetrawl.sources.scratch import scratch_path
 
 N_SHARDS = 16
+N_FOLDS = 5
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % N_FOLDS == 0
+
+
+def learn_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learnt from the labelled documents, without the fifth that is held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_is_held_out())
+    return train_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity; ``held_out`` marks those whose labels were not used."""
+    scores = learn_toxicity(spark, data_dir).score(read_corpus_table(spark, data_dir, "documents"))
+    return scores.select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        "predicted",
+        "toxic_likelihood",
+        "ordinary_likelihood",
+    )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with SentencePiece, and say whether decoding gives it back."""
+    model = read_model()
+    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), model)
+    return decode_documents(encoded, model).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        (F.xxhash64("text") == F.col("text_hash")).alias("round_trip"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share 85% of their three-word shingles, and keep the first of each."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicate_classes(docs, shingle_words=3, min_percent=85)
 
 
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +82,23 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, without its site's template and other furniture."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 100-byte string that occurred before, and digest what each document keeps."""
+    n_bytes = F.octet_length(or_empty("record.text")).cast("long")
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "record.doc_id",
+        n_bytes.alias("n_bytes"),
+        F.expr("aggregate(spans, 0L, (n, span) -> n + span.end - span.start) AS n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents into sixteen shards of near equal bytes, and say where each one lies."""
     docs = read_corpus_table(spark, data_dir, "documents")
