@@ -6,6 +6,7 @@ smoothed through the shared backoff. A text's score is the difference of its tox
 log-likelihood per token, calibrated to a probability.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,9 +19,8 @@ from pagetrawl.llm.batches import limited, run_heads
 from pagetrawl.llm.frames import side_table, store, texts_of
 from pagetrawl.llm.kneser_ney import VOCABULARY, VOCABULARY_BITS, ClassModels, bigrams_of
 
-# An expression is distinctive if its documents give this much evidence, in nats, that its rates
-# in the two classes differ by more than this factor.
-MIN_EVIDENCE = 5.0
+# An expression is distinctive if its rates in the two classes differ by more than this factor,
+# with enough evidence to pay for a parameter by the Bayesian information criterion.
 MIN_RATE_RATIO = 3.0
 # The size of the model. Beyond it, the least distinctive bigrams back off like all others.
 MAX_BIGRAMS = 1_000_000
@@ -71,7 +71,7 @@ def train_toxicity(
         texts_of(docs).join(side_table(marks), "doc_id").drop("doc_id").distinct(),
         n_toxic="count_if(is_toxic)",
     )
-    models = _fit_models(examples, totals["n_toxic"] / (totals["n_rows"] or 1), max_bigrams)
+    models = _fit_models(examples, totals["n_rows"], totals["n_toxic"], max_bigrams)
     bins = (
         _with_likelihoods(examples, models)
         .groupBy(F.round(_margin() * _BINS_PER_UNIT).alias("bin"))
@@ -145,13 +145,15 @@ def _evidence(toxic_share: float) -> Column:
     return F.zeroifnull(terms[0]) + F.zeroifnull(terms[1])
 
 
-def _fit_models(examples: DataFrame, toxic_share: float, max_bigrams: int) -> ClassModels:
+def _fit_models(examples: DataFrame, n_texts: int, n_toxic: int, max_bigrams: int) -> ClassModels:
+    toxic_share = n_toxic / max(n_texts, 1)
+    is_distinctive = f"evidence > {math.log(max(n_texts, 2)) / 2}"
     counts, _ = store(
         examples.mapInArrow(_partial_counts, "key bigint, ordinary bigint, toxic bigint")
         .groupBy("key")
         .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
         .withColumns({"kind": F.shiftright("key", _KIND_SHIFT), "evidence": _evidence(toxic_share)})
-        .where(f"kind != {_BIGRAM} OR evidence >= {MIN_EVIDENCE}")
+        .where(f"kind != {_BIGRAM} OR {is_distinctive}")
     )
 
     def collected(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -169,7 +171,7 @@ def _fit_models(examples: DataFrame, toxic_share: float, max_bigrams: int) -> Cl
         *collected(strongest.limit(max_bigrams)),
         context_counts=per_token(_CONTEXT),
         token_counts=per_token(_TOKEN),
-        is_distinctive=per_token(_TOKEN_DOCUMENTS, f"evidence >= {MIN_EVIDENCE}").any(1),
+        is_distinctive=per_token(_TOKEN_DOCUMENTS, is_distinctive).any(1),
     )
 
 
