@@ -1,9 +1,11 @@
 """Text folders, Parquet tables and small marker files on any Hadoop file system."""
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return file_system, file_system.makeQualified(location)
 
 
+def locate_in_task(uri: str) -> tuple[FileSystem, str]:
+    """:func:`locate` for Python tasks, which reach a qualified path through pyarrow."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a tiny file that records how far a job has come."""
     file_system, location = locate(spark, path)

@@ -145,6 +145,7 @@ def _export_lines():
             "glopim\t0.7\t1;0.5;15,0/2;2.5E-1;999999999999999999/4;0./x;1;1",
             "vusul\t0.69\t1;0.1;0/1;0.25;9/2;1;0,,1/2;1.0;3/-1;1;1",
             "il\t0.0\t10;0.5;0/3;1.0;0,3/007;1.0;0/99;1;5",
+            "il +1\t0.9\t1;0.5;0",
             "oth\t0.7\t",
             "É\t0.7\t10;1;0/",
             "wim\t0.1",

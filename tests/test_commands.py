@@ -97,6 +97,16 @@ def test_merged_exports_get_fresh_ids(output, tmp_path):
     assert index["links"] == "1;0.2;0/2;0.2;3/6;0.2;0/7;0.2;3"
 
 
+def test_own_titles_are_restored_beside_a_foreign_export(spark, output, tmp_path):
+    own, foreign = (shutil.copytree(output / "export", tmp_path / name) for name in "ab")
+    (foreign / "_state").unlink()
+    for export in (own, foreign):
+        (export / "id-title-map" / "retitled").write_text("1\tA\x11b\n")
+    run("load", tmp_path / "tables", own, foreign)
+    hits = search.search(spark, f"{tmp_path}/tables", "java").select("export_id", "title")
+    assert rows_of(hits) == [(0, "A\tb"), (1, "A\x11b")]
+
+
 def test_steps_run_one_by_one_on_bare_text_and_replace_their_folders(output, tmp_path):
     export = shutil.copytree(output / "export", tmp_path / "export")
     bare = tmp_path / "dump.xml"

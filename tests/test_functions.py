@@ -31,7 +31,6 @@ EXAMPLES = [
     (formats.is_posting, "41;0.1;10,20", True),
     (formats.is_posting, "4;0.", False),
     (formats.id_of_key, "007", None),
-    (formats.term_of_key, "word +12", "word"),
 ]
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from pagetrawl.jobs.indexing import read_index
 from pagetrawl.operators import lines
 from pagetrawl.operators.graph import loop
 from pagetrawl.operators.graph.cocitation import cocited
@@ -24,7 +25,7 @@ from pagetrawl.operators.learning import latent
 from pagetrawl.operators.learning.neighbours import page_neighbours
 from pagetrawl.operators.learning.vectors import page_vectors
 from pagetrawl.plans.inputs import stored_pages
-from pagetrawl.sources import keyed, scratch
+from pagetrawl.sources import index_files, keyed, scratch
 from tests.brute_force import links
 from tests.brute_force.wiki import Graph
 from tests.comparison import assert_same_rows, rows_of
@@ -78,13 +79,21 @@ def test_lookup_reads_one_shard_with_a_pushed_filter(spark, tmp_path, capsys):
     assert rows_of(found) == [(7,)]
 
 
-def test_oversized_posting_list_continues_on_further_lines(spark, monkeypatch):
-    monkeypatch.setattr(lines, "MAX_LINE_BYTES", 300)
-    postings = spark.range(100).selectExpr("'il' term", "id doc_id", "1D tf", "array(0) offsets")
-    written = lines.index_lines(lines.as_partial_lists(postings), n_documents=1000)
-    keys, idfs, lists = zip(*(line.split("\t") for (line,) in sorted(rows_of(written))))
-    assert keys == ("il", "il +1", "il +2") and set(idfs) == {"1.0"}
-    assert sorted("/".join(lists).split("/")) == sorted(f"{doc};1.0;0" for doc in range(100))
+def test_oversized_posting_list_is_one_line_and_is_read_in_pieces(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(index_files, "MAX_GATHERED_BYTES", 300)
+    postings = spark.range(101).selectExpr(
+        "if(id < 100, 'il', 'oth') AS term", "id AS doc_id", "1D AS tf", "array(0) AS offsets"
+    )
+    for _ in range(2):
+        index_files.write_index(lines.as_partial_lists(postings), 1000, str(tmp_path))
+    text = "".join(part.read_text() for part in tmp_path.glob("part-*"))
+    long, short = (line.split("\t") for line in sorted(text.splitlines()))
+    assert long[:2] == ["il", "1.0"] and short == ["oth", "3.0", "100;1.0;0"]
+    assert sorted(long[2].split("/")) == sorted(f"{doc};1.0;0" for doc in range(100))
+
+    (pieces,) = index_files.oversized_lines(spark, str(tmp_path))
+    assert pieces.count() == 100
+    assert_same_rows(rows_of(read_index(spark, str(tmp_path)).drop("idf")), rows_of(postings))
 
 
 @pytest.mark.parametrize("list_page_links", [1, 8])
