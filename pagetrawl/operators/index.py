@@ -14,8 +14,9 @@ from pagetrawl.sources.scratch import materialize, materialize_with_totals
 
 # No more of a dictionary than this is broadcast.
 MAX_BROADCAST_BYTES = 32 * 2**20
-# A vocabulary of up to this many terms travels with the tasks that tokenise; a larger is joined.
+# A vocabulary within these bounds travels with the tasks that tokenise; any other is joined.
 MAX_SHIPPED_TERMS = 250_000
+MAX_SHIPPED_TERM_BYTES = 256
 
 
 @dataclass(frozen=True)
@@ -96,8 +97,9 @@ def wanted_postings(
     """The postings of all terms, or only of each ``term`` of a vocabulary."""
     if vocabulary is None:
         return tokens.posting_rows(documents, places)
-    terms = vocabulary.limit(MAX_SHIPPED_TERMS + 1).toArrow()["term"]
-    if len(terms) <= MAX_SHIPPED_TERMS:
+    short = F.when(F.octet_length("term") <= MAX_SHIPPED_TERM_BYTES, F.col("term")).alias("term")
+    terms = vocabulary.select(short).limit(MAX_SHIPPED_TERMS + 1).toArrow()["term"]
+    if len(terms) <= MAX_SHIPPED_TERMS and not terms.null_count:
         return tokens.posting_rows(documents, places, only=terms.combine_chunks())
     return tokens.posting_rows(documents, places).join(materialize(vocabulary), "term", "left_semi")
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from pagetrawl.operators.index import InvertedIndex
 from pagetrawl.operators.search.queries import QueryBatch
+from pagetrawl.sources.keyed import SHARD, KeySet
 from pagetrawl.sources.scratch import materialize, materialize_with_totals
 
+# For both bounds, a term counts once more for every 64 bytes of its length.
 MAX_BROADCAST_LOOKUPS = 100_000
 MAX_BROADCAST_QUERY_TERMS = 5_000
 # Checking this many of the rarest term's documents gives a standard error under 1.6% of its df.
@@ -42,10 +44,11 @@ class Matcher:
             .agg(rarest_first.alias("terms"))
             .where("size(terms) = n_terms")
         )
+        size = "(n_terms + octet_length(concat_ws('', terms.term)) DIV 64)"
         self._queries, totals = materialize_with_totals(
             answerable,
-            n_lookups="coalesce(sum(terms[0].df * n_terms), 0)",
-            n_query_terms="coalesce(sum(n_terms), 0)",
+            n_lookups=f"coalesce(sum(terms[0].df * {size}), 0)",
+            n_query_terms=f"coalesce(sum({size}), 0)",
         )
         self._few_lookups = totals["n_lookups"] <= MAX_BROADCAST_LOOKUPS
         self._few_queries = totals["n_query_terms"] <= MAX_BROADCAST_QUERY_TERMS
@@ -59,7 +62,9 @@ class Matcher:
         return self.rarest_terms().join(self.index.postings, [*self.index.scope, "term"])
 
     def narrowed(self, table: DataFrame) -> DataFrame:
-        """A table by document, cut down to the candidates if that takes no shuffle."""
+        """A table by document, cut down to the candidates by its shards or without a shuffle."""
+        if SHARD in table.columns:
+            return KeySet(self.candidates(), "doc_id").rows_of(table)
         if not self._few_lookups:
             return table
         documents = F.broadcast(self.candidates().select(self.document))

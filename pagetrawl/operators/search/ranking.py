@@ -105,24 +105,32 @@ def tiered_hits(
     return first_hits.join(unsettled, "query_key", "left_anti").unionByName(second_hits)
 
 
-def result_pages(batch: QueryBatch, corpus: Corpus, k: int = HITS_PER_QUERY) -> DataFrame:
-    """Every query's hits with ``title`` and ``snippets``, which show the rarest terms first."""
-    matcher = Matcher(batch.terms(), corpus.index)
-    hits = standard_hits(matcher, corpus.ranks, k)
+def shown_offsets() -> Column:
+    """Over a match's postings: the places ``shown`` in snippets, rarest term first."""
     earliest = F.slice(F.sort_array("offsets"), 1, SNIPPETS_PER_HIT).alias("offsets")
     rarest_first = F.sort_array(F.collect_list(F.struct(-F.col("idf"), "term", earliest)))
-    shown = F.slice(F.flatten(rarest_first["offsets"]), 1, SNIPPETS_PER_HIT).alias("shown")
-    places = matcher.postings_of(hits).groupBy(matcher.pair).agg(shown)
+    return F.slice(F.flatten(rarest_first["offsets"]), 1, SNIPPETS_PER_HIT).alias("shown")
+
 
+def with_snippets(hits: DataFrame) -> DataFrame:
+    """Replace ``content`` and the places ``shown`` by ``snippets``, null without content."""
     content = F.col("content")
     snippets = F.transform("shown", lambda offset: scoring.snippet(content, offset))
+    hits = hits.withColumn("snippets", F.when(content.isNotNull(), snippets))
+    return hits.drop("shown", "content")
+
+
+def result_pages(batch: QueryBatch, corpus: Corpus, k: int = HITS_PER_QUERY) -> DataFrame:
+    """Every query's hits with ``title`` and ``snippets``, which show the rarest terms first."""
+    matcher = Matcher(batch.terms(), corpus.index)
+    hits = standard_hits(matcher, corpus.ranks, k)
+    places = matcher.postings_of(hits).groupBy(matcher.pair).agg(shown_offsets())
     pages = hits.join(places, matcher.pair)
     ids = KeySet(hits, "doc_id")
     for table, column in ((corpus.titles, "title"), (corpus.contents, "content")):
         fetched = ids.rows_of(table).select(*matcher.document, column)
         pages = pages.join(fetched, matcher.document, "left")
-    pages = pages.withColumn("snippets", F.when(content.isNotNull(), snippets))
-    return batch.answer(pages.drop("shown", "content"))
+    return batch.answer(with_snippets(pages))
 
 
 def cached_results(batch: QueryBatch, matcher: Matcher, ranks: DataFrame) -> DataFrame:

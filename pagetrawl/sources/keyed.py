@@ -1,41 +1,67 @@
-"""Parquet tables from which a few keys can be fetched without reading the rest.
+"""Parquet tables from which keys can be fetched without reading the rest.
 
 Files are sorted by key, so a lookup skips most of their pages. A large table is also split into
 ``shard=`` folders by the first digits of the key's hash, so a lookup opens one folder per key.
 """
 
 import math
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrawl.sources.files import write_table
 from pagetrawl.sources.scratch import materialize_with_totals
+from pagetrawl.sources.tables import small_table
 
 MIN_SHARD_BYTES = 256 * 2**20
-# Up to this many keys become a filter on the scan; more are joined.
-MAX_LITERAL_KEYS = 64
+MAX_SHARD_DIGITS = 4
+# Up to this many keys become a filter on the files' pages; more are joined to their shards.
+MAX_LITERAL_KEYS = 1000
 SHARD = "shard"
 
 
-def _fingerprint(key: Column) -> Column:
-    """The hash of a key in hexadecimal, after a letter that keeps folder names text."""
-    return F.concat(F.lit("x"), F.lpad(F.hex(F.xxhash64(key.cast("string"))), 16, "0"))
+def _shard_of(key: str, n_digits: int) -> Column:
+    """The first hexadecimal digits of a key's hash, after a letter that keeps folder names text."""
+    digits = F.lpad(F.hex(F.xxhash64(F.col(key).cast("string"))), 16, "0")
+    return F.concat(F.lit("x"), F.substring(digits, 1, n_digits))
 
 
-def write_keyed(rows: DataFrame, path: str, key: str, expected_bytes: int) -> DataFrame:
-    """Replace a keyed table and return its stored rows, with their ``shard`` if it has several.
+def _n_digits(expected_bytes: int) -> int:
+    return min(MAX_SHARD_DIGITS, int(math.log(max(1, expected_bytes / MIN_SHARD_BYTES), 16)))
+
+
+def in_shards(rows: DataFrame, key: str, expected_bytes: int) -> DataFrame:
+    """Rows with their ``shard``, arranged for writing; a small table is the one shard ``x``.
 
     The rows of a hot key are written by many tasks, so its shard simply has more files.
     """
-    n_digits = int(math.log(max(1, expected_bytes / MIN_SHARD_BYTES), 16))
-    if not n_digits:
+    n_digits = _n_digits(expected_bytes)
+    sharded = rows.withColumn(SHARD, _shard_of(key, n_digits))
+    dealt = sharded.hint("rebalance", SHARD) if n_digits else sharded
+    return dealt.sortWithinPartitions(SHARD, key)
+
+
+def write_keyed(rows: DataFrame, path: str, key: str, expected_bytes: int) -> DataFrame:
+    """Replace a keyed table and return its stored rows, with their ``shard`` if it has several."""
+    if not _n_digits(expected_bytes):
         return write_table(rows.sortWithinPartitions(key), path)
-    sharded = rows.withColumn(SHARD, F.substring(_fingerprint(F.col(key)), 1, 1 + n_digits))
-    in_order = sharded.hint("rebalance", SHARD).sortWithinPartitions(SHARD, key)
-    return write_table(in_order, path, partition_by=SHARD)
+    return write_table(in_shards(rows, key, expected_bytes), path, partition_by=SHARD)
+
+
+def _of_shards(table: DataFrame, shards: Iterable[str]) -> DataFrame:
+    """Prune a table to some of the finest shards, or to the coarser ones that hold them."""
+    if SHARD not in table.columns:
+        return table
+    names = {"x"} | {shard[:length] for shard in shards for length in range(2, len(shard) + 1)}
+    return table.where(f"{SHARD} IN ({', '.join(map(repr, sorted(names)))})").drop(SHARD)
+
+
+def fetch(table: DataFrame, key: str, values: Sequence) -> DataFrame:
+    """The rows of a keyed table that have one of a few keys; planning this runs no job."""
+    keys = small_table(table.sparkSession, zip(values), f"key {dict(table.dtypes)[key]}")
+    shards = [shard for (shard,) in keys.select(_shard_of("key", MAX_SHARD_DIGITS)).collect()]
+    return _of_shards(table, shards).where(F.col(key).isin(list(values)))
 
 
 class KeySet:
@@ -43,16 +69,15 @@ class KeySet:
 
     def __init__(self, rows: DataFrame, column: str):
         self.column = column
-        self.keys, totals = materialize_with_totals(rows.select(column).distinct(), n="count(*)")
-        self._literals = None
+        keys = rows.select(column).distinct().withColumn(SHARD, _shard_of(column, MAX_SHARD_DIGITS))
+        stored, totals = materialize_with_totals(keys, n="count(*)", shards=f"collect_set({SHARD})")
+        self.keys, self._shards, self._literals = stored.drop(SHARD), totals["shards"], None
         if totals["n"] <= MAX_LITERAL_KEYS:
-            self._literals = [F.lit(key) for (key,) in self.keys.collect()]
+            self._literals = [key for (key,) in self.keys.collect()]
 
     def rows_of(self, table: DataFrame) -> DataFrame:
-        """The rows of a table that have one of the keys."""
+        """The rows of a table that have one of the keys. Only their shards are read."""
+        table = _of_shards(table, self._shards)
         if self._literals is None:
-            return table.join(self.keys, self.column, "left_semi").drop(SHARD)
-        if SHARD in table.columns:
-            shards = [_fingerprint(key).startswith(F.col(SHARD)) for key in self._literals]
-            table = table.where(reduce(or_, shards, F.lit(False))).drop(SHARD)
+            return table.join(self.keys, self.column, "left_semi")
         return table.where(F.col(self.column).isin(self._literals))

@@ -7,6 +7,7 @@ from pytest import approx
 
 from pagetrawl import cli
 from pagetrawl.jobs import indexing, search
+from pagetrawl.sources import keyed
 from pagetrawl.sources.files import UnfinishedOutputError
 from tests.comparison import check_plan, rows_of
 from tests.tables import dump_rows, numbered, page, write_rows
@@ -170,3 +171,15 @@ def test_report_stores_a_plan_and_keeps_its_table(spark, awkward, tmp_path):
     run("report", "champion_lists", awkward.data_dir, rows, "--keep", kept)
     for folder in (rows, kept):
         check_plan("champion_lists", awkward, rows_of(spark.read.parquet(str(folder))))
+
+
+@pytest.mark.parametrize("literal_keys", [0, 1000])
+def test_one_search_of_a_corpus_takes_few_jobs(spark, dump, tmp_path, monkeypatch, literal_keys):
+    monkeypatch.setattr(keyed, "MAX_LITERAL_KEYS", literal_keys)
+    run("corpus", dump, tmp_path)
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    hits = search.search(spark, str(tmp_path), "scala java").collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert [(hit.doc_id, hit.score) for hit in hits] == [(1, approx(0.8256446))]
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(str(tmp_path))) <= 12

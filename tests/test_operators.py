@@ -75,10 +75,19 @@ def test_lookup_reads_one_shard_with_a_pushed_filter(spark, tmp_path, capsys):
     found = keyed.KeySet(spark.range(7, 8), "id").rows_of(table)
     plan = plan_of(found, capsys)
     assert len(list(tmp_path.glob("shard=*"))) == 16
-    assert "PartitionFilters: [isnotnull(shard" in plan and "EqualTo(id,7)" in plan
+    assert "PartitionFilters: [shard" in plan and "EqualTo(id,7)" in plan
     assert rows_of(found) == [(7,)]
 
 
+@pytest.mark.parametrize("n_keys", [65, 500, keyed.MAX_LITERAL_KEYS + 1])
+def test_any_number_of_keys_reads_only_their_shards(spark, tmp_path, n_keys):
+    table = keyed.write_keyed(spark.range(20_000), str(tmp_path), "id", 20 * keyed.MIN_SHARD_BYTES)
+    keys = keyed.KeySet(table.where("shard = 'x7'").limit(n_keys), "id")
+    for other in tmp_path.glob("shard=x[!7]/*.parquet"):
+        other.write_text("made unreadable by the test")
+    assert sorted(rows_of(keys.rows_of(table))) == sorted(rows_of(keys.keys))
+
+
 def test_oversized_posting_list_is_one_line_and_is_read_in_pieces(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(index_files, "MAX_GATHERED_BYTES", 300)
     postings = spark.range(101).selectExpr(
