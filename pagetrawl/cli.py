@@ -88,7 +88,6 @@ def _stream(
     base_path: str | None,
     every: str | None,
     files_per_batch: int | None,
-    redelivery_window: str | None,
 ) -> None:
     """Keep a store current from arriving Parquet files, resuming where an earlier run stopped."""
     job_class, tables = STREAMS[job]
@@ -97,7 +96,7 @@ def _stream(
     if job in _STREAM_BASES and not base_path:
         raise SystemExit(f"{job} needs --base")
     base = [_STREAM_BASES[job](spark, base_path)] if job in _STREAM_BASES else []
-    follower = job_class(spark, store_path, *base, redelivery_window=redelivery_window)
+    follower = job_class(spark, store_path, *base)
     streams = [arriving(spark, *source, files_per_batch) for source in zip(folders, tables)]
     follower.start(*streams, every=every).awaitTermination()
 
@@ -170,7 +169,6 @@ def _parser() -> argparse.ArgumentParser:
     )
     stream.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--redelivery-window", help="forget ids after this long, such as '3 days'")
 
     plans = all_plans()
     report = command("report", _report)

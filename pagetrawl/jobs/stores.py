@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetrawl.functions.scoring import idf
+from pagetrawl.functions.text import terms_of
 from pagetrawl.operators import edits
 from pagetrawl.operators.graph.links import link_graph
 from pagetrawl.operators.graph.pagerank import pagerank
 from pagetrawl.operators.index import InvertedIndex, document_frequencies, term_counts
-from pagetrawl.operators.pages import accepted, rejected
+from pagetrawl.operators.pages import LINK_COLUMNS, accepted, rejected
 from pagetrawl.operators.tokens import posting_rows
 from pagetrawl.sources.batch_store import BatchStore, Table, summed_by
+from pagetrawl.sources.files import size_in_bytes
+from pagetrawl.sources.keyed import KeySet
 from pagetrawl.sources.scratch import materialize
 
 # Tables as large as the collection are rewritten only this rarely.
@@ -26,7 +29,16 @@ QUARANTINE = Table(
 def versions_table(*page_columns: str) -> Table:
     """The current version of every page, with the given column definitions."""
     schema = ", ".join([edits.VERSION_SCHEMA, *page_columns])
-    return Table(schema, edits.current_versions, LARGE_SNAPSHOT_EVERY)
+    return Table(schema, edits.current_versions, LARGE_SNAPSHOT_EVERY, key="doc_id")
+
+
+def effective_edits(store: BatchStore, parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The parsed edits that change a store's ``versions``, and the live versions they replace.
+
+    Only the shards of the edited pages are read.
+    """
+    usable = accepted(parsed)
+    return edits.newer_edits(usable, materialize(store.read("versions", KeySet(usable, "doc_id"))))
 
 
 class DocumentStore(BatchStore):
@@ -39,17 +51,16 @@ class DocumentStore(BatchStore):
     def add_pages(self, parsed: DataFrame) -> None:
         """Add stored, parsed dump records whose ids the store has not seen."""
         versions = edits.dump_versions(accepted(parsed))
-        self.append({"versions": versions, "quarantine": rejected(parsed)})
+        self.append({"versions": versions, "quarantine": rejected(parsed)}, size_in_bytes(parsed))
 
     def apply_edits(self, parsed: DataFrame) -> None:
         """Insert, update and delete pages by stored, parsed edits."""
         versions = edits.latest_edits(accepted(parsed))
-        self.append({"versions": versions, "quarantine": rejected(parsed)})
+        self.append({"versions": versions, "quarantine": rejected(parsed)}, size_in_bytes(parsed))
 
     def documents(self) -> DataFrame:
-        """``(doc_id, title, body)`` and the ``edit_id`` that made the page so, if any."""
-        live = self.read("versions").where("NOT deleted")
-        return live.select("doc_id", "title", "body", "edit_id")
+        """Keyed ``(doc_id, title, body)``, and the ``edit_id`` that made the page so, if any."""
+        return self.read("versions").where("NOT deleted").drop("edited_at", "deleted")
 
 
 def _live_postings(rows: DataFrame) -> DataFrame:
@@ -68,8 +79,8 @@ class IndexStore(BatchStore):
     def __init__(self, spark: SparkSession, root: str):
         postings = "term string, doc_id bigint, tf double, offsets array<bigint>"
         tables = {
-            "versions": versions_table(),
-            "postings": Table(postings, _live_postings, LARGE_SNAPSHOT_EVERY),
+            "versions": versions_table("terms array<string>"),
+            "postings": Table(postings, _live_postings, LARGE_SNAPSHOT_EVERY, key="term"),
             "terms": Table("term string, df bigint", summed_by("term")),
             "totals": Table("n_pages bigint", summed_by()),
             "quarantine": QUARANTINE,
@@ -78,22 +89,23 @@ class IndexStore(BatchStore):
 
     def add_pages(self, parsed: DataFrame) -> None:
         """Index stored, parsed dump records whose ids the store has not seen."""
-        self.append(self._additions(edits.dump_versions(accepted(parsed)), parsed))
+        changes = self._additions(edits.dump_versions(accepted(parsed)), parsed)
+        self.append(changes, size_in_bytes(parsed))
 
     def apply_edits(self, parsed: DataFrame) -> None:
-        """Replace the postings of the pages that the edits change; no others are tokenised."""
-        newer, replaced = edits.effective_edits(accepted(parsed), self.read("versions"))
-        gone = materialize(replaced.select("doc_id"))
-        lost = document_frequencies(self.read("postings").join(gone, "doc_id", "left_semi"))
+        """Replace the postings of the pages that the edits change; no others are read."""
+        newer, replaced = effective_edits(self, parsed)
+        gone = materialize(replaced.select("doc_id", "terms"))
+        lost = document_frequencies(gone.select(F.explode("terms").alias("term")))
         removals = {
-            "postings": gone,
+            "postings": gone.select("doc_id"),
             "terms": lost.withColumn("df", -F.col("df")),
             "totals": gone.selectExpr("-count(*) AS n_pages"),
         }
         changes = self._additions(newer, parsed)
         for name, rows in removals.items():
             changes[name] = changes[name].unionByName(rows, allowMissingColumns=True)
-        self.append(changes)
+        self.append(changes, size_in_bytes(parsed))
 
     def postings(self) -> DataFrame:
         """``(term, doc_id, tf, idf, offsets)`` of the current pages."""
@@ -109,7 +121,7 @@ class IndexStore(BatchStore):
     def _additions(versions: DataFrame, parsed: DataFrame) -> dict[str, DataFrame]:
         pages = versions.where("NOT deleted")
         return {
-            "versions": versions,
+            "versions": versions.withColumn("terms", F.array_distinct(terms_of("body"))),
             "postings": posting_rows(pages, ["offsets"]),
             "terms": term_counts(pages),
             "totals": pages.selectExpr("count(*) AS n_pages"),
@@ -118,14 +130,32 @@ class IndexStore(BatchStore):
 
 
 class RankStore(BatchStore):
-    """PageRank by title; a refresh replaces all of it at once."""
+    """PageRank by title, and the titles and links it rests on. Each batch replaces all ranks."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, {"ranks": Table("title string, rank double", replaced=True)})
-
-    def refresh(self, pages: DataFrame) -> DataFrame:
-        """Rank pages, starting from the stored ranks; returns ``(title, old_rank, new_rank)``."""
-        old = self.read("ranks")
-        self.append({"ranks": pagerank(link_graph(pages), earlier=old).ranks})
-        new = self.read("ranks")
-        return old.toDF("title", "old_rank").join(new.toDF("title", "new_rank"), "title", "full")
+        tables = {
+            "versions": versions_table("title string", "links array<string>"),
+            "ranks": Table("title string, old_rank double, new_rank double", replaced=True),
+        }
+        super().__init__(spark, root, tables)
+
+    def add_pages(self, parsed: DataFrame) -> None:
+        """Add stored, parsed dump records whose ids the store has not seen, and rank all pages."""
+        self._rank_with(edits.dump_versions(accepted(parsed)), size_in_bytes(parsed))
+
+    def apply_edits(self, parsed: DataFrame) -> None:
+        """Change pages by stored, parsed edits, and rank them starting from the stored ranks."""
+        self._rank_with(materialize(edits.latest_edits(accepted(parsed))), size_in_bytes(parsed))
+
+    def ranks(self) -> DataFrame:
+        """The current ``(title, rank)``."""
+        current = self.read("ranks").where("new_rank IS NOT NULL")
+        return current.selectExpr("title", "new_rank AS rank")
+
+    def _rank_with(self, versions: DataFrame, n_bytes: int) -> None:
+        known = self.read("versions").unionByName(versions, allowMissingColumns=True)
+        live = edits.current_versions(known).where("NOT deleted")
+        graph = link_graph(materialize(live.select("doc_id", *LINK_COLUMNS)))
+        new = pagerank(graph, earlier=self.ranks()).ranks.selectExpr("title", "rank AS new_rank")
+        moves = self.ranks().toDF("title", "old_rank").join(new, "title", "full")
+        self.append({"versions": versions, "ranks": moves}, n_bytes)

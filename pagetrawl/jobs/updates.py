@@ -1,6 +1,6 @@
 """Applying page edits to the stores of documents, index and ranks.
 
-A job fills its store from the dump if the store is new, and then applies the edits. Each step
+A job reads the dump only to fill a store that is new, and then applies the edits. Each step
 writes one batch, which counts entirely or not at all, so a stopped job is simply run again.
 """
 
@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetrawl.jobs.stores import DocumentStore, IndexStore, RankStore
-from pagetrawl.operators.edits import apply_edits, parse_edits
+from pagetrawl.operators.edits import parse_edits
 from pagetrawl.operators.pages import (
     LINK_COLUMNS,
     PAGE_COLUMNS,
@@ -32,8 +32,8 @@ def update_documents(
 ) -> DataFrame:
     """Apply page edits to the stored documents of a dump, and return the documents."""
     store = DocumentStore(spark, store_path)
-    _update_texts(store, dump_path, edits_path)
-    return store.documents()
+    _update([store], dump_path, edits_path, TEXT_COLUMNS)
+    return store.documents().select("doc_id", "title", "body", "edit_id")
 
 
 def update_index(
@@ -41,38 +41,30 @@ def update_index(
 ) -> DataFrame:
     """Apply page edits to the stored index of a dump, and return its postings."""
     store = IndexStore(spark, store_path)
-    _update_texts(store, dump_path, edits_path)
+    _update([store], dump_path, edits_path, TEXT_COLUMNS)
     return store.postings()
 
 
 def update_ranks(
     spark: SparkSession, dump_path: str, edits_path: str, store_path: str
 ) -> DataFrame:
-    """Refresh the stored ranks for a dump and all edits since, and return how each title moved."""
-    with scratch_scope(spark):
-        parsed = parsed_inputs(spark, dump_path, edits_path, LINK_COLUMNS)
-        return _refresh(RankStore(spark, store_path), *parsed)
+    """Apply page edits to the stored ranks of a dump, and return how each title moved."""
+    store = RankStore(spark, store_path)
+    _update([store], dump_path, edits_path, LINK_COLUMNS)
+    return store.read("ranks")
 
 
 def update_stores(spark: SparkSession, dump_path: str, edits_path: str, stores_path: str) -> None:
-    """Bring a searchable folder of all three stores up to date with all edits since a dump."""
-    documents, index, ranks = _stores(spark, stores_path)
-    with scratch_scope(spark):
-        parsed = parsed_inputs(spark, dump_path, edits_path, PAGE_COLUMNS)
-        with replacing(spark, stores_path, STORES):
-            together(
-                spark,
-                partial(_refresh, ranks, *parsed),
-                partial(_catch_up, index, *parsed),
-                partial(_catch_up, documents, *parsed),
-            )
+    """Apply page edits to a searchable folder of all three stores of a dump."""
+    with replacing(spark, stores_path, STORES):
+        _update(_stores(spark, stores_path), dump_path, edits_path, PAGE_COLUMNS)
 
 
 def open_stores(spark: SparkSession, stores_path: str) -> Corpus:
     """The folder of :func:`update_stores` as a corpus."""
     documents, index, ranks = _stores(spark, stores_path)
     pages = documents.documents().withColumnRenamed("body", "content")
-    ranked = pages.join(ranks.read("ranks"), "title").selectExpr("doc_id", "rank AS pagerank")
+    ranked = pages.join(ranks.ranks(), "title").selectExpr("doc_id", "rank AS pagerank")
     return Corpus(index.index(), materialize(ranked), titles=pages, contents=pages)
 
 
@@ -98,22 +90,17 @@ def _stores(spark: SparkSession, path: str) -> tuple[DocumentStore, IndexStore,
     )
 
 
-def _update_texts(store: DocumentStore | IndexStore, dump_path: str, edits_path: str) -> None:
-    with scratch_scope(store.spark):
-        if store.n_batches:
-            store.apply_edits(_parsed_edits(store.spark, edits_path, TEXT_COLUMNS))
+def _update(
+    stores: Sequence[DocumentStore | IndexStore | RankStore],
+    dump_path: str,
+    edits_path: str,
+    columns: Sequence[str],
+) -> None:
+    spark = stores[0].spark
+    with scratch_scope(spark):
+        if new := [store for store in stores if not store.n_batches]:
+            dump, edits = parsed_inputs(spark, dump_path, edits_path, columns)
+            together(spark, *[partial(store.add_pages, dump) for store in new])
         else:
-            _catch_up(store, *parsed_inputs(store.spark, dump_path, edits_path, TEXT_COLUMNS))
-
-
-def _catch_up(store: DocumentStore | IndexStore, dump: DataFrame, edits: DataFrame) -> None:
-    if not store.n_batches:
-        store.add_pages(dump)
-    store.apply_edits(edits)
-
-
-def _refresh(store: RankStore, dump: DataFrame, edits: DataFrame) -> DataFrame:
-    pages = accepted(dump).select("doc_id", *LINK_COLUMNS)
-    if not store.n_batches:
-        store.refresh(pages)
-    return store.refresh(apply_edits(pages, accepted(edits)))
+            edits = _parsed_edits(spark, edits_path, columns)
+        together(spark, *[partial(store.apply_edits, edits) for store in stores])

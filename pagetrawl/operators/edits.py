@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pagetrawl.operators.grouping import first_row
 from pagetrawl.operators.pages import parse_records
+from pagetrawl.sources.keyed import SHARD
 from pagetrawl.sources.scratch import materialize
 
 VERSION_SCHEMA = "doc_id bigint, edit_id bigint, edited_at timestamp, deleted boolean"
@@ -39,7 +40,9 @@ def dump_versions(pages: DataFrame) -> DataFrame:
 
 def latest_edits(edits: DataFrame) -> DataFrame:
     """Each page's newest edit, by the time it was made and then by its id."""
-    return first_row(edits, ["doc_id"], [F.desc("edited_at"), F.desc("edit_id")])
+    # Grouping by the shard as well lets a later lookup prune the scan below.
+    page = [name for name in ("doc_id", SHARD) if name in edits.columns]
+    return first_row(edits, page, [F.desc("edited_at"), F.desc("edit_id")])
 
 
 def current_versions(versions: DataFrame) -> DataFrame:
@@ -60,10 +63,9 @@ def apply_edits(pages: DataFrame, edits: DataFrame) -> DataFrame:
     return untouched.unionByName(winners.where("NOT deleted").select(pages.columns))
 
 
-def effective_edits(edits: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The edits that beat their page's current version, and the live versions they replace."""
+def newer_edits(edits: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edits that beat their page's version in ``touched``, and the live ones they replace."""
     winners = materialize(latest_edits(edits))
-    touched = materialize(current.join(winners, "doc_id", "left_semi"))
     age = F.struct("edited_at", "edit_id")
     known = touched.where("edit_id IS NOT NULL").select("doc_id", age.alias("known"))
     newer = (

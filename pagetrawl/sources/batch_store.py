@@ -1,63 +1,86 @@
 """Parquet tables that change batch by batch and survive a stop at any moment.
 
-Each batch writes its changes to ``<root>/<table>/batch=<n>`` and then a marker. Readers see only
-batches with a marker, so the tables of a store change together, and a batch that was cut short
-is simply written again.
+Each batch writes its changes to ``batch=<n>`` folders and then a marker. Readers see only batches
+with a marker, so the tables of a store change together, and a batch that was cut short is simply
+written again.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagetrawl.session import together
-from pagetrawl.sources.files import locate, write_marker, write_table
+from pagetrawl.sources import files
+from pagetrawl.sources.keyed import SHARD, KeySet, in_shards
+from pagetrawl.sources.tables import small_table
+
+_MICROS_PER_HOUR = 3_600_000_000
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns and how its batches combine.
+    """A table's columns, how its batches combine, and how parts of it are found.
 
     Without ``fold`` the batches add up. With it, ``fold`` turns the rows of several batches,
-    which carry their number in column ``batch``, into the current rows. Every ``snapshot_every``
+    which carry their order in column ``batch``, into the current rows. Every ``snapshot_every``
     batches those are stored whole, and reading starts there. A ``replaced`` table is stored whole
     by every batch.
+
+    A table with a ``key`` is sharded by it. One that adds up may instead name a ``time``, and
+    then has a folder for each day.
     """
 
     schema: str
     fold: Callable[[DataFrame], DataFrame] | None = None
     snapshot_every: int = 25
     replaced: bool = False
+    key: str | None = None
+    time: str | None = None
+
+    def folders(self, last_batch: int) -> range:
+        """The folder numbers of the batches that a reader needs.
 
-    def first_batch(self, last_batch: int) -> int:
-        """The oldest batch that a reader needs."""
-        if self.replaced:
-            return last_batch
-        return last_batch - last_batch % self.snapshot_every if self.fold else 0
+        Snapshots take turns in two runs of numbers, so superseded batches are overwritten.
+        """
+        if not (self.fold or self.replaced):
+            return range(last_batch + 1)
+        period = 1 if self.replaced else self.snapshot_every
+        last = last_batch % (2 * period)
+        return range(last - last % period, last + 1)
 
 
 def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """A fold for batches that hold changes to counters; rows whose counters are all 0 vanish."""
 
     def fold(changes: DataFrame) -> DataFrame:
-        counters = [name for name in changes.columns if name not in (*keys, "batch")]
+        counters = changes.drop(*keys, "batch").columns
         totals = changes.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counters])
         return totals.where(" OR ".join(f"{name} != 0" for name in counters))
 
     return fold
 
 
-def replaced_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
-    """A fold for batches that replace all rows of the keys they hold."""
+def hour_no(time: Column | str) -> Column:
+    """The UTC hour that holds a time, counted from 1970."""
+    return F.floor(F.unix_micros(time) / _MICROS_PER_HOUR)
 
-    def fold(changes: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("batch")))
-        return changes.withColumn("age", age).where("age = 1").drop("age")
 
-    return fold
+def day_no(time: Column | str) -> Column:
+    """The UTC day that holds a time, counted from 1970."""
+    return F.floor(hour_no(time) / 24)
+
+
+def read_days(spark: SparkSession, path: str, schema: str, days: Collection[int]) -> DataFrame:
+    """Some ``day=`` folders of a table, without listing the others."""
+    file_system, _ = files.locate(spark, path)
+    folders = [f"{path}/day={day}" for day in sorted(days)]
+    if present := [one for one in folders if file_system.exists(files.locate(spark, one)[1])]:
+        return spark.read.schema(f"{schema}, day bigint").option("basePath", path).parquet(*present)
+    return small_table(spark, [], f"{schema}, day bigint")
 
 
 class BatchStore:
@@ -67,38 +90,62 @@ class BatchStore:
         self.spark = spark
         self.root = root
         self.tables = tables
-        file_system, markers = locate(spark, f"{root}/_batches")
+        file_system, markers = files.locate(spark, f"{root}/_batches")
         self.n_batches = len(file_system.listStatus(markers)) if file_system.exists(markers) else 0
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table after the last complete batch."""
+    def read(self, name: str, keys: KeySet | None = None) -> DataFrame:
+        """The rows of a table after the last complete batch, or only those of some keys.
+
+        Read whole, a table with a key keeps its ``shard`` for later lookups.
+        """
         rows, fold = self._stored_rows(name), self.tables[name].fold
+        rows = keys.rows_of(rows) if keys else rows
         return (fold(rows) if fold else rows).drop("batch")
 
-    def append(self, changes: Mapping[str, DataFrame]) -> None:
-        """Write the next batch, which has an entry for every table, and make it visible."""
-        writes = [partial(self._write, name, changes[name]) for name in self.tables]
+    def read_hours(self, name: str, hours: Collection[int]) -> DataFrame:
+        """The rows of a table with a ``time`` that lie in some hours."""
+        schema = f"{self.tables[name].schema}, hour bigint, batch int"
+        rows = read_days(self.spark, f"{self.root}/{name}", schema, {hour // 24 for hour in hours})
+        wanted = (F.col("batch") < self.n_batches) & F.col("hour").isin(list(hours))
+        return rows.where(wanted).drop("day", "hour", "batch")
+
+    def append(self, changes: Mapping[str, DataFrame], expected_bytes: int = 0) -> None:
+        """Write the next batch, which has an entry for every table, and make it visible.
+
+        ``expected_bytes`` sets the number of shards for tables with a key.
+        """
+        writes = [partial(self._write, name, changes[name], expected_bytes) for name in self.tables]
         together(self.spark, *writes)
-        write_marker(self.spark, f"{self.root}/_batches/{self.n_batches}")
+        files.write_marker(self.spark, f"{self.root}/_batches/{self.n_batches}")
         self.n_batches += 1
 
     def no_rows(self, name: str) -> DataFrame:
         """The entry for a table that a batch leaves alone."""
-        return self.spark.createDataFrame([], self.tables[name].schema).limit(0)
+        return small_table(self.spark, [], self.tables[name].schema)
 
     def _stored_rows(self, name: str) -> DataFrame:
         if not self.n_batches:
             return self.no_rows(name).withColumn("batch", F.lit(0))
         table, folder = self.tables[name], f"{self.root}/{name}"
-        batches = range(table.first_batch(self.n_batches - 1), self.n_batches)
-        reader = self.spark.read.schema(f"{table.schema}, batch int").option("basePath", folder)
-        return reader.parquet(*[f"{folder}/batch={batch}" for batch in batches])
-
-    def _write(self, name: str, rows: DataFrame) -> None:
-        table, batch = self.tables[name], self.n_batches
-        schema = StructType.fromDDL(table.schema)
-        rows = rows.to(schema)
-        if table.fold and batch and table.first_batch(batch) == batch:
-            numbered = rows.withColumn("batch", F.lit(batch))
-            rows = table.fold(self._stored_rows(name).unionByName(numbered)).to(schema)
-        write_table(rows, f"{self.root}/{name}/batch={batch}")
+        schema = f"{table.schema}, batch int" + (f", {SHARD} string" if table.key else "")
+        folders = [f"{folder}/batch={batch}" for batch in table.folders(self.n_batches - 1)]
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(*folders)
+
+    def _write(self, name: str, rows: DataFrame, n_bytes: int) -> None:
+        table = self.tables[name]
+        schema, folders = StructType.fromDDL(table.schema), table.folders(self.n_batches)
+        rows, path = rows.to(schema), f"{self.root}/{name}/batch={folders[-1]}"
+        if table.fold and self.n_batches and len(folders) == 1:
+            stored = self._stored_rows(name)
+            n_bytes += files.size_in_bytes(stored)
+            newest = rows.withColumn("batch", F.lit(self.n_batches))
+            rows = table.fold(stored.drop(SHARD).unionByName(newest)).to(schema)
+        if table.time:
+            place = {"hour": hour_no(table.time), "day": day_no(table.time)}
+            dated = rows.withColumns(place | {"batch": F.lit(self.n_batches)})
+            in_order = dated.hint("rebalance", "day").sortWithinPartitions("day", "batch", "hour")
+            files.replace_partitions(in_order, f"{self.root}/{name}", "day", "batch")
+        elif table.key:
+            files.write_table(in_shards(rows, table.key, n_bytes), path, partition_by=SHARD)
+        else:
+            files.write_table(rows, path)

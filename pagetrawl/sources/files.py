@@ -103,3 +103,9 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace those partitions of a Parquet table that the rows belong to."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, partitionBy=list(partition_by))

@@ -1,55 +1,45 @@
 """The frame of every streaming job: a stream whose micro-batches become batches of a store."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagetrawl.sources.batch_store import BatchStore, Table
+from pagetrawl.session import split_hot_keys
+from pagetrawl.sources.batch_store import BatchStore, Table, hour_no
 from pagetrawl.sources.scratch import materialize, scratch_scope
 
-# The ids that have been seen are kept on disk rather than on the heap, unless the session says
-# otherwise.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
+def hours_around(time: Column, margin_minutes: int = 0) -> Column:
+    """The distinct hours within up to half an hour of a time."""
+    margin = F.expr(f"INTERVAL {margin_minutes} MINUTES")
+    return F.array_distinct(F.array(hour_no(time - margin), hour_no(time + margin)))
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+
+def touched_hours(rows: DataFrame, time: Column, margin_minutes: int = 0) -> list[int]:
+    """All :func:`hours_around` the times of a batch; a late row adds only its own."""
+    hours = rows.select(F.explode(hours_around(time, margin_minutes))).dropna().distinct()
+    return [hour for (hour,) in hours.collect()]
 
 
 class StreamingJob(ABC):
     """Keeps the tables under ``root`` current; started again there, it resumes where it stopped.
 
     Spark replays a micro-batch that was interrupted under the same number, and the store knows
-    whether that batch was completed, so every row counts exactly once.
-
-    By default no row is ever too late, and so every id is remembered. If files arrive in the
-    order of ``logged_at``, give or take ``redelivery_window`` (say ``"3 days"``), setting it lets
-    Spark forget older ids. Late *events* still count then, since they are logged late.
+    whether that batch was completed, so every row counts exactly once. The stream itself has no
+    state and no watermark, so no row is ever too late.
     """
 
     tables: Mapping[str, Table] = {}
     # How many batches _seed stores before the stream's first.
     seed_batches = 0
 
-    def __init__(self, spark: SparkSession, root: str, redelivery_window: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
+        split_hot_keys(spark)
         self.spark = spark
-        self.redelivery_window = redelivery_window
         self.store = self._open_store(root)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -59,8 +49,7 @@ class StreamingJob(ABC):
                 self._seed()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._prepare(*streams).writeStream.foreachBatch(self._process).trigger(**trigger)
-        with _defaults(self.spark, STATE_SETTINGS):
-            return writer.start(checkpointLocation=f"{self.store.root}/_checkpoint")
+        return writer.start(checkpointLocation=f"{self.store.root}/_checkpoint")
 
     def run(self, *streams: DataFrame) -> DataFrame:
         """Catch up with the streams and return the :meth:`result`."""
@@ -71,33 +60,54 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say after the last complete batch."""
 
-    @abstractmethod
-    def _prepare(self, *streams: DataFrame) -> DataFrame:
-        """The part of the work that is done on the stream itself."""
-
     @abstractmethod
     def _apply(self, rows: DataFrame) -> None:
         """Append one batch to the store for the stored rows of one micro-batch."""
 
+    def _prepare(self, *streams: DataFrame) -> DataFrame:
+        """The part of the work that is done on the stream itself."""
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+
     def _seed(self) -> None:
         """Store what the stream starts from."""
 
+    def _publish(self) -> None:
+        """Carry the last complete batch over to tables outside the store; this may be repeated."""
+
     def _open_store(self, root: str) -> BatchStore:
         return BatchStore(self.spark, root, self.tables)
 
-    def _once(self, stream: DataFrame, id_column: str) -> DataFrame:
-        """Drop the rows that have been delivered before."""
-        if self.redelivery_window is None:
-            return stream.dropDuplicates([id_column])
-        marked = stream.withWatermark("logged_at", self.redelivery_window)
-        return marked.dropDuplicatesWithinWatermark([id_column])
-
     def _process(self, micro_batch: DataFrame, batch_id: int) -> None:
         due = self.store.n_batches - self.seed_batches
         if batch_id not in (due, due - 1):
             raise RuntimeError(f"checkpoint and tables under {self.store.root} do not match")
         with scratch_scope(self.spark):
-            # Also for a batch that is already stored, since reading it is what restores the state.
-            rows = materialize(micro_batch, self.spark)
             if batch_id == due:
-                self._apply(rows)
+                self._apply(materialize(micro_batch, self.spark))
+            self._publish()
+
+
+class EventJob(StreamingJob):
+    """A job over events that may be delivered more than once.
+
+    Copies are equal rows, so they share their ``logged_at``. The ids seen so far are a table by
+    that time, and a batch reads only the hours in which its own rows were logged.
+    """
+
+    # The id column of each input stream.
+    ids: tuple[str, ...]
+
+    @abstractmethod
+    def _changes(self, events: DataFrame) -> dict[str, DataFrame]:
+        """The entry of each table for stored events that are all new and distinct."""
+
+    def _open_store(self, root: str) -> BatchStore:
+        columns = "".join(f"{name} bigint, " for name in self.ids)
+        seen = Table(f"{columns}logged_at timestamp", time="logged_at")
+        return BatchStore(self.spark, root, {**self.tables, "seen": seen})
+
+    def _apply(self, rows: DataFrame) -> None:
+        seen = self.store.read_hours("seen", touched_hours(rows, F.col("logged_at")))
+        is_same = [rows[name].eqNullSafe(seen[name]) for name in self.ids]
+        events = materialize(rows.distinct().join(seen, is_same, "left_anti"))
+        self.store.append(self._changes(events) | {"seen": events})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetrawl.jobs.stores import QUARANTINE, IndexStore, versions_table
+from pagetrawl.jobs.stores import QUARANTINE, IndexStore, effective_edits, versions_table
 from pagetrawl.operators import edits
 from pagetrawl.operators.graph.links import backlink_counts
 from pagetrawl.operators.index import build_index
@@ -11,8 +11,9 @@ from pagetrawl.operators.pages import TEXT_COLUMNS, accepted, parse_records, rej
 from pagetrawl.operators.search.matching import Matcher
 from pagetrawl.operators.search.queries import QueryBatch
 from pagetrawl.sources.batch_store import Table, summed_by
+from pagetrawl.sources.files import size_in_bytes
 from pagetrawl.sources.scratch import materialize
-from pagetrawl.streaming.job import StreamingJob
+from pagetrawl.streaming.job import EventJob, StreamingJob
 
 
 class PageIndexer(StreamingJob):
@@ -38,9 +39,10 @@ def _latest_with_count(versions: DataFrame) -> DataFrame:
     return edits.latest_edits(versions.drop("n_edits")).join(counts, "doc_id")
 
 
-class LatestEdits(StreamingJob):
+class LatestEdits(EventJob):
     """Keeps each edited page's latest version, deleted or not, and its number of usable edits."""
 
+    ids = ("edit_id",)
     tables = {
         "pages": Table(
             f"{edits.VERSION_SCHEMA}, title string, body string, n_edits bigint", _latest_with_count
@@ -51,18 +53,16 @@ class LatestEdits(StreamingJob):
     def result(self) -> DataFrame:
         return self.store.read("pages")
 
-    def _prepare(self, feed: DataFrame) -> DataFrame:
-        return edits.parse_edits(self._once(feed, "edit_id"), TEXT_COLUMNS)
-
-    def _apply(self, rows: DataFrame) -> None:
-        versions = accepted(rows).withColumn("n_edits", F.lit(1))
-        self.store.append({"pages": _latest_with_count(versions), "quarantine": rejected(rows)})
+    def _changes(self, events: DataFrame) -> dict[str, DataFrame]:
+        parsed = materialize(edits.parse_edits(events, TEXT_COLUMNS))
+        versions = accepted(parsed).withColumn("n_edits", F.lit(1))
+        return {"pages": _latest_with_count(versions), "quarantine": rejected(parsed)}
 
 
 class BacklinkCounter(StreamingJob):
     """Keeps the pages and links that name each target current, starting from a dump.
 
-    Repeated and overtaken edits lose against the stored versions, so the stream needs no state.
+    Repeated and overtaken edits lose against the stored versions, so no ids need be kept.
     """
 
     tables = {
@@ -72,10 +72,8 @@ class BacklinkCounter(StreamingJob):
     }
     seed_batches = 1
 
-    def __init__(
-        self, spark: SparkSession, root: str, dump: DataFrame, redelivery_window: str | None = None
-    ):
-        super().__init__(spark, root, redelivery_window)
+    def __init__(self, spark: SparkSession, root: str, dump: DataFrame):
+        super().__init__(spark, root)
         self._dump = dump
 
     def result(self) -> DataFrame:
@@ -89,42 +87,40 @@ class BacklinkCounter(StreamingJob):
         return edits.parse_edits(feed, ["links"])
 
     def _apply(self, rows: DataFrame) -> None:
-        newer, replaced = edits.effective_edits(accepted(rows), self.store.read("versions"))
-        self._change(newer, replaced, rows)
+        self._change(*effective_edits(self.store, rows), rows)
 
     def _change(self, versions: DataFrame, replaced: DataFrame, parsed: DataFrame) -> None:
         counts = backlink_counts(versions).unionByName(backlink_counts(replaced, sign=-1))
-        self.store.append({"versions": versions, "counts": counts, "quarantine": rejected(parsed)})
+        changes = {"versions": versions, "counts": counts, "quarantine": rejected(parsed)}
+        self.store.append(changes, size_in_bytes(parsed))
 
 
-class QueryAlerts(StreamingJob):
+class QueryAlerts(EventJob):
     """Alerts each of the saved ``(query_id, query_text)`` rows to the page versions it matches.
 
     Each micro-batch is indexed, for the saved terms only, and searched like any collection.
     """
 
+    ids = ("edit_id",)
     tables = {
         "alerts": Table(
             "query_id bigint, edit_id bigint, doc_id bigint, title string, edited_at timestamp"
         )
     }
 
-    def __init__(
-        self, spark: SparkSession, root: str, saved: DataFrame, redelivery_window: str | None = None
-    ):
-        super().__init__(spark, root, redelivery_window)
+    def __init__(self, spark: SparkSession, root: str, saved: DataFrame):
+        super().__init__(spark, root)
         self._saved = QueryBatch(saved)
 
     def result(self) -> DataFrame:
         return self.store.read("alerts")
 
     def _prepare(self, feed: DataFrame) -> DataFrame:
-        puts = self._once(feed.where("edit_kind = 'put'"), "edit_id")
-        return accepted(parse_records(puts, TEXT_COLUMNS))
+        return feed.where("edit_kind = 'put'")
 
-    def _apply(self, rows: DataFrame) -> None:
+    def _changes(self, events: DataFrame) -> dict[str, DataFrame]:
+        rows = materialize(accepted(parse_records(events, TEXT_COLUMNS)))
         versions = rows.selectExpr("edit_id AS doc_id", "body")
         index = build_index(versions, vocabulary=self._saved.vocabulary())
         matches = self._saved.answer(Matcher(self._saved.terms(), index).matches())
-        alerts = matches.withColumnRenamed("doc_id", "edit_id").join(rows, "edit_id")
-        self.store.append({"alerts": alerts})
+        return {"alerts": matches.withColumnRenamed("doc_id", "edit_id").join(rows, "edit_id")}

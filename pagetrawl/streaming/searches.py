@@ -1,35 +1,26 @@
 """Streaming jobs that follow the searches people run and the results they open."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetrawl.operators import usage
 from pagetrawl.operators.search.matching import Matcher
 from pagetrawl.operators.search.queries import QueryBatch, question
 from pagetrawl.operators.search.ranking import Corpus, standard_hits
-from pagetrawl.sources.batch_store import Table, replaced_by, summed_by
+from pagetrawl.sources import files
+from pagetrawl.sources.batch_store import Table, day_no, hour_no, read_days, summed_by
 from pagetrawl.sources.scratch import materialize
-from pagetrawl.streaming.job import StreamingJob
+from pagetrawl.sources.tables import small_table
+from pagetrawl.streaming.job import EventJob, hours_around, touched_hours
 
 # The hits of a query that one batch asks this often are kept for later batches.
 POPULAR_REQUESTS = 3
 
 
-def _time_span(rows: DataFrame, time: str, margin_minutes: int = 0) -> tuple[Column, Column]:
-    """The first and last time of a batch, as literals by which scans skip older files."""
-    first, last = rows.selectExpr(f"unix_micros(min({time}))", f"unix_micros(max({time}))").first()
-    margin = margin_minutes * 60_000_000
-    return (
-        F.timestamp_micros(F.lit((first or 0) - margin)),
-        F.timestamp_micros(F.lit((last or 0) + margin)),
-    )
-
-
-class _SearchLogJob(StreamingJob):
+class _SearchLogJob(EventJob):
     """A job over the distinct searches of the log."""
 
-    def _prepare(self, log: DataFrame) -> DataFrame:
-        return self._once(log, "search_id")
+    ids = ("search_id",)
 
 
 class LiveSearch(_SearchLogJob):
@@ -44,25 +35,23 @@ class LiveSearch(_SearchLogJob):
         "cache": Table(f"question string, {_HIT}"),
     }
 
-    def __init__(
-        self, spark: SparkSession, root: str, corpus: Corpus, redelivery_window: str | None = None
-    ):
-        super().__init__(spark, root, redelivery_window)
+    def __init__(self, spark: SparkSession, root: str, corpus: Corpus):
+        super().__init__(spark, root)
         self._corpus = corpus
 
     def result(self) -> DataFrame:
         return self.store.read("hits")
 
-    def _apply(self, rows: DataFrame) -> None:
+    def _changes(self, events: DataFrame) -> dict[str, DataFrame]:
         cache = self.store.read("cache")
-        asked = rows.withColumn("question", question("query_text"))
+        asked = events.withColumn("question", question("query_text"))
         batch = QueryBatch(asked.join(cache.where("hit_no = 1"), "question", "left_anti"))
         matcher = Matcher(batch.terms(), batch.index_needed(self._corpus.index))
         hits = standard_hits(matcher, self._corpus.ranks)
         recalled = asked.join(cache, "question")
         answers = batch.answer(hits).unionByName(recalled, allowMissingColumns=True)
         popular = batch.questions.where(F.col("n_requests") >= POPULAR_REQUESTS)
-        self.store.append({"hits": answers, "cache": popular.join(hits, "query_key")})
+        return {"hits": answers, "cache": popular.join(hits, "query_key")}
 
 
 class TrendingTerms(_SearchLogJob):
@@ -77,8 +66,8 @@ class TrendingTerms(_SearchLogJob):
     def result(self) -> DataFrame:
         return usage.trending_terms(self.store.read("counts"))
 
-    def _apply(self, rows: DataFrame) -> None:
-        self.store.append({"counts": usage.hourly_term_counts(rows)})
+    def _changes(self, events: DataFrame) -> dict[str, DataFrame]:
+        return {"counts": usage.hourly_term_counts(events)}
 
 
 class TrafficMonitor(_SearchLogJob):
@@ -96,60 +85,84 @@ class TrafficMonitor(_SearchLogJob):
         estimate = F.hll_sketch_estimate("searchers")
         return self.store.read("hours").withColumn("approx_searchers", estimate).drop("searchers")
 
-    def _apply(self, rows: DataFrame) -> None:
-        self.store.append({"hours": usage.hourly_traffic(rows)})
+    def _changes(self, events: DataFrame) -> dict[str, DataFrame]:
+        return {"hours": usage.hourly_traffic(events)}
 
 
 class Sessions(_SearchLogJob):
     """Keeps each searcher's sessions, which a late search can extend or join.
 
-    A batch sums up again only the time slots it adds to, and stitches the sessions of their
-    searchers from the slots' summaries.
+    The folder ``sessions`` is a plain Parquet table of the current sessions, partitioned by the
+    day on which they start. Those that span more than two days share one further partition. So
+    the sessions near a search lie in a few known partitions, and a batch replaces only these.
     """
 
-    _SLOT = "searcher_id bigint, slot timestamp"
-    _FIGURES = "started_at timestamp, ended_at timestamp, n_searches bigint, n_rewordings bigint"
+    _LONG_SESSIONS = -(2**31)
+    _SESSION = (
+        "searcher_id bigint, started_at timestamp, ended_at timestamp, n_searches bigint, "
+        "n_rewordings bigint"
+    )
     tables = {
-        "searches": Table(f"{_SLOT}, searched_at timestamp, search_id bigint, wording string"),
-        "fragments": Table(
-            f"{_SLOT}, {_FIGURES}, first_wording string, last_wording string",
-            replaced_by("searcher_id", "slot"),
+        "searches": Table(
+            "searcher_id bigint, searched_at timestamp, search_id bigint, wording string",
+            time="searched_at",
         ),
-        "sessions": Table(f"searcher_id bigint, {_FIGURES}", replaced_by("searcher_id")),
+        # The last batch's partitions, kept until they are published. A row without a searcher
+        # names each of them, even if it has become empty.
+        "unpublished": Table(f"{_SESSION}, day bigint", replaced=True),
     }
 
     def result(self) -> DataFrame:
-        return self.store.read("sessions")
-
-    def _prepare(self, log: DataFrame) -> DataFrame:
-        return usage.slotted_searches(super()._prepare(log))
-
-    def _apply(self, rows: DataFrame) -> None:
-        slot = ["searcher_id", "slot"]
-        touched = materialize(rows.select(slot).distinct())
-        span = _time_span(rows, "slot")
-        earlier = self.store.read("searches").where(F.col("slot").between(*span))
-        in_slots = earlier.join(touched, slot, "left_semi").unionByName(rows)
-        fresh = materialize(usage.session_fragments(in_slots))
-        unchanged = (
-            self.store.read("fragments")
-            .join(touched.select("searcher_id").distinct(), "searcher_id", "left_semi")
-            .join(touched, slot, "left_anti")
+        file_system, location = files.locate(self.spark, self._path())
+        if not file_system.exists(location):
+            return small_table(self.spark, [], self._SESSION)
+        return self.spark.read.schema(self._SESSION).parquet(self._path()).drop("day")
+
+    def _path(self) -> str:
+        return f"{self.store.root}/sessions"
+
+    def _changes(self, events: DataFrame) -> dict[str, DataFrame]:
+        searches, time = usage.personal_searches(events), F.col("searched_at")
+        hours = touched_hours(searches, time, usage.SESSION_GAP_MINUTES)
+        near = F.explode(hours_around(time, usage.SESSION_GAP_MINUTES)).alias("hour")
+        stored = self.store.read_hours("searches", hours).withColumn("hour", hour_no(time))
+        beside = stored.join(searches.select("searcher_id", near), ["searcher_id", "hour"], "semi")
+
+        days = {hour // 24 - back for hour in hours for back in (0, 1)} | {self._LONG_SESSIONS}
+        before = read_days(self.spark, self._path(), self._SESSION, days)
+        after = usage.add_searches(before.drop("day"), materialize(beside.drop("hour")), searches)
+        first_day, last_day = day_no("started_at"), day_no("ended_at")
+        day = F.when(last_day - first_day <= 1, first_day).otherwise(self._LONG_SESSIONS)
+        unpublished = after.withColumn("day", day).unionByName(
+            before.select("day").distinct(), allowMissingColumns=True
         )
-        sessions = usage.stitch_sessions(unchanged.unionByName(fresh))
-        self.store.append({"searches": rows, "fragments": fresh, "sessions": sessions})
+        return {"searches": searches, "unpublished": unpublished}
 
+    def _publish(self) -> None:
+        rows = self.store.read("unpublished")
+        sessions = rows.where("searcher_id IS NOT NULL").hint("rebalance", "day")
+        files.replace_partitions(sessions, self._path(), "day")
+        sizes = rows.groupBy("day").agg(F.count("searcher_id").alias("n_sessions"))
+        for day, _ in sizes.where("n_sessions = 0").collect():
+            files.write_table(rows.drop("day").limit(0), f"{self._path()}/day={day}")
 
-class VisitAttribution(StreamingJob):
+
+class VisitAttribution(EventJob):
     """Ties each visit to the search that led to it, whichever of the two arrives first.
 
     Both sides are kept in tables instead of join state. So neither can be too late, a batch reads
-    only the stretch of time it covers, and a search with very many visits is split over tasks.
+    only the hours it touches, and a search with very many visits is split over tasks.
     """
 
+    ids = ("search_id", "visit_id")
     tables = {
-        "searches": Table("search_id bigint, searched_at timestamp, query_text string"),
-        "visits": Table("visit_id bigint, search_id bigint, doc_id bigint, visited_at timestamp"),
+        "searches": Table(
+            "search_id bigint, searched_at timestamp, query_text string", time="searched_at"
+        ),
+        "visits": Table(
+            "visit_id bigint, search_id bigint, doc_id bigint, visited_at timestamp",
+            time="visited_at",
+        ),
         "attributed": Table(
             "visit_id bigint, search_id bigint, doc_id bigint, query_text string, delay_ms bigint"
         ),
@@ -158,17 +171,14 @@ class VisitAttribution(StreamingJob):
     def result(self) -> DataFrame:
         return self.store.read("attributed")
 
-    def _prepare(self, log: DataFrame, visits: DataFrame) -> DataFrame:
-        searches = self._once(log, "search_id")
-        return searches.unionByName(self._once(visits, "visit_id"), allowMissingColumns=True)
-
-    def _apply(self, rows: DataFrame) -> None:
-        span = _time_span(rows, "coalesce(searched_at, visited_at)", usage.VISIT_WINDOW_MINUTES)
-        old_searches = self.store.read("searches").where(F.col("searched_at").between(*span))
-        old_visits = self.store.read("visits").where(F.col("visited_at").between(*span))
-        searches = rows.where("visit_id IS NULL").select(old_searches.columns)
-        visits = rows.where("visit_id IS NOT NULL").select(old_visits.columns)
+    def _changes(self, events: DataFrame) -> dict[str, DataFrame]:
+        time = F.coalesce("searched_at", "visited_at")
+        hours = touched_hours(events, time, usage.VISIT_WINDOW_MINUTES)
+        old_searches = self.store.read_hours("searches", hours)
+        old_visits = self.store.read_hours("visits", hours)
+        searches = events.where("visit_id IS NULL").select(old_searches.columns)
+        visits = events.where("visit_id IS NOT NULL").select(old_visits.columns)
         attributed = usage.attributed_visits(old_searches.union(searches), visits).union(
             usage.attributed_visits(searches, old_visits)
         )
-        self.store.append({"searches": searches, "visits": visits, "attributed": attributed})
+        return {"searches": searches, "visits": visits, "attributed": attributed}
