@@ -18,7 +18,8 @@ from pagetrawl.operators.learning.vectors import entries
 from pagetrawl.sources.scratch import materialize
 
 CLASSIFIER_FEATURES = 2**16
-CLUSTER_ITERATIONS = 8
+# k-means goes on until no centre of the unit-length points moves further than this.
+CENTRE_TOLERANCE = 0.005
 
 
 def with_terms(pages: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def cluster_assignments(vectors: DataFrame, k: int = 8, seed: int = 0) -> DataFr
     points = placed.withColumn("point", array_to_vector("coordinates"))
     stages = [
         Normalizer(inputCol="point", outputCol="features"),
-        KMeans(k=k, maxIter=CLUSTER_ITERATIONS, seed=seed, predictionCol="cluster_no"),
+        KMeans(k=k, maxIter=2**31 - 1, tol=CENTRE_TOLERANCE, seed=seed, predictionCol="cluster_no"),
     ]
     clustered = Pipeline(stages=stages).fit(points).transform(points)
     return materialize(clustered.select("doc_id", "cluster_no"))
