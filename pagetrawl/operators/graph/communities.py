@@ -1,5 +1,7 @@
 """Communities of densely interlinked titles, by a parallel form of the Louvain method."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,14 +10,13 @@ from pagetrawl.operators.graph.links import LinkGraph, reverse
 from pagetrawl.operators.graph.loop import GraphLoop
 from pagetrawl.sources.scratch import materialize, materialize_with_totals
 
-MAX_LEVELS = 10
-MAX_SWEEPS = 6
 # Neighbours that all moved at once would swap places for ever, so only this share moves.
 MOVING_PERCENT = 70
-# A level ends when the moves still open would add less than this to the modularity.
+# A level ends when its last sweep added, or the moves still open would add, less than this to the
+# modularity. The last level is the one that had no more on offer from its start.
 MIN_GAIN = 0.01
-# A group with under one part in this many of all links is too small to put a node off joining.
-# Only the volumes of the others are broadcast, and there cannot be more of them than this.
+# The volumes of groups with one part in this many of all links are broadcast, since they would be
+# hot keys and there cannot be more of them than this. The others are joined.
 MAX_LARGE_GROUPS = 200_000
 
 
@@ -28,7 +29,7 @@ def communities(graph: LinkGraph) -> DataFrame:
     links = graph.edges.where("src != dst").withColumn("weight", F.lit(1))
     edges = links.unionByName(reverse(links))
     labels = graph.nodes.selectExpr("node", "node AS label")
-    for level in range(MAX_LEVELS):
+    for level in count():
         edges, totals = materialize_with_totals(
             edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")),
             n="count(*)",
@@ -67,23 +68,26 @@ def _move_nodes(
     # An edge of weight 0 from each node to itself keeps its present group among the choices.
     own = volumes.selectExpr("node AS src", "node AS dst", "0L AS weight", "volume AS dst_volume")
     offers = edges.where("src != dst").join(volumes.toDF("dst", "dst_volume"), "dst")
-    gains = []
+    history = []
     with GraphLoop(edges.sparkSession, n_edges) as loop:
         follow = loop.route(materialize(offers.unionByName(own)))
         state = loop.start(volumes.withColumn("group", F.col("node")))
-        for sweep in range(MAX_SWEEPS):
+        for sweep in count():
             moves = f"pmod(xxhash64(concat('{level}/{sweep}/', dst)), 100) < {MOVING_PERCENT}"
             moved = _choices(state, follow(state), total_weight).selectExpr(
                 "dst AS node",
                 "dst_volume AS volume",
                 f"if({moves}, best_group, own_group) AS group",
                 "gain",
+                "own_fit",
+            )
+            state, totals = loop.settle(
+                moved, gain=f"2 * sum(gain) / {total_weight}", fit=f"sum(own_fit) / {total_weight}"
             )
-            state, totals = loop.settle(moved, gain=f"2 * sum(gain) / {total_weight}")
-            gains.append(totals["gain"])
-            if gains[-1] < MIN_GAIN:
-                break
-        return loop.finish(state.select("node", "group")), gains[0]
+            history.append(totals)
+            has_stalled = sweep > 1 and totals["fit"] - history[-2]["fit"] < MIN_GAIN
+            if totals["gain"] < MIN_GAIN or has_stalled:
+                return loop.finish(state.select("node", "group")), history[0]["gain"]
 
 
 def _choices(state: DataFrame, offers: DataFrame, total_weight: int) -> DataFrame:
@@ -93,12 +97,14 @@ def _choices(state: DataFrame, offers: DataFrame, total_weight: int) -> DataFram
     """
     groups = state.groupBy("group").agg(F.sum("volume").alias("group_volume"))
     large = groups.where(F.col("group_volume") >= total_weight / MAX_LARGE_GROUPS)
-    others_volume = "coalesce(group_volume - if(own, dst_volume, 0), 0)"
+    others_volume = "(coalesce(group_volume, joined_volume) - if(own, dst_volume, 0))"
     tie_break = "if(own, 1e-7, pmod(xxhash64(group), 100000) * 1e-12)"
     return (
         offers.groupBy("dst", "dst_volume", "group")
         .agg(F.expr("sum(weight) AS weight"), F.expr("any(node = dst) AS own"))
         .join(F.broadcast(large), "group", "left")
+        .withColumn("key", F.expr("if(group_volume IS NULL, group, dst)"))
+        .join(groups.toDF("key", "joined_volume"), "key", "left")
         .withColumn("fit", F.expr(f"weight - dst_volume / {total_weight} * {others_volume}"))
         .groupBy("dst")
         .agg(

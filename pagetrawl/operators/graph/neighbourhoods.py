@@ -1,7 +1,5 @@
 """Estimates of what lies near every title, at a cost linear in the edges."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +13,8 @@ REACH_PRECISION = 9
 # How many plain rows a sketch, or the open pushes of a node, weigh when partitions are sized.
 _ROW_WEIGHT = 8
 
-# Walks are followed for this many steps, after which 4% of them are still under way, and a
-# chance of arriving that is below the threshold is counted but not passed further back.
-WALK_STEPS = 20
-PUSH_THRESHOLD = 0.008
+# No estimate of a personalised rank is further than this from the truth.
+MAX_ERROR = 0.018
 
 
 def supporters(graph: LinkGraph, max_hops: int = 3) -> DataFrame:
@@ -44,29 +40,32 @@ def supporters(graph: LinkGraph, max_hops: int = 3) -> DataFrame:
     return estimates.join(graph.titles(), "node").select("title", by_hops).where("hops > 0")
 
 
-def personal_ranks(graph: LinkGraph, min_rank: float = 0.03) -> DataFrame:
+def personal_ranks(
+    graph: LinkGraph, min_rank: float = 0.03, max_error: float = MAX_ERROR
+) -> DataFrame:
     """Estimate, for every title at once, the other titles' PageRank personalised to it.
 
-    The chance that a walk is at a goal after so many steps is pushed backwards from every goal
-    (Andersen et al., 2007). A node's chances sum to 1 at most, so it passes on no more than
-    ``1 / PUSH_THRESHOLD`` of them per step. The null goal stands for being anywhere, and its
-    summed chances, the expected length of a walk, turn visits into shares of time.
+    The expected visits to each goal are pushed backwards along the edges (Andersen et al., 2007).
+    What arrives at a node adds to its residual, which is passed on once it reaches ``max_error``.
+    When none does, that bounds the error of every rank. A node's visits sum to the length of a
+    walk at most, which limits its pushes. The null goal stands for being anywhere, and its visits,
+    the expected length of a walk, turn the others into shares of time.
     """
     chances = graph.edges.groupBy("src").agg((DAMPING / F.count("*")).alias("step_chance"))
     steps = reverse(graph.edges.join(materialize(chances), "src"))
-    at_start = graph.nodes.selectExpr("node", "explode(array(node, NULL)) AS goal", "1D AS chance")
+    at_start = graph.nodes.selectExpr(
+        "node", "explode(array(node, NULL)) AS goal", "1D AS visits", "1D AS residual"
+    )
+    is_due = f"residual >= {max_error}D"
     with GraphLoop(steps.sparkSession, graph.size * _ROW_WEIGHT) as loop:
-        backward = loop.route(steps)
-        levels = [loop.start(at_start)]
-        for _ in range(WALK_STEPS):
-            pushed = backward(levels[-1].where(f"goal IS NULL OR chance >= {PUSH_THRESHOLD}D"))
-            level = pushed.groupBy("dst", "goal").agg(F.expr("sum(chance * step_chance)"))
-            level = level.toDF("node", "goal", "chance")
-            noticeable = level.where(f"goal IS NULL OR chance >= {PUSH_THRESHOLD / 2}D")
-            levels.append(noticeable.checkpoint())
-        per_pair = reduce(DataFrame.unionByName, levels).groupBy("node", "goal")
-        visits = per_pair.agg(F.sum("chance").alias("visits"))
-        visits = loop.finish(visits.where(F.col("visits") >= min_rank))
+        backward, state, totals = loop.route(steps), loop.start(at_start), {"n_due": 1}
+        while totals["n_due"]:
+            arrived = ["residual * step_chance"] * 2
+            pushed = backward(state.where(is_due)).selectExpr("dst", "goal", *arrived)
+            kept = state.withColumn("residual", F.expr(f"if({is_due}, 0D, residual)"))
+            summed = kept.union(pushed).groupBy("node", "goal").sum("visits", "residual")
+            state, totals = loop.settle(summed.toDF(*state.columns), n_due=f"count_if({is_due})")
+        visits = loop.finish(state.drop("residual").where(F.col("visits") >= min_rank))
     lengths = visits.where("goal IS NULL").selectExpr("node", "visits AS walk_length")
     return (
         visits.where("goal != node")
