@@ -5,8 +5,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetrawl.operators.graph.frontier import nearby_minimum, spread_minimum
 from pagetrawl.operators.graph.links import LinkGraph, reverse, with_degree
-from pagetrawl.operators.graph.loop import spread_minimum
 from pagetrawl.session import together
 from pagetrawl.sources.scratch import materialize, materialize_with_totals
 
@@ -67,7 +67,7 @@ def weak_components(graph: LinkGraph) -> DataFrame:
     while n_edges:
         both_ways = edges.unionByName(reverse(edges))
         labels = _random_labels(edges, len(levels))
-        levels.append(spread_minimum(labels, both_ways, 2 * n_edges, to_the_end=False))
+        levels.append(nearby_minimum(labels, both_ways, 2 * n_edges))
         merged = label_ends(edges, levels[-1]).selectExpr("src_label AS src", "dst_label AS dst")
         edges, totals = materialize_with_totals(merged.where("src != dst").distinct(), n="count(*)")
         n_edges = totals["n"]
@@ -81,16 +81,16 @@ def weak_components(graph: LinkGraph) -> DataFrame:
     return named_components(graph, final).drop("label")
 
 
-def strongly_connected(graph: LinkGraph) -> DataFrame:
-    """Each title's group of titles that all reach each other, and whether it is a rank trap.
+def strong_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Stored ``(node, label)``, with one label for each group of nodes that all reach each other.
 
     Every node learns the smallest random label among the nodes that reach it and among those it
     reaches. Where the two agree it is in that node's component. An edge whose ends learned
     different labels lies on no cycle and is dropped, so the rest falls into ever smaller pieces
     that are all worked on at once.
     """
-    found = [graph.nodes.limit(0).selectExpr("node", f"{_label(0, 'node')} AS label")]
-    edges = graph.edges.where("src != dst")
+    found = [nodes.limit(0).selectExpr("node", f"{_label(0, 'node')} AS label")]
+    edges = edges.where("src != dst")
     while True:
         edges, totals = materialize_with_totals(_without_loose_ends(edges), n="count(*)")
         if not totals["n"]:
@@ -103,9 +103,14 @@ def strongly_connected(graph: LinkGraph) -> DataFrame:
         inside = label_ends(edges, materialize(undecided))
         edges = materialize(inside.where("src_label = dst_label").select("src", "dst"))
 
-    labels = graph.nodes.join(reduce(DataFrame.unionByName, found), "node", "left")
+    labels = nodes.join(reduce(DataFrame.unionByName, found), "node", "left")
     alone = _label(0, "node")
-    labels = materialize(labels.selectExpr("node", f"coalesce(label, {alone}) AS label"))
+    return materialize(labels.selectExpr("node", f"coalesce(label, {alone}) AS label"))
+
+
+def strongly_connected(graph: LinkGraph) -> DataFrame:
+    """Each title's group of titles that all reach each other, and whether it is a rank trap."""
+    labels = strong_labels(graph.nodes, graph.edges)
     traps = (
         label_ends(graph.edges, labels)
         .groupBy(F.col("src_label").alias("label"))

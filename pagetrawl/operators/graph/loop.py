@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pagetrawl.sources.scratch import checkpoint_folder, materialize, observed
 
 MIN_PARTITION_ROWS = 50_000
-MAX_PARTITION_ROWS = 10_000_000
+# The hash tables of a step cannot spill, so partitions stay small enough for any executor.
+MAX_PARTITION_ROWS = 2_000_000
 # A hub is a node with more edges than one slice of a partition holds.
 SLICES_PER_PARTITION = 4
 MIN_SLICE_ROWS = 50_000
-HOPS_PER_CHECKPOINT = 4
 
 _LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": False,
@@ -107,33 +107,3 @@ def step_constant(value: float) -> str:
     A plain literal becomes part of the generated code, which every step would compile afresh.
     """
     return f"array({value!r}D, {value!r}D)[int(node > 0)]"
-
-
-def spread_minimum(
-    values: DataFrame, edges: DataFrame, n_rows: int, cost: int = 0, to_the_end: bool = True
-) -> DataFrame:
-    """Give each of the ``(node, value)`` rows the smallest value that can reach it.
-
-    A value grows by ``cost`` with every edge it travels, and null means that none has arrived.
-    Only values that have just changed are sent on. Unless ``to_the_end``, values travel
-    :data:`HOPS_PER_CHECKPOINT` edges at most.
-    """
-    # A node hands its own value to itself, so that a hop reads the previous one only once.
-    own = values.selectExpr("node AS src", "node AS dst")
-    kept = "min(if(node = dst, value, NULL))"
-    best = f"min(if(node = dst, value, value + {cost}))"
-    with GraphLoop(values.sparkSession, n_rows) as loop:
-        follow = loop.route(edges.select("src", "dst").unionByName(own))
-        state = loop.start(values.selectExpr("node", "value", "value IS NOT NULL AS changed"))
-        while True:
-            for _ in range(HOPS_PER_CHECKPOINT):
-                state = (
-                    follow(state)
-                    .where("changed OR node = dst")
-                    .groupBy("dst")
-                    .agg(F.expr(best), F.expr(f"{best} IS DISTINCT FROM {kept}"))
-                    .toDF("node", "value", "changed")
-                )
-            state, totals = loop.settle(state, n_changed="count_if(changed)")
-            if not (totals["n_changed"] and to_the_end):
-                return loop.finish(state.drop("changed"))
