@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrawl.functions.links import CATEGORY_PREFIX
+from pagetrawl.operators.graph.connectivity import label_ends, strong_labels
 from pagetrawl.operators.graph.links import LinkGraph, link_occurrences
 from pagetrawl.sources.scratch import materialize, materialize_with_totals
 
@@ -14,8 +15,10 @@ from pagetrawl.sources.scratch import materialize, materialize_with_totals
 class CategoryTree:
     """The categories of a graph; despite the name they may have several parents, and cycles.
 
-    ``categories(category, title)`` and ``filed(article, category)`` hold node numbers.
-    ``within(category, ancestor)`` pairs each category with itself and all that contain it.
+    Categories that all contain each other have the same members, and form one *group*.
+    ``categories(category, title, group)`` and ``filed(article, category)`` hold node numbers.
+    ``within(group, ancestor)`` pairs each group with itself and all that contain it, so it is
+    quadratic only where many categories lie above each other without a cycle.
     """
 
     categories: DataFrame
@@ -35,32 +38,64 @@ def category_tree(graph: LinkGraph) -> CategoryTree:
     into_categories = graph.edges.join(categories.selectExpr("category AS dst"), "dst", "left_semi")
     nested = categories.selectExpr("category AS src", "true AS nested")
     memberships = materialize(into_categories.join(nested, "src", "left"))
-    parents = materialize(memberships.where("nested").selectExpr("src AS ancestor", "dst"))
-    within = newest = categories.selectExpr("category", "category AS ancestor")
+    nesting = memberships.where("nested").select("src", "dst")
+    labels = strong_labels(categories.selectExpr("category AS node"), nesting)
+    names = labels.groupBy("label").agg(F.min("node").alias("group"))
+    groups = materialize(labels.join(materialize(names), "label").select("node", "group"))
+    between = label_ends(nesting, groups).where("src_label != dst_label")
+    parents = materialize(between.selectExpr("src_label AS ancestor", "dst_label").distinct())
+
+    within = newest = groups.where("node = group").selectExpr("group", "group AS ancestor")
     while True:
-        higher = newest.join(parents, "ancestor").selectExpr("category", "dst AS ancestor")
-        unseen = higher.distinct().join(within, ["category", "ancestor"], "left_anti")
+        higher = newest.join(parents, "ancestor").selectExpr("group", "dst_label AS ancestor")
+        unseen = higher.distinct().join(within, ["group", "ancestor"], "left_anti")
         newest, totals = materialize_with_totals(unseen, n="count(*)")
         if not totals["n"]:
             break
         within = within.unionByName(newest)
     filed = memberships.where("nested IS NULL").selectExpr("src AS article", "dst AS category")
-    return CategoryTree(categories, filed, materialize(within))
+    grouped = categories.join(groups.toDF("category", "group"), "category")
+    return CategoryTree(materialize(grouped), filed, materialize(within))
 
 
 def category_totals(tree: CategoryTree, ranks: DataFrame) -> DataFrame:
-    """Each category's direct articles, and its articles, subcategories and rank at any depth."""
+    """Each category's direct articles, and its articles, subcategories and rank at any depth.
+
+    Members that are filed under the same set of groups are summed first, and meet their ancestors
+    as one row.
+    """
     articles = (
-        tree.filed.join(ranks.selectExpr("node AS article", "rank"), "article")
-        .join(tree.within, "category")
-        .groupBy("ancestor", "article", "rank")
-        .agg(F.expr("any(category = ancestor) AS direct"))
+        tree.filed.join(tree.categories, "category")
+        .groupBy(F.col("article").alias("node"))
+        .agg(F.sort_array(F.collect_set("group")).alias("groups"))
+        .join(ranks.select("node", "rank"), "node")
+    )
+    categories = tree.categories.selectExpr("category AS node", "array(group) AS groups")
+    figures = ["n_articles", "n_categories", "rank_sum"]
+    filings = (
+        articles.unionByName(categories, allowMissingColumns=True)
+        .groupBy("groups")
+        .agg(F.min("node"), F.count("rank"), F.count_if(F.isnull("rank")), F.sum("rank"))
+        .toDF("groups", "filing", *figures)
+    )
+    totals = (
+        materialize(filings)
+        .withColumn("group", F.explode("groups"))
+        .join(tree.within, "group")
+        .select("ancestor", "filing", *figures)
+        .distinct()
+        .groupBy("ancestor")
+        .sum(*figures)
+        .toDF("group", *figures)
     )
-    members = articles.unionByName(tree.within, allowMissingColumns=True)
-    totals = members.groupBy("ancestor").agg(
-        F.expr("count_if(direct) AS n_direct"),
-        F.expr("count(article) AS n_articles"),
-        F.expr("count_if(category != ancestor) AS n_subcategories"),
-        F.expr("coalesce(sum(rank), 0D) AS rank_sum"),
+    return (
+        tree.categories.join(materialize(totals), "group")
+        .join(tree.filed.groupBy("category").count(), "category", "left")
+        .selectExpr(
+            "title AS category",
+            "coalesce(count, 0) AS n_direct",
+            "n_articles",
+            "n_categories - 1 AS n_subcategories",
+            "coalesce(rank_sum, 0D) AS rank_sum",
+        )
     )
-    return tree.categories.toDF("ancestor", "category").join(totals, "ancestor").drop("ancestor")

@@ -1,17 +1,27 @@
 """Related titles: those that the same pages link to.
 
-The result is exact, yet a long list page never pairs all of its links with each other.
+The result is exact. The links of a short page are paired directly. Those of a list page are
+compared inside tasks, in tiles of bounded size that each emit only a title's best few partners.
+Titles on the same lists stand in for each other, so most lists need few tiles. At worst, where
+lists overlap in all manner of ways, a list of ``n`` links takes ``(n / TILE_ROWS) ** 2`` tiles.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagetrawl.functions.arrays import inner_products
 from pagetrawl.operators.graph.links import LinkGraph, with_degree
 from pagetrawl.operators.grouping import top_k
 from pagetrawl.sources.scratch import materialize, materialize_with_totals
 
 # A source with more links than this is a list page.
 LIST_PAGE_LINKS = 256
+TILE_ROWS = 1024
+# A title takes at most this many lists into a tile. A hub on more is paired directly instead.
+MAX_CARRIED_LISTS = 256
 
 
 def cocited(graph: LinkGraph, k: int = 5, list_page_links: int = LIST_PAGE_LINKS) -> DataFrame:
@@ -71,21 +81,58 @@ def _contenders_on_lists(listed: DataFrame, k: int) -> DataFrame:
     list, which rules out each title's longest. Titles on the same longer lists share equally many
     with any partner, so only the ``k + 1`` of them with the fewest sources can win.
     """
-    longer = Window.partitionBy("dst").orderBy(F.desc("n_links"), "src")
-    longer = longer.rowsBetween(Window.unboundedPreceding, -1)
+    by_length = Window.partitionBy("dst").orderBy(F.desc("n_links"), "src")
+    longer = by_length.rowsBetween(Window.unboundedPreceding, -1)
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "src")).over(longer) for half in range(2)]
-    marked = listed.withColumn("longer_lists", F.array(*halves))
-    marked = materialize(marked.where("longer_lists[0] IS NOT NULL"))
-    leaders = top_k(marked, ["src", "longer_lists"], ["in_degree", "title"], k + 1, "place")
-    return (
-        marked.join(materialize(leaders.selectExpr("src", "end AS leader")), "src")
-        .where("end != leader")
-        .selectExpr(
-            "least(end, leader).dst AS rarer",
-            "greatest(end, leader).dst AS commoner",
-            "0L AS n_shared",
-        )
+    fits = F.col("n_longer") <= MAX_CARRIED_LISTS
+    carried = F.when(fits, F.collect_list(F.when(fits, F.col("src"))).over(longer))
+    marked = materialize(
+        listed.withColumn("n_longer", F.row_number().over(by_length) - 1)
+        .withColumns({"longer_hash": F.array(*halves), "longer": carried})
+        .where("n_longer > 0")
     )
+    leaders = top_k(marked, ["src", "longer_hash"], ["in_degree", "title"], k + 1, "place")
+    leaders = materialize(leaders.drop("place"))
+    partner = ["src", F.col("end").alias("leader")]
+    pairs = (
+        _best_in_tiles(marked.where(fits), leaders.where(fits), k)
+        .union(marked.where(~fits).join(leaders.select(partner), "src").select("end", "leader"))
+        .union(marked.join(leaders.where(~fits).select(partner), "src").select("end", "leader"))
+    )
+    return pairs.where("end != leader").selectExpr(
+        "least(end, leader).dst AS rarer", "greatest(end, leader).dst AS commoner", "0L AS n_shared"
+    )
+
+
+def _best_in_tiles(members: DataFrame, leaders: DataFrame, k: int) -> DataFrame:
+    """For each title on a list and each block of its leaders, the ``k`` most similar by lists."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("is_leader", "ascending"), ("title", "ascending")])
+        n = len(tile) - pc.sum(tile["is_leader"]).as_py()
+        node, degree = tile["dst"].to_numpy(), tile["in_degree"].to_numpy()
+        lists = pc.list_flatten(tile["longer"]).to_numpy()
+        shared = 1 + inner_products(tile["n_longer"].to_numpy(), lists, np.ones(len(lists)))[:n, n:]
+        similarity = shared / (degree[:n, None] + degree[n:] - shared)
+        similarity[(shared < 2) | (node[:n, None] == node[n:])] = 0
+        best = np.argsort(-similarity, kind="stable")[:, :k]
+        row, place = np.nonzero(np.take_along_axis(similarity, best, 1))
+        ends = pa.StructArray.from_arrays([degree, node], ["in_degree", "dst"])
+        return pa.table({"end": ends.take(row), "leader": ends.take(n + best[row, place])})
+
+    rows = members.withColumn("is_leader", F.lit(False))
+    rows = rows.unionByName(leaders.withColumn("is_leader", F.lit(True)))
+    is_leader, hashed = F.col("is_leader"), F.xxhash64("dst")
+    sides = {"row": ~is_leader, "column": is_leader}
+    counts = [F.ceil(F.count_if(own) / TILE_ROWS) for own in sides.values()]
+    sizes = rows.groupBy("src").agg(*counts).toDF("src", "n_rows", "n_columns")
+    rows = rows.join(materialize(sizes), "src")
+    for side, own in sides.items():
+        every = F.sequence(F.lit(0), F.col(f"n_{side}s") - 1)
+        blocks = F.when(own, F.array(F.pmod(hashed, f"n_{side}s"))).otherwise(every)
+        rows = rows.withColumn(side, F.explode(blocks))
+    end = "struct<in_degree: bigint, dst: bigint>"
+    return rows.groupBy("src", *sides).applyInArrow(compare, f"end {end}, leader {end}")
 
 
 def _add_shared_lists(pairs: DataFrame, listed: DataFrame) -> DataFrame:
