@@ -1,41 +1,110 @@
 """Places where a page spells another page's title."""
 
+import math
+from collections.abc import Iterator
+from functools import reduce
+from itertools import count
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetrawl.functions.arrays import mix, offsets_of, ranges
 from pagetrawl.functions.text import terms_of
+from pagetrawl.functions.tokenizer import Tokens
 from pagetrawl.operators.graph.links import LinkGraph
-from pagetrawl.operators.tokens import token_rows
+from pagetrawl.operators.tokens import map_tokens
 from pagetrawl.sources.scratch import materialize
 
+# A Bloom filter has one 64-bit word for this many entries, and at most this many words. Phrases
+# that need more are looked for in several passes.
+ENTRIES_PER_WORD = 4
+MAX_FILTER_WORDS = 2**22
+_BITS_PER_ENTRY = 5
+
 
 def phrase_occurrences(documents: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Count, per document, the runs of terms that could be one of ``phrases(terms)``.
+    """Count, per document, the runs of terms that could be one of the stored ``phrases(terms)``.
 
-    A token is tried only at the lengths of the phrases that begin with it. So thousands of titles
-    that begin with one word cost a few tries per token, and phrases can be of any length.
+    A Bloom filter of the phrases and of their beginnings travels to the tasks that read the text.
+    There a run grows only while it may begin a phrase, so phrases can be of any length, and only
+    the counts of likely phrases leave the task.
     """
-    openings = phrases.selectExpr("terms[0] AS term", "size(terms) AS length").distinct()
-    places = (
-        token_rows(documents)
-        .join(materialize(openings), "term")
-        .where("token_no + length <= n_tokens")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("token_no", "length", "char_offset")).alias("places"))
-    )
-    runs = F.expr(
-        """transform(places, place -> struct(
-               array_join(slice(terms, int(place.token_no) + 1, place.length), ' ') AS phrase,
-               place.char_offset AS char_offset))"""
-    )
-    return (
-        documents.select("doc_id", terms_of("body").alias("terms"))
-        .hint("merge")
-        .join(places, "doc_id")
-        .select("doc_id", F.inline(runs))
-        .groupBy("doc_id", "phrase")
-        .agg(F.count("*").alias("n_mentions"), F.min("char_offset").alias("first_offset"))
-    )
+    (n_entries,) = phrases.selectExpr("coalesce(sum(size(terms) + 1), 1)").first()
+    n_words = math.ceil(n_entries / ENTRIES_PER_WORD)
+    n_passes = math.ceil(n_words / MAX_FILTER_WORDS)
+    spelled = phrases.selectExpr("0L AS doc_id", "array_join(terms, ' ') AS phrase")
+    passes = []
+    for pass_no in range(n_passes):
+        is_due = f"pmod(xxhash64(phrase), {n_passes}) = {pass_no}"
+        words = _bloom_filter(spelled.where(is_due), math.ceil(n_words / n_passes))
+        passes.append(_likely_phrases(documents, words).where(is_due))
+    return reduce(DataFrame.union, passes)
+
+
+def _word_and_bits(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    draws = mix(hashes)
+    bits = (np.uint64(1) << (draws >> 6 * n & 63) for n in range(_BITS_PER_ENTRY))
+    return (hashes % n_words).view(np.int64), reduce(np.bitwise_or, bits).view(np.int64)
+
+
+def _may_hold(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    word_no, bits = _word_and_bits(hashes, len(words))
+    return words[word_no] & bits == bits
+
+
+def _growing_runs(
+    tokens: Tokens, first: np.ndarray, words: np.ndarray | None = None
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """By length: the first tokens and hashes of the runs whose beginnings all pass a filter."""
+    term_hashes = pd.util.hash_array(tokens.terms.to_numpy(zero_copy_only=False), categorize=False)
+    hashes = np.zeros(len(first), np.uint64)
+    for length in count(1):
+        hashes = mix(hashes + term_hashes[tokens.term_no[first + length - 1]])
+        if words is not None:
+            passed = _may_hold(words, hashes)
+            first, hashes = first[passed], hashes[passed]
+        yield length, first, hashes
+        goes_on = tokens.position[first] + length < tokens.n_tokens[first]
+        first, hashes = first[goes_on], hashes[goes_on]
+        if not len(first):
+            return
+
+
+def _bloom_filter(phrases: DataFrame, n_words: int) -> np.ndarray:
+    """It holds the hash of every beginning, and the complement of that of every whole phrase."""
+
+    def entries(_doc_ids: pa.Array, tokens: Tokens) -> dict:
+        found = []
+        for length, first, hashes in _growing_runs(tokens, np.flatnonzero(tokens.position == 0)):
+            found += [hashes, ~hashes[tokens.n_tokens[first] == length]]
+        return dict(zip(("word_no", "bits"), _word_and_bits(np.concatenate(found), n_words)))
+
+    rows = map_tokens(phrases.toDF("doc_id", "body"), "word_no bigint, bits bigint", entries)
+    word_no, bits = rows.groupBy("word_no").agg(F.bit_or("bits")).toArrow().columns
+    words = np.zeros(n_words, np.int64)
+    words[word_no.to_numpy()] = bits.to_numpy()
+    return words
+
+
+def _likely_phrases(documents: DataFrame, words: np.ndarray) -> DataFrame:
+    def counted(doc_ids: pa.Array, tokens: Tokens) -> dict:
+        runs = _growing_runs(tokens, np.arange(len(tokens.row)), words)
+        by_length = [first[_may_hold(words, ~hashes)] for _, first, hashes in runs]
+        first = np.concatenate(by_length)
+        lengths = np.repeat(np.arange(len(by_length)) + 1, list(map(len, by_length)))
+        terms = pa.ListArray.from_arrays(offsets_of(lengths), tokens.term(ranges(first, lengths)))
+        places = {"doc_id": doc_ids.take(tokens.row[first]), "phrase": pc.binary_join(terms, " ")}
+        groups = pa.table(places | {"at": tokens.offset[first]}).group_by(list(places), False)
+        totals = groups.aggregate([("at", "count"), ("at", "min")])
+        totals = totals.rename_columns({"at_count": "n_mentions", "at_min": "first_offset"})
+        return {name: totals[name].combine_chunks() for name in totals.column_names}
+
+    schema = "doc_id bigint, phrase string, n_mentions bigint, first_offset bigint"
+    return map_tokens(documents, schema, counted)
 
 
 def missing_links(pages: DataFrame, graph: LinkGraph) -> DataFrame:

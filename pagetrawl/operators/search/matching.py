@@ -13,6 +13,8 @@ MAX_BROADCAST_LOOKUPS = 100_000
 MAX_BROADCAST_QUERY_TERMS = 5_000
 # Checking this many of the rarest term's documents gives a standard error under 1.6% of its df.
 SAMPLE_SIZE = 1024
+# Whether a query finds anything is first asked of about this many of those documents.
+FIRST_TRIES = 32
 
 
 class Matcher:
@@ -61,6 +63,13 @@ class Matcher:
         """Each query's rarest term with all of its postings."""
         return self.rarest_terms().join(self.index.postings, [*self.index.scope, "term"])
 
+    def some_candidates(self, n: int) -> DataFrame:
+        """About ``n`` of each query's :meth:`candidates` at random, or all if it has no more."""
+        term = [*self.index.scope, "term"]
+        lists = self.index.postings.join(self.rarest_terms().select(*term, "df").distinct(), term)
+        draw = (F.xxhash64("term", "doc_id") / 2.0**64) + 0.5
+        return self.rarest_terms().join(lists.where(draw * F.col("df") <= n).drop("df"), term)
+
     def narrowed(self, table: DataFrame) -> DataFrame:
         """A table by document, cut down to the candidates by its shards or without a shuffle."""
         if SHARD in table.columns:
@@ -129,6 +138,20 @@ def query_vectors(batch: QueryBatch, index: InvertedIndex) -> DataFrame:
     return batch.answer(materialize(known.withColumn("weight", F.col("term_count") * F.col("idf"))))
 
 
+def fruitful_queries(batch: QueryBatch, index: InvertedIndex) -> DataFrame:
+    """The stored ``query_key`` of each query that some page matches.
+
+    A few candidates settle most queries; only the others go through their rarest term's list.
+    """
+    single = batch.terms().where("n_terms = 1").join(index.terms, "term", "left_semi")
+    matcher = Matcher(batch.terms().where("n_terms > 1"), index)
+    tried = matcher.matches(among=matcher.some_candidates(FIRST_TRIES))
+    found = materialize(single.select("query_key").union(tried.select("query_key").distinct()))
+    undecided = matcher.rarest_terms().where(F.col("df") > FIRST_TRIES).select("query_key")
+    rest = Matcher(batch.terms().join(undecided.subtract(found), "query_key"), index)
+    return found.union(materialize(rest.matches().select("query_key").distinct()))
+
+
 def match_counts(matches: DataFrame) -> DataFrame:
     """``(query_key, n_matches)`` for the queries that match something."""
     return matches.groupBy("query_key").agg(F.count("*").alias("n_matches"))
@@ -168,8 +191,7 @@ def estimated_match_counts(
     The estimate is exact when the rarest term has at most ``sample_size`` documents.
     """
     matcher = Matcher(batch.terms(), index)
-    draw = (F.xxhash64("term", "doc_id") / 2.0**64) + 0.5
-    sample = matcher.candidates().where(draw * F.col("df") <= sample_size)
+    sample = matcher.some_candidates(sample_size)
     drawn = sample.groupBy("query_key").agg(F.count("*").alias("n_drawn"))
     estimates = (
         matcher.rarest_terms()

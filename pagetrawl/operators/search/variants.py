@@ -1,12 +1,16 @@
 """Other ways to match and score. Each returns stored hits by ``query_key``."""
 
-from pyspark.sql import DataFrame, Window
+import math
+from functools import reduce
+
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pagetrawl.functions import scoring
 from pagetrawl.functions.text import terms_of, token_count
 from pagetrawl.operators.graph.links import anchor_terms
 from pagetrawl.operators.index import (
+    MAX_BROADCAST_BYTES,
     InvertedIndex,
     build_index,
     index_postings,
@@ -26,21 +30,32 @@ TITLE_WEIGHT = 3
 ANCHOR_WEIGHT = 2
 
 
+def _with_queries_in_place(postings: DataFrame, query_terms: DataFrame) -> list[GroupedData]:
+    """Group postings by query and page, without shuffling a row for each such pair.
+
+    The postings are shuffled once, by page. The queries are broadcast to them, in as many slices
+    as their measured size needs, so pages are scored and cut to the best few where they lie.
+    """
+    row_bytes = f"octet_length(term) + {8 * len(query_terms.columns)}"
+    terms, totals = materialize_with_totals(query_terms, n_bytes=f"coalesce(sum({row_bytes}), 1)")
+    n_slices = math.ceil(totals["n_bytes"] / MAX_BROADCAST_BYTES)
+    slices = [terms.where(f"pmod(xxhash64(query_key), {n_slices}) = {n}") for n in range(n_slices)]
+    by_page = postings.repartition("doc_id")
+    return [by_page.join(F.broadcast(one), "term").groupBy("query_key", "doc_id") for one in slices]
+
+
 def any_term_hits(batch: QueryBatch, index: InvertedIndex, ranks: DataFrame) -> DataFrame:
     """Rank the pages that hold at least one term; unknown terms are ignored."""
     per_query = Window.partitionBy("query_key")
     known = batch.terms().join(index.terms, "term")
-    known = materialize(known.withColumn("squares", ranking.query_squares().over(per_query)))
+    known = known.withColumn("squares", ranking.query_squares().over(per_query))
     cosine = scoring.cosine(ranking.dot_product(), F.max("squares"), ranking.page_squares())
-    matches = (
-        known.join(index.postings, "term")
-        .groupBy("query_key", "doc_id")
-        .agg(
-            F.count("*").cast("int").alias("n_matched"),
-            F.coalesce(cosine, F.lit(0.0)).alias("cosine"),
-        )
-    )
-    return ranking.best_hits(ranking.with_score(matches, ranks))
+    figures = F.count("*").cast("int").alias("n_matched"), F.zeroifnull(cosine).alias("cosine")
+    scored = [
+        ranking.with_score(pairs.agg(*figures), ranks)
+        for pairs in _with_queries_in_place(index.postings, known)
+    ]
+    return reduce(DataFrame.union, map(ranking.best_hits, scored))
 
 
 def bm25_hits(batch: QueryBatch, pages: DataFrame) -> DataFrame:
@@ -51,11 +66,11 @@ def bm25_hits(batch: QueryBatch, pages: DataFrame) -> DataFrame:
         pages.agg(F.count("*"), F.avg(token_count("body"))).first,
     )
     known = batch.terms().join(index.terms, "term")
-    known = materialize(known.withColumn("rarity", scoring.bm25_idf(n_documents, F.col("df"))))
+    known = known.withColumn("rarity", scoring.bm25_idf(n_documents, F.col("df")))
     saturation = scoring.bm25_saturation(F.col("occurrences"), F.col("n_tokens"), mean_tokens)
     score = F.sum(F.col("rarity") * saturation).alias("score")
-    matches = known.join(index.postings, "term").groupBy("query_key", "doc_id").agg(score)
-    return ranking.best_hits(matches, decimals=9)
+    scored = [pairs.agg(score) for pairs in _with_queries_in_place(index.postings, known)]
+    return reduce(DataFrame.union, [ranking.best_hits(matches, decimals=9) for matches in scored])
 
 
 def full_cosine_matches(batch: QueryBatch, index: InvertedIndex) -> DataFrame:

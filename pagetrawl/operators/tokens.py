@@ -21,7 +21,7 @@ from pagetrawl.functions.tokenizer import Tokens, find_tokens, invert
 GROUP_BYTES = 4 * 2**20
 
 
-def _map_tokens(
+def map_tokens(
     documents: DataFrame, schema: str, make_columns: Callable[[pa.Array, Tokens], dict]
 ) -> DataFrame:
     """Apply a function to the ids and tokens of one group of documents after another."""
@@ -50,7 +50,7 @@ def token_rows(documents: DataFrame) -> DataFrame:
         }
 
     schema = "doc_id bigint, token_no bigint, term string, char_offset bigint, n_tokens bigint"
-    return _map_tokens(documents, schema, make_columns)
+    return map_tokens(documents, schema, make_columns)
 
 
 def posting_rows(
@@ -77,7 +77,7 @@ def posting_rows(
 
     schema = "doc_id bigint, term string, occurrences bigint, n_tokens bigint"
     schema += "".join(f", {name} array<bigint>" for name in places)
-    return with_tf(_map_tokens(documents, schema, make_columns))
+    return with_tf(map_tokens(documents, schema, make_columns))
 
 
 def with_tf(postings: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def partial_term_counts(documents: DataFrame) -> DataFrame:
         return {"term": tokens.term(first), "df": df, "occurrences": occurrences, "max_tf": max_tf}
 
     schema = "term string, df bigint, occurrences bigint, max_tf double"
-    return _map_tokens(documents, schema, make_columns)
+    return map_tokens(documents, schema, make_columns)
 
 
 def partial_pair_counts(documents: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def partial_pair_counts(documents: DataFrame) -> DataFrame:
         }
 
     schema = "first_term string, second_term string, occurrences bigint, n_pages bigint"
-    return _map_tokens(documents, schema, make_columns)
+    return map_tokens(documents, schema, make_columns)
 
 
 def partial_posting_lists(documents: DataFrame) -> DataFrame:
@@ -139,4 +139,4 @@ def partial_posting_lists(documents: DataFrame) -> DataFrame:
             "packed": pc.binary_join(per_term, POSTING_SEPARATOR),
         }
 
-    return _map_tokens(documents, "term string, df bigint, packed string", make_columns)
+    return map_tokens(documents, "term string, df bigint, packed string", make_columns)
