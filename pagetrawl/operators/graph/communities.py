@@ -112,5 +112,6 @@ def _choices(state: DataFrame, offers: DataFrame, total_weight: int) -> DataFram
             F.expr("max(if(own, group, NULL)) AS own_group"),
             F.expr(f"max_by(group, fit + {tie_break}) AS best_group"),
             F.expr("max(fit) - max(if(own, fit, NULL)) AS gain"),
+            F.expr("max(if(own, fit, NULL)) AS own_fit"),
         )
     )
