@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetrawl.jobs import indexing
+from pagetrawl.jobs import indexing, updates
 from pagetrawl.operators import index
+from pagetrawl.operators.blocks import compressed_blocks
+from pagetrawl.operators.history import term_periods
+from pagetrawl.operators.pages import accepted
+from pagetrawl.operators.tokens import posting_rows
 from pagetrawl.plans.inputs import scan_pages, stored_pages
 from pagetrawl.sources.files import size_in_bytes, write_lines
 from pagetrawl.sources.keyed import SHARD, write_keyed
-from pagetrawl.sources.scratch import scratch_path
+from pagetrawl.sources.scratch import materialize, scratch_path
 from pagetrawl.sources.tables import read_table, table_path
 
 
@@ -69,3 +73,26 @@ def index_shard_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     terms = index.term_counts(scan_pages(spark, data_dir, "body"))
     return index.shard_ranges(terms.select("term", "df"))
+
+
+def compress_index(spark: SparkSession, data_dir: str, keep_path: str | None = None) -> DataFrame:
+    """The positional index as compressed blocks of 128 postings with skip data, keyed by term.
+
+    Long lists then take little space and can be read in parts.
+    """
+    postings = materialize(posting_rows(scan_pages(spark, data_dir, "body"), ["offsets"]))
+    blocks = compressed_blocks(postings.select("term", "doc_id", "tf", "offsets"))
+    path = keep_path or scratch_path(spark)
+    stored = write_keyed(blocks, path, "term", size_in_bytes(postings), "block_no").drop(SHARD)
+    return stored.selectExpr("* EXCEPT (packed)", "lower(hex(packed)) AS packed_hex")
+
+
+def index_page_history(
+    spark: SparkSession, data_dir: str, keep_path: str | None = None
+) -> DataFrame:
+    """A versioned index of the dump and its edits, keyed by term, to search any past moment."""
+    paths = (table_path(data_dir, name) for name in ("wiki_dump", "page_edits"))
+    dump, edits = updates.parsed_inputs(spark, *paths, ["body"])
+    periods, path = term_periods(accepted(dump), accepted(edits)), keep_path or scratch_path(spark)
+    n_bytes = size_in_bytes(dump) + size_in_bytes(edits)
+    return write_keyed(periods, path, "term", n_bytes).drop(SHARD)

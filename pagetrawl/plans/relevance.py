@@ -4,16 +4,19 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagetrawl.functions.text import normal_query
 from pagetrawl.jobs import models
+from pagetrawl.jobs.search import build_corpus
 from pagetrawl.operators.learning.relevance import judged_examples, with_learned_score
 from pagetrawl.operators.search import evaluation
+from pagetrawl.operators.search.explanation import score_parts
 from pagetrawl.operators.search.matching import Matcher
 from pagetrawl.operators.search.queries import QueryBatch
 from pagetrawl.operators.search.ranking import best_hits, scored_matches, standard_hits
 from pagetrawl.plans.inputs import matcher_for, stored_pages, while_ranking
 from pagetrawl.session import together
-from pagetrawl.sources.scratch import scratch_path
-from pagetrawl.sources.tables import read_table
+from pagetrawl.sources.scratch import materialize, scratch_path
+from pagetrawl.sources.tables import read_table, table_path
 
 
 def _pages_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -90,3 +93,11 @@ def learn_to_rank(spark: SparkSession, data_dir: str, keep_path: str | None = No
     pages, labels = _pages_and_labels(spark, data_dir)
     examples, _ = _examples(pages, labels)
     return models.train_ranker(examples, pages, keep_path or scratch_path(spark))
+
+
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each judged page gets its score, term by term, or which terms of its query it lacks."""
+    corpus = build_corpus(spark, table_path(data_dir, "wiki_dump"), scratch_path(spark, "corpus"))
+    labels = read_table(spark, data_dir, "relevance_labels")
+    pairs = labels.select(normal_query("query_text").alias("normal_query"), "doc_id").distinct()
+    return score_parts(materialize(pairs), corpus)

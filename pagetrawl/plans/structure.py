@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pagetrawl.operators.graph import connectivity, neighbourhoods
 from pagetrawl.operators.graph.cocitation import cocited
 from pagetrawl.operators.graph.communities import communities
+from pagetrawl.operators.graph.triangles import clustering
 from pagetrawl.plans.inputs import stored_graph
 
 
@@ -54,3 +55,8 @@ def approx_link_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_personal_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every title, the others on which its readers spend about 3% of their time or more."""
     return neighbourhoods.personal_ranks(stored_graph(spark, data_dir))
+
+
+def link_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's triangles, mutual links and clustering coefficient, the signs of a link farm."""
+    return clustering(stored_graph(spark, data_dir))

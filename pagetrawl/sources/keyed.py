@@ -31,7 +31,7 @@ def _n_digits(expected_bytes: int) -> int:
     return min(MAX_SHARD_DIGITS, int(math.log(max(1, expected_bytes / MIN_SHARD_BYTES), 16)))
 
 
-def in_shards(rows: DataFrame, key: str, expected_bytes: int) -> DataFrame:
+def in_shards(rows: DataFrame, key: str, expected_bytes: int, *order: str) -> DataFrame:
     """Rows with their ``shard``, arranged for writing; a small table is the one shard ``x``.
 
     The rows of a hot key are written by many tasks, so its shard simply has more files.
@@ -39,14 +39,19 @@ def in_shards(rows: DataFrame, key: str, expected_bytes: int) -> DataFrame:
     n_digits = _n_digits(expected_bytes)
     sharded = rows.withColumn(SHARD, _shard_of(key, n_digits))
     dealt = sharded.hint("rebalance", SHARD) if n_digits else sharded
-    return dealt.sortWithinPartitions(SHARD, key)
+    return dealt.sortWithinPartitions(SHARD, key, *order)
 
 
-def write_keyed(rows: DataFrame, path: str, key: str, expected_bytes: int) -> DataFrame:
-    """Replace a keyed table and return its stored rows, with their ``shard`` if it has several."""
+def write_keyed(
+    rows: DataFrame, path: str, key: str, expected_bytes: int, *order: str
+) -> DataFrame:
+    """Replace a keyed table and return its stored rows, with their ``shard`` if it has several.
+
+    In a file, the rows of one key are sorted by the columns in ``order``.
+    """
     if not _n_digits(expected_bytes):
-        return write_table(rows.sortWithinPartitions(key), path)
-    return write_table(in_shards(rows, key, expected_bytes), path, partition_by=SHARD)
+        return write_table(rows.sortWithinPartitions(key, *order), path)
+    return write_table(in_shards(rows, key, expected_bytes, *order), path, partition_by=SHARD)
 
 
 def _of_shards(table: DataFrame, shards: Iterable[str]) -> DataFrame:

@@ -228,6 +228,34 @@ def latent_semantic_index(wiki, rows):
     return energies.sum() / (most or 1)
 
 
+def search_latent(wiki, rows):
+    """Returns the hits' similarity under the exact directions, as a share of the best possible."""
+    number, matrix = _unit_matrix(wiki)
+    squares, left = np.linalg.eigh(matrix @ matrix.T)
+    directions = matrix.T @ left[:, -16:] / np.sqrt(squares[-16:].clip(1e-12))
+    ideal = matrix @ directions
+    ideal /= np.linalg.norm(ideal, axis=1, keepdims=True).clip(1e-12)
+    column = {term: n for n, term in enumerate(wiki.holders)}
+    points = {row[2]: np.divide(row[5], np.linalg.norm(row[5])) for row in rows}
+    found = model.grouped((row[0], row[1:]) for row in sorted(rows))
+    reached = possible = 0
+    for query_id, query in wiki.queries.items():
+        known = [term for term in query if wiki.idf.get(term)]
+        asked = sum(wiki.idf[term] * directions[column[term]] for term in known)
+        assert bool(found[query_id]) <= bool(known)
+        if np.linalg.norm(asked) > 1e-6:
+            places, docs, similarities, (point, *_), _ = zip(*found[query_id])
+            cosines = {doc: other @ point / np.linalg.norm(point) for doc, other in points.items()}
+            assert places == tuple(range(1, min(10, len(number)) + 1))
+            assert similarities == approx([cosines[doc] for doc in docs])
+            assert similarities == approx(sorted(cosines.values(), reverse=True)[:10])
+            truth = ideal @ asked / np.linalg.norm(asked)
+            reached += truth[[number[doc] for doc in docs]].sum()
+            possible += np.sort(truth)[-10:].sum()
+    assert len(number) < 500 or reached >= 0.75 * possible
+    return reached / (possible or 1)
+
+
 def classify_page_topics(wiki, rows):
     training = _labels(wiki, "train")
     assert sorted(row[0] for row in rows) == sorted(wiki.pages)

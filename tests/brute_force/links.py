@@ -203,3 +203,12 @@ def cocited_pages(wiki):
         ]
         for number, (other, n, share) in model.first(partners, 5, lambda p: (-p[2], p[0])):
             yield title, number, other, n, float(share)
+
+
+def link_triangles(wiki):
+    out, into = wiki.graph.out, wiki.graph.into
+    near = {title: {*out[title], *into[title]} - {title} for title in wiki.graph.nodes}
+    for title, others in near.items():
+        n, n_closed = len(others), sum(len(others & near[other]) for other in others)
+        n_mutual = len(others.intersection(out[title], into[title]))
+        yield title, n, n_mutual, n_closed // 2, n_closed / (n * (n - 1) or 1)

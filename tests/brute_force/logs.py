@@ -107,3 +107,21 @@ def stream_visit_attribution(wiki):
             if timedelta(0) <= delay <= timedelta(minutes=10):
                 milliseconds = delay // timedelta(milliseconds=1)
                 yield visit.visit_id, visit.search_id, visit.doc_id, search.query_text, milliseconds
+
+
+def related_searches(wiki):
+    known = [s for s in wiki.searches if s.searcher_id is not None and _wording(s)]
+    known.sort(key=lambda search: (search.searcher_id, search.searched_at, search.search_id))
+    moves = model.grouped(
+        ((_wording(a), _wording(b)), a.searcher_id)
+        for a, b in pairwise(known)
+        if a.searcher_id == b.searcher_id and b.searched_at - a.searched_at <= timedelta(minutes=30)
+    )
+    offers = model.grouped(
+        (text, (following, len(set(people)), len(people)))
+        for (text, following), people in moves.items()
+        if text != following and wiki.matching(following.split(" "))
+    )
+    for text, items in offers.items():
+        for number, item in model.first(items, 5, lambda item: (-item[1], item[0])):
+            yield text, number, *item

@@ -218,3 +218,18 @@ def tune_blend_weight(wiki):
     for permille in (0, 1, 10, 100, 300, 500, 700, 900, 1000):
         ndcgs = [row[1] for row in evaluate_ranking(wiki, permille / 1000)]
         yield permille, len(ndcgs), sum(ndcgs) / len(ndcgs) if ndcgs else None
+
+
+def explain_scores(wiki):
+    labels = wiki.table("relevance_labels")
+    for query, doc in {(tuple(model.words(row.query_text)), row.doc_id) for row in labels}:
+        page, counts = wiki.pages.get(doc), Counter(query)
+        cosine = wiki.cosine(query, doc) if doc in wiki.matching(query) else None
+        parts, rank = dict.fromkeys(counts), wiki.rank(doc) if page else None
+        if cosine is not None:
+            products = {t: n * wiki.idf[t] * wiki.weights[doc][t] for t, n in counts.items()}
+            parts = {t: 0.7 * cosine * x / sum(products.values()) for t, x in products.items()}
+        for term, part in parts.items():
+            tf = page and (page.tf(term) if term in page.offsets else 0.0)
+            score = model.blend(cosine, rank)
+            yield " ".join(query), doc, term, tf, wiki.idf.get(term), part, rank, score

@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 from tests.brute_force import wiki as model
 
@@ -124,3 +124,31 @@ def stream_page_edits(wiki):
         last = edits[-1]
         content = (False, last.page.title, last.page.body) if last.page else (True, None, None)
         yield doc, last.edit_id, last.edited_at, *content, len(edits)
+
+
+def _base_128(number):
+    return f"{number:02x}" if number < 128 else f"{number % 128 + 128:x}{_base_128(number // 128)}"
+
+
+def compress_index(wiki):
+    for term, holders in wiki.holders.items():
+        for first in range(0, len(holders), 128):
+            docs, numbers = sorted(holders)[first : first + 128], []
+            for before, doc in pairwise([docs[0], *docs]):
+                offsets = wiki.pages[doc].offsets[term]
+                gaps = [later - earlier for earlier, later in pairwise([0, *offsets])]
+                numbers += [doc - before, len(offsets), *gaps]
+            max_tf = max(wiki.pages[doc].tf(term) for doc in docs)
+            packed = "".join(map(_base_128, numbers))
+            yield term, first // 128 + 1, docs[0], docs[-1], len(docs), max_tf, packed
+
+
+def index_page_history(wiki):
+    versions = [(doc, (None, page)) for doc, page in wiki.pages.items()]
+    versions += [(edit.doc_id, (edit.edited_at, edit.page)) for edit in wiki.edits]
+    for doc, history in model.grouped(versions).items():
+        counts = {time: Counter(page.terms if page else ()) for time, page in history}
+        for term in set().union(*counts.values()):
+            runs = [(n, next(times)) for n, times in groupby(counts, lambda t: counts[t][term])]
+            periods = [(n, a, b) for (n, a), (_, b) in pairwise([*runs, (0, None)]) if n]
+            yield from ((term, doc, no, *period) for no, period in enumerate(periods, start=1))

@@ -1,4 +1,3 @@
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -24,7 +23,7 @@ def spark():
 @pytest.fixture(scope="session")
 def sample():
     """A thousand pages with the logs and labels that go with them."""
-    return Wiki(f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+    return Wiki(tables.sample_dir())
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Small input folders that the tests build. All of it, the broken records too, is made up."""
 
+import os
 import random
 from datetime import UTC, datetime, timedelta
 from xml.sax.saxutils import escape
@@ -18,6 +19,11 @@ _ARROW_TYPES = {
 _WORDS = "glopim vusul il oth brask braske brisk tolo tolom toloma kedra wim zun pash".split()
 
 
+def sample_dir():
+    """The sample tables, which only some tests need."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
 def page(title, text=""):
     """A well-formed record; ``text`` is taken as XML."""
     return f"<page><title>{escape(title)}</title><revision><text>{text}</text></revision></page>"

@@ -13,8 +13,7 @@ from pytest import approx
 
 from pagetrawl.jobs.indexing import read_index
 from pagetrawl.operators import lines
-from pagetrawl.operators.graph import loop
-from pagetrawl.operators.graph.cocitation import cocited
+from pagetrawl.operators.graph import cocitation, loop
 from pagetrawl.operators.graph.connectivity import weak_components
 from pagetrawl.operators.graph.links import store_graph
 from pagetrawl.operators.graph.pagerank import pagerank
@@ -28,7 +27,7 @@ from pagetrawl.plans.inputs import stored_pages
 from pagetrawl.sources import index_files, keyed, scratch
 from tests.brute_force import links
 from tests.brute_force.wiki import Graph
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, check_plan, rows_of
 
 
 def plan_of(rows, capsys):
@@ -106,11 +105,13 @@ def test_oversized_posting_list_is_one_line_and_is_read_in_pieces(spark, monkeyp
 
 
 @pytest.mark.parametrize("list_page_links", [1, 8])
-def test_cocitation_is_exact_with_list_pages(spark, list_page_links):
+def test_cocitation_is_exact_with_list_pages(spark, monkeypatch, list_page_links):
+    monkeypatch.setattr(cocitation, "TILE_ROWS", 20)
+    monkeypatch.setattr(cocitation, "MAX_CARRIED_LISTS", 7)
     rng = random.Random(3)
     edges = {(src, dst) for src in range(20) for dst in rng.sample(range(60), 2 + src * src // 7)}
     graph = Graph(map(str, range(60)), [(str(src), str(dst)) for src, dst in edges])
-    found = cocited(graph_of(spark, edges), list_page_links=list_page_links)
+    found = cocitation.cocited(graph_of(spark, edges), list_page_links=list_page_links)
     assert_same_rows(rows_of(found), links.cocited_pages(SimpleNamespace(graph=graph)))
 
 
@@ -142,6 +143,12 @@ def test_projected_vectors_land_on_their_pages(spark, awkward):
     assert projected == {doc: approx(point, abs=1e-9) for doc, point in rows_of(space.pages)}
 
 
+def test_latent_directions_converge_from_far_too_few_slots(spark, sample, monkeypatch):
+    monkeypatch.setattr(latent, "SLOTS", 32)
+    space = latent.latent_space(build_index(stored_pages(spark, sample.data_dir, "body")))
+    check_plan("latent_semantic_index", sample, rows_of(space.pages))
+
+
 def test_scratch_scope_removes_only_its_own_tables(spark):
     outside = scratch.materialize(spark.range(1))
     with scratch.scratch_scope(spark):
