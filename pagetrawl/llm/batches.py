@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from pagetrawl.functions.arrays import offsets_of, run_heads
+
 
 def bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The concatenated bytes of strings without nulls, and the ``len(values) + 1`` cuts in them."""
@@ -39,31 +41,6 @@ def split_runs(batch: pa.RecordBatch, keys: np.ndarray) -> Iterator[pa.RecordBat
         yield batch.slice(first, end - first)
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where each of some consecutive runs starts, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def run_heads(values: np.ndarray) -> np.ndarray:
-    """True for each value that differs from the one before it."""
-    heads = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=heads[1:])
-    return heads
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The concatenation of ``arange(start, start + length)`` over all pairs."""
-    cuts = offsets_of(lengths)
-    return np.repeat(starts - cuts[:-1], lengths) + np.arange(cuts[-1])
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit integers one to one, with the SplitMix64 finaliser."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split at ASCII white space: the distinct words, and each word's place there and its row."""
     lists = pc.ascii_split_whitespace(texts)

@@ -10,7 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from pagetrawl.llm.batches import mix, offsets_of, run_heads, split_words
+from pagetrawl.functions.arrays import mix, offsets_of, run_heads
+from pagetrawl.llm.batches import split_words
 
 N_BUCKETS = 256
 MANTISSA_BITS = 10

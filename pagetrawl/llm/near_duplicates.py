@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from pagetrawl.llm.batches import bytes_and_offsets, limited, offsets_of, ranges
+from pagetrawl.functions.arrays import offsets_of, ranges
+from pagetrawl.llm.batches import bytes_and_offsets, limited
 from pagetrawl.llm.components import connected_components
 from pagetrawl.llm.frames import identified_texts, side_table, store
 from pagetrawl.llm.hyperminhash import Banding, estimate_jaccard, registers_of, shingle_sets

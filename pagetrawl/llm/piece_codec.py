@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from pagetrawl.llm.batches import bytes_and_offsets, cut_bytes, run_heads
+from pagetrawl.functions.arrays import run_heads
+from pagetrawl.llm.batches import bytes_and_offsets, cut_bytes
 from pagetrawl.llm.vocabularies import SPACE_MARK, text_pieces
 
 State = tuple[int, int]

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetrawl.llm.batches import bytes_and_offsets, limited, mix, ranges, run_heads, split_runs
+from pagetrawl.functions.arrays import mix, ranges, run_heads
+from pagetrawl.llm.batches import bytes_and_offsets, limited, split_runs
 from pagetrawl.llm.frames import bind, identified_texts, or_empty, side_table, store
 from pagetrawl.llm.suffix_arrays import MAX_BYTES, SortedWindows, at_every_byte
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from pagetrawl.llm.batches import run_heads
+from pagetrawl.functions.arrays import run_heads
 
 # A sort key packs a group, a rank and a position into one long.
 _BITS = 21

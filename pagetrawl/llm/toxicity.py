@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetrawl.llm.batches import limited, run_heads
+from pagetrawl.functions.arrays import run_heads
+from pagetrawl.llm.batches import limited
 from pagetrawl.llm.frames import side_table, store, texts_of
 from pagetrawl.llm.kneser_ney import VOCABULARY, VOCABULARY_BITS, ClassModels, bigrams_of
 

@@ -12,7 +12,6 @@ from itertools import chain, count
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from pyspark.sql.types import StructType
 from pagetrawl.llm.batches import limited
 from pagetrawl.llm.frames import or_empty, side_table, store
 from pagetrawl.llm.warc_format import CHUNK_SCHEMA, Chunk, WarcError, read_chunks, write_record
-from pagetrawl.sources.files import locate
+from pagetrawl.sources.files import locate, locate_in_task
 
 CHUNK_BYTES = 64 * 2**10
 MIN_REVISIT_BYTES = 1000
@@ -129,7 +128,7 @@ def write_archives(
             if first is None:
                 return
             path = f"{uri}/{attempt}-{file_no:04d}.warc.gz"
-            files, name = FileSystem.from_uri(path)
+            files, name = locate_in_task(path)
             with files.open_output_stream(name, compression=None, buffer_size=2**20) as sink:
                 while first and sink.tell() < archive_bytes:
                     write_record(chain([first], rows), sink, level)
@@ -158,7 +157,7 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            files, name = FileSystem.from_uri(path)
+            files, name = locate_in_task(path)
             with files.open_input_stream(name, compression=None) as source:
                 try:
                     yield from _batched(read_chunks(source, chunk_bytes), schema)
