@@ -28,6 +28,9 @@ MIN_REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 2**30
 _BATCH_BYTES = 4 * 2**20
 _ID_PREFIX = "urn:pagetrawl:page:"
+_HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def page_id_of(record_id: Column | str) -> Column:
@@ -59,7 +62,8 @@ def page_chunks(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         _target_uri(F.col("url")).alias("target_uri"),
         F.lit(f"{moment:%Y-%m-%dT%H:%M:%SZ}").alias("date"),
-        F.when(~is_revisit, "text/html; charset=utf-8").alias("content_type"),
+        F.lit("application/http; msgtype=response").alias("content_type"),
+        F.format_string(_HTTP_HEADER, F.length("payload")).cast("binary").alias("http_header"),
         F.concat(prefix, "original").alias("refers_to"),
         F.when(is_revisit, 0).otherwise(F.length("payload")).cast("long").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"),

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import count
@@ -22,7 +23,8 @@ class WarcError(ValueError):
 class Chunk(NamedTuple):
     """One row of the chunked record table.
 
-    ``payload_bytes`` and ``payload_digest`` are what the header declares; a revisit declares the
+    A record's block is its ``http_header``, which may be empty, and then its payload.
+    ``payload_bytes`` and ``payload_digest`` are what the record declares; a revisit declares the
     digest of the payload it stands for, and no bytes. ``running_digest`` is the SHA-1 of the
     payload up to the end of this chunk, so that of the last chunk proves the whole record.
     """
@@ -32,6 +34,7 @@ class Chunk(NamedTuple):
     target_uri: str | None
     date: str | None
     content_type: str | None
+    http_header: bytes
     refers_to: str | None
     payload_bytes: int
     payload_digest: str | None
@@ -43,8 +46,8 @@ class Chunk(NamedTuple):
 
 CHUNK_SCHEMA = (
     "record_id string, record_type string, target_uri string, date string, content_type string, "
-    "refers_to string, payload_bytes bigint, payload_digest string, chunk_no bigint, data binary, "
-    "is_last boolean, running_digest string"
+    "http_header binary, refers_to string, payload_bytes bigint, payload_digest string, "
+    "chunk_no bigint, data binary, is_last boolean, running_digest string"
 )
 
 
@@ -60,12 +63,12 @@ def _header(chunk: Chunk) -> bytes:
         "WARC-Refers-To": chunk.refers_to and f"<{chunk.refers_to}>",
         "WARC-Payload-Digest": digest and f"sha1:{digest}",
         "Content-Type": chunk.content_type,
-        "Content-Length": str(chunk.payload_bytes),
+        "Content-Length": str(len(chunk.http_header) + chunk.payload_bytes),
     }
     lines = [f"{name}: {value}" for name, value in fields.items() if value]
     if any("\n" in line or "\r" in line for line in lines):
         raise WarcError(f"a header of {chunk.record_id!r} holds a line break")
-    return "\r\n".join(["WARC/1.1", *lines]).encode() + _END
+    return "\r\n".join(["WARC/1.1", *lines]).encode() + _END + chunk.http_header
 
 
 def write_record(chunks: Iterable[Chunk], sink: BinaryIO, level: int) -> None:
@@ -93,10 +96,7 @@ def _check_payload(record: Chunk, n_bytes: int, digest: str) -> None:
 
 
 def read_chunks(source: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
-    """The chunks of all records in a plain or gzipped archive; an empty payload is one chunk.
-
-    The payload of an ``application/http`` block is what follows its HTTP header.
-    """
+    """The chunks of all records in a plain or gzipped archive; an empty payload is one chunk."""
     stream = io.BufferedReader(source, 2**20)
     if stream.peek(2).startswith(_GZIP_MAGIC):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
@@ -110,34 +110,36 @@ def read_chunks(source: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
         raise WarcError(f"the compressed archive is damaged: {error}") from error
 
 
-def _read_fields(stream: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
-    """The fields up to an empty line or ``limit`` bytes, by lower-case name, and their size."""
-    fields, name, n_read = {}, "", 0
-    while True:
-        raw = stream.readline(limit - n_read)
-        n_read += len(raw)
-        if not (line := raw.decode(errors="replace").rstrip("\r\n")):
-            return fields, n_read
-        if line[0] in " \t" and name:
-            fields[name] = f"{fields[name]} {line.strip()}".strip()
-        else:
-            name, _, value = line.partition(":")
-            fields[name := name.lower()] = value.strip(" \t")
+def _read_header(stream: BinaryIO, limit: int) -> bytes:
+    """The bytes through the next empty line, but no more than ``limit``."""
+    header = bytearray()
+    while (line := stream.readline(limit - len(header))).rstrip(b"\r\n"):
+        header += line
+    return bytes(header + line)
+
+
+def _fields(header: bytes) -> dict[str, str]:
+    """The values by lower-case name. An indented line continues the one before it."""
+    unfolded = re.sub(r"\r?\n[ \t]+", " ", header.decode(errors="replace"))
+    parts = (line.partition(":") for line in unfolded.split("\n"))
+    return {name.lower(): value.strip(" \t\r") for name, _, value in parts}
 
 
 def _read_record(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
-    fields, _ = _read_fields(stream, MAX_HEADER_BYTES)
+    fields = _fields(_read_header(stream, MAX_HEADER_BYTES))
     if not (fields.get("content-length", "").isdecimal() and "warc-record-id" in fields):
         raise WarcError("a record lacks its id or its length")
     left = int(fields["content-length"])
-    if fields.get("content-type", "").startswith("application/http"):
-        left -= _read_fields(stream, min(left, MAX_HEADER_BYTES))[1]
+    is_http = fields.get("content-type", "").startswith("application/http")
+    http_header = _read_header(stream, min(left, MAX_HEADER_BYTES)) if is_http else b""
+    left -= len(http_header)
     header = (
         fields["warc-record-id"].strip("<>"),
         fields.get("warc-type"),
         fields.get("warc-target-uri"),
         fields.get("warc-date"),
         fields.get("content-type"),
+        http_header,
         fields.get("warc-refers-to", "").strip("<>") or None,
         left,
         _hex_sha1(fields.get("warc-payload-digest", "")),

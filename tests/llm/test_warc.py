@@ -34,7 +34,8 @@ def record(n_chunks, data, **changes):
     digest = hashlib.sha1()
     for _ in range(n_chunks):
         digest.update(data)
-    header = ("urn:a", "response", None, None, None, None, n_chunks * len(data), digest.hexdigest())
+    header = "urn:a", "resource", None, None, None, b"", None
+    header += n_chunks * len(data), digest.hexdigest()
     for chunk_no in range(n_chunks):
         yield Chunk(*header, chunk_no, data, chunk_no == n_chunks - 1)._replace(**changes)
 
@@ -68,10 +69,13 @@ def test_shuffled_chunks_are_written_in_order_and_read_with_running_digests(spar
         warc.write_archives(chunks, folder)
 
 
-def test_archives_of_other_writers_are_read(spark, tmp_path):
+def test_archives_of_other_writers_are_read_and_rewritten(spark, tmp_path):
     (tmp_path / "plain one.warc").write_bytes(FOREIGN)
     (tmp_path / "packed.warc.gz").write_bytes(gzip.compress(FOREIGN) * 2)
-    records = warc.summarise_records(warc.read_archives(warc.list_archives(spark, str(tmp_path))))
+    chunks = warc.read_archives(warc.list_archives(spark, str(tmp_path)), chunk_bytes=5)
+    copied = warc.write_archives(chunks, f"{tmp_path}/copy")
+    assert all(HTTP_BLOCK in gzip.decompress(p.read_bytes()) for p in tmp_path.glob("copy/*.gz"))
+    records = warc.summarise_records(warc.read_archives(copied))
     found = records.select("target_uri", "payload_bytes", "intact").collect()
     assert found == [("http://example.org/", 12, True)] * 3
 
