@@ -100,13 +100,14 @@ def read_page(html: str, site: str) -> list[tuple[Branch, str]]:
             reader.open(tag, attributes)
     reader.end_block()
     _assign_paths(reader.branches, site)
+    _spread_furniture(reader.branches)
     _assign_roles([branch for branch in reader.branches if branch.n_chars])
     return reader.blocks
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str | None]]:
     """Each tag with the text before it; only start tags have attributes, and comments no name."""
-    at = int(html.startswith("﻿"))
+    at = int(html.startswith("\N{ZERO WIDTH NO-BREAK SPACE}"))
     while match := _MARKUP.search(html, at):
         is_end, tag, attributes = match.groups("")
         text, tag, at = html[at : match.start()], tag.lower(), match.end()
@@ -196,13 +197,12 @@ class _Reader:
             parent.style.append(signature)
         parent.has_title |= tag == "h1"
         is_named = tag not in ("body", "main") and any(map(_names_furniture, labels))
-        # An article's own header holds its title.
-        is_own_header = tag == "header" and parent.region == "article"
-        is_furniture = is_named or (tag in _FURNITURE_TAGS and not is_own_header)
+        # Inside an article, a header holds its title, and a further article is a comment on it.
+        is_inner = parent.region == "article" and tag in ("header", "article")
+        is_furniture = is_named or (tag == "article" if is_inner else tag in _FURNITURE_TAGS)
         if not is_furniture and tag not in _CONTAINER_TAGS:
             return parent
         region = tag if tag in ("article", "main") else parent.region
-        is_furniture = tag != "main" and (is_furniture or parent.is_furniture)
         self.branches.append(Branch(signature, parent, region, is_furniture, bool(labels)))
         return self.branches[-1]
 
@@ -222,6 +222,26 @@ def _assign_paths(branches: list[Branch], site: str) -> None:
         branch.path = fingerprint(step, branch.parent.path)
 
 
+def _spread_furniture(branches: list[Branch]) -> None:
+    """What lies in furniture is furniture, but what wraps the main content is none.
+
+    Whole pages are put into forms or into wrappers named after a sidebar, and end tags get lost.
+    """
+    n_chars = sum(branch.n_chars for branch in branches)
+
+    def is_lead(branch: Branch) -> bool:
+        is_most = "p" in branch.style and 2 * branch.n_chars > n_chars
+        return branch.has_title and (branch.region == "article" or is_most)
+
+    main = next((branch for branch in branches if branch.region == "main"), None)
+    lead = max(filter(is_lead, branches), key=lambda branch: branch.n_chars, default=None)
+    wrapper = main or lead
+    while wrapper and (wrapper := wrapper.parent):
+        wrapper.is_furniture = False
+    for branch in branches[1:]:
+        branch.is_furniture |= branch.parent.is_furniture
+
+
 def _assign_roles(branches: list[Branch]) -> None:
     """Mark the article, if the markup names one, and the furniture, which includes link lists."""
     candidates = [branch for branch in branches if not branch.is_furniture]

@@ -26,6 +26,8 @@ SINGLE_PAGES = {
     ),
     "<div>b</div><article><header><h1>T</h1></header><ul><li>a<li class=ad>x<li>b</ul>": "T\na\nb",
     "<form><main><table><tr><td>a<td>b<tr><td>c</table></main></form>": "a\nb\nc",
+    "<nav>never closed<article><h1>T</h1>a<article>comment</article>b</article>": "T\na\nb",
+    "<form><div class=sidebar-left><div><h1>T</h1><p>text</div><aside>s</aside>": "T\ntext",
     "<nav>only a menu</nav>": "",
     "<div>" * 20_000 + "deep": "deep",
     "<p>word " * 50_000: "\n".join(["word"] * 50_000),
