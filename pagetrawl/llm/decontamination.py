@@ -24,6 +24,8 @@ from pagetrawl.llm.frames import (
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
+# An item shorter than a window is found by its first words, so many at most.
+OPENING_WORDS = 3
 # Digits, lower-case ASCII letters and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -46,26 +48,26 @@ def find_contamination(
         n_bytes="sum(48 + octet_length(phrase))",
     )
     texts = identified_texts(docs)
-    # The whole of a short item is its only k-gram.
-    grams = {n: gram if n == window else n for n in sorted(totals["lengths"])}
+    lengths = {n if n == window else min(n, OPENING_WORDS) for n in totals["lengths"]}
+    grams = {n: gram if n == window else n for n in sorted(lengths)}
     looked_up, counts = store(
         _look_up(texts, _benchmark_fingerprints(windows, window, gram), grams),
-        n_seeds="count(n_window)",
+        n_seeds="count(first)",
     )
     seeds = (
-        looked_up.where("n_window IS NOT NULL")
+        looked_up.where("first IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("n_window", "first", "end")).alias("seeds"))
     )
     seeded = texts.join(broadcast_if_small(seeds, 96 * counts["n_seeds"]), "doc_id")
-    items = broadcast_if_small(windows.select("phrase", "item_id"), totals["n_bytes"])
+    items = broadcast_if_small(windows, totals["n_bytes"])
     hits = (
         _extend(seeded)
-        .join(items, "phrase")
+        .join(items, ["n_window", "phrase"])
         .groupBy("doc_id")
         .agg(F.collect_set("span").alias("spans"), F.collect_set("item_id").alias("items"))
     )
-    sizes = looked_up.where("n_window IS NULL").groupBy("doc_id").agg(F.max("end").alias("n"))
+    sizes = looked_up.where("first IS NULL").groupBy("doc_id").agg(F.max("end").alias("n"))
     covered = F.flatten(F.transform("spans", lambda span: F.sequence(span["first"], span["last"])))
     return sizes.join(hits, "doc_id", "left").select(
         "doc_id",
@@ -104,10 +106,11 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 def _benchmark_fingerprints(windows: DataFrame, window: int, gram: int) -> DataFrame:
     def fingerprint(words: Column) -> Column:
         smallest = F.array_min(_gram_hashes(words, gram))
-        return F.when(F.size(words) == window, smallest).otherwise(F.xxhash64(words))
+        opening = F.xxhash64(F.slice(words, 1, OPENING_WORDS))
+        return F.when(F.size(words) == window, smallest).otherwise(opening)
 
     known = bind(F.split("phrase", " "), fingerprint).alias("known")
-    return side_table(windows.select(known).distinct())
+    return side_table(windows.select(known, "n_window").distinct())
 
 
 def _winnow(words: Column, window: int, gram: int) -> Column:
@@ -126,10 +129,7 @@ def _winnow(words: Column, window: int, gram: int) -> Column:
 
         def between(firsts: Column) -> Column:
             return F.transform(
-                firsts,
-                lambda at, i: _run(
-                    smallest[at], F.lit(window), at, F.coalesce(F.get(firsts, i + 1), n_windows)
-                ),
+                firsts, lambda at, i: _run(smallest[at], at, F.nvl(F.get(firsts, i + 1), n_windows))
             )
 
         return bind(F.filter(places(n_windows), is_new), between)
@@ -137,25 +137,24 @@ def _winnow(words: Column, window: int, gram: int) -> Column:
     return bind(bind(_gram_hashes(words, gram), minima), runs)
 
 
-def _run(fingerprint: Column, n_window: Column, first: Column, end: Column) -> Column:
-    fields = {"fingerprint": fingerprint, "n_window": n_window, "first": first, "end": end}
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+def _run(fingerprint: Column, first: Column, end: Column) -> Column:
+    return F.struct(fingerprint.alias("fingerprint"), first.alias("first"), end.alias("end"))
 
 
 def _look_up(texts: DataFrame, fingerprints: DataFrame, grams: dict[int, int]) -> DataFrame:
-    """The runs that meet the benchmark, and one without ``n_window`` over each whole document.
+    """The runs that meet the benchmark, and for each document one without a ``first``.
 
-    The latter carries the number of words, so that clean documents are split only once.
+    The latter ends at the number of words, so that clean documents are split only once.
     """
 
     def runs(words: Column) -> Column:
-        whole = _run(F.xxhash64("doc_id"), F.lit(None).cast("int"), F.lit(0), F.size(words))
+        whole = _run(F.xxhash64("doc_id"), F.lit(None).cast("int"), F.size(words))
         return F.concat(F.array(whole), *(_winnow(words, *sizes) for sizes in grams.items()))
 
     return (
         texts.select("doc_id", F.inline(bind(_words("text"), runs)))
         .join(fingerprints, F.col("fingerprint") == F.col("known"), "left")
-        .where("known IS NOT NULL OR n_window IS NULL")
+        .where("known IS NOT NULL OR first IS NULL")
         .select("doc_id", "n_window", "first", "end")
     )
 
@@ -166,7 +165,7 @@ def _extend(seeded: DataFrame) -> DataFrame:
     def window(words: Column, at: Column, n_window: Column) -> Column:
         span = F.struct(at.alias("first"), (at + n_window - 1).alias("last"))
         phrase = F.concat_ws(" ", F.transform(places(n_window), lambda i: F.get(words, at + i)))
-        return F.struct(span.alias("span"), phrase.alias("phrase"))
+        return F.struct(span.alias("span"), n_window.alias("n_window"), phrase.alias("phrase"))
 
     def windows(words: Column) -> Column:
         def of_seed(seed: Column) -> Column:
