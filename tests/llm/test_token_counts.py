@@ -5,8 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers.models import WordPiece
 
+from pagetrawl.llm.__main__ import main
 from pagetrawl.llm.batches import bytes_and_offsets
-from pagetrawl.llm.queries import word_piece_counts
 from pagetrawl.llm.token_counts import PieceAutomaton, count_tokens
 from pagetrawl.llm.vocabularies import read_word_pieces
 from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, sample_folder, sample_rows
@@ -59,8 +59,9 @@ def test_odd_long_and_repeated_rows(spark):
     assert count_tokens(documents(spark, []), pieces).count() == 0
 
 
-def test_sample_counts(spark):
+def test_sample_counts_from_the_command_line(spark, tmp_path):
     pieces = set(read_word_pieces())
     rows = sample_rows("documents", "doc_id", "text", scale="sf0.001")
-    found = word_piece_counts(spark, sample_folder("sf0.001")).collect()
+    main(["word_piece_counts", sample_folder("sf0.001"), f"{tmp_path}/counts"])
+    found = spark.read.parquet(f"{tmp_path}/counts").collect()
     assert in_any_order(found) == in_any_order(counted(*row, pieces) for row in rows)
