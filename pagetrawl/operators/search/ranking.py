@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pagetrawl.functions import scoring
 from pagetrawl.functions.scoring import HITS_PER_QUERY, SNIPPETS_PER_HIT
 from pagetrawl.operators.grouping import top_k
-from pagetrawl.operators.index import InvertedIndex
+from pagetrawl.operators.index import InvertedIndex, join_dictionary
 from pagetrawl.operators.search.matching import Matcher, match_counts
 from pagetrawl.operators.search.queries import QueryBatch
 from pagetrawl.sources.keyed import KeySet
-from pagetrawl.sources.scratch import materialize
+from pagetrawl.sources.scratch import materialize, materialize_with_totals
 
 FIRST_TIER_POSTINGS = 500
 
@@ -75,31 +75,48 @@ def standard_hits(matcher: Matcher, ranks: DataFrame, k: int = HITS_PER_QUERY) -
     return best_hits(scored_matches(matcher, ranks), k, scope=matcher.index.scope)
 
 
+def first_tier(
+    index: InvertedIndex, ranks: DataFrame, size: int = FIRST_TIER_POSTINGS
+) -> DataFrame:
+    """The best-ranked documents of each term that has more than ``size``, for any later query.
+
+    Rows are ``(term, doc_id, pagerank, in_tier)``. One more document per term is not ``in_tier``;
+    its rank bounds those of all that were left out.
+    """
+    common = index.terms.where(F.col("df") > size).select("term", "df")
+    lists = join_dictionary(index.postings, common, ["term"]).select("term", "doc_id")
+    ranked = lists.join(ranks, "doc_id", "left").fillna(0.0, ["pagerank"])
+    heads = top_k(ranked, ["term"], [F.desc("pagerank"), "doc_id"], size + 1, "place")
+    return heads.selectExpr("term", "doc_id", "pagerank", f"place <= {size} AS in_tier")
+
+
 def tiered_hits(
-    matcher: Matcher, ranks: DataFrame, k: int = HITS_PER_QUERY, tier: int = FIRST_TIER_POSTINGS
+    matcher: Matcher, ranks: DataFrame, tier: DataFrame, k: int = HITS_PER_QUERY
 ) -> DataFrame:
     """Hits as good as :func:`standard_hits`, mostly without scoring every match.
 
-    A query first tries the ``tier`` best-ranked documents of its rarest term. No cosine exceeds
-    1, so the rank of the next one bounds every score outside the tier. Only a query whose ``k``
-    hits do not all reach that bound goes on to the whole list.
+    A query first tries the stored :func:`first_tier` of its rarest term, if that has one. No
+    cosine exceeds 1, so the rank of the next document bounds every score outside the tier. Only a
+    query whose ``k`` hits do not all reach that bound goes on to the whole list.
     """
     rarest = matcher.rarest_terms().select("query_key", "term")
-    lists = matcher.index.postings.join(rarest.select("term").distinct(), "term", "left_semi")
-    ranked = lists.select("term", "doc_id").join(ranks, "doc_id", "left").fillna(0.0, ["pagerank"])
-    heads = materialize(top_k(ranked, ["term"], [F.desc("pagerank"), "doc_id"], tier + 1, "place"))
-    in_tier = rarest.join(heads.where(F.col("place") <= tier), "term")
-    first_hits = best_hits(scored_matches(matcher, ranks, in_tier), k)
-
     bound = scoring.blend(F.lit(1.0), F.col("pagerank")) - 1e-13
-    unsettled = materialize(
-        rarest.join(heads.where(F.col("place") > tier), "term")
-        .select("query_key", "term", bound.alias("bound"))
+    bounds = tier.where("NOT in_tier").select("term", bound.alias("bound"))
+    short_lists = rarest.join(bounds, "term", "left_anti").join(matcher.index.postings, "term")
+    tried = rarest.join(tier.where("in_tier"), "term").select(matcher.pair)
+    tried = tried.union(short_lists.select(matcher.pair))
+    first_hits = best_hits(scored_matches(matcher, ranks, tried), k)
+
+    unsettled, totals = materialize_with_totals(
+        rarest.join(bounds, "term")
         .join(first_hits, "query_key", "left")
         .groupBy("query_key", "term")
         .agg(F.expr("count_if(hit_no > 0 AND coalesce(score >= bound, true)) AS n_safe"))
-        .where(F.col("n_safe") < k)
+        .where(F.col("n_safe") < k),
+        n="count(*)",
     )
+    if not totals["n"]:
+        return first_hits
     everything = unsettled.join(matcher.index.postings, "term")
     second_hits = best_hits(scored_matches(matcher, ranks, everything), k)
     return first_hits.join(unsettled, "query_key", "left_anti").unionByName(second_hits)

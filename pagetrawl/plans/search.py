@@ -13,6 +13,7 @@ from pagetrawl.operators.search.matching import Matcher
 from pagetrawl.operators.search.queries import QueryBatch
 from pagetrawl.plans.inputs import matcher_for, stored_pages, while_ranking
 from pagetrawl.session import together
+from pagetrawl.sources.files import write_table
 from pagetrawl.sources.scratch import scratch_path
 from pagetrawl.sources.tables import read_table, table_path
 
@@ -92,11 +93,12 @@ def approx_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("query_id", "rarest_df", "approx_matches")
 
 
-def approx_top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten hits per query that score as well as the best, mostly from a small first tier."""
+def approx_top_hits(spark: SparkSession, data_dir: str, keep_path: str | None = None) -> DataFrame:
+    """Ten hits per query that score as well as the best, mostly from a small stored first tier."""
     pages, batch = _pages_and_queries(spark, data_dir)
     matcher, ranks = while_ranking(pages, lambda: matcher_for(pages, batch))
-    return batch.answer(ranking.tiered_hits(matcher, ranks)).select(*_HIT, "score")
+    tier = write_table(ranking.first_tier(matcher.index, ranks), keep_path or scratch_path(spark))
+    return batch.answer(ranking.tiered_hits(matcher, ranks, tier)).select(*_HIT, "score")
 
 
 def search_any_terms(spark: SparkSession, data_dir: str) -> DataFrame:
