@@ -171,14 +171,19 @@ def _pack_parts(
 
 
 def shard_documents(
-    docs: DataFrame, folder: str, n_shards: int, previous: SlotMap | None = None
+    docs: DataFrame,
+    folder: str,
+    n_shards: int,
+    previous: SlotMap | None = None,
+    n_slots: int = N_VIRTUAL_SLOTS,
 ) -> DataFrame:
     """Balance documents over shards by bytes; rows are as in :func:`write_shards`.
 
     The shards go to ``folder/shards-VERSION``, and then the map to ``folder/slot_map``, so a
     stored map always has its shards. Given the ``previous`` map, the new one is an edit of it.
+    The first map fixes ``n_slots``, which is also the most tasks that can write at once.
     """
-    loads = measure_slots(docs, len(previous.shard_of) if previous else N_VIRTUAL_SLOTS)
+    loads = measure_slots(docs, len(previous.shard_of) if previous else n_slots)
     slot_map = rebalance(previous, loads, n_shards) if previous else first_map(loads, n_shards)
     shards = write_shards(docs, slot_map, loads, f"{folder}/shards-{slot_map.version}")
     slot_map.save(docs.sparkSession, f"{folder}/slot_map")

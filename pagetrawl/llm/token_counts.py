@@ -17,7 +17,7 @@ from pagetrawl.llm.frames import texts_of
 
 BATCH_BYTES = 8 * 2**20
 # With fewer unfinished words than this, a plain loop is faster than numpy.
-_MIN_LANES = 32
+_MIN_LANES = 128
 _DEAD, _ROOT = 0, 1
 
 

@@ -35,7 +35,7 @@ def counted(doc_id, text, pieces):
     st.lists(st.text("abé", min_size=1, max_size=12), max_size=20),
 )
 def test_the_automaton_counts_like_greedy_matching(pieces, words):
-    for lanes in (words, words * 40):
+    for lanes in (words, words * 130):
         found = PieceAutomaton(pieces).count(*bytes_and_offsets(pa.array(lanes, pa.string())))
         assert found.tolist() == [greedy(word, pieces) for word in lanes]
 
