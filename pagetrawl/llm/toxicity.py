@@ -14,10 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pagetrawl.functions.arrays import run_heads
 from pagetrawl.llm.batches import limited
-from pagetrawl.llm.frames import side_table, store, texts_of
+from pagetrawl.llm.frames import or_empty, side_table, store, texts_of
 from pagetrawl.llm.kneser_ney import VOCABULARY, VOCABULARY_BITS, ClassModels, bigrams_of
 
 # An expression is distinctive if its rates in the two classes differ by more than this factor,
@@ -51,11 +52,19 @@ class ToxicityModel:
         toxic training texts. A score of exactly 0.5 predicts 1. Repeated rows and rows without an
         id are scored like any other. Nothing is shuffled.
         """
-        logit = self.slope * _margin() + self.intercept
-        score = F.when(F.col("n_tokens") > 0, 1 / (1 + F.exp(-logit))).otherwise(self.toxic_share)
-        scored = _with_likelihoods(texts_of(docs), self.models).withColumn("score", score)
+        evaluated = texts_of(docs).select("doc_id", _likelihoods("text", self.models).alias("of"))
+        scored = evaluated.select("doc_id", "of.*", self._calibrated(F.col("of")).alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
+    def rejects(self, text: Column | str) -> Column:
+        """Whether :meth:`score` predicts 1 for a text, to filter rows where they are read."""
+        return self._calibrated(_likelihoods(or_empty(text), self.models)) >= 0.5
+
+    def _calibrated(self, likelihoods: Column) -> Column:
+        logit = self.slope * _margin(likelihoods) + self.intercept
+        has_tokens = likelihoods["n_tokens"] > 0
+        return F.when(has_tokens, 1 / (1 + F.exp(-logit))).otherwise(self.toxic_share)
+
 
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, max_bigrams: int = MAX_BIGRAMS
@@ -74,8 +83,8 @@ def train_toxicity(
     )
     models = _fit_models(examples, totals["n_rows"], totals["n_toxic"], max_bigrams)
     bins = (
-        _with_likelihoods(examples, models)
-        .groupBy(F.round(_margin() * _BINS_PER_UNIT).alias("bin"))
+        examples.withColumn("bin", F.rint(_margin(_likelihoods("text", models)) * _BINS_PER_UNIT))
+        .groupBy("bin")
         .agg(F.count_if(~F.col("is_toxic")), F.count_if("is_toxic"))
     )
     margins, n_ordinary, n_toxic = np.array(sorted(bins.collect()), float).reshape(-1, 3).T
@@ -84,22 +93,23 @@ def train_toxicity(
     return ToxicityModel(models, *curve, toxic_share)
 
 
-def _margin() -> Column:
-    return F.asinh((F.col("toxic_likelihood") - F.col("ordinary_likelihood")) / _MARGIN_SCALE)
+def _margin(likelihoods: Column) -> Column:
+    difference = likelihoods["toxic_likelihood"] - likelihoods["ordinary_likelihood"]
+    return F.asinh(difference / _MARGIN_SCALE)
 
 
-def _with_likelihoods(rows: DataFrame, models: ClassModels) -> DataFrame:
-    """Replace ``text`` by its number of tokens and its two log-likelihoods per token."""
-    names = ("n_tokens", "ordinary_likelihood", "toxic_likelihood")
+def _likelihoods(text: Column | str, models: ClassModels) -> Column:
+    """A text's number of tokens and its two log-likelihoods per token."""
+    schema = StructType.fromDDL(
+        "n_tokens bigint, ordinary_likelihood double, toxic_likelihood double"
+    )
 
-    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in limited(batches, "text", _BATCH_BYTES):
-            others = {name: batch[name] for name in batch.column_names if name != "text"}
-            figures = dict(zip(names, models.mean_log_likelihoods(batch["text"])))
-            yield pa.record_batch(others | figures)
+    def evaluate(texts: pa.Array) -> pa.Array:
+        batches = limited([pa.record_batch({"text": texts})], "text", _BATCH_BYTES)
+        figures = zip(*(models.mean_log_likelihoods(batch["text"]) for batch in batches))
+        return pa.StructArray.from_arrays(list(map(np.concatenate, figures)), schema.names)
 
-    added = "n_tokens bigint, ordinary_likelihood double, toxic_likelihood double"
-    return rows.mapInArrow(evaluate, f"{rows.drop('text').schema.toDDL()}, {added}")
+    return F.arrow_udf(evaluate, schema)(text)
 
 
 def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
