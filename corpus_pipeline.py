@@ -25,8 +25,7 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the model of the labelled corpus scores 0.5 or more."""
-    scores = learn_toxicity(spark, sf_dir).score(spread(docs, "doc_id"))
-    return _without(docs, side_table(scores.where("predicted = 1").select("doc_id")))
+    return docs.where(~learn_toxicity(spark, sf_dir).rejects("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
