@@ -67,7 +67,8 @@ def test_a_unigram_model_gets_its_best_path(model):
 
 
 def test_odd_long_and_repeated_rows_make_the_round_trip(spark, model, library):
-    texts = [*ODD_TEXTS, prose(1, 5000), "unbroken" * 500, " " * 333, "-" * 301, "日本\U00013000" * 90]
+    texts = [*ODD_TEXTS, prose(1, 5000), "unbroken" * 500, " " * 333, "-" * 301]
+    texts.append("日本\U00013000" * 90)
     rows = [*enumerate(texts), (3, "one"), (8, texts[8]), (None, texts[9]), (None, texts[10])]
     encoded = encode_documents(documents(spark, rows), model, chunk_chars=50)
     found = decode_documents(encoded, model).select("doc_id", "token_ids", "text").collect()
