@@ -11,13 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetrawl.jobs.stores import DocumentStore, IndexStore, RankStore
 from pagetrawl.operators.edits import parse_edits
-from pagetrawl.operators.pages import (
-    LINK_COLUMNS,
-    PAGE_COLUMNS,
-    TEXT_COLUMNS,
-    accepted,
-    parse_records,
-)
+from pagetrawl.operators.pages import LINK_COLUMNS, PAGE_COLUMNS, TEXT_COLUMNS, parse_records
 from pagetrawl.operators.search.ranking import Corpus
 from pagetrawl.session import together
 from pagetrawl.sources.files import replacing

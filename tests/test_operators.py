@@ -19,15 +19,19 @@ from pagetrawl.operators.graph.links import store_graph
 from pagetrawl.operators.graph.pagerank import pagerank
 from pagetrawl.operators.graph.redirects import follow_redirects
 from pagetrawl.operators.grouping import top_k
+from pagetrawl.operators.history import as_of
 from pagetrawl.operators.index import build_index, unit_vectors
 from pagetrawl.operators.learning import latent
 from pagetrawl.operators.learning.neighbours import page_neighbours
 from pagetrawl.operators.learning.vectors import page_vectors
+from pagetrawl.operators.search import variants
+from pagetrawl.plans.index import index_page_history
 from pagetrawl.plans.inputs import stored_pages
 from pagetrawl.sources import index_files, keyed, scratch
 from tests.brute_force import links
 from tests.brute_force.wiki import Graph
 from tests.comparison import assert_same_rows, check_plan, rows_of
+from tests.tables import at
 
 
 def plan_of(rows, capsys):
@@ -149,6 +153,20 @@ def test_latent_directions_converge_from_far_too_few_slots(spark, sample, monkey
     check_plan("latent_semantic_index", sample, rows_of(space.pages))
 
 
+def test_versioned_index_shows_the_wiki_before_and_after_its_edits(spark, awkward):
+    periods = index_page_history(spark, awkward.data_dir)
+    for minute, wiki in ((0, awkward), (9, awkward.edited)):
+        expected = [(term, doc, len(offsets)) for term, doc, _, _, offsets in wiki.postings()]
+        assert_same_rows(rows_of(as_of(periods, F.lit(at(minute)))), expected)
+
+
+def test_pairs_of_a_query_and_a_page_are_not_shuffled(spark, capsys):
+    postings = spark.range(100).selectExpr("'il' AS term", "id AS doc_id")
+    terms = spark.range(5).selectExpr("'il' AS term", "id AS query_key")
+    (pairs,) = variants._with_queries_in_place(postings, terms)
+    assert re.findall(r"hashpartitioning\((\w+)", plan_of(pairs.count(), capsys)) == ["doc_id"]
+
+
 def test_scratch_scope_removes_only_its_own_tables(spark):
     outside = scratch.materialize(spark.range(1))
     with scratch.scratch_scope(spark):
