@@ -2,8 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``documents``,
 ``labels`` and ``benchmark``. All but the last return the columns they were given, whatever their
-names. Null and empty texts, and rows without an id, pass every stage that cannot judge them, and
-an empty table stays empty.
+names. Texts are judged whole, however long. Null and empty texts, and rows without an id, pass
+every stage that cannot judge them. Repeated rows share their fate unless a stage says otherwise,
+ties go to the smaller id, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
