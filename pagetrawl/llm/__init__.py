@@ -1,5 +1,6 @@
 """Operators that prepare a text corpus for language-model training.
 
 They read only the columns they name, so further input columns never clash with their own. A null
-text is an empty text, and an empty table gives an empty result with the usual columns.
+text is an empty text, a very long one is processed whole, and an empty table gives an empty result
+with the usual columns. Each operator says what it does with ties, repeated rows and null ids.
 """
