@@ -2,7 +2,7 @@
 
 A document's id decides its virtual slot for good. Only a small, versioned map says which shard
 holds which slots, so rebalancing edits that map and moves whole slots. Ids are hashed, not texts
-or sources, so that no group of copies can overload a slot. The driver sees one row per slot.
+or sources, so that no group of copies can overload a slot. Only a row per slot is collected.
 """
 
 import heapq
