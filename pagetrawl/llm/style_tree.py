@@ -32,11 +32,11 @@ from pagetrawl.llm.outline import (
     read_page,
 )
 
-MIN_IMPORTANCE = 0.3
-# A page's largest unmarked branch goes only if it hardly ever varies, since on a site of near
-# copies the article itself has little importance.
-MIN_MAIN_IMPORTANCE = 0.02
-IMPORTANCE_RANGES = {FURNITURE: (0.0, 0.25), UNMARKED: (0.0, 1.0), ARTICLE: (0.5, 1.0)}
+# A branch stays if it has this share of the importance of its page's main branch, and at least
+# the minimum. So rotating adverts go, while on a site of near copies the article does not.
+MIN_SHARE_OF_MAIN = 0.8
+MIN_IMPORTANCE = 0.02
+IMPORTANCE_RANGES = {FURNITURE: (0.0, 0.01), UNMARKED: (0.0, 1.0), ARTICLE: (0.8, 1.0)}
 # Each further style of a node shifts this much less weight to its content.
 ATTENUATION = 0.9
 # Text on this many pages is part of the template, however large the site.
@@ -60,7 +60,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     pages = _with_site(pages)
     outlines = _outlines(pages)
-    unimportant = _merge(outlines).where(F.col("importance") < MIN_IMPORTANCE)
+    unimportant = _merge(outlines).where(F.col("importance") < MIN_SHARE_OF_MAIN)
     verdicts = (
         outlines.select("page_key", F.explode("branches.node").alias("node"))
         .join(side_table(unimportant.select("node", "importance")), "node")
@@ -168,10 +168,11 @@ def _prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _main_text(blocks: list[tuple[Branch, str]], unimportant: list[dict] | None) -> str:
-    removed = {verdict["node"]: verdict["importance"] for verdict in unimportant or ()}
-    nodes = {branch: branch.node for branch in dict(blocks)}
-    prose = [branch for branch in nodes if branch.role != FURNITURE]
-    largest = nodes.get(max(prose, key=lambda branch: branch.n_chars, default=None))
-    if removed.get(largest, 0) >= MIN_MAIN_IMPORTANCE:
-        del removed[largest]
-    return "\n".join(text for branch, text in blocks if nodes[branch] not in removed)
+    """The text of the important branches. The main one is the most important of any real size."""
+    of_node = {verdict["node"]: verdict["importance"] for verdict in unimportant or ()}
+    importance = {branch: of_node.get(branch.node, 1) for branch in dict(blocks)}
+    varied = [branch for branch in importance if importance[branch] >= MIN_IMPORTANCE]
+    longest = max((branch.n_chars for branch in varied), default=0)
+    main = max((importance[one] for one in varied if 10 * one.n_chars >= longest), default=0)
+    least = max(MIN_SHARE_OF_MAIN * main, MIN_IMPORTANCE)
+    return "\n".join(text for branch, text in blocks if importance[branch] >= least)

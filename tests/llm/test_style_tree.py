@@ -1,5 +1,6 @@
 import html
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -42,10 +43,10 @@ def extracted(spark, rows):
     return {row.page_id: row.text for row in extract_main_text(pages_of(spark, rows)).collect()}
 
 
-def unmarked_page(n, article):
+def unmarked_page(n, story):
     """A page whose markup says nothing of its parts."""
     banner = f"<div>{prose(1, 8)}</div>" * (n % 2)
-    paragraphs = "".join(f"<p>{line}</p>" for line in article.split("\n"))
+    paragraphs = "".join(f"<p>{line}</p>" for line in story.split("\n"))
     return (
         f"<body>{banner}<div>{prose(2, 30)}</div><div>{prose(3 + n % 3, 12)}</div>"
         f"<div>{paragraphs}</div><div>Page {n} was made in {n % 7} seconds.</div>"
@@ -87,16 +88,29 @@ def test_the_tree_holds_both_entropies(spark):
     bodies = ["<p>alpha", "<p>beta", "<h2>gamma</h2>", "<h2>delta</h2>"]
     rows = [(n, "//a.example", f"<div>same</div><section>{x}") for n, x in enumerate(bodies)]
     nodes = site_style_trees(pages_of(spark, rows)).sort("importance")
-    template, article = nodes.select("n_pages", "n_styles", "presentation", "content").collect()
-    assert template == pytest.approx((4, 1, 0, 0)) and article == pytest.approx((4, 2, 0.5, 1))
+    template, story = nodes.select("n_pages", "n_styles", "presentation", "content").collect()
+    assert template == pytest.approx((4, 1, 0, 0)) and story == pytest.approx((4, 2, 0.5, 1))
 
 
-def test_sample_articles(spark):
-    def article(page):
-        inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-        blocks = [" ".join(html.unescape(part).split()) for part in re.split("<[^>]+>", inside)]
-        return "\n".join(filter(None, blocks))
+def article(page):
+    inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    blocks = [" ".join(html.unescape(part).split()) for part in re.split("<[^>]+>", inside)]
+    return "\n".join(filter(None, blocks))
+
+
+def test_entropy_alone_finds_the_articles_of_large_sample_hosts(spark):
+    def without_hints(page):
+        unlinked = page.replace("<a href", "<a title")
+        return re.sub(r"<(/?)(nav|article|footer|div)\b[^>]*>", r"<\1div>", unlinked)
 
+    rows = sample_rows("pages", "page_id", "url", "html", scale="sf0.1")
+    sizes = Counter(url.split("/")[2] for _, url, _ in rows)
+    rows = [row for row in rows if sizes[row[1].split("/")[2]] >= 70]
+    found = extracted(spark, [(key, url, without_hints(page)) for key, url, page in rows])
+    assert found == {key: article(page) for key, _, page in rows} != {}
+
+
+def test_sample_articles(spark):
     rows = sample_rows("pages", "page_id", "url", "html")
     expected = [(key, url, article(page), len(article(page))) for key, url, page in rows]
     assert sorted(map(tuple, main_texts(spark, sample_folder()).collect())) == sorted(expected)
