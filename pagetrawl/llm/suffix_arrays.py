@@ -10,7 +10,7 @@ from pagetrawl.functions.arrays import run_heads
 _BITS = 21
 _FIRST_DEPTH = 5
 MAX_BYTES = 2**_BITS - _FIRST_DEPTH
-_LANE_BYTES = 64
+_LANE_LENGTH = 8
 
 
 def at_every_byte(data: np.ndarray, dtype: str) -> np.ndarray:
@@ -19,11 +19,12 @@ def at_every_byte(data: np.ndarray, dtype: str) -> np.ndarray:
     return np.ndarray(len(data) + 1, dtype, padded, strides=(1,))
 
 
-def suffix_array(data: np.ndarray) -> np.ndarray:
+def suffix_array(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The starts of all suffixes in sorted order, by Larsson-Sadakane refinement.
 
     Suffixes are sorted by their first bytes. Each round then sorts only the groups that are still
     tied, by the group of the suffix ``depth`` bytes further on, which doubles the sorted depth.
+    Also returns the slots that stayed tied for so long that they may share ``width`` bytes.
     """
     n = len(data)
     if n > MAX_BYTES:
@@ -33,7 +34,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     rank = np.concatenate([slots, -1 - np.arange(_FIRST_DEPTH)], dtype=np.int32)
     keys = (at_every_byte(data, ">u8")[:n] >> (64 - 8 * _FIRST_DEPTH)).view(np.int64)
     depth = _FIRST_DEPTH
-    members = slots
+    members = close = slots
     while len(slots):
         packed = keys << _BITS | members
         packed.sort()
@@ -43,34 +44,36 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         tied = np.flatnonzero(~(heads & np.append(heads[1:], True)))
         slots, members = slots[tied], members[tied]
         keys = group[tied] << _BITS | (rank[members + depth] + _FIRST_DEPTH)
+        close = slots if depth <= width else close
         depth *= 2
-    return order
+    return order, close
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
-    """The bytes, up to ``most``, that each sorted suffix shares with the one before it.
+def common_prefixes(
+    data: np.ndarray, order: np.ndarray, slots: np.ndarray, most: int
+) -> np.ndarray:
+    """The bytes, up to ``most``, that the suffix in each of some slots shares with the one before.
 
-    This is Kasai's algorithm: in text order a suffix shares at most one byte less than the last
-    did, so comparing resumes there. The text is cut into lanes that advance side by side.
+    This is Kasai's algorithm: in text order, a suffix loses at most one shared byte for each byte
+    that it starts later, so comparing resumes there. Several stretches advance side by side.
     """
-    n = len(data)
-    words = at_every_byte(data, "<u8").copy()
-    before, shared = np.empty(n, np.int64), np.empty(n, np.int32)
-    before[order] = np.append(n, order)[:-1]
-    length = np.zeros(-(-n // _LANE_BYTES), np.int64)
-    for step in range(min(n, _LANE_BYTES)):
-        here, there = np.arange(step, n, _LANE_BYTES), before[step::_LANE_BYTES]
-        room = np.minimum(n - np.maximum(here, there), most)
-        length = np.maximum(length[: len(here)] - 1, 0)
+    words = at_every_byte(data, "<u8")
+    in_text = np.argsort(order[slots])
+    starts, before = order[slots[in_text]], np.append(len(data), order)[slots[in_text]]
+    rooms = np.minimum(len(data) - np.maximum(starts, before), most)
+    advances, shared = np.diff(starts, prepend=0), np.empty(len(slots), np.int64)
+    length = np.zeros_like(starts[::_LANE_LENGTH])
+    for step in range(_LANE_LENGTH):
+        here, there, room = (values[step::_LANE_LENGTH] for values in (starts, before, rooms))
+        length = np.maximum(length[: len(here)] - advances[step::_LANE_LENGTH], 0)
         lanes = np.flatnonzero(length < room)
         while len(lanes):
             known = length[lanes]
             differ = words[here[lanes] + known] ^ words[there[lanes] + known]
             length[lanes] = known = known + (np.bitwise_count(~differ & (differ - 1)) >> 3)
-            whole = np.flatnonzero(differ == 0)
-            lanes = lanes[whole[known[whole] < room[lanes[whole]]]]
-        shared[step::_LANE_BYTES] = length = np.minimum(length, room)
-    return shared[order]
+            lanes = lanes[(differ == 0) & (known < room[lanes])]
+        shared[in_text[step::_LANE_LENGTH]] = length = np.minimum(length, room)
+    return shared
 
 
 @dataclass
@@ -91,17 +94,15 @@ class SortedWindows:
         cls, data: np.ndarray, origins: np.ndarray, is_start: np.ndarray, width: int
     ) -> tuple["SortedWindows", np.ndarray]:
         """Index the windows where ``is_start``; also return the starts of those that repeat."""
-        order = suffix_array(data)
-        group = np.cumsum(common_prefixes(data, order, width) < width, dtype=np.int32)
-        wanted = is_start[order]
-        starts, is_first = order[wanted], run_heads(group[wanted])
-        tied = np.flatnonzero(~(is_first & np.append(is_first[1:], True)))
-        heads = np.flatnonzero(is_first[tied])
-        members = starts[tied]
-        firsts = np.repeat(np.minimum.reduceat(members, heads), np.diff(heads, append=len(tied)))
-        starts[tied] = firsts
+        order, slots = suffix_array(data, width)
+        group = np.cumsum(common_prefixes(data, order, slots, width) < width)
+        wanted = is_start[order[slots]]
+        members, heads = order[slots[wanted]], np.flatnonzero(run_heads(group[wanted]))
+        firsts = np.repeat(np.minimum.reduceat(members, heads), np.diff(heads, append=len(members)))
+        is_first = is_start.copy()
+        is_first[members] = members == firsts
         repeats = members[origins[members] != origins[firsts]]
-        return cls(data, origins, starts[is_first], width), repeats
+        return cls(data, origins, order[is_first[order]], width), repeats
 
     def merge(self, later: "SortedWindows") -> np.ndarray:
         """Take in a later shard's new windows, and return the starts there of those that repeat."""

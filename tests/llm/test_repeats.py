@@ -35,11 +35,13 @@ def removed(rows, width=100):
 def test_suffixes_are_sorted_and_their_prefixes_measured(text, times, most):
     text *= times
     data = np.frombuffer(text, np.uint8)
-    order = suffix_array(data)
+    order, close = suffix_array(data, most)
     suffixes = [text[start:] for start in order]
     assert suffixes == sorted(text[start:] for start in range(len(text)))
     shared = [len(os.path.commonprefix(pair)[:most]) for pair in zip([b"", *suffixes], suffixes)]
-    assert common_prefixes(data, order, most).tolist() == shared
+    assert common_prefixes(data, order, np.arange(len(text)), most).tolist() == shared
+    assert common_prefixes(data, order, close, most).tolist() == [shared[slot] for slot in close]
+    assert {at - i for at, n in enumerate(shared) if n == most for i in (0, 1)} <= set(close)
 
 
 @settings(deadline=None)
