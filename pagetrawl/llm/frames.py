@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
 from collections.abc import Callable
+from contextvars import copy_context
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pagetrawl.session import split_hot_keys
 from pagetrawl.sources.files import spread
-from pagetrawl.sources.scratch import materialize_with_totals
+from pagetrawl.sources.scratch import materialize_with_totals, scratch_scope
 from pagetrawl.sources.tables import table_path
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -30,7 +31,7 @@ def or_empty(text: Column | str) -> Column:
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """``doc_id`` as a long and a ``text`` that is never null."""
+    """An operator's input: ``doc_id`` as a long and a ``text`` that is never null."""
     return docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
 
 
@@ -53,6 +54,15 @@ def store(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
         conf.set(_FREE_SHUFFLES, before)
 
 
+def store_only_result(
+    spark: SparkSession, build: Callable[[], DataFrame], **totals: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`store` what ``build`` returns, and remove the tables that it stored on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(store, build(), **totals)
+
+
 def broadcast_if_small(rows: DataFrame, n_bytes: int | None) -> DataFrame:
     """Mark stored rows for broadcast if their measured size allows; else a join shuffles them."""
     return F.broadcast(rows) if (n_bytes or 0) <= MAX_BROADCAST_BYTES else rows

@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 
 from pagetrawl.functions.arrays import mix, ranges, run_heads
 from pagetrawl.llm.batches import bytes_and_offsets, limited, split_runs
-from pagetrawl.llm.frames import bind, identified_texts, or_empty, side_table, store
+from pagetrawl.llm.frames import (
+    bind,
+    identified_texts,
+    or_empty,
+    side_table,
+    store,
+    store_only_result,
+)
 from pagetrawl.llm.suffix_arrays import MAX_BYTES, SortedWindows, at_every_byte
 
 WINDOW_BYTES = 100
@@ -49,9 +56,14 @@ def repeated_spans(
     if not (0 < width <= shard_bytes and 2 * shard_bytes + width <= MAX_BYTES):
         raise ValueError("windows must fit into shards, and two shards into a suffix array")
     texts = identified_texts(docs).selectExpr("doc_id", "cast(text AS binary) AS bytes")
-    runs, _ = store(_scan(texts, width, shard_bytes))
-    inside = runs.where("anchor IS NULL").drop("anchor")
-    across = _across_shards(texts, runs.where("anchor IS NOT NULL"), width, shard_bytes)
+    runs, totals = store_only_result(
+        docs.sparkSession,
+        lambda: _open_runs(texts, width, shard_bytes),
+        n_bytes=f"sum(if(n_salts > 1, n_windows * {width}, n_salts * (n_windows + {width})))",
+    )
+    inside = runs.where("anchor IS NULL").drop("anchor", "n_salts")
+    pieces = _pieces(texts, runs.where("anchor IS NOT NULL"), width)
+    across = _across_shards(pieces, totals["n_bytes"] or 0, width, shard_bytes)
     return side_table(_joined(inside.unionByName(across), width), "48 + 32 * size(spans)")
 
 
@@ -153,26 +165,28 @@ def _scan(texts: DataFrame, width: int, shard_bytes: int) -> DataFrame:
     )
 
 
-def _across_shards(texts: DataFrame, runs: DataFrame, width: int, shard_bytes: int) -> DataFrame:
-    """The runs of windows that repeat one of another shard.
+def _open_runs(texts: DataFrame, width: int, shard_bytes: int) -> DataFrame:
+    """The runs that repeat in their shard, and those that share their anchor with another.
 
-    An anchor with more runs than a bucket holds is hot. Its windows are dealt out singly, by
-    their own hash and a salt, and the first of each salt then meet in a second merge.
+    For the latter, ``n_salts`` is the number of buckets that the runs of the anchor could fill.
     """
-    bucket_bytes = SHARDS_PER_BUCKET * shard_bytes
-    shared, _ = store(runs.groupBy("anchor").count().where("count > 1"))
-    n_salts = F.ceil(F.col("count") * 2 * width / bucket_bytes).alias("n_salts")
-    wanted, totals = store(
-        runs.join(shared, "anchor").select(*runs.columns, n_salts),
-        n_bytes=f"sum(if(n_salts > 1, n_windows * {width}, n_windows + {width}))",
-    )
+    runs, _ = store(_scan(texts, width, shard_bytes))
+    shared = runs.where("anchor IS NOT NULL").groupBy("anchor").count().where("count > 1")
+    n_salts = F.ceil(F.col("count") * 2 * width / (SHARDS_PER_BUCKET * shard_bytes))
+    shared, _ = store(shared.select("anchor", n_salts.alias("n_salts")))
+    inside = runs.where("anchor IS NULL")
+    return runs.join(shared, "anchor").unionByName(inside, allowMissingColumns=True)
+
+
+def _pieces(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
+    """The bytes of each run. The windows of a hot anchor go singly, by their hash and a salt."""
     run = F.struct("anchor", "start", "n_windows", "n_salts")
-    by_document = wanted.repartition("doc_id").groupBy("doc_id")
+    by_document = runs.repartition("doc_id").groupBy("doc_id")
     salted = F.col("n_salts") > 1
     steps = F.sequence(F.lit(0), F.when(salted, F.col("n_windows") - 1).otherwise(0))
     n_bytes = F.when(salted, width).otherwise(F.col("n_windows") + width - 1)
     salt = F.pmod(F.xxhash64("doc_id"), "n_salts")
-    pieces = (
+    return (
         texts.join(by_document.agg(F.collect_list(run).alias("runs")), "doc_id")
         .select("doc_id", "bytes", F.inline("runs"))
         .withColumn("step", F.explode(steps))
@@ -180,9 +194,11 @@ def _across_shards(texts: DataFrame, runs: DataFrame, width: int, shard_bytes: i
         .withColumns({"piece": F.substring("bytes", F.col("start") + 1, n_bytes), "salted": salted})
         .withColumn("anchor", F.when(salted, F.xxhash64("piece", salt)).otherwise(F.col("anchor")))
     )
-    merged, left = store(
-        _merge(pieces, totals["n_bytes"] or 0, width, shard_bytes), n_windows="count(piece)"
-    )
+
+
+def _across_shards(pieces: DataFrame, n_bytes: int, width: int, shard_bytes: int) -> DataFrame:
+    """The runs that repeat across shards. The first windows of all salts meet in a second merge."""
+    merged, left = store(_merge(pieces, n_bytes, width, shard_bytes), n_windows="count(piece)")
     repeats = merged.where("piece IS NULL")
     if left["n_windows"]:
         unsalted = {"anchor": F.xxhash64("piece"), "salted": F.lit(False)}
@@ -212,10 +228,11 @@ def _merge(pieces: DataFrame, n_bytes: int, width: int, shard_bytes: int) -> Dat
                     left = rows.filter(is_open).select(["doc_id", "start", "piece"])
                     yield left.add_column(2, "n_windows", pa.repeat(1, len(left)))
 
+    n_partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64("anchor"), F.lit(n_buckets)).alias("bucket")
     return (
         pieces.select(bucket, "doc_id", "start", "piece", "salted")
-        .repartition("bucket")
+        .repartitionById(min(n_buckets, n_partitions), F.col("bucket").cast("int"))
         .sortWithinPartitions("bucket", "doc_id", "start")
         .mapInArrow(merge, f"{_RUNS}, piece binary")
     )
