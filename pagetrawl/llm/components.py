@@ -3,41 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetrawl.llm.frames import store
+from pagetrawl.llm.frames import side_table, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each linked ``doc_id`` but the smallest of a component to that one, ``component_id``.
 
-    ``links`` has two columns of ids. Large-star and small-star steps alternate (Kiveris et al.,
-    2014), so even a long chain takes few rounds. Both need only a minimum per document, which is
-    aggregated before the shuffle, so a huge component never meets in one task.
+    ``links`` has two columns of ids. In each round a document takes its smallest neighbour as its
+    parent and skips on to that one's parent, while all other links move to the parents of their
+    ends (Liu and Tarjan, 2019). So even a long chain takes few rounds. A minimum is aggregated
+    before the shuffle, so a huge component never meets in one task.
     """
     ends = links.columns
     ordered = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges, totals = store(ordered.where("low < high").distinct())
+    edges, _ = store(ordered.where("low < high"))
     while True:
-        parents, counted = store(edges.groupBy("high").agg(F.min("low").alias("parent")))
-        if counted["n_rows"] < totals["n_rows"]:
-            edges, totals = store(_small_star(edges, parents))
-            parents, counted = store(edges.groupBy("high").agg(F.min("low").alias("parent")))
-        is_forest = counted["n_rows"] == totals["n_rows"]
-        edges, totals = store(_large_star(edges, parents), n_moved="count_if(moved)")
-        edges = edges.drop("moved")
-        if is_forest and not totals["n_moved"]:
-            return edges.toDF("doc_id", "component_id")
+        parents = side_table(edges.groupBy("high").agg(F.min("low").alias("parent")))
+        edges, totals = store(_relinked(edges, parents), n_moved="count_if(moved)")
+        if not totals["n_moved"]:
+            return edges.selectExpr("high AS doc_id", "low AS component_id")
 
 
-def _small_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    """Link each document and its smaller neighbours to the smallest of them."""
-    high = F.expr("if(low = parent, high, low) AS high")
-    return edges.join(parents, "high").select(high, F.col("parent").alias("low")).distinct()
-
-
-def _large_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    """Link each document's larger neighbours to its smallest one."""
+def _relinked(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    ends = F.expr("if(low = parent, high, parent)"), F.coalesce("beyond", "low")
     return (
-        edges.join(parents.toDF("low", "parent"), "low", "left")
-        .groupBy("high", F.coalesce("parent", "low").alias("low"))
-        .agg((F.count("parent") > 0).alias("moved"))
+        edges.join(parents, "high")
+        .join(parents.toDF("low", "beyond"), "low", "left")
+        .groupBy(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+        .agg(F.expr("any(low != parent OR beyond IS NOT NULL) AS moved"))
+        .where("low < high")
     )

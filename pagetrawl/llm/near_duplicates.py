@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 from pagetrawl.functions.arrays import offsets_of, ranges
@@ -34,10 +35,21 @@ ESTIMATE_MARGIN = 5
 BLOCK_SHINGLES = 2**18
 _SKETCH_SHINGLES = 256
 _BATCH_BYTES = 2 * 2**20
+_FOR_BUCKETS = "doc_id bigint, n_shingles bigint, bands array<bigint>, set_digest binary"
+_FOR_TILES = (
+    "doc_id bigint, n_shingles bigint, bands array<bigint>, registers binary, shingles binary"
+)
 
 
-def sketch_documents(docs: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a digest of the set, its ``registers`` and their ``bands``."""
+def sketch_documents(
+    docs: DataFrame, shingle_words: int, banding: Banding, schema: str = _FOR_BUCKETS
+) -> DataFrame:
+    """Those parts of each document's sketch that the schema names.
+
+    They are ``doc_id``, ``n_shingles``, the packed ``shingles`` with their ``set_digest``, and
+    the packed ``registers`` with their ``bands``.
+    """
+    names = StructType.fromDDL(schema).names
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in limited(batches, "text", _BATCH_BYTES):
@@ -47,17 +59,14 @@ def sketch_documents(docs: DataFrame, shingle_words: int, banding: Banding) -> D
                 {
                     "doc_id": batch["doc_id"],
                     "n_shingles": [len(shingles) for shingles in sets],
+                    "shingles": [shingles.tobytes() for shingles in sets],
                     "set_digest": [xxh3_128_digest(shingles) for shingles in sets],
                     "registers": [row.tobytes() for row in registers],
                     "bands": list(banding.keys(registers)),
                 }
-            )
+            ).select(names)
 
-    return identified_texts(docs).mapInArrow(
-        sketch,
-        "doc_id bigint, n_shingles bigint, set_digest binary, registers binary, "
-        "bands array<bigint>",
-    )
+    return identified_texts(docs).mapInArrow(sketch, schema)
 
 
 def near_duplicate_classes(
@@ -80,13 +89,13 @@ def near_duplicate_classes(
     by_set = sketches.where("n_shingles > 0").groupBy("set_digest")
     sets = by_set.agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     copied = side_table(sets.where("n > 1").drop("n"), row_bytes="64")
-    stand_ins, _ = store(
-        sketches.join(copied, "set_digest", "left").selectExpr(
-            "doc_id", "n_shingles", "coalesce(first, doc_id) AS stand_in", "bands"
-        )
+    stand_ins = sketches.join(copied, "set_digest", "left").selectExpr(
+        "doc_id", "n_shingles", "coalesce(first, doc_id) AS stand_in", "bands"
     )
     buckets = _shared_buckets(stand_ins.where("doc_id = stand_in AND n_shingles > 0"))
-    candidates = _full_sets(docs, sketches, buckets.select("doc_id").distinct(), shingle_words)
+    wanted = docs.join(side_table(buckets.select("doc_id").distinct()), "doc_id", "left_semi")
+    candidates, _ = store(sketch_documents(wanted, shingle_words, banding, _FOR_TILES))
+    candidates = candidates.where("n_shingles > 0")
     classes = _link_buckets(buckets, candidates, min_percent, block_shingles)
     return (
         stand_ins.join(classes.withColumnRenamed("doc_id", "stand_in"), "stand_in", "left")
@@ -103,22 +112,6 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     return store(members.join(side_table(sizes.where("n > 1").drop("n")), "band"))[0]
 
 
-def _full_sets(docs: DataFrame, sketches: DataFrame, ids: DataFrame, n_words: int) -> DataFrame:
-    """The sketches of some documents, with all their ``shingles``."""
-
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in limited(batches, "text", _BATCH_BYTES):
-            packed = [shingles.tobytes() for shingles in shingle_sets(batch["text"], n_words)]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": packed})
-
-    ids = side_table(ids)
-    texts = identified_texts(docs).join(ids, "doc_id", "left_semi")
-    sets = texts.mapInArrow(shingle, "doc_id bigint, shingles binary").where("length(shingles) > 0")
-    wanted = sketches.select("doc_id", "registers", "bands").join(ids, "doc_id", "left_semi")
-    sets, wanted = (rows.dropDuplicates(["doc_id"]) for rows in (sets, wanted))
-    return store(sets.join(wanted, "doc_id"))[0]
-
-
 def _link_buckets(
     buckets: DataFrame, candidates: DataFrame, min_percent: int, block_shingles: int
 ) -> DataFrame:
@@ -150,7 +143,9 @@ def _link_buckets(
     if not totals["n_rows"]:
         return classes
     links = _link_tiles(_outsider_tiles(divided, block_shingles), candidates, min_percent)
-    return connected_components(links.union(classes))
+    merged = connected_components(links)
+    renamed = classes.join(merged.toDF("component_id", "smaller"), "component_id", "left")
+    return merged.union(renamed.select("doc_id", F.coalesce("smaller", "component_id")))
 
 
 def _block(n_blocks: Column | str) -> Column:
