@@ -14,13 +14,21 @@ from pagetrawl.sources.tables import table_path
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Tables whose rows are costly to process, with the column that spreads them evenly.
 _SPREAD_KEYS = {"documents": "doc_id", "pages": "page_id"}
 
 
+def _tune(spark: SparkSession) -> None:
+    """Split hot keys and hand texts to Python in small batches, unless the session has a say."""
+    split_hot_keys(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``pages``, ``labels`` or ``benchmark`` with all its columns."""
-    split_hot_keys(spark)
+    _tune(spark)
     rows = spark.read.parquet(table_path(data_dir, name))
     return spread(rows, _SPREAD_KEYS[name]) if name in _SPREAD_KEYS else rows
 
@@ -32,6 +40,7 @@ def or_empty(text: Column | str) -> Column:
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """An operator's input: ``doc_id`` as a long and a ``text`` that is never null."""
+    _tune(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
 
 
