@@ -50,6 +50,12 @@ class PieceCodec:
         offsets = ids.offsets.to_numpy()[np.searchsorted(word_cuts, cuts)]
         return pa.ListArray.from_arrays(offsets, ids.values)
 
+    def decode(self, ids: np.ndarray | None) -> str | None:
+        """The text that ids spell; None if they, or any of them, are missing or out of range."""
+        if ids is None or not np.all((ids >= 0) & (ids < len(self._scores))):
+            return None
+        return self._model.decode(ids.astype(np.int32).tolist()) if len(ids) else ""
+
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         if not self._pieces_stay_in_words:
             return np.empty(0, np.int64)

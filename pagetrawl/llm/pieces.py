@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from pagetrawl.llm.batches import limited
 from pagetrawl.llm.frames import side_table, store, texts_of
@@ -25,11 +24,14 @@ _DOCUMENT = ["doc_id", "text_hash"]
 _CHUNK_KEY = "doc_id bigint, text_hash bigint, chunk_no bigint"
 
 
-def encode_documents(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS, decode_again: bool = False
+) -> DataFrame:
     """Per input row: ``doc_id``, ``text_hash`` (Spark's xxhash64 of the text) and ``token_ids``.
 
     Null and empty texts have no tokens. Repeated rows and rows without an id are encoded like any
     other. Without byte fallback, a run of unknown characters across chunks is unknown in each.
+    ``decode_again`` adds the ``text`` of :func:`decode_documents` while the ids are still at hand.
     """
     codec = PieceCodec(model)
     if chunk_chars < codec.longest_piece:
@@ -38,13 +40,16 @@ def encode_documents(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHA
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in limited(batches, "text", _BATCH_BYTES):
             token_ids = codec.segment(codec.normalise(batch["text"]))
-            yield batch.select(_DOCUMENT).append_column("token_ids", token_ids)
+            encoded = batch.select(_DOCUMENT).append_column("token_ids", token_ids)
+            yield _with_text(encoded, codec) if decode_again else encoded
 
     texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
     # A single chunk has no boundary to decide, so it is encoded where it is read.
     is_single = F.octet_length("text") <= chunk_chars
     schema = "doc_id bigint, text_hash bigint, token_ids array<int>"
     giants = _encode_in_chunks(texts.where(~is_single), codec, chunk_chars)
+    if decode_again:
+        schema, giants = f"{schema}, text string", _decode(giants, codec)
     return texts.where(is_single).mapInArrow(encode, schema).unionByName(giants)
 
 
@@ -117,17 +122,17 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     With byte fallback and no normalisation this is the encoded text again, except that the mark
     ``▁`` comes back as a space.
     """
-    processor = SentencePieceProcessor(model_proto=model)
+    return _decode(encoded.drop("text"), PieceCodec(model))
 
-    def spelled(ids: np.ndarray | None) -> str | None:
-        if ids is None or not np.all((ids >= 0) & (ids < len(processor))):
-            return None
-        return processor.decode(ids.astype(np.int32).tolist()) if len(ids) else ""
 
+def _decode(encoded: DataFrame, codec: PieceCodec) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in limited(batches, "token_ids", _BATCH_TOKENS):
-            texts = map(spelled, batch["token_ids"].to_numpy(zero_copy_only=False))
-            yield batch.append_column("text", pa.array(texts, pa.string()))
+            yield _with_text(batch, codec)
 
-    encoded = encoded.drop("text")
     return encoded.mapInArrow(decode, f"{encoded.schema.toDDL()}, text string")
+
+
+def _with_text(encoded: pa.RecordBatch, codec: PieceCodec) -> pa.RecordBatch:
+    texts = map(codec.decode, encoded["token_ids"].to_numpy(zero_copy_only=False))
+    return encoded.append_column("text", pa.array(texts, pa.string()))

@@ -7,7 +7,7 @@ from pagetrawl.llm import warc
 from pagetrawl.llm.decontamination import find_contamination
 from pagetrawl.llm.frames import or_empty, read_corpus_table
 from pagetrawl.llm.near_duplicates import near_duplicate_classes
-from pagetrawl.llm.pieces import decode_documents, encode_documents
+from pagetrawl.llm.pieces import encode_documents
 from pagetrawl.llm.quality import judge_quality
 from pagetrawl.llm.repeats import remove_repeats
 from pagetrawl.llm.sharding import record_size, shard_documents
@@ -46,9 +46,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with SentencePiece, and say whether decoding gives it back."""
-    model = read_model()
-    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), model)
-    return decode_documents(encoded, model).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return encode_documents(docs, read_model(), decode_again=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
