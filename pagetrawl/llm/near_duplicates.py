@@ -218,7 +218,7 @@ def _link_tiles(tiles: DataFrame, candidates: DataFrame, min_percent: int) -> Da
         moved = merged != known
         return pa.table({"doc_id": known[moved], "linked": merged[moved]})
 
-    filled = tiles.join(candidates, "doc_id")
+    filled = candidates.join(side_table(tiles, row_bytes="64"), "doc_id")
     return filled.groupBy("tile").applyInArrow(link, "doc_id bigint, linked bigint")
 
 
