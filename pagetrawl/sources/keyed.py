@@ -62,11 +62,21 @@ def _of_shards(table: DataFrame, shards: Iterable[str]) -> DataFrame:
     return table.where(f"{SHARD} IN ({', '.join(map(repr, sorted(names)))})").drop(SHARD)
 
 
+def _is_one_of(key: str, values: Iterable[int | str | None]) -> str:
+    """SQL for a filter on literal keys. As columns, each would cost calls into the JVM."""
+    literals = [
+        f"string(X'{value.encode().hex()}')" if isinstance(value, str) else str(value)
+        for value in values
+        if value is not None
+    ]
+    return f"{key} IN ({', '.join(literals)})" if literals else "false"
+
+
 def fetch(table: DataFrame, key: str, values: Sequence) -> DataFrame:
     """The rows of a keyed table that have one of a few keys; planning this runs no job."""
     keys = small_table(table.sparkSession, zip(values), f"key {dict(table.dtypes)[key]}")
     shards = [shard for (shard,) in keys.select(_shard_of("key", MAX_SHARD_DIGITS)).collect()]
-    return _of_shards(table, shards).where(F.col(key).isin(list(values)))
+    return _of_shards(table, shards).where(_is_one_of(key, values))
 
 
 class KeySet:
@@ -85,4 +95,4 @@ class KeySet:
         table = _of_shards(table, self._shards)
         if self._literals is None:
             return table.join(self.keys, self.column, "left_semi")
-        return table.where(F.col(self.column).isin(self._literals))
+        return table.where(_is_one_of(self.column, self._literals))
