@@ -16,9 +16,9 @@ TOKEN_CHARS = 5
 VOCABULARY_BITS = 20
 VOCABULARY = 2**VOCABULARY_BITS
 DISCOUNT = 0.75
+FILTER_SLOTS = 2**22
 _START = 0
 _UNSEEN_COUNT = 0.01
-_FILTER_BITS = 22
 
 
 def bigrams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,6 +52,11 @@ def _sum_by(tokens: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.stack([np.bincount(tokens, column, VOCABULARY) for column in values.T], 1)
 
 
+def _own_shares(bigrams: np.ndarray, counts: np.ndarray, context_counts: np.ndarray) -> np.ndarray:
+    totals = context_counts[bigrams >> VOCABULARY_BITS]
+    return np.maximum(counts - DISCOUNT, 0) / np.maximum(totals, 1)
+
+
 @dataclass(frozen=True)
 class ClassModels:
     """``P(token | context) = own[bigram] + backoff[context] * lower[token]``, for each class."""
@@ -69,6 +74,8 @@ class ClassModels:
         context_counts: np.ndarray,
         token_counts: np.ndarray,
         is_distinctive: np.ndarray,
+        kept_elsewhere: np.ndarray | float = 0.0,
+        repeats_elsewhere: np.ndarray | float = 0.0,
     ) -> "ClassModels":
         """Smooth the counts of the sorted distinctive bigrams and of all contexts and tokens.
 
@@ -76,25 +83,39 @@ class ClassModels:
         other hands down its whole count. Likewise a distinctive token keeps its discounted
         continuations, and all the rest is pooled into the backoff that both classes share. So an
         expression too rare to judge is equally likely in both.
+
+        Distinctive bigrams that are held elsewhere enter by their sums: of discounted counts per
+        context, and of occurrences beyond the first per token. See :meth:`log_gains`.
         """
         contexts, tokens = np.divmod(bigrams, VOCABULARY)
-        own = np.maximum(bigram_counts - DISCOUNT, 0) / np.maximum(context_counts[contexts], 1)
-        continuations = token_counts - _sum_by(tokens, np.maximum(bigram_counts - 1, 0))
+        own = _own_shares(bigrams, bigram_counts, context_counts)
+        repeats = _sum_by(tokens, np.maximum(bigram_counts - 1, 0)) + repeats_elsewhere
+        continuations = token_counts - repeats
         kept = np.maximum(continuations - DISCOUNT, 0) * is_distinctive[:, None]
         shared = (continuations - kept).sum(1, keepdims=True) + _UNSEEN_COUNT
         kept /= np.maximum(continuations.sum(0), 1)
         lower = kept + (1 - kept.sum(0)) * shared / shared.sum()
-        tables = (own, 1 - _sum_by(contexts, own), lower)
-        return cls(bigrams, *(table.astype(np.float32) for table in tables))
+        backoff = 1 - _sum_by(contexts, own) - kept_elsewhere / np.maximum(context_counts, 1)
+        return cls(bigrams, *(table.astype(np.float32) for table in (own, backoff, lower)))
+
+    def _backed_off(self, bigrams: np.ndarray) -> np.ndarray:
+        contexts, tokens = bigrams >> VOCABULARY_BITS, bigrams & VOCABULARY - 1
+        return self.backoff.take(contexts, 0) * self.lower.take(tokens, 0)
+
+    def log_gains(
+        self, bigrams: np.ndarray, bigram_counts: np.ndarray, context_counts: np.ndarray
+    ) -> np.ndarray:
+        """What an occurrence of each bigram held elsewhere adds to the two log-likelihoods."""
+        own = _own_shares(bigrams, bigram_counts, context_counts)
+        return np.log1p(own / self._backed_off(bigrams))
 
     def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
         """Each token's probability after its context, in both classes."""
-        contexts, tokens = bigrams >> VOCABULARY_BITS, bigrams & VOCABULARY - 1
-        chances = self.backoff.take(contexts, 0) * self.lower.take(tokens, 0)
+        chances = self._backed_off(bigrams)
         # Few bigrams are distinctive, so a table of their low bits spares most searches.
-        may_be_known = np.zeros(2**_FILTER_BITS, bool)
-        may_be_known[_filter_slot(self.bigrams)] = True
-        asked = np.flatnonzero(may_be_known[_filter_slot(bigrams)])
+        may_be_known = np.zeros(FILTER_SLOTS, bool)
+        may_be_known[filter_slot(self.bigrams)] = True
+        asked = np.flatnonzero(may_be_known[filter_slot(bigrams)])
         place = np.searchsorted(self.bigrams, bigrams[asked]).clip(max=len(self.bigrams) - 1)
         known = self.bigrams[place] == bigrams[asked]
         chances[asked[known]] += self.own[place[known]]
@@ -108,5 +129,6 @@ class ClassModels:
         return n_tokens, *(np.bincount(rows, log, len(texts)) / n_tokens.clip(1) for log in logs)
 
 
-def _filter_slot(bigrams: np.ndarray) -> np.ndarray:
-    return (bigrams + 3 * (bigrams >> VOCABULARY_BITS)) & 2**_FILTER_BITS - 1
+def filter_slot(bigrams: np.ndarray) -> np.ndarray:
+    """A cheap hash of each bigram, to rule out most of those that a set does not hold."""
+    return (bigrams + 3 * (bigrams >> VOCABULARY_BITS)) & FILTER_SLOTS - 1

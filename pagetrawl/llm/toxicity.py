@@ -14,20 +14,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pagetrawl.functions.arrays import run_heads
 from pagetrawl.llm.batches import limited
 from pagetrawl.llm.frames import or_empty, side_table, store, texts_of
-from pagetrawl.llm.kneser_ney import VOCABULARY, VOCABULARY_BITS, ClassModels, bigrams_of
+from pagetrawl.llm.kneser_ney import DISCOUNT, VOCABULARY, VOCABULARY_BITS, ClassModels, bigrams_of
+from pagetrawl.llm.likelihoods import CLASSES, BigramTable, with_likelihoods
 
 # An expression is distinctive if its rates in the two classes differ by more than this factor,
 # with enough evidence to pay for a parameter by the Bayesian information criterion.
 MIN_RATE_RATIO = 3.0
-# The size of the model. Beyond it, the least distinctive bigrams back off like all others.
-MAX_BIGRAMS = 1_000_000
+# So many bigrams at most travel with the tasks. Further ones are joined, with the same scores.
+MAX_CARRIED_BIGRAMS = 1_000_000
 
-_BATCH_BYTES = 2**20
+_BATCH_BYTES = 2 * 2**20
 # A count's key has its kind above a bigram or a token.
 _KIND_SHIFT = 2 * VOCABULARY_BITS
 _BIGRAM, _CONTEXT, _TOKEN, _TOKEN_DOCUMENTS = range(4)
@@ -41,6 +41,7 @@ class ToxicityModel:
     """The two language models, and the logistic curve that turns their margin into a score."""
 
     models: ClassModels
+    further_bigrams: BigramTable | None
     slope: float
     intercept: float
     toxic_share: float
@@ -50,71 +51,58 @@ class ToxicityModel:
 
         Only the text counts, all of it. One without tokens, null included, scores the share of
         toxic training texts. A score of exactly 0.5 predicts 1. Repeated rows and rows without an
-        id are scored like any other. Nothing is shuffled.
+        id are scored like any other. Nothing is shuffled unless there are ``further_bigrams``.
         """
-        evaluated = texts_of(docs).select("doc_id", _likelihoods("text", self.models).alias("of"))
-        scored = evaluated.select("doc_id", "of.*", self._calibrated(F.col("of")).alias("score"))
+        scored = self._scored(texts_of(docs)).select("doc_id", "likelihoods.*", "score")
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
-    def rejects(self, text: Column | str) -> Column:
-        """Whether :meth:`score` predicts 1 for a text, to filter rows where they are read."""
-        return self._calibrated(_likelihoods(or_empty(text), self.models)) >= 0.5
+    def without_toxic(self, docs: DataFrame) -> DataFrame:
+        """The rows for which :meth:`score` predicts 0, with all their columns."""
+        rows = docs.select(F.struct("*").alias("record"), or_empty("text").alias("text"))
+        return self._scored(rows).where("score < 0.5").select("record.*")
 
-    def _calibrated(self, likelihoods: Column) -> Column:
-        logit = self.slope * _margin(likelihoods) + self.intercept
-        has_tokens = likelihoods["n_tokens"] > 0
-        return F.when(has_tokens, 1 / (1 + F.exp(-logit))).otherwise(self.toxic_share)
+    def _scored(self, texts: DataFrame) -> DataFrame:
+        chance = 1 / (1 + F.exp(-(self.slope * _margin() + self.intercept)))
+        score = F.when(F.col("likelihoods.n_tokens") > 0, chance).otherwise(self.toxic_share)
+        return with_likelihoods(texts, self.models, self.further_bigrams).withColumn("score", score)
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_bigrams: int = MAX_BIGRAMS
+    docs: DataFrame, labels: DataFrame, max_carried: int = MAX_CARRIED_BIGRAMS
 ) -> ToxicityModel:
     """Learn from all documents that ``labels(doc_id, toxic)`` marks 0 or 1.
 
     Other labels, null included, are ignored. Copies of a text count once per label, and a bigram
     counts once per text. Unless both classes occur, nothing is distinctive and all texts score
-    alike, below 0.5 if none is toxic. The model's size is fixed by the vocabulary and
-    ``max_bigrams``, whatever the corpus.
+    alike, below 0.5 if none is toxic. Every distinctive bigram is kept, however many there are;
+    what is held in memory is bounded by the vocabulary and ``max_carried``.
     """
     marks = labels.where("toxic IN (0, 1)").selectExpr("doc_id", "toxic = 1 AS is_toxic").distinct()
     examples, totals = store(
         texts_of(docs).join(side_table(marks), "doc_id").drop("doc_id").distinct(),
         n_toxic="count_if(is_toxic)",
     )
-    models = _fit_models(examples, totals["n_rows"], totals["n_toxic"], max_bigrams)
+    models, further = _fit_models(examples, totals["n_rows"], totals["n_toxic"], max_carried)
     bins = (
-        examples.withColumn("bin", F.rint(_margin(_likelihoods("text", models)) * _BINS_PER_UNIT))
+        with_likelihoods(examples, models, further)
+        .withColumn("bin", F.rint(_margin() * _BINS_PER_UNIT))
         .groupBy("bin")
         .agg(F.count_if(~F.col("is_toxic")), F.count_if("is_toxic"))
     )
     margins, n_ordinary, n_toxic = np.array(sorted(bins.collect()), float).reshape(-1, 3).T
     toxic_share = (totals["n_toxic"] + 0.5) / (totals["n_rows"] + 2)
     curve = _fit_logistic(margins / _BINS_PER_UNIT, n_ordinary, n_toxic, toxic_share)
-    return ToxicityModel(models, *curve, toxic_share)
+    return ToxicityModel(models, further, *curve, toxic_share)
 
 
-def _margin(likelihoods: Column) -> Column:
-    difference = likelihoods["toxic_likelihood"] - likelihoods["ordinary_likelihood"]
+def _margin() -> Column:
+    difference = F.col("likelihoods.toxic_likelihood") - F.col("likelihoods.ordinary_likelihood")
     return F.asinh(difference / _MARGIN_SCALE)
 
 
-def _likelihoods(text: Column | str, models: ClassModels) -> Column:
-    """A text's number of tokens and its two log-likelihoods per token."""
-    schema = StructType.fromDDL(
-        "n_tokens bigint, ordinary_likelihood double, toxic_likelihood double"
-    )
-
-    def evaluate(texts: pa.Array) -> pa.Array:
-        batches = limited([pa.record_batch({"text": texts})], "text", _BATCH_BYTES)
-        figures = zip(*(models.mean_log_likelihoods(batch["text"]) for batch in batches))
-        return pa.StructArray.from_arrays(list(map(np.concatenate, figures)), schema.names)
-
-    return F.arrow_udf(evaluate, schema)(text)
-
-
 def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The counts of every kind in each batch of examples, by class."""
-    for batch in limited(batches, "text", 2 * _BATCH_BYTES):
+    for batch in limited(batches, "text", _BATCH_BYTES):
         is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)
         rows, bigrams = _distinct_per_row(*bigrams_of(batch["text"]))
         contexts, tokens = np.divmod(bigrams, VOCABULARY)
@@ -156,34 +144,57 @@ def _evidence(toxic_share: float) -> Column:
     return F.zeroifnull(terms[0]) + F.zeroifnull(terms[1])
 
 
-def _fit_models(examples: DataFrame, n_texts: int, n_toxic: int, max_bigrams: int) -> ClassModels:
+def _fit_models(
+    examples: DataFrame, n_texts: int, n_toxic: int, max_carried: int
+) -> tuple[ClassModels, BigramTable | None]:
     toxic_share = n_toxic / max(n_texts, 1)
     is_distinctive = f"evidence > {math.log(max(n_texts, 2)) / 2}"
-    counts, _ = store(
+    counts, totals = store(
         examples.mapInArrow(_partial_counts, "key bigint, ordinary bigint, toxic bigint")
         .groupBy("key")
         .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
         .withColumns({"kind": F.shiftright("key", _KIND_SHIFT), "evidence": _evidence(toxic_share)})
-        .where(f"kind != {_BIGRAM} OR {is_distinctive}")
+        .where(f"kind != {_BIGRAM} OR {is_distinctive}"),
+        n_bigrams=f"count_if(kind = {_BIGRAM})",
+        n_uses=f"sum(if(kind = {_BIGRAM}, ordinary + toxic, 0))",
     )
-
-    def collected(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        keys, *by_class = rows.select("key", "ordinary", "toxic").toArrow().sort_by("key").columns
-        return keys.to_numpy() & 2**_KIND_SHIFT - 1, np.stack(by_class, 1)
-
-    def per_token(kind: int, condition: str = "true") -> np.ndarray:
-        tokens, by_class = collected(counts.where(f"kind = {kind} AND {condition}"))
-        dense = np.zeros((VOCABULARY, 2))
-        dense[tokens] = by_class
-        return dense
-
-    strongest = counts.where(f"kind = {_BIGRAM}").orderBy(F.desc("evidence"), "key")
-    return ClassModels.from_counts(
-        *collected(strongest.limit(max_bigrams)),
-        context_counts=per_token(_CONTEXT),
-        token_counts=per_token(_TOKEN),
-        is_distinctive=per_token(_TOKEN_DOCUMENTS, is_distinctive).any(1),
+    bigrams = counts.where(f"kind = {_BIGRAM}")
+    contexts = _per_token(counts.where(f"kind = {_CONTEXT}"))
+    tokens = _per_token(counts.where(f"kind = {_TOKEN}"))
+    distinctive = _per_token(counts.where(f"kind = {_TOKEN_DOCUMENTS} AND {is_distinctive}")).any(1)
+    if totals["n_bigrams"] <= max_carried:
+        return ClassModels.from_counts(*_collected(bigrams), contexts, tokens, distinctive), None
+
+    # Fewer than max_carried bigrams can each have more than that part of all uses.
+    is_carried = (F.col("ordinary") + F.col("toxic")) * max_carried > totals["n_uses"]
+    further = bigrams.where(~is_carried).select(F.col("key").alias("bigram"), *CLASSES)
+    models = ClassModels.from_counts(
+        *_collected(bigrams.where(is_carried)),
+        contexts,
+        tokens,
+        distinctive,
+        kept_elsewhere=_excess(further, F.shiftright("bigram", VOCABULARY_BITS), DISCOUNT),
+        repeats_elsewhere=_excess(further, F.col("bigram") % VOCABULARY, 1),
     )
+    return models, BigramTable.of(further, models, contexts)
+
+
+def _collected(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    keys, *by_class = counts.select("key", *CLASSES).toArrow().sort_by("key").columns
+    return keys.to_numpy() & 2**_KIND_SHIFT - 1, np.stack(by_class, 1)
+
+
+def _per_token(counts: DataFrame) -> np.ndarray:
+    tokens, by_class = _collected(counts)
+    dense = np.zeros((VOCABULARY, 2))
+    dense[tokens] = by_class
+    return dense
+
+
+def _excess(bigrams: DataFrame, token: Column, floor: float) -> np.ndarray:
+    """By how much the counts of each token's bigrams exceed a floor, in sum."""
+    sums = [F.sum(F.greatest(F.col(name) - floor, F.lit(0))).alias(name) for name in CLASSES]
+    return _per_token(bigrams.groupBy(token.alias("key")).agg(*sums))
 
 
 def _fit_logistic(

@@ -28,12 +28,16 @@ def scores(spark, model, texts):
     return model.score(documents(spark, enumerate(texts))).sort("doc_id").collect()
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def labelled_rows():
     rows = [(example(n, INSULTS[n % 2]), 1) for n in range(60)]
     rows += [(example(n, HARMLESS), 0) for n in range(60, 300)]
     rows += [(example(0, INSULTS[0]), 1)] * 500 + [(HARMLESS, None), (HARMLESS, 7)]
-    return train(spark, rows + [(text, 0) for text in ODD_TEXTS])
+    return rows + [(text, 0) for text in ODD_TEXTS]
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    return train(spark, labelled_rows())
 
 
 def test_both_models_are_probability_distributions(model):
@@ -61,6 +65,22 @@ def test_odd_long_and_repeated_rows_get_scores(spark, model):
     assert scores(spark, model, []) == []
 
 
+def test_joined_bigrams_score_like_carried_ones(spark, model):
+    joined = train(spark, labelled_rows(), max_carried=len(model.models.bigrams) - 1)
+    assert model.further_bigrams is None
+    assert 0 < len(joined.models.bigrams) < len(model.models.bigrams)
+
+    texts = [example(999, phrase) for phrase in (*INSULTS, HARMLESS, "mud face " * 9)] * 2
+    texts += ODD_TEXTS
+    expected = scores(spark, model, texts)
+    assert np.array(scores(spark, joined, texts)) == pytest.approx(np.array(expected), abs=1e-4)
+    docs = documents(spark, enumerate(texts))
+    kept = joined.without_toxic(docs)
+    assert kept.dtypes == docs.dtypes
+    ordinary = [row.doc_id for row in expected if not row.predicted]
+    assert sorted(row.doc_id for row in kept.collect()) == ordinary
+
+
 @pytest.mark.parametrize("rows", [[], [("one", 0), ("two", 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, rows):
     found = scores(spark, train(spark, rows), [None, "one", INSULTS[0]])
