@@ -26,7 +26,7 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the model of the labelled corpus scores 0.5 or more."""
-    return docs.where(~learn_toxicity(spark, sf_dir).rejects("text"))
+    return learn_toxicity(spark, sf_dir).without_toxic(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
