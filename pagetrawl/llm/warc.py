@@ -28,6 +28,7 @@ MIN_REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 2**30
 _BATCH_BYTES = 4 * 2**20
 _ID_PREFIX = "urn:pagetrawl:page:"
+_PAYLOAD_KEY = ["page_id", "variant"]
 _HTTP_HEADER = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
@@ -49,15 +50,18 @@ def page_chunks(
     Among equal payloads of at least ``min_revisit_bytes`` the largest page id is the response,
     and the others revisit it. Null html is an empty payload. A missing url becomes
     ``about:blank``, and spaces and line breaks in one are percent-encoded. Repeated rows give
-    repeated records, and rows without an id give none.
+    repeated records, and rows without an id give none. A record id names both page and payload, so
+    different payloads under one page id are records of their own.
     """
     moment = (fetched_at or datetime.now(UTC)).astimezone(UTC)
-    prefix = F.lit(f"{_ID_PREFIX}{moment:%Y%m%d%H%M%S%f}:")
-    payloads = pages.where("page_id IS NOT NULL").select(
-        "page_id", "url", or_empty("html").cast("binary").alias("payload")
+    prefix = F.concat(F.lit(f"{_ID_PREFIX}{moment:%Y%m%d%H%M%S%f}:"), F.hex("variant"), F.lit(":"))
+    payloads = (
+        pages.where("page_id IS NOT NULL")
+        .select("page_id", "url", or_empty("html").cast("binary").alias("payload"))
+        .withColumn("variant", F.xxhash64("payload"))
     )
     is_revisit = F.col("original").isNotNull()
-    records = payloads.join(_revisits(payloads, min_revisit_bytes), "page_id", "left").select(
+    records = payloads.join(_revisits(payloads, min_revisit_bytes), _PAYLOAD_KEY, "left").select(
         F.concat(prefix, "page_id").alias("record_id"),
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         _target_uri(F.col("url")).alias("target_uri"),
@@ -86,16 +90,16 @@ def _target_uri(url: Column) -> Column:
 
 
 def _revisits(payloads: DataFrame, min_bytes: int) -> DataFrame:
-    """``(page_id, original)``. Payloads are told apart by SHA-256, since SHA-1 can be forged."""
+    """Each revisit's ``original``. Payloads are told apart by SHA-256, as SHA-1 can be forged."""
     large = payloads.where(F.length("payload") >= min_bytes)
-    digests, _ = store(large.select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest")))
+    digests, _ = store(large.selectExpr(*_PAYLOAD_KEY, "unhex(sha2(payload, 256)) AS digest"))
     copied = (
         digests.groupBy("digest")
         .agg(F.max("page_id").alias("original"), F.min("page_id").alias("earliest"))
         .where("earliest < original")
     )
     revisits = digests.join(store(copied)[0], "digest").where("page_id < original")
-    return side_table(revisits.groupBy("page_id").agg(F.max("original").alias("original")))
+    return side_table(revisits.groupBy(_PAYLOAD_KEY).agg(F.max("original").alias("original")), "48")
 
 
 def in_record_order(chunks: DataFrame) -> DataFrame:

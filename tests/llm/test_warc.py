@@ -45,6 +45,8 @@ def test_odd_pages_and_revisits_come_back(spark, tmp_path):
     urls = [None, "", "http://example.org/a b\r\nWARC-Type: forged", "http://example.org/é"]
     pages = [(n - 5, urls[n % 4], html) for n, html in enumerate(bodies)]
     pages += [pages[9], pages[-1], (None, None, "no id")]
+    # Pages that were fetched again and had changed: one of a revisit, one of a response.
+    pages += [(pages[9][0], None, "changed"), (pages[-2][0], None, "changed " * 200)]
     with_clashes(small_table(spark, pages, PAGES)).write.parquet(f"{tmp_path}/pages.parquet")
     found = archived_pages(spark, str(tmp_path)).collect()
     assert in_any_order(row[:5] for row in found) == in_any_order(described(pages))
