@@ -3,23 +3,32 @@
 A document's id decides its virtual slot for good. Only a small, versioned map says which shard
 holds which slots, so rebalancing edits that map and moves whole slots. Ids are hashed, not texts
 or sources, so that no group of copies can overload a slot. Only a row per slot is collected.
+
+A sharded folder holds the maps and tables of rows, and nothing in it is ever changed. Each map
+names the table that holds each slot, so a new version copies only the slots that move, and older
+versions stay readable. A map is stored after its rows; a run that stopped is simply repeated.
 """
 
 import heapq
+import uuid
 from bisect import bisect_left, insort
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetrawl.llm.frames import or_empty
+from pagetrawl.sources.files import locate
 from pagetrawl.sources.tables import small_table
 
 N_VIRTUAL_SLOTS = 8192
 MAX_FILE_BYTES = 256 * 2**20
-_MAP_SCHEMA = "virtual_slot int, shard int, n_shards int"
+MAP_FOLDER = "slot_map"
+_SLOT_SCHEMA = "virtual_slot int, shard int, table string, n_rows bigint, n_bytes bigint"
 
 
 class SlotLoad(NamedTuple):
@@ -31,28 +40,52 @@ class SlotLoad(NamedTuple):
 
 @dataclass(frozen=True)
 class SlotMap:
-    """One version of the assignment: ``shard_of[v]`` is the shard of virtual slot ``v``."""
+    """One version of the assignment: ``shard_of[v]`` is the shard of virtual slot ``v``.
+
+    Once rows are written, ``table_of[v]`` holds them, as records with the DDL ``record_columns``.
+    """
 
     version: int
     n_shards: int
     shard_of: tuple[int, ...]
+    loads: tuple[SlotLoad, ...] = ()
+    table_of: tuple[str, ...] = ()
+    record_columns: str = ""
+
+    def first_positions(self) -> list[int]:
+        """Where each slot's rows begin in its shard."""
+        n_rows, firsts = [0] * self.n_shards, []
+        for shard, load in zip(self.shard_of, self.loads):
+            firsts.append(n_rows[shard])
+            n_rows[shard] += load.n_rows
+        return firsts
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Add this version to a folder of maps; a version that exists is never replaced."""
-        rows = [(slot, shard, self.n_shards) for slot, shard in enumerate(self.shard_of)]
-        table = small_table(spark, rows, _MAP_SCHEMA).coalesce(1)
-        table.write.parquet(f"{folder}/version={self.version}", mode="errorifexists")
+        """Add this version to a folder of maps; a version that is whole is never replaced."""
+        path = f"{folder}/version={self.version}"
+        file_system, parts = locate(spark, f"{path}/part-*")
+        if file_system.globStatus(parts):
+            raise FileExistsError(path)
+        slots = enumerate(zip(self.shard_of, self.table_of, self.loads, strict=True))
+        rows = [(slot, shard, table, *load) for slot, (shard, table, load) in slots]
+        common = {"n_shards": F.lit(self.n_shards), "record_columns": F.lit(self.record_columns)}
+        # As one file, the version appears at once, even beside what a stopped attempt left.
+        whole = small_table(spark, rows, _SLOT_SCHEMA).coalesce(1).withColumns(common)
+        whole.write.parquet(path, mode="append")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> "SlotMap":
         """A stored version, by default the latest."""
-        maps = spark.read.schema(f"{_MAP_SCHEMA}, version int").parquet(folder)
+        schema = f"{_SLOT_SCHEMA}, n_shards int, record_columns string, version int"
+        maps = spark.read.schema(schema).parquet(folder)
         if version is None:
             version = maps.agg(F.max("version")).first()[0]
         rows = sorted(maps.where(F.col("version") == version).collect())
-        if not rows:
-            raise ValueError(f"{folder} has no slot map of version {version}")
-        return cls(version, rows[0].n_shards, tuple(row.shard for row in rows))
+        if not rows or rows[-1].virtual_slot != len(rows) - 1:
+            raise ValueError(f"{folder} does not hold exactly one slot map of version {version}")
+        _, shard_of, table_of, n_rows, n_bytes, *_ = zip(*rows)
+        loads = tuple(map(SlotLoad, n_rows, n_bytes))
+        return cls(version, rows[0].n_shards, shard_of, loads, table_of, rows[0].record_columns)
 
 
 def record_size(text: Column | str) -> Column:
@@ -61,7 +94,8 @@ def record_size(text: Column | str) -> Column:
 
 
 def _virtual_slot(n_slots: int) -> Column:
-    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(n_slots))
+    doc_id = F.col("doc_id").cast("long")
+    slot = F.pmod(F.xxhash64(doc_id, F.when(doc_id.isNull(), F.col("text"))), F.lit(n_slots))
     return slot.cast("int").alias("virtual_slot")
 
 
@@ -102,7 +136,7 @@ def rebalance(current: SlotMap, loads: Sequence[SlotLoad], n_shards: int) -> Slo
             heapq.heapreplace(by_total, (totals[shard], shard))
 
     _level(shard_of, totals, loads)
-    return SlotMap(current.version + 1, n_shards, tuple(shard_of))
+    return SlotMap(current.version + 1, n_shards, tuple(shard_of), tuple(loads))
 
 
 def _level(shard_of: list[int], totals: list[int], loads: Sequence[SlotLoad]) -> None:
@@ -124,67 +158,96 @@ def _level(shard_of: list[int], totals: list[int], loads: Sequence[SlotLoad]) ->
         totals[light] += n_bytes
 
 
-def write_shards(
-    docs: DataFrame, slot_map: SlotMap, loads: Sequence[SlotLoad], path: str
+def shard_documents(
+    docs: DataFrame,
+    folder: str,
+    n_shards: int,
+    previous: SlotMap | None = None,
+    n_slots: int = N_VIRTUAL_SLOTS,
 ) -> DataFrame:
-    """Write a new table with one ``shard=`` folder per shard, and return its rows.
+    """Write all documents, balanced over shards by bytes; rows are as in :func:`read_shards`.
+
+    Given the ``previous`` map, the new one is an edit of it. The first map fixes ``n_slots``,
+    which is also the most tasks that can write at once. A null text has size 1. Repeated rows stay
+    together and take a position each, and rows without an id are hashed by their text.
+    """
+    n_slots = len(previous.shard_of) if previous else n_slots
+    loads = measure_slots(docs, n_slots)
+    slot_map = rebalance(previous, loads, n_shards) if previous else first_map(loads, n_shards)
+    records = docs.select(_virtual_slot(n_slots), F.struct("*").alias("record"))
+    table = _write_table(records, slot_map, folder)
+    slot_map = replace(slot_map, table_of=(table,) * n_slots, record_columns=docs.schema.toDDL())
+    slot_map.save(docs.sparkSession, f"{folder}/{MAP_FOLDER}")
+    return _rows(docs.sparkSession, folder, slot_map)
+
+
+def reshard(spark: SparkSession, folder: str, n_shards: int) -> DataFrame:
+    """Rebalance a folder over another number of shards, copying only the slots that move."""
+    current = SlotMap.load(spark, f"{folder}/{MAP_FOLDER}")
+    edited = rebalance(current, current.loads, n_shards)
+    moved = [slot for slot, shard in enumerate(edited.shard_of) if shard != current.shard_of[slot]]
+    table_of = list(current.table_of)
+    if moved:
+        is_moved = f"virtual_slot IN ({', '.join(map(str, moved))})"
+        leaving = _rows(spark, folder, current).where(is_moved).select("virtual_slot", "record")
+        table = _write_table(leaving, edited, folder)
+        for slot in moved:
+            table_of[slot] = table
+    edited = replace(edited, table_of=tuple(table_of), record_columns=current.record_columns)
+    edited.save(spark, f"{folder}/{MAP_FOLDER}")
+    return _rows(spark, folder, edited)
+
+
+def read_shards(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
+    """The rows of one version, by default the latest; a filter on ``shard`` reads only its files.
 
     Each holds ``virtual_slot``, ``position`` in the shard (gapless from 0, by virtual slot and
-    id) and the whole input row as the struct ``record``, so no column name can clash. ``loads``
-    must be those of ``docs``. A null text has size 1. Repeated rows stay together and take a
-    position each, and rows without an id share one virtual slot.
+    id) and the whole input row as the struct ``record``, so no column name can clash.
     """
-    spark = docs.sparkSession
-    n_tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    part_bytes = min(MAX_FILE_BYTES, sum(load.n_bytes for load in loads) // n_tasks)
-    parts = small_table(
+    return _rows(spark, folder, SlotMap.load(spark, f"{folder}/{MAP_FOLDER}", version))
+
+
+def _rows(spark: SparkSession, folder: str, slot_map: SlotMap) -> DataFrame:
+    schema = f"virtual_slot int, place bigint, record struct<{slot_map.record_columns}>, shard int"
+    tables = [
+        spark.read.schema(schema).parquet(f"{folder}/{table}").withColumn("table", F.lit(table))
+        for table in sorted(set(slot_map.table_of))
+    ]
+    slots = small_table(
         spark,
-        _pack_parts(slot_map, loads, part_bytes),
-        "virtual_slot int, shard int, part_start bigint",
-    )
-    in_part = Window.partitionBy("shard", "part_start").orderBy(
-        "virtual_slot", "record.doc_id", F.xxhash64("record.text")
+        zip(count(), slot_map.table_of, slot_map.first_positions()),
+        "virtual_slot int, table string, slot_start bigint",
     )
-    placed = (
-        docs.select(_virtual_slot(len(loads)), F.struct("*").alias("record"))
-        .join(F.broadcast(parts), "virtual_slot")
-        .withColumn("position", F.col("part_start") + F.row_number().over(in_part) - 1)
-        .select("virtual_slot", "position", "record", "shard")
+    stored = reduce(DataFrame.unionByName, tables)
+    live = stored.join(F.broadcast(slots), ["virtual_slot", "table"])
+    return live.selectExpr("virtual_slot", "slot_start + place AS position", "record", "shard")
+
+
+def _write_table(records: DataFrame, slot_map: SlotMap, folder: str) -> str:
+    """Write whole slots, each row with its ``place`` there, to a new table and return its name."""
+    spark = records.sparkSession
+    n_tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part_bytes = min(MAX_FILE_BYTES, sum(load.n_bytes for load in slot_map.loads) // n_tasks)
+    schema = "virtual_slot int, shard int, part int"
+    parts = small_table(spark, _parts(slot_map, part_bytes), schema)
+    in_slot = Window.partitionBy("shard", "part", "virtual_slot").orderBy(
+        "record.doc_id", F.xxhash64("record.text")
     )
-    placed.write.parquet(path, partitionBy="shard")
-    return spark.read.schema(placed.schema).parquet(path)
+    place = (F.row_number().over(in_slot) - 1).cast("long").alias("place")
+    dealt = records.join(F.broadcast(parts), "virtual_slot").repartition("shard", "part")
+    placed = dealt.select("virtual_slot", place, "record", "shard")
+    table = f"shards-{slot_map.version}-{uuid.uuid4().hex[:12]}"
+    placed.write.parquet(f"{folder}/{table}", partitionBy="shard")
+    return table
 
 
-def _pack_parts(
-    slot_map: SlotMap, loads: Sequence[SlotLoad], part_bytes: int
-) -> list[tuple[int, int, int]]:
-    """Cut each shard into runs of slots for one task each, known by their first position."""
-    n_rows, part_start, filled = ([0] * slot_map.n_shards for _ in range(3))
+def _parts(slot_map: SlotMap, part_bytes: int) -> list[tuple[int, int, int]]:
+    """Cut each shard into runs of slots for one task each, known by their first slot."""
+    part, filled = [0] * slot_map.n_shards, [0] * slot_map.n_shards
     parts = []
-    for slot, (shard, load) in enumerate(zip(slot_map.shard_of, loads)):
+    for slot, (shard, load) in enumerate(zip(slot_map.shard_of, slot_map.loads)):
         if filled[shard] >= part_bytes:
-            part_start[shard], filled[shard] = n_rows[shard], 0
-        parts.append((slot, shard, part_start[shard]))
-        n_rows[shard] += load.n_rows
+            part[shard], filled[shard] = slot, 0
+        parts.append((slot, shard, part[shard]))
         filled[shard] += load.n_bytes
     return parts
-
-
-def shard_documents(
-    docs: DataFrame,
-    folder: str,
-    n_shards: int,
-    previous: SlotMap | None = None,
-    n_slots: int = N_VIRTUAL_SLOTS,
-) -> DataFrame:
-    """Balance documents over shards by bytes; rows are as in :func:`write_shards`.
-
-    The shards go to ``folder/shards-VERSION``, and then the map to ``folder/slot_map``, so a
-    stored map always has its shards. Given the ``previous`` map, the new one is an edit of it.
-    The first map fixes ``n_slots``, which is also the most tasks that can write at once.
-    """
-    loads = measure_slots(docs, len(previous.shard_of) if previous else n_slots)
-    slot_map = rebalance(previous, loads, n_shards) if previous else first_map(loads, n_shards)
-    shards = write_shards(docs, slot_map, loads, f"{folder}/shards-{slot_map.version}")
-    slot_map.save(docs.sparkSession, f"{folder}/slot_map")
-    return shards

@@ -2,13 +2,22 @@ import random
 import zlib
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
 
 from pagetrawl.llm.queries import balanced_shards
-from pagetrawl.llm.sharding import SlotLoad, SlotMap, first_map, rebalance, shard_documents
+from pagetrawl.llm.sharding import (
+    SlotLoad,
+    SlotMap,
+    first_map,
+    measure_slots,
+    read_shards,
+    rebalance,
+    reshard,
+    shard_documents,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, sample_folder, sample_rows
 
 
@@ -61,12 +70,45 @@ def test_odd_rows_survive_and_maps_are_versioned(spark, tmp_path):
     assert (latest.version, latest.n_shards) == (2, 4)
     assert all(latest.shard_of[row.virtual_slot] == row.shard for row in shards)
     assert SlotMap.load(spark, f"{tmp_path}/slot_map", 1) == first
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         first.save(spark, f"{tmp_path}/slot_map")
 
 
+def test_resharding_copies_only_the_slots_that_move(spark, tmp_path):
+    docs = documents(spark, [(n, "x" * (n % 50)) for n in range(1000)])
+    first = shard_documents(docs, str(tmp_path), 4, n_slots=128).collect()
+    grown = reshard(spark, str(tmp_path), 5).collect()
+    (copied,) = tmp_path.glob("shards-2-*")
+    assert 150 <= pq.read_table(copied).num_rows <= 250
+
+    shrunk = reshard(spark, str(tmp_path), 3).collect()
+    for shards, n_shards in ((grown, 5), (shrunk, 3)):
+        assert sorted(row.record for row in shards) == sorted(row.record for row in first)
+        positions = by_shard(shards, "position")
+        assert sorted(positions) == list(range(n_shards)) and are_gapless(positions)
+    assert sorted(read_shards(spark, str(tmp_path), 1).collect()) == sorted(first)
+
+
+def test_a_run_that_stopped_before_its_map_is_repeated(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        (tmp_path / "slot_map" / "version=1" / "_temporary").mkdir(parents=True)
+        raise InterruptedError
+
+    docs = documents(spark, enumerate(ODD_TEXTS))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SlotMap, "save", stop)
+        shard_documents(docs, str(tmp_path), 2, n_slots=16)
+    assert shard_documents(docs, str(tmp_path), 2, n_slots=16).count() == len(ODD_TEXTS)
+
+
+def test_rows_without_an_id_are_spread(spark):
+    loads = measure_slots(documents(spark, [(None, str(n)) for n in range(400)]), 16)
+    assert max(load.n_rows for load in loads) < 50
+
+
 def test_an_empty_table_gives_no_shards(spark, tmp_path):
     assert shard_documents(documents(spark, []), str(tmp_path), 4).count() == 0
+    assert reshard(spark, str(tmp_path), 2).count() == 0
 
 
 def test_sample_shards_are_even(spark):
