@@ -65,6 +65,15 @@ def test_odd_long_and_repeated_rows_get_scores(spark, model):
     assert scores(spark, model, []) == []
 
 
+def test_filtering_evaluates_each_text_once_where_it_is_read(spark, model, capsys):
+    rows = [(1, example(999, INSULTS[0])), (2, example(999, HARMLESS)), (None, None)]
+    kept = model.without_toxic(small_table(spark, rows, "doc_id bigint, text string"))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("evaluate(") == 1 and "Exchange" not in plan
+    assert list(map(tuple, kept.collect())) == rows[1:]
+
+
 def test_joined_bigrams_score_like_carried_ones(spark, model):
     joined = train(spark, labelled_rows(), max_carried=len(model.models.bigrams) - 1)
     assert model.further_bigrams is None
