@@ -1,18 +1,20 @@
 """The standard search for one query, as a few lookups by key.
 
-The query's dictionary rows and its hits are bounded, so they steer the next lookup as literals
-and nothing is stored on the way.
+The query's dictionary rows and its hits are bounded, so they steer the next lookup as literals.
 """
 
 from collections import Counter
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pagetrawl.functions import scoring
 from pagetrawl.functions.text import query_terms
+from pagetrawl.operators.exports import ServingTables
 from pagetrawl.operators.search import ranking
 from pagetrawl.sources import keyed
+from pagetrawl.sources.scratch import materialize
 from pagetrawl.sources.tables import small_table
 
 _HIT = "doc_id bigint, cosine double, pagerank double, score double, shown array<bigint>"
@@ -20,18 +22,29 @@ _HIT = "doc_id bigint, cosine double, pagerank double, score double, shown array
 
 def result_page(corpus: ranking.Corpus, query: str, k: int) -> DataFrame:
     """The ``k`` best pages of one collection, best first, with titles and snippets."""
-    spark = corpus.ranks.sparkSession
-    asked = small_table(spark, [(query,)], "text string").select(query_terms("text"))
-    counts = Counter(asked.first()[0])
+    counts = _term_counts(corpus.ranks.sparkSession, query)
     known = keyed.fetch(corpus.index.terms, "term", list(counts)).select("df", "term", "idf")
     known = sorted(known.collect())
     best = _best_matches(corpus, counts, known, k) if 0 < len(known) == len(counts) else []
+    return _page(best, corpus.titles, corpus.contents)
 
-    hits = small_table(spark, [(n, *hit) for n, hit in enumerate(best, 1)], f"hit_no int, {_HIT}")
-    for table, column in ((corpus.titles, "title"), (corpus.contents, "content")):
-        fetched = keyed.fetch(table, "doc_id", [hit.doc_id for hit in best])
-        hits = hits.join(F.broadcast(fetched.select("doc_id", column)), "doc_id", "left")
-    return spark.createDataFrame(ranking.with_snippets(hits).toArrow().sort_by("hit_no"))
+
+def serving_page(tables: ServingTables, query: str, k: int) -> DataFrame:
+    """:func:`result_page` across all loaded exports, each with its own stored idf and ranks."""
+    counts = _term_counts(tables.doc.sparkSession, query)
+    best = []
+    if counts:
+        lines = keyed.fetch(tables.invertedindex, "term", list(counts))
+        postings = replace(tables, invertedindex=lines).postings()
+        matches = materialize(_matches(postings, counts, "export_id"))
+        ranks = keyed.KeySet(matches, "doc_id").rows_of(tables.ranks())
+        best = _best(matches, ranks, k, "export_id")
+    return _page(best, tables.map, tables.doc, "export_id")
+
+
+def _term_counts(spark: SparkSession, query: str) -> Counter:
+    asked = small_table(spark, [(query,)], "text string").select(query_terms("text"))
+    return Counter(asked.first()[0])
 
 
 def _best_matches(corpus: ranking.Corpus, counts: Counter, known: list, k: int) -> list:
@@ -43,16 +56,37 @@ def _best_matches(corpus: ranking.Corpus, counts: Counter, known: list, k: int)
         postings, ranks = (keyed.fetch(table, "doc_id", ids) for table in (postings, corpus.ranks))
     else:
         postings, ranks = map(keyed.KeySet(candidates, "doc_id").rows_of, (postings, corpus.ranks))
+    weighed = postings.withColumn("idf", _per_term({row.term: row.idf for row in known}))
+    return _best(_matches(weighed, counts), ranks, k)
+
 
-    def per_term(values: dict) -> Column:
-        return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("term")]
+def _per_term(values: dict) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("term")]
 
-    idfs = {row.term: row.idf for row in known}
-    matches = (
-        postings.withColumns({"term_count": per_term(counts), "idf": per_term(idfs)})
-        .groupBy("doc_id")
+
+def _matches(postings: DataFrame, counts: Counter, *scope: str) -> DataFrame:
+    """The documents with a posting for every term; ``scope`` names the collection of each."""
+    return (
+        postings.withColumn("term_count", _per_term(counts))
+        .groupBy(*scope, "doc_id")
         .agg(F.count("*").alias("n_held"), ranking.query_cosine(), ranking.shown_offsets())
-        .where(F.col("n_held") == len(known))
+        .where(F.col("n_held") == len(counts))
     )
-    best = ranking.with_score(matches, ranks).orderBy(scoring.best_first("score"), "doc_id")
-    return best.select("doc_id", "cosine", "pagerank", "score", "shown").take(k)
+
+
+def _best(matches: DataFrame, ranks: DataFrame, k: int, *scope: str) -> list[Row]:
+    best = ranking.with_score(matches, ranks).orderBy(scoring.best_first("score"), *scope, "doc_id")
+    return best.select(*scope, "doc_id", "cosine", "pagerank", "score", "shown").take(k)
+
+
+def _page(best: list[Row], titles: DataFrame, contents: DataFrame, *scope: str) -> DataFrame:
+    spark = titles.sparkSession
+    schema = ", ".join(["hit_no int", *(f"{name} bigint" for name in scope), _HIT])
+    hits = small_table(spark, [(n, *hit) for n, hit in enumerate(best, 1)], schema)
+    document = [*scope, "doc_id"]
+    for table, column in ((titles, "title"), (contents, "content")):
+        fetched = keyed.fetch(table, "doc_id", [hit.doc_id for hit in best])
+        for name in scope:
+            fetched = fetched.where(F.col(name).isin([hit[name] for hit in best]))
+        hits = hits.join(F.broadcast(fetched.select(*document, column)), document, "left")
+    return spark.createDataFrame(ranking.with_snippets(hits).toArrow().sort_by("hit_no"))

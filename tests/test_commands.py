@@ -9,7 +9,7 @@ from pagetrawl import cli
 from pagetrawl.jobs import indexing, search
 from pagetrawl.sources import keyed
 from pagetrawl.sources.files import UnfinishedOutputError
-from tests.comparison import check_plan, rows_of
+from tests.comparison import assert_same_rows, check_plan, rows_of
 from tests.tables import dump_rows, numbered, page, write_rows
 
 PAGES = [
@@ -84,6 +84,18 @@ def test_search_prints_the_best_pages(output, capsys):
     assert snippets == ["links [[scala#Histor", "links [[scala#History]] and"]
 
 
+def test_one_search_of_serving_tables_equals_the_batch_in_few_jobs(spark, output):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", str(output))
+    hits = search.search(spark, f"{output}/tables", "scala")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    batch = spark.read.parquet(f"{output}/hits").where("query_text = 'scala'")
+    columns = ["hit_no", "doc_id", "title", "score", "snippets"]
+    assert hits.count() == 4
+    assert_same_rows(rows_of(hits.select(columns)), rows_of(batch.select(columns)))
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(str(output))) <= 12
+
+
 @pytest.mark.parametrize("query", ["scala nothere", " "])
 def test_search_reports_when_no_page_is_found(output, caplog, query):
     with pytest.raises(SystemExit, match="1"):
