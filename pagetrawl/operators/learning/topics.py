@@ -61,6 +61,11 @@ def cluster_assignments(vectors: DataFrame, k: int = 8, seed: int = 0) -> DataFr
     placed = materialize(with_rough_coordinates(vectors, k + 2).select("doc_id", "coordinates"))
     if placed.isEmpty():
         return placed.selectExpr("doc_id", "0 AS cluster_no")
+    return k_means(placed, k, seed)
+
+
+def k_means(placed: DataFrame, k: int, seed: int) -> DataFrame:
+    """Cluster ``(doc_id, coordinates)`` rows by direction, until the centres have come to rest."""
     points = placed.withColumn("point", array_to_vector("coordinates"))
     stages = [
         Normalizer(inputCol="point", outputCol="features"),

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -10,15 +11,14 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from pagetrawl.operators import sketches
-from pagetrawl.operators.graph import cocitation
+from pagetrawl.operators.graph import cocitation, communities
 from pagetrawl.operators.graph.categories import category_tree
-from pagetrawl.operators.graph.communities import communities
 from pagetrawl.operators.graph.connectivity import strongly_connected
 from pagetrawl.operators.graph.frontier import spread_minimum
 from pagetrawl.operators.graph.links import store_graph
 from pagetrawl.operators.graph.neighbourhoods import personal_ranks
 from pagetrawl.operators.index import build_index
-from pagetrawl.operators.learning import neighbours
+from pagetrawl.operators.learning import neighbours, topics
 from pagetrawl.operators.learning.vectors import page_vectors
 from pagetrawl.operators.search.matching import SAMPLE_SIZE, estimated_match_counts
 from pagetrawl.operators.search.queries import QueryBatch
@@ -107,11 +107,35 @@ def personal_ranks_reach_any_error_on_a_ring(spark):
 @case
 def a_ring_of_cliques_falls_into_its_cliques(spark):
     edges = [(a, b) for a in range(72) for b in range(a) if a // 6 == b // 6]
-    found = communities(graph_of(spark, edges + [(n, (n + 7) % 72) for n in range(0, 72, 6)]))
+    edges += [(n, (n + 7) % 72) for n in range(0, 72, 6)]
+    found = communities.communities(graph_of(spark, edges))
     groups = Counter((int(row[0]) // 6, row[1]) for row in rows_of(found))
     assert set(groups.values()) == {6} and len({name for _, name in groups}) == 12
 
 
+@case
+def centres_come_to_rest_on_points_without_clusters(spark):
+    points = np.random.default_rng(2).normal(size=(2000, 6))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    schema = "doc_id bigint, coordinates array<double>"
+    placed = small_table(spark, enumerate(points.tolist()), schema).coalesce(1)
+    found = np.array(sorted(rows_of(topics.k_means(placed, 8, seed=0))))[:, 1]
+
+    def centres(clusters):
+        return np.stack([points[clusters == n].mean(0) for n in range(8)])
+
+    def nearest(centres):
+        return np.linalg.norm(points[:, None] - centres, axis=2).argmin(1)
+
+    def next_move(clusters):
+        return np.linalg.norm(centres(nearest(centres(clusters))) - centres(clusters), axis=1).max()
+
+    hasty = nearest(points[:8])
+    for _ in range(8):
+        hasty = nearest(centres(hasty))
+    assert next_move(found) < 3 * topics.CENTRE_TOLERANCE < next_move(hasty)
+
+
 @case
 def distances_along_paths_of_a_thousand_nodes(spark):
     path = [(n, n + 1) for n in range(1999)]
@@ -167,3 +191,17 @@ def frequent_terms_survive_a_full_sketch(spark):
 @pytest.mark.parametrize("check", CASES)
 def test_hard_input(check, outcomes):
     outcomes[(check,)].result()
+
+
+def test_loose_communities_get_all_the_sweeps_they_need(spark, monkeypatch):
+    draw = random.Random(6)
+    pairs = [(a, b) for a in range(240) for b in range(a)]
+    edges = [(a, b) for a, b in pairs if draw.random() < (0.3 if a % 3 == b % 3 else 0.01)]
+    both_ways = [(*ends, 1) for a, b in edges for ends in ((a, b), (b, a))]
+    sweep = Mock(wraps=communities._choices)
+    monkeypatch.setattr(communities, "_choices", sweep)
+    weighted = small_table(spark, both_ways, "src bigint, dst bigint, weight bigint")
+    groups, _ = communities._move_nodes(weighted, len(both_ways), len(both_ways), level=0)
+    largest = Counter((node % 3, group) for node, group in rows_of(groups)).most_common(3)
+    assert sweep.call_count > 6
+    assert sum(n_nodes for _, n_nodes in largest) >= 220
