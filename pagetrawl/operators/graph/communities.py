@@ -1,5 +1,6 @@
 """Communities of densely interlinked titles, by a parallel form of the Louvain method."""
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,9 @@ from pagetrawl.sources.scratch import materialize, materialize_with_totals
 
 # Neighbours that all moved at once would swap places for ever, so only this share moves.
 MOVING_PERCENT = 70
-# A level ends when its last sweep added, or the moves still open would add, less than this to the
-# modularity. The last level is the one that had no more on offer from its start.
-MIN_GAIN = 0.01
+# A level ends when the nodes with an improving move are down to this share of those at its start.
+# Levels follow each other until no two groups gain by merging.
+MAX_RESTLESS_SHARE = 0.001
 # The volumes of groups with one part in this many of all links are broadcast, since they would be
 # hot keys and there cannot be more of them than this. The others are joined.
 MAX_LARGE_GROUPS = 200_000
@@ -37,13 +38,13 @@ def communities(graph: LinkGraph) -> DataFrame:
         )
         if not totals["n"]:
             break
-        groups, first_gain = _move_nodes(edges, totals["n"], totals["weight"], level)
+        groups, has_merged = _move_nodes(edges, totals["n"], totals["weight"], level)
+        if not has_merged:
+            break
         labels = labels.join(groups.toDF("label", "group"), "label", "left")
         labels = labels.selectExpr("node", "coalesce(group, label) AS label")
         edges = label_ends(edges, groups)
         edges = edges.selectExpr("src_label AS src", "dst_label AS dst", "weight")
-        if first_gain < MIN_GAIN:
-            break
 
     closedness = edges.groupBy(F.col("src").alias("label")).agg(
         F.expr("sum(if(src = dst, weight, 0)) / sum(weight) AS internal_share")
@@ -59,39 +60,45 @@ def communities(graph: LinkGraph) -> DataFrame:
 
 def _move_nodes(
     edges: DataFrame, n_edges: int, total_weight: int, level: int
-) -> tuple[DataFrame, float]:
+) -> tuple[DataFrame, bool]:
     """Let nodes join the neighbouring group that adds most modularity.
 
-    Returns ``(node, group)`` and the gain that was on offer while every node stood alone.
+    Returns ``(node, group)`` and whether any nodes merged. Moves made at once can undo each other,
+    so each sweep that loses modularity halves the moving share until a new best is reached.
     """
     volumes = materialize(edges.groupBy("src").agg(F.sum("weight")).toDF("node", "volume"))
     # An edge of weight 0 from each node to itself keeps its present group among the choices.
     own = volumes.selectExpr("node AS src", "node AS dst", "0L AS weight", "volume AS dst_volume")
     offers = edges.where("src != dst").join(volumes.toDF("dst", "dst_volume"), "dst")
-    history = []
+    percent, best_fit, last_fit = MOVING_PERCENT, -math.inf, -math.inf
+    n_restless = []
     with GraphLoop(edges.sparkSession, n_edges) as loop:
         follow = loop.route(materialize(offers.unionByName(own)))
         state = loop.start(volumes.withColumn("group", F.col("node")))
         for sweep in count():
-            moves = f"pmod(xxhash64(concat('{level}/{sweep}/', dst)), 100) < {MOVING_PERCENT}"
+            moves = f"pmod(xxhash64(concat('{level}/{sweep}/', dst)), 100) < {percent}"
             moved = _choices(state, follow(state), total_weight).selectExpr(
                 "dst AS node",
                 "dst_volume AS volume",
                 f"if({moves}, best_group, own_group) AS group",
-                "gain",
+                "best_group != own_group AS is_restless",
                 "own_fit",
             )
             state, totals = loop.settle(
-                moved, gain=f"2 * sum(gain) / {total_weight}", fit=f"sum(own_fit) / {total_weight}"
+                moved, n="count_if(is_restless)", fit=f"round(sum(own_fit) / {total_weight}, 12)"
             )
-            history.append(totals)
-            has_stalled = sweep > 1 and totals["fit"] - history[-2]["fit"] < MIN_GAIN
-            if totals["gain"] < MIN_GAIN or has_stalled:
-                return loop.finish(state.select("node", "group")), history[0]["gain"]
+            n_restless.append(totals["n"])
+            if n_restless[-1] <= MAX_RESTLESS_SHARE * n_restless[0]:
+                return loop.finish(state.select("node", "group")), n_restless[0] > 0
+            if totals["fit"] > best_fit:
+                percent, best_fit = MOVING_PERCENT, totals["fit"]
+            elif totals["fit"] < last_fit:
+                percent = math.ceil(percent / 2)
+            last_fit = totals["fit"]
 
 
 def _choices(state: DataFrame, offers: DataFrame, total_weight: int) -> DataFrame:
-    """Each ``dst`` node's own and best group, and how much better that fits it.
+    """Each ``dst`` node's own and best group, and how well its own fits it.
 
     A group fits by the weight of the node's links into it, less what chance would give.
     """
@@ -111,7 +118,6 @@ def _choices(state: DataFrame, offers: DataFrame, total_weight: int) -> DataFram
             F.expr("max(dst_volume) AS dst_volume"),
             F.expr("max(if(own, group, NULL)) AS own_group"),
             F.expr(f"max_by(group, fit + {tie_break}) AS best_group"),
-            F.expr("max(fit) - max(if(own, fit, NULL)) AS gain"),
             F.expr("max(if(own, fit, NULL)) AS own_fit"),
         )
     )
