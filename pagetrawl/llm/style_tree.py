@@ -33,14 +33,12 @@ from pagetrawl.llm.outline import (
 )
 
 # A branch stays if it has this share of the importance of its page's main branch, and at least
-# the minimum. So rotating adverts go, while on a site of near copies the article does not.
+# the minimum. So the template goes, while on a site of near copies the article does not.
 MIN_SHARE_OF_MAIN = 0.8
 MIN_IMPORTANCE = 0.02
 IMPORTANCE_RANGES = {FURNITURE: (0.0, 0.01), UNMARKED: (0.0, 1.0), ARTICLE: (0.8, 1.0)}
 # Each further style of a node shifts this much less weight to its content.
 ATTENUATION = 0.9
-# Text on this many pages is part of the template, however large the site.
-TEMPLATE_PAGES = 8
 
 _BATCH_BYTES = 2**20
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
@@ -60,14 +58,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     pages = _with_site(pages)
     outlines = _outlines(pages)
-    unimportant = _merge(outlines).where(F.col("importance") < MIN_SHARE_OF_MAIN)
+    nodes = _merge(outlines).select("node", "importance", "novelty", "mean_chars")
     verdicts = (
         outlines.select("page_key", F.explode("branches.node").alias("node"))
-        .join(side_table(unimportant.select("node", "importance")), "node")
+        .join(side_table(nodes, "48"), "node")
         .groupBy("page_key")
-        .agg(F.collect_set(F.struct("node", "importance")).alias("unimportant"))
+        .agg(F.collect_set(F.struct(*nodes.columns)).alias("verdicts"))
     )
-    judged = pages.join(side_table(verdicts, "48 + 32 * size(unimportant)"), "page_key", "left")
+    judged = pages.join(side_table(verdicts, "48 + 48 * size(verdicts)"), "page_key", "left")
     kept = pages.select("page_id", "url").schema.toDDL()
     texts = judged.mapInArrow(_prune, f"{kept}, text string")
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
@@ -125,7 +123,10 @@ def _outlines(pages: DataFrame) -> DataFrame:
 
 
 def _merge(outlines: DataFrame) -> DataFrame:
-    """The style trees. A node's styles and blocks are both features, counted by their pages."""
+    """The style trees. A node's styles and blocks are both features, counted by their pages.
+
+    Its ``novelty`` is the share of its text that stands on one page only.
+    """
     place = ["node", "site", "path", "parent_path", "role"]
     style = F.struct(F.col("style").alias("feature"), F.lit(None).cast("long").alias("n_chars"))
     features = (
@@ -140,11 +141,13 @@ def _merge(outlines: DataFrame) -> DataFrame:
         F.expr("sum(n) FILTER (WHERE is_style) AS n_pages"),
         F.expr("count_if(is_style) AS n_styles"),
         F.expr("sum(n * ln(n)) FILTER (WHERE is_style) AS style_mass"),
-        F.expr(f"sum(n_chars * ln(least(n, {TEMPLATE_PAGES}))) / sum(n_chars) AS block_entropy"),
+        F.expr("sum(n_chars * ln(n)) / sum(n_chars) AS block_entropy"),
+        F.expr("sum(if(n = 1 AND NOT is_style, n_chars, 0)) / sum(n_chars) AS novelty"),
+        F.expr("sum(n_chars) / sum(n) FILTER (WHERE is_style) AS mean_chars"),
     )
     entropies = {
         "presentation": "1 - style_mass / n_pages / ln(n_pages)",
-        "content": f"1 - block_entropy / ln(least(n_pages, {TEMPLATE_PAGES}))",
+        "content": "1 - block_entropy / ln(n_pages)",
     }
     weight = F.pow(F.lit(ATTENUATION), "n_styles")
     variety = (1 - weight) * F.col("presentation") + weight * F.col("content")
@@ -163,16 +166,31 @@ def _merge(outlines: DataFrame) -> DataFrame:
 
 def _prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in limited(batches, "html", _BATCH_BYTES):
-        texts = map(_main_text, _read_pages(batch), batch["unimportant"].to_pylist())
+        texts = map(_main_text, _read_pages(batch), batch["verdicts"].to_pylist())
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def _main_text(blocks: list[tuple[Branch, str]], unimportant: list[dict] | None) -> str:
-    """The text of the important branches. The main one is the most important of any real size."""
-    of_node = {verdict["node"]: verdict["importance"] for verdict in unimportant or ()}
-    importance = {branch: of_node.get(branch.node, 1) for branch in dict(blocks)}
+def _main_text(blocks: list[tuple[Branch, str]], verdicts: list[dict] | None) -> str:
+    """The text of the important branches. The main one is the most important of any real size.
+
+    Adverts that rotate through a large stock vary almost as much as articles, but are seldom new.
+    So an unmarked node also goes if it is on average shorter than the main one and not half as
+    novel.
+    """
+    of_node = {verdict["node"]: verdict for verdict in verdicts or ()}
+    importance = {branch: of_node[branch.node]["importance"] for branch in dict(blocks)}
     varied = [branch for branch in importance if importance[branch] >= MIN_IMPORTANCE]
-    longest = max((branch.n_chars for branch in varied), default=0)
-    main = max((importance[one] for one in varied if 10 * one.n_chars >= longest), default=0)
-    least = max(MIN_SHARE_OF_MAIN * main, MIN_IMPORTANCE)
-    return "\n".join(text for branch, text in blocks if importance[branch] >= least)
+    if not varied:
+        return ""
+    longest = max(branch.n_chars for branch in varied)
+    sizeable = (branch for branch in varied if 10 * branch.n_chars >= longest)
+    main = max(sizeable, key=lambda branch: (importance[branch], branch.n_chars))
+
+    def rotates(branch: Branch) -> bool:
+        node, main_node = of_node[branch.node], of_node[main.node]
+        is_aside = branch.role == UNMARKED and node["mean_chars"] < main_node["mean_chars"]
+        return is_aside and 2 * node["novelty"] < main_node["novelty"]
+
+    least = MIN_SHARE_OF_MAIN * importance[main]
+    kept = {branch for branch in varied if importance[branch] >= least and not rotates(branch)}
+    return "\n".join(text for branch, text in blocks if branch in kept)

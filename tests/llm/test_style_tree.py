@@ -1,4 +1,5 @@
 import html
+import math
 import re
 from collections import Counter
 
@@ -92,6 +93,20 @@ def test_the_tree_holds_both_entropies(spark):
     assert template == pytest.approx((4, 1, 0, 0)) and story == pytest.approx((4, 2, 0.5, 1))
 
 
+def test_a_block_weighs_by_its_true_number_of_pages(spark):
+    rows = [(n, "//a.example", f"<div>{prose(n // 10, 30)}</div><nav>{n}") for n in range(200)]
+    story = site_style_trees(pages_of(spark, rows)).where("role = 'unmarked'").first()
+    assert story.content == pytest.approx(1 - math.log(10) / math.log(200))
+
+
+def test_a_branch_is_held_against_the_real_importance_of_the_main_one(spark):
+    # The stories score between 0.72 and 0.8, beside captions that score 0.9.
+    parts = [(prose(n // 10 if n < 80 else n, 60), prose(1000 + n, 20)) for n in range(200)]
+    page = "<div>{}</div><section>{}</section>"
+    rows = [(n, "//a.example", page.format(*texts)) for n, texts in enumerate(parts)]
+    assert extracted(spark, rows) == dict(enumerate(map("\n".join, parts)))
+
+
 def article(page):
     inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
     blocks = [" ".join(html.unescape(part).split()) for part in re.split("<[^>]+>", inside)]
