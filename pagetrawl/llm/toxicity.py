@@ -22,8 +22,9 @@ from pagetrawl.llm.kneser_ney import DISCOUNT, VOCABULARY, VOCABULARY_BITS, Clas
 from pagetrawl.llm.likelihoods import CLASSES, BigramTable, with_likelihoods
 
 # An expression is distinctive if its rates in the two classes differ by more than this factor,
-# with enough evidence to pay for a parameter by the Bayesian information criterion.
+# and make its counts a hundred times likelier than any closer rates, however many texts there are.
 MIN_RATE_RATIO = 3.0
+MIN_EVIDENCE = math.log(100)
 # So many bigrams at most travel with the tasks. Further ones are joined, with the same scores.
 MAX_CARRIED_BIGRAMS = 1_000_000
 
@@ -148,7 +149,7 @@ def _fit_models(
     examples: DataFrame, n_texts: int, n_toxic: int, max_carried: int
 ) -> tuple[ClassModels, BigramTable | None]:
     toxic_share = n_toxic / max(n_texts, 1)
-    is_distinctive = f"evidence > {math.log(max(n_texts, 2)) / 2}"
+    is_distinctive = f"evidence > {MIN_EVIDENCE}"
     counts, totals = store(
         examples.mapInArrow(_partial_counts, "key bigint, ordinary bigint, toxic bigint")
         .groupBy("key")

@@ -54,6 +54,16 @@ def test_words_their_other_forms_and_phrases_are_learnt(spark, model):
     assert [row.predicted for row in found] == [1, 1, 1, 0, 0]
 
 
+@pytest.mark.parametrize("n_texts", [2000, 200_000])
+def test_a_rare_expression_is_learnt_among_any_number_of_texts(spark, n_texts):
+    # Made up for the test: every twentieth text is toxic, and three of those hold an insult.
+    text = f"concat(if(id IN (0, 20, 40), '{INSULTS[0]}', 'plain words'), ' ', id) AS text"
+    rows = spark.range(n_texts).selectExpr("id AS doc_id", text, "int(id % 20 = 0) AS toxic")
+    models = train_toxicity(rows.drop("toxic"), rows.drop("text")).models
+    _, bigrams = bigrams_of(pa.array([INSULTS[0]]))
+    assert np.isin(bigrams, models.bigrams).all()
+
+
 def test_odd_long_and_repeated_rows_get_scores(spark, model):
     long = prose(1, 300_000, 200)
     found = scores(spark, model, [*ODD_TEXTS, long, long + " you grobnak" * 15_000])
