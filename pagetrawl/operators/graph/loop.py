@@ -1,7 +1,7 @@
 """What the iterative graph algorithms share: edges that stay put and checkpointed node values."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,16 +31,18 @@ class GraphLoop:
     Edges are partitioned by source once and cached. Node values leave each step partitioned the
     same way, so a step shuffles only its pre-aggregated messages. Adaptive execution would
     forget that partitioning at every checkpoint, so the loop runs in a session of its own without
-    it, sizes its partitions from ``n_rows``, and splits hot nodes itself.
+    it and with any further ``settings``, sizes its partitions from ``n_rows``, and splits hot
+    nodes itself.
     """
 
-    def __init__(self, spark: SparkSession, n_rows: int):
+    def __init__(self, spark: SparkSession, n_rows: int, settings: Mapping[str, Any] | None = None):
         checkpoint_folder(spark)
         busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // MIN_PARTITION_ROWS)
         partitions = max(2, busy_cores, math.ceil(n_rows / MAX_PARTITION_ROWS))
         self._caller = spark
         self._session = spark.newSession()
-        for key, value in (_LOOP_SETTINGS | {"spark.sql.shuffle.partitions": partitions}).items():
+        sizing = {"spark.sql.shuffle.partitions": partitions}
+        for key, value in {**_LOOP_SETTINGS, **sizing, **(settings or {})}.items():
             self._session.conf.set(key, value)
         self._slice_rows = max(MIN_SLICE_ROWS, n_rows // (SLICES_PER_PARTITION * partitions))
         self._may_have_hubs = n_rows > 2 * self._slice_rows
@@ -68,7 +70,7 @@ class GraphLoop:
             if hubs is None:
                 return rows
             with_hubs = rows.join(F.broadcast(hubs), F.col("node") == F.col("hub_node"), "left")
-            return with_hubs.withColumn("slice", slice_no).drop(*hubs.columns)
+            return with_hubs.withColumn("slice", slice_no).drop(*hubs.columns).repartition(*keys)
 
         placed = sliced(edges, F.pmod(F.xxhash64("dst"), n_slices)).repartition(*keys).persist()
         self._cached.append(placed)
@@ -84,6 +86,18 @@ class GraphLoop:
         values, observation = observed(values, **totals)
         return values.checkpoint(), observation.get
 
+    def settle_measured(self, values: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
+        """:meth:`settle` for a step that joins earlier values to each other.
+
+        A checkpoint inherits its estimated size and a join multiplies sizes, so the digits of the
+        estimate would grow exponentially. A cache puts the true size in its place.
+        """
+        self._cached.append(values.persist())
+        values.count()
+        settled = self.settle(values, **totals)
+        self._cached.pop().unpersist()
+        return settled
+
     def finish(self, values: DataFrame) -> DataFrame:
         """Store the result for the caller's session."""
         return materialize(values, self._caller)

@@ -1,10 +1,12 @@
 """Estimates of what lies near every title, at a cost linear in the edges."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrawl.operators.graph.links import LinkGraph, reverse
-from pagetrawl.operators.graph.loop import GraphLoop
+from pagetrawl.operators.graph.loop import GraphLoop, step_constant
 from pagetrawl.operators.graph.pagerank import DAMPING
 from pagetrawl.sources.scratch import materialize
 
@@ -15,6 +17,13 @@ _ROW_WEIGHT = 8
 
 # No estimate of a personalised rank is further than this from the truth.
 MAX_ERROR = 0.018
+_LOG_SETTINGS = {
+    # Tables that are partitioned by node can be united, and joined on more keys, where they lie.
+    "spark.sql.unionOutputPartitioning": True,
+    "spark.sql.requireAllClusterKeysForCoPartition": False,
+    # A longer log renumbers the stages of a step, which would then be compiled afresh.
+    "spark.sql.codegen.useIdInClassName": False,
+}
 
 
 def supporters(graph: LinkGraph, max_hops: int = 3) -> DataFrame:
@@ -50,22 +59,43 @@ def personal_ranks(
     When none does, that bounds the error of every rank. A node's visits sum to the length of a
     walk at most, which limits its pushes. The null goal stands for being anywhere, and its visits,
     the expected length of a walk, turn the others into shares of time.
+
+    A step shuffles only its pushes and logs only the residuals that they change. The log is never
+    moved or rewritten, so the disk that is needed follows the pushes and not the number of steps.
     """
     chances = graph.edges.groupBy("src").agg((DAMPING / F.count("*")).alias("step_chance"))
     steps = reverse(graph.edges.join(materialize(chances), "src"))
     at_start = graph.nodes.selectExpr(
-        "node", "explode(array(node, NULL)) AS goal", "1D AS visits", "1D AS residual"
+        "node", "explode(array(node, NULL)) AS goal", "1D AS residual"
     )
-    is_due = f"residual >= {max_error}D"
-    with GraphLoop(steps.sparkSession, graph.size * _ROW_WEIGHT) as loop:
-        backward, state, totals = loop.route(steps), loop.start(at_start), {"n_due": 1}
-        while totals["n_due"]:
-            arrived = ["residual * step_chance"] * 2
-            pushed = backward(state.where(is_due)).selectExpr("dst", "goal", *arrived)
-            kept = state.withColumn("residual", F.expr(f"if({is_due}, 0D, residual)"))
-            summed = kept.union(pushed).groupBy("node", "goal").sum("visits", "residual")
-            state, totals = loop.settle(summed.toDF(*state.columns), n_due=f"count_if({is_due})")
-        visits = loop.finish(state.drop("residual").where(F.col("visits") >= min_rank))
+    left_over = "coalesce(max_by(if(is_due, 0D, residual), step), 0D)"
+    with GraphLoop(steps.sparkSession, graph.size * _ROW_WEIGHT, _LOG_SETTINGS) as loop:
+        backward, changed, log = loop.route(steps), loop.start(at_start), None
+        for step in count():
+            latest = _log_rows(changed, step, max_error)
+            latest, totals = loop.settle_measured(latest, n_due="count_if(is_due)")
+            log = latest if log is None else log.union(latest)
+            if not totals["n_due"]:
+                break
+            pushes = backward(latest.where("is_due"))
+            reached = pushes.selectExpr("dst AS node").distinct().hint("shuffle_hash")
+            arrived = (
+                _log_entries(pushes)
+                .selectExpr("dst", "goal AS aim", "residual * step_chance AS amount")
+                .repartition("dst")
+                .groupBy("dst", "aim")
+                .agg(F.sum("amount").alias("amount"))
+            )
+            changed = (
+                _log_entries(log.join(reached, "node"))
+                .join(arrived.hint("shuffle_hash"), F.expr("node = dst AND goal <=> aim"), "right")
+                .groupBy("dst", "aim")
+                .agg(F.expr(f"max(amount) + {left_over}"))
+                .toDF(*at_start.columns)
+            )
+        total = F.expr(f"sum(if(is_due, residual, 0D)) + {left_over} AS visits")
+        visits = _log_entries(log).groupBy("node", "goal").agg(total)
+        visits = loop.finish(visits.where(F.col("visits") >= min_rank))
     lengths = visits.where("goal IS NULL").selectExpr("node", "visits AS walk_length")
     return (
         visits.where("goal != node")
@@ -76,3 +106,24 @@ def personal_ranks(
         .join(graph.titles("goal", "related_title"), "goal")
         .select("title", "related_title", "approx_rank")
     )
+
+
+def _log_rows(residuals: DataFrame, step: int, max_error: float) -> DataFrame:
+    """Pack a node's residuals into one row for those that are due and one for the others."""
+    return (
+        residuals.groupBy("node", (F.col("residual") >= max_error).alias("is_due"))
+        .agg(F.collect_list(F.struct("goal", "residual")).alias("held"))
+        .selectExpr(
+            "node",
+            "is_due",
+            f"{step_constant(step)} AS step",
+            "held.goal AS goals",
+            "held.residual AS residuals",
+        )
+    )
+
+
+def _log_entries(rows: DataFrame) -> DataFrame:
+    """One row for each ``goal`` and ``residual`` of :func:`_log_rows`."""
+    goals = rows.selectExpr("*", "posexplode(goals) AS (place, goal)")
+    return goals.withColumn("residual", F.get("residuals", "place")).drop("goals", "residuals")
