@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 # Split the partitions of hot keys in every join, even if that takes one more shuffle.
 _ALWAYS_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# A Python worker needs many times the memory of its largest batch, and keeps it while idle.
+_PYTHON_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -42,6 +44,12 @@ def split_hot_keys(spark: SparkSession) -> None:
         spark.conf.set(_ALWAYS_SPLIT_HOT_KEYS, "true")
 
 
+def bound_python_batches(spark: SparkSession) -> None:
+    """Hand rows to Python a few megabytes at a time, unless the session's owner chose a size."""
+    if spark.conf.get(_PYTHON_BATCH_BYTES, None) is None:
+        spark.conf.set(_PYTHON_BATCH_BYTES, "3m")
+
+
 def together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs at the same time and return their results in order.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pagetrawl.session import split_hot_keys
+from pagetrawl.session import bound_python_batches, split_hot_keys
 from pagetrawl.sources.files import read_lines, spread
 
 SCHEMAS = {
@@ -57,6 +57,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a Parquet file or folder with the schema of the named input table."""
     split_hot_keys(spark)
+    bound_python_batches(spark)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
     return spread(rows, _SPREAD_KEYS[name]) if name in _SPREAD_KEYS else rows
 
@@ -70,4 +71,5 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
     """Read page records from a ``*.parquet`` table with ids, or from bare one-per-line text."""
     if path.rstrip("/").endswith(".parquet"):
         return read_parquet(spark, path, "wiki_dump")
+    bound_python_batches(spark)
     return read_lines(spark, path).withColumnRenamed("line", "page_xml")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagetrawl.session import split_hot_keys
+from pagetrawl.session import bound_python_batches, split_hot_keys
 from pagetrawl.sources.batch_store import BatchStore, Table, hour_no
 from pagetrawl.sources.scratch import materialize, scratch_scope
 
@@ -39,6 +39,7 @@ class StreamingJob(ABC):
 
     def __init__(self, spark: SparkSession, root: str):
         split_hot_keys(spark)
+        bound_python_batches(spark)
         self.spark = spark
         self.store = self._open_store(root)
 
