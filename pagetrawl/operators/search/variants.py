@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pagetrawl.functions import scoring
 from pagetrawl.functions.text import terms_of, token_count
 from pagetrawl.operators.graph.links import anchor_terms
+from pagetrawl.operators.grouping import in_portions
 from pagetrawl.operators.index import (
     MAX_BROADCAST_BYTES,
     InvertedIndex,
@@ -35,12 +36,15 @@ def _with_queries_in_place(postings: DataFrame, query_terms: DataFrame) -> list[
 
     The postings are shuffled once, by page. The queries are broadcast to them, in as many slices
     as their measured size needs, so pages are scored and cut to the best few where they lie.
+    The terms' ``df`` tell how many pairs there will be, and the partitions are sized for those.
     """
     row_bytes = f"octet_length(term) + {8 * len(query_terms.columns)}"
-    terms, totals = materialize_with_totals(query_terms, n_bytes=f"coalesce(sum({row_bytes}), 1)")
+    terms, totals = materialize_with_totals(
+        query_terms, n_bytes=f"coalesce(sum({row_bytes}), 1)", n_pairs="coalesce(sum(df), 0)"
+    )
     n_slices = math.ceil(totals["n_bytes"] / MAX_BROADCAST_BYTES)
     slices = [terms.where(f"pmod(xxhash64(query_key), {n_slices}) = {n}") for n in range(n_slices)]
-    by_page = postings.repartition("doc_id")
+    by_page = in_portions(postings, totals["n_pairs"], "doc_id")
     return [by_page.join(F.broadcast(one), "term").groupBy("query_key", "doc_id") for one in slices]
 
 
