@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from pagetrawl.operators.edits import dump_versions
 from pagetrawl.operators.grouping import first_row, total_before
-from pagetrawl.operators.tokens import posting_rows
+from pagetrawl.operators.tokens import portioned, posting_rows
 from pagetrawl.sources.scratch import materialize
 
+# So many successive versions stay in one task, where their counts can cancel out.
+_VERSIONS_TOGETHER = 32
+
 
 def term_periods(pages: DataFrame, edits: DataFrame) -> DataFrame:
     """The unbroken periods in which a page holds a term equally often, numbered in time order.
@@ -16,7 +19,7 @@ def term_periods(pages: DataFrame, edits: DataFrame) -> DataFrame:
     not ended. The postings of pages without an edit are not shuffled.
     """
     edited = materialize(edits.select("doc_id").distinct())
-    untouched = posting_rows(pages.join(edited, "doc_id", "left_anti"))
+    untouched = posting_rows(portioned(pages.join(edited, "doc_id", "left_anti")))
     shown = first_row(edits, ["doc_id", "edited_at"], [F.desc("edit_id")])
     originals = dump_versions(pages.join(edited, "doc_id", "left_semi"))
     versions = [rows.select("doc_id", "edited_at", "body") for rows in (originals, shown)]
@@ -34,8 +37,9 @@ def _periods(versions: DataFrame) -> DataFrame:
     numbered = total_before(versions, ["doc_id", "edited_at"], F.lit(1), "version_no")
     successors = numbered.selectExpr("doc_id", "version_no - 1 AS version_no", "edited_at AS until")
     spans = materialize(numbered.drop("body").join(successors, ["version_no", "doc_id"], "left"))
+    texts = numbered.selectExpr("version_no AS doc_id", "body")
     changes = (
-        posting_rows(numbered.selectExpr("version_no AS doc_id", "body"))
+        posting_rows(portioned(texts, F.expr(f"doc_id DIV {_VERSIONS_TOGETHER}")))
         .withColumnRenamed("doc_id", "version_no")
         .join(spans, "version_no")
         .selectExpr("*", "stack(2, edited_at, 1, until, -1) AS (valid_from, sign)")
