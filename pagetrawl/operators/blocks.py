@@ -5,42 +5,93 @@ of offsets, its first offset and the gaps to the others. Each number is written
 digit first, with the high bit set on all digits but the last.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagetrawl.functions import varints
 from pagetrawl.functions.arrays import offsets_of, ranges
-from pagetrawl.operators.grouping import total_before
-from pagetrawl.operators.index import join_dictionary
-from pagetrawl.sources.scratch import materialize
+from pagetrawl.operators.grouping import in_portions
+from pagetrawl.operators.index import document_frequencies
+from pagetrawl.sources.scratch import materialize, materialize_with_totals
 
 BLOCK_POSTINGS = 128
+# A longer list is cut by id into runs of about this many postings, which different tasks pack.
+RUN_POSTINGS = 50_000
 
 
 def compressed_blocks(postings: DataFrame, block_postings: int = BLOCK_POSTINGS) -> DataFrame:
     """Cut stored ``(term, doc_id, tf, offsets)`` rows into ``packed`` blocks, by term and id.
 
     A reader skips a block by its ``first_doc_id``, ``last_doc_id`` and ``max_tf``. Postings are
-    numbered in one global sort, so a stop word's list is cut by many tasks.
+    shuffled once, in runs; a block that lies across runs is put together from packed pieces.
     """
-    placed = total_before(postings, ["term", "doc_id"], F.lit(1), "place")
-    starts = placed.groupBy("term").agg(F.min("place").alias("start"), F.count("*").alias("df"))
-    block_no = F.expr(f"int((place - start) DIV {block_postings} + 1) AS block_no")
-    in_order = F.sort_array(F.collect_list(F.struct("doc_id", "offsets")))
-    blocks = (
-        join_dictionary(placed, materialize(starts), ["term"])
-        .groupBy("term", block_no)
+    in_run = Window.partitionBy("term", "start").orderBy("doc_id")
+    block_no = F.expr(f"int(place DIV {block_postings} + 1) AS block_no")
+    gap_from = f"if(min(place) % {block_postings} = 0, min(doc_id), max(id_before))"
+    pieces = (
+        in_portions(_in_runs(postings), postings.count(), "term", "start")
+        .withColumn("place", F.col("start") + F.row_number().over(in_run) - 1)
+        .groupBy("term", "start", block_no)
         .agg(
             F.min("doc_id").alias("first_doc_id"),
             F.max("doc_id").alias("last_doc_id"),
-            F.count("*").cast("int").alias("n_postings"),
+            F.count("*").alias("n_postings"),
             F.max("tf").alias("max_tf"),
-            in_order.alias("packed"),
+            F.expr(gap_from).alias("gap_from"),
+            F.sort_array(F.collect_list(F.struct("doc_id", "offsets"))).alias("packed"),
+        )
+        .withColumn("packed", F.arrow_udf(_pack, "binary")("packed", "gap_from"))
+    )
+    in_order = "sort_array(collect_list(struct(start, packed))).packed"
+    return pieces.groupBy("term", "block_no").agg(
+        F.min("first_doc_id").alias("first_doc_id"),
+        F.max("last_doc_id").alias("last_doc_id"),
+        F.sum("n_postings").cast("int").alias("n_postings"),
+        F.max("max_tf").alias("max_tf"),
+        F.expr(f"aggregate({in_order}, X'', (block, piece) -> concat(block, piece)) AS packed"),
+    )
+
+
+def _in_runs(postings: DataFrame) -> DataFrame:
+    """Add where in its term's list each posting's run has its ``start``, and the ``id_before``.
+
+    What is broadcast has at most two rows for every :data:`RUN_POSTINGS` postings.
+    """
+    long_lists, totals = materialize_with_totals(
+        document_frequencies(postings)
+        .selectExpr("term", f"ceil(df / {RUN_POSTINGS}) AS n_runs")
+        .where("n_runs > 1"),
+        most="max(n_runs)",
+    )
+    if not totals["most"]:
+        return postings.selectExpr("*", "0L AS start", "bigint(NULL) AS id_before")
+    n_ranges = 4 * totals["most"]
+    sized = postings.join(F.broadcast(long_lists), "term", "left")
+    shares = [n / n_ranges for n in range(1, n_ranges)]
+    cuts = sized.where("n_runs > 1").approxQuantile("doc_id", shares, 0.1 / n_ranges)
+    splits = [-math.inf, *sorted(set(cuts)), math.inf]
+    ranged = Bucketizer(splits=splits, inputCol="doc_id", outputCol="range_no").transform(sized)
+    ranged = ranged.withColumn("run_no", F.expr(f"bigint(range_no) * n_runs DIV {n_ranges}"))
+    in_list = Window.partitionBy("term").orderBy("run_no")
+    runs = (
+        ranged.where("n_runs > 1")
+        .groupBy("term", "run_no")
+        .agg(F.count("*").alias("n"), F.max("doc_id").alias("last_id"))
+        .select(
+            "term",
+            "run_no",
+            (F.sum("n").over(in_list) - F.col("n")).alias("start"),
+            F.lag("last_id").over(in_list).alias("id_before"),
         )
     )
-    return blocks.withColumn("packed", F.arrow_udf(_pack, "binary")("packed"))
+    placed = ranged.join(F.broadcast(materialize(runs)), ["term", "run_no"], "left")
+    return placed.select(*postings.columns, "start", "id_before").fillna(0, ["start"])
 
 
 def _gaps(values: np.ndarray, firsts: np.ndarray, opening: np.ndarray | int) -> np.ndarray:
@@ -50,20 +101,15 @@ def _gaps(values: np.ndarray, firsts: np.ndarray, opening: np.ndarray | int) ->
     return gaps.view(np.uint64)
 
 
-def _pack(blocks: pa.Array) -> pa.Array:
-    doc_ids, lists = blocks.flatten().flatten()
+def _pack(blocks: pa.Array, gap_from: pa.Array) -> pa.Array:
+    ids, lists = blocks.flatten().flatten()
+    doc_ids = ids.to_numpy()
     block_cuts = offsets_of(pc.list_value_length(blocks).to_numpy())
     counts, offsets = pc.list_value_length(lists).to_numpy(), lists.flatten().to_numpy()
     firsts, cuts = offsets_of(counts)[:-1], offsets_of(counts + 2)
     numbers = np.empty(cuts[-1], np.uint64)
-    numbers[cuts[:-1]] = _gaps(doc_ids.to_numpy(), block_cuts[:-1], 0)
+    opening = doc_ids[block_cuts[:-1]] - gap_from.to_numpy()
+    numbers[cuts[:-1]] = _gaps(doc_ids, block_cuts[:-1], opening)
     numbers[cuts[:-1] + 1] = counts
     numbers[ranges(cuts[:-1] + 2, counts)] = _gaps(offsets, firsts, offsets[firsts])
-
-    n_digits = 1 + np.searchsorted(128 ** np.arange(1, 10, dtype=np.uint64), numbers, "right")
-    shifts = 7 * ranges(np.zeros_like(n_digits), n_digits).view(np.uint64)
-    digits = (np.repeat(numbers, n_digits) >> shifts).astype(np.uint8) | 128
-    ends = offsets_of(n_digits)
-    digits[ends[1:] - 1] &= 127
-    buffers = [None, pa.py_buffer(ends[cuts[block_cuts]].astype(np.int32)), pa.py_buffer(digits)]
-    return pa.Array.from_buffers(pa.binary(), len(blocks), buffers)
+    return varints.encode(numbers, cuts[block_cuts])
