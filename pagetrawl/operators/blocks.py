@@ -35,7 +35,7 @@ def compressed_blocks(postings: DataFrame, block_postings: int = BLOCK_POSTINGS)
     block_no = F.expr(f"int(place DIV {block_postings} + 1) AS block_no")
     gap_from = f"if(min(place) % {block_postings} = 0, min(doc_id), max(id_before))"
     pieces = (
-        in_portions(_in_runs(postings), postings.count(), "term", "start")
+        _in_runs(postings)
         .withColumn("place", F.col("start") + F.row_number().over(in_run) - 1)
         .groupBy("term", "start", block_no)
         .agg(
@@ -59,7 +59,7 @@ def compressed_blocks(postings: DataFrame, block_postings: int = BLOCK_POSTINGS)
 
 
 def _in_runs(postings: DataFrame) -> DataFrame:
-    """Add where in its term's list each posting's run has its ``start``, and the ``id_before``.
+    """Partition postings by run, with the run's ``start`` in its list and the ``id_before`` it.
 
     What is broadcast has at most two rows for every :data:`RUN_POSTINGS` postings.
     """
@@ -70,7 +70,8 @@ def _in_runs(postings: DataFrame) -> DataFrame:
         most="max(n_runs)",
     )
     if not totals["most"]:
-        return postings.selectExpr("*", "0L AS start", "bigint(NULL) AS id_before")
+        by_term = in_portions(postings, postings.count(), "term")
+        return by_term.selectExpr("*", "0L AS start", "bigint(NULL) AS id_before")
     n_ranges = 4 * totals["most"]
     sized = postings.join(F.broadcast(long_lists), "term", "left")
     shares = [n / n_ranges for n in range(1, n_ranges)]
@@ -91,7 +92,8 @@ def _in_runs(postings: DataFrame) -> DataFrame:
         )
     )
     placed = ranged.join(F.broadcast(materialize(runs)), ["term", "run_no"], "left")
-    return placed.select(*postings.columns, "start", "id_before").fillna(0, ["start"])
+    placed = placed.select(*postings.columns, "start", "id_before").fillna(0, ["start"])
+    return in_portions(placed, postings.count(), "term", "start")
 
 
 def _gaps(values: np.ndarray, firsts: np.ndarray, opening: np.ndarray | int) -> np.ndarray:
