@@ -14,6 +14,7 @@ from pagetrawl.operators.index import (
     MAX_BROADCAST_BYTES,
     InvertedIndex,
     build_index,
+    document_frequencies,
     index_postings,
     vector_lengths,
     wanted_postings,
@@ -38,6 +39,8 @@ def _with_queries_in_place(postings: DataFrame, query_terms: DataFrame) -> list[
     as their measured size needs, so pages are scored and cut to the best few where they lie.
     The terms' ``df`` tell how many pairs there will be, and the partitions are sized for those.
     """
+    if "df" not in query_terms.columns:
+        query_terms = query_terms.join(document_frequencies(postings), "term")
     row_bytes = f"octet_length(term) + {8 * len(query_terms.columns)}"
     terms, totals = materialize_with_totals(
         query_terms, n_bytes=f"coalesce(sum({row_bytes}), 1)", n_pairs="coalesce(sum(df), 0)"
