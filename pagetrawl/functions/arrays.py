@@ -17,6 +17,12 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
+def groups_of(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Cut consecutive items into groups whose sizes sum to at most ``limit``, plus one item."""
+    firsts = np.flatnonzero(run_heads(np.cumsum(sizes, dtype=np.int64) // limit)).tolist()
+    return list(map(slice, firsts, [*firsts[1:], len(sizes)]))
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of ``arange(start, start + length)`` over all pairs."""
     cuts = offsets_of(lengths)

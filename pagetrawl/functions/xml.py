@@ -9,10 +9,15 @@ from typing import NamedTuple
 from xml.parsers import expat
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pagetrawl.functions.arrays import groups_of
+
 WHOLE_RECORD = "/"
+# As Python objects, records take several times their size, so only this much is read at once.
+GROUP_BYTES = 2**18
 
 
 class Field(NamedTuple):
@@ -61,11 +66,16 @@ def element_texts(page_xml: Column | str, fields: Mapping[str, Field]) -> Column
     External entities are never fetched.
     """
     names, wanted = [*fields, "error"], list(fields.values())
+    struct = pa.struct([(name, pa.string()) for name in names])
+
+    def read_group(records: pa.Array) -> pa.Array:
+        return pa.array([_read_record(record, wanted) for record in records.to_pylist()], struct)
 
     def read_records(records: pa.Array) -> pa.Array:
-        encoded = records.cast(pa.large_binary()).to_pylist()
-        texts = [_read_record(record, wanted) for record in encoded]
-        return pa.array(texts, pa.struct([(name, pa.string()) for name in names]))
+        encoded = records.cast(pa.large_binary())
+        groups = groups_of(pc.binary_length(encoded).fill_null(0).to_numpy(), GROUP_BYTES)
+        texts = [read_group(encoded[rows]) for rows in groups]
+        return pa.chunked_array(texts, struct).combine_chunks()
 
     read = F.arrow_udf(read_records, ", ".join(f"{name} string" for name in names))
     # Otherwise the optimiser copies the call into filters on its result and parses twice.

@@ -15,11 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrawl.functions import varints
+from pagetrawl.functions.arrays import groups_of
 from pagetrawl.functions.tokenizer import Tokens, find_tokens, invert
 from pagetrawl.operators.grouping import in_portions
 
 # Documents are scanned in groups of about this much text, which bounds a task's memory.
 GROUP_BYTES = 4 * 2**20
+# Tokens take some twenty times the room of their text, so groups are smaller where that does not
+# add to a shuffle.
+_SMALL_GROUP_BYTES = 2**19
 # Prose seldom has more than one posting for this much text.
 _BYTES_PER_POSTING = 8
 
@@ -31,15 +35,18 @@ def portioned(documents: DataFrame, key: Column | str = "doc_id") -> DataFrame:
 
 
 def map_tokens(
-    documents: DataFrame, schema: str, make_columns: Callable[[pa.Array, Tokens], dict]
+    documents: DataFrame,
+    schema: str,
+    make_columns: Callable[[pa.Array, Tokens], dict],
+    group_bytes: int = GROUP_BYTES,
 ) -> DataFrame:
-    """Apply a function to the ids and tokens of one group of documents after another."""
+    """Apply a function to the ids and tokens of one group of whole documents after another."""
+    limit = min(group_bytes, GROUP_BYTES)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            group_no = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // GROUP_BYTES
-            _, firsts, sizes = np.unique(group_no, return_index=True, return_counts=True)
-            for group in map(batch.slice, firsts, sizes):
+            for rows in groups_of(pc.binary_length(batch["text"]).to_numpy(), limit):
+                group = batch[rows]
                 yield pa.record_batch(make_columns(group["doc_id"], find_tokens(group["text"])))
 
     texts = documents.select("doc_id", F.concat_ws("", "body", F.lit(" ")).alias("text"))
@@ -86,7 +93,9 @@ def posting_rows(
 
     schema = "doc_id bigint, term string, occurrences bigint, n_tokens bigint"
     schema += "".join(f", {name} array<bigint>" for name in places)
-    return with_tf(map_tokens(documents, schema, make_columns))
+    # The wanted terms are hashed anew for each group, which must not cost more than its text.
+    group_bytes = max(_SMALL_GROUP_BYTES, 0 if only is None else only.nbytes)
+    return with_tf(map_tokens(documents, schema, make_columns, group_bytes))
 
 
 def with_tf(postings: DataFrame) -> DataFrame:
@@ -105,7 +114,7 @@ def partial_term_counts(documents: DataFrame) -> DataFrame:
         return {"term": tokens.term(first), "df": df, "occurrences": occurrences, "max_tf": max_tf}
 
     schema = "term string, df bigint, occurrences bigint, max_tf double"
-    return map_tokens(documents, schema, make_columns)
+    return map_tokens(documents, schema, make_columns, _SMALL_GROUP_BYTES)
 
 
 def partial_pair_counts(documents: DataFrame) -> DataFrame:
