@@ -22,6 +22,7 @@ N_PAGES = 400
 MAX_WORKING_BYTES = 20 * 2**20
 PLANS = [
     "search_fields",
+    "search_batch",
 ]
 
 
