@@ -23,6 +23,7 @@ MAX_WORKING_BYTES = 20 * 2**20
 PLANS = [
     "search_fields",
     "search_batch",
+    "search_full_cosine",
 ]
 
 
