@@ -24,6 +24,7 @@ PLANS = [
     "search_fields",
     "search_batch",
     "search_full_cosine",
+    "latent_semantic_index",
 ]
 
 
@@ -103,3 +104,8 @@ def python_calls(spark, data_dir, tmp_path, monkeypatch):
 @pytest.mark.parametrize("name", PLANS)
 def test_working_memory_does_not_follow_the_size_of_a_batch(python_calls, name):
     assert max(call["peak"] for call in python_calls(name)) < MAX_WORKING_BYTES
+
+
+def test_a_task_of_the_latent_index_needs_one_worker(python_calls):
+    workers = {(call["task"], call["worker"]) for call in python_calls("latent_semantic_index")}
+    assert len(workers) == len({task for task, _ in workers})
