@@ -25,6 +25,7 @@ PLANS = [
     "search_batch",
     "search_full_cosine",
     "latent_semantic_index",
+    "expand_queries",
 ]
 
 
