@@ -26,6 +26,7 @@ PLANS = [
     "search_full_cosine",
     "latent_semantic_index",
     "expand_queries",
+    "pagerank_convergence",
 ]
 
 
