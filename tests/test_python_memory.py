@@ -27,6 +27,7 @@ PLANS = [
     "latent_semantic_index",
     "expand_queries",
     "pagerank_convergence",
+    "tune_blend_weight",
 ]
 
 
