@@ -28,6 +28,7 @@ PLANS = [
     "expand_queries",
     "pagerank_convergence",
     "tune_blend_weight",
+    "search_single",
 ]
 
 
