@@ -29,6 +29,7 @@ PLANS = [
     "pagerank_convergence",
     "tune_blend_weight",
     "search_single",
+    "link_communities",
 ]
 
 
