@@ -30,6 +30,7 @@ PLANS = [
     "tune_blend_weight",
     "search_single",
     "link_communities",
+    "stream_index_pages",
 ]
 
 
