@@ -1,6 +1,7 @@
 """Array arithmetic for the code that runs inside tasks."""
 
 import numpy as np
+import pyarrow as pa
 
 _DENSE_COLUMNS = 4096
 
@@ -23,6 +24,11 @@ def groups_of(sizes: np.ndarray, limit: int) -> list[slice]:
     return list(map(slice, firsts, [*firsts[1:], len(sizes)]))
 
 
+def release_freed_memory() -> None:
+    """Return the memory of freed Arrow arrays, which a worker would pile up from batch to batch."""
+    pa.default_memory_pool().release_unused()
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of ``arange(start, start + length)`` over all pairs."""
     cuts = offsets_of(lengths)

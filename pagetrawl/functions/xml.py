@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pagetrawl.functions.arrays import groups_of
+from pagetrawl.functions.arrays import groups_of, release_freed_memory
 
 WHOLE_RECORD = "/"
 # As Python objects, records take several times their size, so only this much is read at once.
@@ -74,8 +74,10 @@ def element_texts(page_xml: Column | str, fields: Mapping[str, Field]) -> Column
     def read_records(records: pa.Array) -> pa.Array:
         encoded = records.cast(pa.large_binary())
         groups = groups_of(pc.binary_length(encoded).fill_null(0).to_numpy(), GROUP_BYTES)
-        texts = [read_group(encoded[rows]) for rows in groups]
-        return pa.chunked_array(texts, struct).combine_chunks()
+        parts = (read_group(encoded[rows]) for rows in groups)
+        texts = pa.chunked_array(parts, struct).combine_chunks()
+        release_freed_memory()
+        return texts
 
     read = F.arrow_udf(read_records, ", ".join(f"{name} string" for name in names))
     # Otherwise the optimiser copies the call into filters on its result and parses twice.

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrawl.functions import varints
-from pagetrawl.functions.arrays import groups_of
+from pagetrawl.functions.arrays import groups_of, release_freed_memory
 from pagetrawl.functions.tokenizer import Tokens, find_tokens, invert
 from pagetrawl.operators.grouping import in_portions
 
@@ -48,6 +48,7 @@ def map_tokens(
             for rows in groups_of(pc.binary_length(batch["text"]).to_numpy(), limit):
                 group = batch[rows]
                 yield pa.record_batch(make_columns(group["doc_id"], find_tokens(group["text"])))
+            release_freed_memory()
 
     texts = documents.select("doc_id", F.concat_ws("", "body", F.lit(" ")).alias("text"))
     return texts.mapInArrow(scan, schema)

@@ -8,6 +8,7 @@ import uuid
 from contextlib import contextmanager
 from itertools import product
 
+import psutil
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -20,6 +21,7 @@ from pagetrawl.sources.tables import SCHEMAS, small_table, table_path
 
 N_PAGES = 400
 MAX_WORKING_BYTES = 20 * 2**20
+MAX_UNUSED_BYTES = 2 * 2**20
 PLANS = [
     "search_fields",
     "search_batch",
@@ -62,9 +64,18 @@ def data_dir(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def calls_by_plan():
+    """The Python calls of the plans that have run, so that tests share one run of each."""
+    return {}
+
+
 @pytest.fixture
-def python_calls(spark, data_dir, tmp_path, monkeypatch):
-    """Run a plan and list its Python calls: task, worker, and peak bytes of objects and arrays."""
+def python_calls(spark, data_dir, calls_by_plan, tmp_path, monkeypatch):
+    """Run a plan and list its Python calls: task, worker, and peak bytes of objects and arrays.
+
+    ``unused`` is the memory of freed Arrow arrays that the worker still held after the call.
+    """
     frame_type = type(spark.range(0))
     map_in_arrow, arrow_udf = frame_type.mapInArrow, F.arrow_udf
 
@@ -78,7 +89,10 @@ def python_calls(spark, data_dir, tmp_path, monkeypatch):
             task, peak = TaskContext.get().taskAttemptId(), tracemalloc.get_traced_memory()[1]
         finally:
             tracemalloc.stop()
-        call = {"task": task, "worker": os.getpid(), "peak": peak}
+        resident = psutil.Process().memory_info().rss
+        pa.default_memory_pool().release_unused()
+        unused = resident - psutil.Process().memory_info().rss
+        call = {"task": task, "worker": os.getpid(), "peak": peak, "unused": unused}
         (tmp_path / uuid.uuid4().hex).write_text(json.dumps(call))
 
     def traced_map(rows, function, schema):
@@ -97,10 +111,13 @@ def python_calls(spark, data_dir, tmp_path, monkeypatch):
         return arrow_udf(call, schema)
 
     def run(name):
+        if name in calls_by_plan:
+            return calls_by_plan[name]
         session = spark.newSession()
         session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
         assert all_plans()[name](session, data_dir).collect()
-        return [json.loads(path.read_text()) for path in tmp_path.iterdir()]
+        calls_by_plan[name] = [json.loads(path.read_text()) for path in tmp_path.iterdir()]
+        return calls_by_plan[name]
 
     monkeypatch.setattr(frame_type, "mapInArrow", traced_map)
     monkeypatch.setattr(F, "arrow_udf", traced_udf)
@@ -112,6 +129,11 @@ def test_working_memory_does_not_follow_the_size_of_a_batch(python_calls, name):
     assert max(call["peak"] for call in python_calls(name)) < MAX_WORKING_BYTES
 
 
+@pytest.mark.parametrize("name", PLANS)
+def test_workers_do_not_keep_the_memory_of_freed_arrays(python_calls, name):
+    assert max(call["unused"] for call in python_calls(name)) < MAX_UNUSED_BYTES
+
+
 def test_a_task_of_the_latent_index_needs_one_worker(python_calls):
     workers = {(call["task"], call["worker"]) for call in python_calls("latent_semantic_index")}
     assert len(workers) == len({task for task, _ in workers})
