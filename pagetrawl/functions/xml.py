@@ -4,6 +4,7 @@ Spark's ``xpath`` functions fail the task on a malformed record and parse it onc
 ``from_xml`` loses mixed content. So each record goes through expat, once, in Arrow batches.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 from xml.parsers import expat
@@ -19,6 +20,9 @@ WHOLE_RECORD = "/"
 # As Python objects, records take several times their size, so only this much is read at once.
 GROUP_BYTES = 2**18
 
+_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+_SEVERAL_SPACES = re.compile(b"  +")
+
 
 class Field(NamedTuple):
     """The text of all elements of one name, at any depth and with any prefix.
@@ -30,6 +34,11 @@ class Field(NamedTuple):
     normalize_space: bool = False
 
 
+def _normalize_space(text: str) -> bytes:
+    """Collapse and trim ASCII white space; a list of the words would take far more room."""
+    return _SEVERAL_SPACES.sub(b" ", text.encode().translate(_TO_SPACES)).strip()
+
+
 def _read_record(record: bytes | None, fields: Sequence[Field]) -> tuple[str | bytes | None, ...]:
     """The text of each field, followed by the parser's error."""
     chunks: list[str] = []
@@ -44,8 +53,7 @@ def _read_record(record: bytes | None, fields: Sequence[Field]) -> tuple[str | b
 
     def text_of(field: Field) -> str | bytes:
         text = "".join(["".join(chunks[start:end]) for start, end in spans[field.element]])
-        # Unlike strings, bytes split at ASCII white space only.
-        return b" ".join(text.encode().split()) if field.normalize_space else text
+        return _normalize_space(text) if field.normalize_space else text
 
     parser = expat.ParserCreate("utf-8")
     parser.buffer_text = True

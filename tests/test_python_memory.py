@@ -15,6 +15,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from pagetrawl.functions.xml import Field, _read_record
 from pagetrawl.plans import all_plans
 from pagetrawl.plans.search import EXAMPLE_QUERY
 from pagetrawl.sources.tables import SCHEMAS, small_table, table_path
@@ -134,6 +135,19 @@ def test_workers_do_not_keep_the_memory_of_freed_arrays(python_calls, name):
     assert max(call["unused"] for call in python_calls(name)) < MAX_UNUSED_BYTES
 
 
+def test_a_long_page_is_parsed_in_a_few_times_its_size():
+    line = " ".join(["so it is\xa0said"] * 20)
+    record = ("<page><text> " + f"{line}\t&#13;\n " * 4000 + "</text></page>").encode()
+    tracemalloc.start()
+    try:
+        texts = _read_record(record, [Field("text", normalize_space=True)])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert texts == (" ".join([line] * 4000).encode(), None)
+    assert peak / len(record) < 10
+
+
 def test_a_task_of_the_latent_index_needs_one_worker(python_calls):
     workers = {(call["task"], call["worker"]) for call in python_calls("latent_semantic_index")}
     assert len(workers) == len({task for task, _ in workers})
