@@ -22,8 +22,10 @@ class Tokens(NamedTuple):
         return self.terms.take(self.term_no[token_nos])
 
     def only(self, terms: pa.Array) -> "Tokens":
-        """The tokens of the given terms."""
-        kept = pc.is_in(self.terms, terms).to_numpy(zero_copy_only=False)[self.term_no]
+        """The tokens of the given terms. Those may be many, so no hash table is made of them."""
+        is_wanted = np.zeros(len(self.terms), bool)
+        is_wanted[pc.index_in(terms, self.terms).drop_null().to_numpy()] = True
+        kept = is_wanted[self.term_no]
         return Tokens(self.terms, *(field[kept] for field in self[1:]))
 
 

@@ -94,9 +94,7 @@ def posting_rows(
 
     schema = "doc_id bigint, term string, occurrences bigint, n_tokens bigint"
     schema += "".join(f", {name} array<bigint>" for name in places)
-    # The wanted terms are hashed anew for each group, which must not cost more than its text.
-    group_bytes = max(_SMALL_GROUP_BYTES, 0 if only is None else only.nbytes)
-    return with_tf(map_tokens(documents, schema, make_columns, group_bytes))
+    return with_tf(map_tokens(documents, schema, make_columns, _SMALL_GROUP_BYTES))
 
 
 def with_tf(postings: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pagetrawl.functions.xml import Field, _read_record
+from pagetrawl.operators.index import wanted_postings
 from pagetrawl.plans import all_plans
 from pagetrawl.plans.search import EXAMPLE_QUERY
 from pagetrawl.sources.tables import SCHEMAS, small_table, table_path
@@ -135,6 +136,34 @@ def test_workers_do_not_keep_the_memory_of_freed_arrays(python_calls, name):
     assert max(call["unused"] for call in python_calls(name)) < MAX_UNUSED_BYTES
 
 
+def test_working_memory_does_not_follow_the_number_of_wanted_terms(spark, tmp_path, monkeypatch):
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def traced_map(rows, function, schema):
+        def call(batches):
+            pa.array([0])
+            tracemalloc.start()
+            try:
+                yield from function(batches)
+                (tmp_path / "peak").write_text(str(tracemalloc.get_traced_memory()[1]))
+            finally:
+                tracemalloc.stop()
+
+        return map_in_arrow(rows, call, schema)
+
+    def word(number):
+        return f"concat('word', translate(string({number}), '0123456789', 'abcdefghij'))"
+
+    monkeypatch.setattr(frame_type, "mapInArrow", traced_map)
+    body = f"repeat(concat({word('id')}, ' so it is '), 1000) AS body"
+    pages = spark.range(N_PAGES, numPartitions=1).selectExpr("id AS doc_id", body)
+    vocabulary = spark.range(0, 400_000, 2).selectExpr(f"{word('id')} AS term")
+    expected = spark.range(0, N_PAGES, 2).selectExpr("id", word("id"), "1000", "4000", "0.25D")
+    assert sorted(wanted_postings(pages, vocabulary=vocabulary).collect()) == expected.collect()
+    assert int((tmp_path / "peak").read_text()) < MAX_WORKING_BYTES
+
+
 def test_a_long_page_is_parsed_in_a_few_times_its_size():
     line = " ".join(["so it is\xa0said"] * 20)
     record = ("<page><text> " + f"{line}\t&#13;\n " * 4000 + "</text></page>").encode()
